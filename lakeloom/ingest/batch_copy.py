@@ -1,0 +1,116 @@
+"""Scheduled copies of transactional tables into Bronze: whole, by high-water mark, or by version."""
+
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lakeloom.concurrency import concurrently
+from lakeloom.errors import StorageError
+from lakeloom.ingest.mirror import start_replica
+from lakeloom.ingest.versions import from_increments, merge_versions
+from lakeloom.operators.combine import side_by_side, stack
+from lakeloom.sources import TableSource
+from lakeloom.sources.keyed_table import KeyedTable
+from lakeloom.sources.lakehouse import Layer
+from lakeloom.sources.schemas import BRONZE
+
+INCREMENTS = {"orders": "order_increments", "support_tickets": "ticket_increments"}
+
+# The column whose total shows at a glance whether two copies of a table agree.
+CONTROL_COLUMNS = {"orders": "sales_amount", "support_tickets": "satisfaction_score"}
+
+HIGH_WATER_MARK = "high_water_mark_micros"
+
+
+def full_load(source: TableSource, bronze: Layer, tables: Sequence[str] = tuple(INCREMENTS)) -> dict[str, int]:
+    """Replace each Bronze table by the whole source table. Returns the source's verified row counts."""
+
+    def copy(table: str) -> int:
+        rows = source.read(table)
+        bronze.write(table, rows)
+        expected, stored = rows.count(), bronze.read(table).count()
+        if stored != expected:
+            raise StorageError(f"The copy of {table} has {stored} rows, but the source has {expected}.")
+        return expected
+
+    return dict(zip(tables, concurrently(bronze.spark, [partial(copy, table) for table in tables])))
+
+
+def load_report(bronze: Layer, source_rows: Mapping[str, int]) -> DataFrame:
+    """Control figures of the stored copies, beside the row counts that :func:`full_load` returned."""
+
+    def figures(table: str) -> DataFrame:
+        stored = bronze.read(table)
+        control = F.col(CONTROL_COLUMNS[table]) if table in CONTROL_COLUMNS else F.lit(None)
+        return stored.agg(
+            F.lit(source_rows[table]).cast("bigint").alias("source_rows"),
+            F.count("*").alias("bronze_rows"),
+            F.count_distinct(stored.columns[0]).alias("distinct_ids"),
+            F.sum(control).cast("decimal(28,2)").alias("control_total"),
+        )
+
+    return stack("table_name", {table: figures(table) for table in source_rows})
+
+
+def copy_past_mark(target: KeyedTable, source_rows: DataFrame) -> None:
+    """One incremental run: copy the rows modified after the stored high-water mark, and advance it.
+
+    The mark commits with the rows, so a run that stops anywhere is simply run again. A row that shows
+    up with a time at or before the mark is missed; :func:`run_history` counts those.
+    """
+    modified_at = F.col("modified_at")
+    mark = target.notes.get(HIGH_WATER_MARK)
+    if mark is not None:
+        source_rows = source_rows.where(modified_at > F.timestamp_micros(F.lit(mark)))
+    new_mark = source_rows.agg(F.unix_micros(F.max(modified_at))).first()[0]
+    if new_mark is not None:
+        window = source_rows.where(modified_at <= F.timestamp_micros(F.lit(new_mark)))
+        merge_versions(target, from_increments(window), {HIGH_WATER_MARK: new_mark})
+
+
+def copy_nightly_runs(source: TableSource, table: str, target: KeyedTable) -> None:
+    """Work through the table's nightly runs in order. Runs that were done before find nothing to copy."""
+    start_replica(source, table, target)
+    increments = source.read(INCREMENTS[table])
+    for (run_no,) in sorted(increments.select("run_no").distinct().collect()):
+        copy_past_mark(target, increments.where(F.col("run_no") == run_no))
+
+
+def merge_increments(source: TableSource, table: str, target: KeyedTable) -> None:
+    """Give every id its newest version, however late that arrived. Safe to run again."""
+    start_replica(source, table, target)
+    merge_versions(target, from_increments(source.read(INCREMENTS[table])))
+
+
+def run_history(source: TableSource, table: str) -> DataFrame:
+    """Per nightly run: versions copied and missed, keys inserted and updated, and the mark after it.
+
+    The marks follow from the runs' latest times alone, so all runs are worked out at once.
+    """
+    key, increments = BRONZE[table].key, source.read(INCREMENTS[table])
+    so_far = Window.orderBy("run_no")
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    runs = increments.groupBy("run_no").agg(F.max("modified_at").alias("latest"))
+    marks_before = runs.select("run_no", F.max("latest").over(before).alias("mark"))
+    marks_after = runs.select("run_no", F.max("latest").over(so_far).alias("high_water_mark"))
+
+    versions = increments.select("row_version", "run_no", "modified_at", key).distinct().join(marks_before, "run_no")
+    copied = F.col("mark").isNull() | (F.col("modified_at") > F.col("mark"))
+    volumes = versions.groupBy("run_no").agg(
+        F.count_if(copied).alias("copied_rows"),
+        F.count_if(~copied).alias("late_rows"),
+        F.count_distinct(F.when(copied, F.col(key))).alias("copied_keys"),
+    )
+    first_copies = versions.where(copied).groupBy(key).agg(F.min("run_no").alias("run_no"))
+    inserts = first_copies.join(source.read(table).select(key), key, "left_anti").groupBy("run_no").count()
+
+    return side_by_side([volumes, inserts, marks_after], ["run_no"]).selectExpr(
+        "run_no",
+        "copied_rows",
+        "late_rows",
+        "coalesce(count, 0) AS inserted_keys",
+        "copied_keys - coalesce(count, 0) AS updated_keys",
+        "high_water_mark",
+    )
