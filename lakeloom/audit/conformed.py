@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.money import exact_sum
+from lakeloom.medallion.silver import with_product
 from lakeloom.medallion.tables import Medallion
 from lakeloom.operators.combine import side_by_side, stack, union_all
-from lakeloom.operators.joins import hot_keys, salted_join
+from lakeloom.operators.joins import dimension_join
 from lakeloom.sources.schemas import BRONZE
 
 # Which Silver table points to which. The pointing column is named like the target's key.
@@ -27,9 +28,8 @@ def orphans(tables: Medallion) -> DataFrame:
 
     def unmatched(table: str, target: str) -> DataFrame:
         row_id, column = BRONZE[table].key, BRONZE[target].key
-        rows, known = tables.read(table), tables.read(target).select(column)
-        hot = hot_keys(tables.bronze.read(table), column)
-        missing = salted_join(rows, known, column, "left_anti", row_id=row_id, hot=hot)
+        rows, raw = tables.read(table), tables.bronze.read(table)
+        missing = dimension_join(rows, tables.ids(target), column, "left_anti", row_id=row_id, probe=raw)
         return missing.selectExpr(f"{row_id} AS row_id", f"{column} AS missing_id")
 
     return stack("reference_name", {name: unmatched(*link) for name, link in FOREIGN_KEYS.items()})
@@ -41,12 +41,11 @@ def order_attrition(tables: Medallion) -> DataFrame:
     Numbering all rows of an id would send a heavily repeated id to one task. So only the chosen rows
     are classified, and the repeats are what remains of the raw totals.
     """
-    customers = tables.customers.selectExpr("customer_id", "true AS customer_known")
-    products = tables.products.selectExpr("product_id", "true AS product_known")
-    chosen = salted_join(
-        tables.chosen_rows("orders"), customers, "customer_id", "left",
-        row_id="order_id", hot=tables.hot_customers("orders"),
-    ).join(products, "product_id", "left")
+    raw_orders = tables.bronze.read("orders")
+    customers = tables.ids("customers").withColumn("customer_known", F.lit(True))
+    products = tables.ids("products").withColumn("product_known", F.lit(True))
+    chosen = with_product(tables.chosen_rows("orders"), products)
+    chosen = dimension_join(chosen, customers, "customer_id", "left", row_id="order_id", probe=raw_orders)
     outcome = (
         F.when(F.col("sales_amount").isNull(), "null_amount")
         .when(F.col("sales_amount") <= 0, "non_positive_amount")
@@ -55,7 +54,7 @@ def order_attrition(tables: Medallion) -> DataFrame:
         .otherwise("kept")
     )
     totals = [F.count("*").alias("rows"), F.count("sales_amount").alias("priced"), F.sum("sales_amount").alias("sales")]
-    raw = tables.bronze.read("orders").groupBy("source_system").agg(*totals)
+    raw = raw_orders.groupBy("source_system").agg(*totals)
     classified = chosen.groupBy("source_system", outcome.alias("own_outcome")).agg(*totals)
 
     # Double entry: all raw rows are booked as repeats, and each chosen row moves from there to its outcome.

@@ -7,10 +7,7 @@ from lakeloom.medallion.silver import DATE_COLUMNS
 from lakeloom.medallion.tables import Medallion
 from lakeloom.operators.combine import stack
 from lakeloom.sources.extract import SNAPSHOT_NAMES, Extract
-from lakeloom.sources.schemas import BRONZE
-
-# Regions come from a file, which declares no constraints.
-_DATABASE_TABLES = ("products", "customers", "orders", "support_tickets")
+from lakeloom.sources.schemas import BRONZE, DATABASE_TABLES
 
 
 def _per_table(findings: dict[str, DataFrame]) -> DataFrame:
@@ -20,7 +17,7 @@ def _per_table(findings: dict[str, DataFrame]) -> DataFrame:
 def audit_source_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the primary keys and NOT NULL rules that the source databases declare."""
     raw = Extract(spark, data_dir)
-    return _per_table({t: landed.constraint_violations(raw.read(t), BRONZE[t]) for t in _DATABASE_TABLES})
+    return _per_table({t: landed.constraint_violations(raw.read(t), BRONZE[t]) for t in DATABASE_TABLES})
 
 
 def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ class Entity:
 
     @property
     def columns(self) -> list[str]:
+        """All the columns that the entity is bound to."""
         return [*self.key, *self.attributes, *self.figures, *self.links]
 
 
@@ -37,6 +38,12 @@ class Relationship:
     target: Entity
     on: tuple[str, ...]
 
+    @property
+    def groups_its_own_table(self) -> bool:
+        """Whether the target's rows are just the distinct ``on`` values of the source, so that no join is needed."""
+        target = self.target
+        return target.embedded and target.table == self.source.table and set(target.columns) == set(self.on)
+
 
 @dataclass(frozen=True)
 class Declaration:
@@ -46,6 +53,7 @@ class Declaration:
 
     @property
     def entities(self) -> list[Entity]:
+        """Each entity once, in order of appearance."""
         return list(dict.fromkeys(end for link in self.relationships for end in (link.source, link.target)))
 
 

@@ -6,6 +6,8 @@ broken key shows up as a count and never multiplies rows.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,9 @@ from pyspark.sql import functions as F
 from lakeloom.entities.declaration import Declaration, Entity, Relationship
 from lakeloom.errors import ModelError
 from lakeloom.operators.combine import stack
-from lakeloom.operators.joins import salted_join
+from lakeloom.operators.joins import dimension_join
 from lakeloom.sources import TableSource
+from lakeloom.sources.scratch import materialize
 
 MATCHES = "matches"
 
@@ -45,22 +48,29 @@ class EntityModel:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
 
-    def look_up(self, link: Relationship, properties: Sequence[str], hot: Sequence = ()) -> DataFrame:
+    def look_up(self, link: Relationship, properties: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
         """Each source row with its number of ``matches`` and the target's ``properties``, the least if several.
 
-        ``link`` must be on one column; ``hot`` lists its most frequent values.
+        ``link`` must be on one column. ``probe`` is passed to :func:`~lakeloom.operators.joins.dimension_join`.
         """
         (column,) = link.on
         values = [F.min(name).alias(name) for name in properties]
         targets = self.rows(link.target).groupBy(column).agg(F.count("*").alias(MATCHES), *values)
-        joined = salted_join(self.rows(link.source), targets, column, "left", row_id=link.source.key[0], hot=hot)
+        if link.target.embedded:
+            # These are few rows, which the planner cannot tell from the size of the table they come from.
+            targets = materialize(targets)
+        joined = dimension_join(self.rows(link.source), targets, column, "left", row_id=link.source.key[0], probe=probe)
         return joined.select(*link.source.columns, MATCHES, *properties).fillna(0, MATCHES)
 
     def roll_up(self, link: Relationship, aggregates: Sequence[Column]) -> DataFrame:
         """Each target row with its number of ``matches`` and ``aggregates`` over the source rows that match."""
         totals = self.rows(link.source).groupBy(*link.on).agg(F.count("*").alias(MATCHES), *aggregates)
-        joined = self.rows(link.target).join(totals, list(link.on), "left")
-        return joined.select(*link.target.columns, *totals.columns[len(link.on):]).fillna(0, MATCHES)
+        figures = totals.columns[len(link.on):]
+        if link.groups_its_own_table:
+            joined = totals.withColumns({name: F.when(_can_match(link), F.col(name)) for name in figures})
+        else:
+            joined = self.rows(link.target).join(totals, list(link.on), "left")
+        return joined.select(*link.target.columns, *figures).fillna(0, MATCHES)
 
     def key_violations(self, entity: Entity) -> DataFrame:
         """Non-null keys with several ``variants``, their table rows in ``total`` and in the ``largest`` variant."""
@@ -74,28 +84,35 @@ class EntityModel:
 
         def counts(entity: Entity) -> DataFrame:
             per_key = self.rows(entity).groupBy(*entity.key).count()
-            return per_key.selectExpr("coalesce(sum(count), 0) AS row_count", "count(*) AS key_count")
+            return per_key.agg(F.zeroifnull(F.sum("count")).alias("row_count"), F.count("*").alias("key_count"))
 
         audited = stack("entity", {entity.name: counts(entity) for entity in declaration.entities})
-        return audited.selectExpr("*", "row_count = key_count AS key_unique")
+        return audited.withColumn("key_unique", F.col("row_count") == F.col("key_count"))
 
     def audit_relationships(self, declaration: Declaration) -> DataFrame:
         """Per relationship: how many source rows match no target row, and how many match several."""
 
         def counts(link: Relationship) -> DataFrame:
-            sources = self.rows(link.source).groupBy(*link.on).count()
-            targets = self.rows(link.target).groupBy(*link.on).agg(F.count("*").alias(MATCHES))
-            return sources.join(targets, list(link.on), "left").selectExpr(
-                "sum(count) AS from_rows",
-                f"sum(count) FILTER (WHERE {MATCHES} IS NULL) AS unmatched_rows",
-                f"sum(count) FILTER (WHERE {MATCHES} > 1) AS ambiguous_rows",
+            ends = {"source": self.rows(link.source), "target": self.rows(link.target)}
+            values = stack("end", {end: rows.select(*link.on) for end, rows in ends.items()}).groupBy(*link.on).agg(
+                F.count_if(F.col("end") == "source").alias("rows"),
+                F.count_if((F.col("end") == "target") & _can_match(link)).alias(MATCHES),
+            )
+            return values.agg(
+                F.sum("rows").alias("from_rows"),
+                F.sum(F.when(F.col(MATCHES) == 0, F.col("rows"))).alias("unmatched_rows"),
+                F.sum(F.when(F.col(MATCHES) > 1, F.col("rows"))).alias("ambiguous_rows"),
             )
 
-        audited = stack("relationship", {link.name: counts(link) for link in declaration.relationships})
-        return audited.fillna(0).selectExpr("*", "unmatched_rows + ambiguous_rows = 0 AS holds")
+        audited = stack("relationship", {link.name: counts(link) for link in declaration.relationships}).fillna(0)
+        return audited.withColumn("holds", F.col("unmatched_rows") + F.col("ambiguous_rows") == 0)
 
     def _bind(self, entity: Entity) -> DataFrame:
         table = self.tables.read(entity.table)
         if missing := [column for column in entity.columns if column not in table.columns]:
             raise ModelError(f"{entity.name} is bound to {missing}, which {entity.table} does not have.")
         return table.select(entity.columns)
+
+
+def _can_match(link: Relationship) -> Column:
+    return reduce(and_, [F.col(column).isNotNull() for column in link.on])

@@ -6,35 +6,29 @@ from pyspark.sql import functions as F
 from lakeloom.entities import declaration as declared
 from lakeloom.entities.model import MATCHES, EntityModel
 from lakeloom.functions.money import exact_sum
-from lakeloom.medallion.gold import CUSTOMER_360, SALES_SUMMARY
+from lakeloom.medallion.gold import SALES_SUMMARY
 from lakeloom.medallion.tables import Medallion
 from lakeloom.metrics.measures import look_up
-from lakeloom.operators.joins import hot_keys
-from lakeloom.sources.scratch import StoredCopy
 
 
 def _model(spark: SparkSession, data_dir: str) -> EntityModel:
     return EntityModel(Medallion.of_extract(spark, data_dir))
 
 
-def _model_over_stored_gold(spark: SparkSession, data_dir: str) -> EntityModel:
-    return EntityModel(StoredCopy(spark, Medallion.of_extract(spark, data_dir), [CUSTOMER_360, SALES_SUMMARY]))
-
-
 def _sales_measures(*names: str) -> list[Column]:
     return [measure.of_rows().alias(measure.name) for measure in look_up(names, SALES_SUMMARY)]
 
 
 def publish_entity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the five entities as views over stored Gold, and check that their keys identify rows."""
-    model = _model_over_stored_gold(spark, data_dir)
+    """Publish the five entities as views over Gold, and check that their keys identify rows."""
+    model = _model(spark, data_dir)
     model.publish(declared.GOLD_ENTITIES)
     return model.audit_keys(declared.GOLD_ENTITIES)
 
 
 def entity_relationship_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the Gold data keeps the declared cardinality of each relationship."""
-    return _model_over_stored_gold(spark, data_dir).audit_relationships(declared.GOLD_ENTITIES)
+    return _model(spark, data_dir).audit_relationships(declared.GOLD_ENTITIES)
 
 
 def entity_native_relationship_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +51,7 @@ def entity_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Customer entity with its support figures and the region it is located in."""
     tables, label = Medallion.of_extract(spark, data_dir), declared.REGION.label
-    hot_regions = hot_keys(tables.bronze.read("customers"), "region_id")
-    located = EntityModel(tables).look_up(declared.CUSTOMER_LOCATED_IN, [label], hot_regions)
+    located = EntityModel(tables).look_up(declared.CUSTOMER_LOCATED_IN, [label], tables.bronze.read("customers"))
     return located.selectExpr(*declared.CUSTOMER.columns, f"{label} AS region_label", f"{MATCHES} AS region_matches")
 
 
@@ -76,8 +69,9 @@ def entity_sales_of_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_ticket_native(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single support tickets, each with its customer and that customer's region."""
-    tables, properties = Medallion.of_extract(spark, data_dir), ["customer_name", "region_id", "sales_region", "country"]
-    tickets = EntityModel(tables).look_up(declared.TICKET_RAISED_BY, properties, tables.hot_customers("support_tickets"))
+    tables = Medallion.of_extract(spark, data_dir)
+    properties = ["customer_name", "region_id", "sales_region", "country"]
+    tickets = EntityModel(tables).look_up(declared.TICKET_RAISED_BY, properties, tables.bronze.read("support_tickets"))
     return tickets.selectExpr(*declared.NATIVE_TICKET.columns, f"{MATCHES} > 0 AS customer_known", *properties)
 
 

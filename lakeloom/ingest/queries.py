@@ -1,9 +1,13 @@
 """Each ingestion path, run from the extract in ``data_dir`` into a new scratch lakehouse."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.audit.inventory import row_counts
-from lakeloom.ingest import batch_copy
+from lakeloom.concurrency import concurrently
+from lakeloom.ingest import full_copy, incremental_copy
 from lakeloom.ingest.landing import land_snapshot
 from lakeloom.ingest.mirror import mirror_table
 from lakeloom.operators.combine import stack
@@ -34,41 +38,51 @@ def shortcut_regions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def copy_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy orders and support tickets whole into Bronze, and report the control figures of the copies."""
     bronze = Lakehouse.in_scratch(spark).bronze
-    source_rows = batch_copy.full_load(Extract(spark, data_dir, stored_types=True), bronze)
-    return batch_copy.load_report(bronze, source_rows)
+    source_rows = full_copy.full_load(Extract(spark, data_dir, stored_types=True), bronze)
+    return full_copy.load_report(bronze, source_rows)
 
 
 def copy_incremental_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze orders after all nightly runs, each of which copies only rows past the high-water mark."""
     orders = Lakehouse.in_scratch(spark).bronze.keyed("orders")
-    batch_copy.copy_nightly_runs(Extract(spark, data_dir), "orders", orders)
+    incremental_copy.copy_nightly_runs(Extract(spark, data_dir), "orders", orders)
     return orders.read()
 
 
 def copy_merge_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze support tickets with every ticket at its newest version."""
     tickets = Lakehouse.in_scratch(spark).bronze.keyed("support_tickets")
-    batch_copy.merge_increments(Extract(spark, data_dir), "support_tickets", tickets)
+    incremental_copy.merge_increments(Extract(spark, data_dir), "support_tickets", tickets)
     return tickets.read()
 
 
 def copy_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each nightly run copied, missed, inserted and updated, and where it left the mark."""
-    source = Extract(spark, data_dir)
-    return stack("table_name", {table: batch_copy.run_history(source, table) for table in batch_copy.INCREMENTS})
+    return _per_copied_table(incremental_copy.run_history, Extract(spark, data_dir))
+
+
+def copy_missed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and tickets that copying by high-water mark leaves stale, with the version it missed."""
+    return _per_copied_table(incremental_copy.missed_versions, Extract(spark, data_dir))
 
 
 def mirror_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live customers: the snapshot with the change feed applied."""
-    replica = KeyedTable(spark, scratch_folder(spark, "customers"))
+    replica = KeyedTable(spark, scratch_folder(spark, "customers"), ["customer_id"])
     mirror_table(Extract(spark, data_dir), "customers", replica)
     return replica.read()
 
 
 def mirror_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live product catalog, read through a Bronze link to its mirror."""
-    replica = KeyedTable(spark, scratch_folder(spark, "products"))
+    replica = KeyedTable(spark, scratch_folder(spark, "products"), ["product_id"])
     mirror_table(Extract(spark, data_dir), "products", replica)
     bronze = Lakehouse.in_scratch(spark).bronze
     bronze.link("products", replica.path)
     return bronze.read("products")
+
+
+def _per_copied_table(report: Callable[[Extract, str], DataFrame], source: Extract) -> DataFrame:
+    tables = list(incremental_copy.INCREMENTS)
+    reports = concurrently(source.spark, [partial(report, source, table) for table in tables])
+    return stack("table_name", dict(zip(tables, reports)))

@@ -8,7 +8,7 @@ zero where there are few ratings. Fitting is one aggregation per effect, for any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.operators.joins import hot_keys, null_safe_join, salted_join
+from lakeloom.operators.joins import broadcast_if_small, dimension_join, null_safe_join
 from lakeloom.sources.scratch import materialize
 
 LOWEST_SCORE, HIGHEST_SCORE = 1, 5
@@ -33,19 +33,19 @@ def predict_recent_scores(tickets: DataFrame, recent_days: int = 90) -> DataFram
     mean = training.agg(F.avg("satisfaction_score")).first()[0] or (LOWEST_SCORE + HIGHEST_SCORE) / 2
     training = training.withColumn("estimate", F.lit(mean))
     recent = dated.where(F.col("day") > cutoff).withColumn("estimate", F.lit(mean))
-    hot_customers = hot_keys(recent, "customer_id")
 
     for columns, half_trust in _TICKET_EFFECTS:
-        effect = materialize(_fit_effect(training, columns, half_trust))
+        effect = broadcast_if_small(materialize(_fit_effect(training, columns, half_trust)))
         training, recent = (_add_effect(null_safe_join(rows, effect, columns, "left")) for rows in (training, recent))
     effect = _fit_effect(training, *_CUSTOMER_EFFECT)
-    recent = _add_effect(salted_join(recent, effect, "customer_id", "left", row_id="ticket_id", hot=hot_customers))
+    recent = _add_effect(dimension_join(recent, effect, "customer_id", "left", row_id="ticket_id", probe=dated))
     in_range = f"least(greatest(estimate, {LOWEST_SCORE}), {HIGHEST_SCORE}) AS predicted_score"
     return recent.selectExpr("ticket_id", "satisfaction_score", in_range)
 
 
 def _fit_effect(training: DataFrame, columns: list[str], half_trust: int) -> DataFrame:
-    return training.groupBy(columns).agg(F.expr(f"sum(satisfaction_score - estimate) / (count(*) + {half_trust}) AS effect"))
+    unexplained = F.sum(F.col("satisfaction_score") - F.col("estimate"))
+    return training.groupBy(columns).agg((unexplained / (F.count("*") + half_trust)).alias("effect"))
 
 
 def _add_effect(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.operators.graph import nearest_origins, shortest_paths
+from lakeloom.operators.joins import dimension_join
+from lakeloom.sources.scratch import materialize
 
 CONSUMER_TYPES = ("report", "data_agent")
 
@@ -31,8 +33,10 @@ def roots(catalog: DataFrame) -> DataFrame:
     """The ids that read nothing, and whether the catalog still lists them."""
     listed = catalog.selectExpr("item_id AS root_id", "true AS listed", "upstream_id IS NOT NULL AS reads")
     read = catalog.selectExpr("upstream_id AS root_id", "false AS listed", "false AS reads").dropna()
-    ids = listed.union(read).groupBy("root_id")
-    return ids.agg(F.max("listed").alias("root_in_catalog"), F.max("reads").alias("reads")).where("NOT reads").drop("reads")
+    ids = listed.union(read).groupBy("root_id").agg(
+        F.bool_or("listed").alias("root_in_catalog"), F.bool_or("reads").alias("reads")
+    )
+    return ids.where("NOT reads").drop("reads")
 
 
 def sources(catalog: DataFrame, item_types: Sequence[str] = CONSUMER_TYPES) -> DataFrame:
@@ -41,11 +45,13 @@ def sources(catalog: DataFrame, item_types: Sequence[str] = CONSUMER_TYPES) -> D
     The walk starts at the roots. It then carries only an item's roots, whereas walking up from the
     consumers would carry all of its ancestors.
     """
-    starts = roots(catalog)
+    starts = materialize(roots(catalog))
     paths = shortest_paths(starts.selectExpr("root_id AS origin"), _downstream_edges(catalog))
     fed = paths.where("hops > 0").selectExpr("node AS item_id", "origin AS root_id", "hops")
-    traced = fed.join(catalog.where(F.col("item_type").isin(list(item_types))), "item_id", "left_semi")
-    return traced.join(starts, "root_id").select("item_id", "root_id", "hops", "root_in_catalog")
+    consumers = catalog.where(F.col("item_type").isin(list(item_types))).select("item_id").distinct()
+    traced = dimension_join(fed, consumers, "item_id", "left_semi", row_id="root_id")
+    described = dimension_join(traced, starts, "root_id", "inner", row_id="item_id", probe=fed)
+    return described.select("item_id", "root_id", "hops", "root_in_catalog")
 
 
 def inherited_label(catalog: DataFrame, label: str) -> DataFrame:

@@ -8,10 +8,13 @@ month, which shrinks even the largest account to a few hundred rows. Each purcha
 one active customer of one summary group.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.money import exact_sum
+from lakeloom.medallion.silver import with_product
 
 SALES_SUMMARY = "sales_summary"
 CUSTOMER_360 = "customer_360"
@@ -22,6 +25,9 @@ TABLES = (SALES_SUMMARY, CUSTOMER_360, EXECUTIVE_KPIS)
 CUSTOMER_SLICES = ("geo", "sales_region", "country", "segment", "industry")
 SUMMARY_KEY = (*CUSTOMER_SLICES, "category", "sales_year", "sales_month")
 
+# The summary's figures that add up to the same value at any grain.
+ADDITIVE_FIGURES = frozenset({"total_sales", "order_count"})
+
 CRITICAL_PRIORITY = "Critical"
 CUSTOMER_360_VIEW = "gold_customer_360"
 
@@ -38,7 +44,7 @@ def purchases_of_fact(customer_orders: DataFrame) -> DataFrame:
 
 def purchases(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Purchases without building the wide fact: orders are totalled first and meet their customer after."""
-    categorized = orders.join(products.select("product_id", "category"), "product_id", "left")
+    categorized = with_product(orders, products.select("product_id", "category"))
     return _monthly_totals(categorized).join(customers.select("customer_id", *CUSTOMER_SLICES), "customer_id")
 
 
@@ -62,6 +68,21 @@ def sales_summary(customer_purchases: DataFrame) -> DataFrame:
     )
 
 
+def additive_sales(orders: DataFrame, customers: DataFrame, products: DataFrame, by: Collection[str]) -> DataFrame:
+    """Rows whose :data:`ADDITIVE_FIGURES` add up like the sales summary's under any grouping on ``by``.
+
+    Without a distinct count the summary's full grain is not needed, so the orders shrink much further
+    before they are shuffled: to one row per customer, if ``by`` names only customer attributes.
+    """
+    if "category" in by:
+        orders = with_product(orders, products.select("product_id", "category"))
+    grain = ["customer_id", *[column for column in SUMMARY_KEY if column in by and column not in CUSTOMER_SLICES]]
+    totals = with_sales_month(orders).groupBy(grain).agg(
+        exact_sum("sales_amount").alias("total_sales"), F.count("*").alias("order_count")
+    )
+    return totals.join(customers.select("customer_id", *CUSTOMER_SLICES), "customer_id").drop("customer_id")
+
+
 def mean_discount() -> Column:
     """An aggregate over purchases: the mean discount of the orders behind them."""
     return F.try_divide(exact_sum("discount_total"), F.sum("discounts"))

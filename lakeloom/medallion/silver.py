@@ -5,8 +5,6 @@ share them whichever way they choose that row. Dates may be text or dates, and m
 doubles. A value that cannot be typed becomes null and never stops a job.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from lakeloom.functions.dates import read_date
 from lakeloom.functions.money import net_amount, to_cents
 from lakeloom.functions.text import empty_to_null
 from lakeloom.operators.dedup import least_per_key
-from lakeloom.operators.joins import salted_join
+from lakeloom.operators.joins import broadcast_if_small, dimension_join
 from lakeloom.sources.schemas import REGIONS
 
 TABLES = ("regions", "products", "customers", "orders", "support_tickets", "customer_orders")
@@ -62,9 +60,8 @@ def conform_customers(raw: DataFrame, known_regions: DataFrame) -> DataFrame:
 
     Columns beyond the source's, such as a change's version, are passed on.
     """
-    located = conform_types(raw).join(
-        known_regions.withColumnRenamed("country", "region_country"), "region_id", "left"
-    )
+    region_attributes = broadcast_if_small(known_regions.withColumnRenamed("country", "region_country"))
+    located = conform_types(raw).join(region_attributes, "region_id", "left")
     cleaned = {"customer_name": F.initcap("customer_name"), "country": F.coalesce("country", "region_country")}
     extra = [column for column in raw.columns if column not in CUSTOMER_COLUMNS]
     return located.withColumns(cleaned).select(*CUSTOMER_COLUMNS, *extra)
@@ -81,19 +78,25 @@ def conform_orders(raw: DataFrame) -> DataFrame:
 
 
 def customer_orders(
-    orders: DataFrame, customers: DataFrame, products: DataFrame, hot_customers: Sequence[str] = ()
+    orders: DataFrame, customers: DataFrame, products: DataFrame, raw_orders: DataFrame | None = None
 ) -> DataFrame:
     """The order fact: orders of known customers, with customer and product attributes.
 
-    An order of an unknown product stays. The orders of ``hot_customers`` are spread over all tasks.
+    An order of an unknown product stays. If ``orders`` is not a stored table, ``raw_orders`` is the
+    cheaper place to look for the customers whose orders must be spread over many tasks.
     """
-    known = salted_join(orders, customers, "customer_id", "inner", row_id="order_id", hot=hot_customers)
-    return known.join(products, "product_id", "left").select(*CUSTOMER_ORDER_COLUMNS)
+    known = dimension_join(orders, customers, "customer_id", "inner", row_id="order_id", probe=raw_orders)
+    return with_product(known, products).select(*CUSTOMER_ORDER_COLUMNS)
+
+
+def with_product(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the columns of ``products``, which are null for a null or unknown product."""
+    return orders.join(broadcast_if_small(products), "product_id", "left")
 
 
 def price_check(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each order's booked amount beside the amount that list price, quantity and discount give."""
-    priced = orders.join(products, "product_id", "left")
+    priced = with_product(orders, products)
     return priced.withColumn("net", net_amount("list_price", "quantity", "discount_pct")).select(
         "order_id",
         "product_id",

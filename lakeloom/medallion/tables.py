@@ -8,18 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeloom.errors import MissingInputError
 from lakeloom.medallion import gold, silver
 from lakeloom.operators.dedup import least_per_key
-from lakeloom.operators.joins import hot_keys
 from lakeloom.sources import TableSource
 from lakeloom.sources.extract import Extract
-from lakeloom.sources.schemas import BRONZE
-
-
-def raw_table(bronze: TableSource, table: str) -> DataFrame:
-    """The declared columns of a Bronze table, in declared order."""
-    rows, declared = bronze.read(table), BRONZE[table].columns
-    if missing := [column for column in declared if column not in rows.columns]:
-        raise MissingInputError(f"Bronze {table} lacks {', '.join(missing)}. Ingest it with all its columns.")
-    return rows if rows.columns == declared else rows.select(declared)
+from lakeloom.sources.schemas import BRONZE, declared_columns
 
 
 class Medallion:
@@ -37,59 +28,76 @@ class Medallion:
 
     @classmethod
     def of_extract(cls, spark: SparkSession, folder: str) -> "Medallion":
+        """The tables over the Parquet extract in ``folder``."""
         return cls(Extract(spark, folder))
 
     def read(self, table: str) -> DataFrame:
+        """A Silver or Gold table by name."""
         if table not in silver.TABLES + gold.TABLES:
             raise MissingInputError(f"There is no Silver or Gold table named {table}.")
         return getattr(self, table)
 
     def chosen_rows(self, table: str) -> DataFrame:
         """The one raw row per id that Silver is built from."""
-        rows = raw_table(self.bronze, table)
+        rows = declared_columns(table, self.bronze.read(table))
         return rows if table in self._keyed else least_per_key(rows, BRONZE[table].key)
 
-    def hot_customers(self, table: str) -> list[str]:
-        """The customers that dominate ``orders`` or ``support_tickets``. Runs a one-column scan."""
-        return hot_keys(self.bronze.read(table), "customer_id")
+    def ids(self, table: str) -> DataFrame:
+        """The ids of a Silver table. Where conforming drops none, only that one raw column is read."""
+        rows = self.read(table) if table in ("regions", "orders") else self.bronze.read(table)
+        return rows.select(BRONZE[table].key).distinct()
+
+    def additive_sales(self, by: Collection[str]) -> DataFrame:
+        """A cheaper stand-in for the sales summary, when only its sales and orders are summed."""
+        return gold.additive_sales(self.orders, self.customers, self.products, by)
 
     @cached_property
     def regions(self) -> DataFrame:
-        return silver.regions(raw_table(self.bronze, "regions"))
+        """One row per region id."""
+        return silver.regions(declared_columns("regions", self.bronze.read("regions")))
 
     @cached_property
     def products(self) -> DataFrame:
+        """One typed row per product."""
         return silver.conform_types(self.chosen_rows("products"))
 
     @cached_property
     def customers(self) -> DataFrame:
+        """One row per customer, with the attributes of their region."""
         return silver.conform_customers(self.chosen_rows("customers"), self.regions)
 
     @cached_property
     def orders(self) -> DataFrame:
+        """One typed row per order that is a sale."""
         return silver.conform_orders(self.chosen_rows("orders"))
 
     @cached_property
     def support_tickets(self) -> DataFrame:
+        """One typed row per ticket."""
         return silver.conform_types(self.chosen_rows("support_tickets"))
 
     @cached_property
     def customer_orders(self) -> DataFrame:
-        return silver.customer_orders(self.orders, self.customers, self.products, self.hot_customers("orders"))
+        """The order fact."""
+        return silver.customer_orders(self.orders, self.customers, self.products, self.bronze.read("orders"))
 
     @cached_property
     def purchases(self) -> DataFrame:
+        """Order totals per customer, category and month: the step before the sales summary."""
         return gold.purchases(self.orders, self.customers, self.products)
 
     @cached_property
     def sales_summary(self) -> DataFrame:
+        """Monthly sales by geography, segment, industry and category."""
         return gold.sales_summary(self.purchases)
 
     @cached_property
     def customer_360(self) -> DataFrame:
+        """One row per customer, with order and support figures."""
         order_totals, ticket_totals = gold.order_summary(self.orders), gold.ticket_summary(self.support_tickets)
         return gold.customer_360(self.customers, order_totals, ticket_totals)
 
     @cached_property
     def executive_kpis(self) -> DataFrame:
+        """The single KPI row."""
         return gold.executive_kpis(self.customer_360)

@@ -2,31 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.medallion.gold import SALES_SUMMARY
 from lakeloom.metrics.model import MetricModel
+from lakeloom.sources.scratch import materialize
 
+_MONTH = ["sales_year", "sales_month"]
 
-def by_calendar_month(model: MetricModel, measures: Sequence[str]) -> DataFrame:
-    """Sales measures for every month from the first sale to the last; null in a month without any.
-
-    Each month with sales unrolls the calendar up to the next one, so the summary is read only once. The
-    window holds one row per month.
-    """
-    monthly = model.query(SALES_SUMMARY, ["sales_year", "sales_month"], measures).dropna(subset="sales_year")
-    sold_in = F.col("sold_in")
-    gap_end = F.add_months(F.lead(sold_in).over(Window.orderBy(sold_in)), -1)
-    return (
-        monthly.selectExpr("make_date(sales_year, sales_month, 1) AS sold_in", *measures)
-        .withColumn("gap_end", F.coalesce(gap_end, sold_in))
-        .selectExpr("*", "explode(sequence(0, CAST(months_between(gap_end, sold_in) AS INT))) AS later")
-        .selectExpr("*", "add_months(sold_in, later) AS month_start")
-        .selectExpr(
-            "month_start",
-            "year(month_start) AS sales_year",
-            "month(month_start) AS sales_month",
-            *[f"if(later = 0, {measure}, NULL) AS {measure}" for measure in measures],
-        )
+
+def month_calendar(dated: DataFrame) -> DataFrame:
+    """One row per month from the earliest ``sales_year`` and ``sales_month`` of ``dated`` to the latest."""
+    first_day = F.make_date(*_MONTH, F.lit(1))
+    span = dated.agg(F.min(first_day).alias("earliest"), F.max(first_day).alias("latest"))
+    offsets = F.sequence(F.lit(0), F.months_between("latest", "earliest").cast("int"))
+    start = F.add_months("earliest", "offset")
+    return span.withColumn("offset", F.explode(offsets)).select(
+        start.alias("month_start"), F.year(start).alias("sales_year"), F.month(start).alias("sales_month")
     )
+
+
+def by_calendar_month(model: MetricModel, measures: Sequence[str]) -> DataFrame:
+    """Sales measures for every month from the first sale to the last; null in a month without any."""
+    monthly = materialize(model.query(SALES_SUMMARY, _MONTH, measures))
+    return month_calendar(monthly).join(monthly, _MONTH, "left").select("month_start", *_MONTH, *measures)

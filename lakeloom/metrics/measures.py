@@ -7,7 +7,7 @@ Measures work on Gold rows by design. Active customers adds up the summary's dis
 two averages are means of means. :mod:`lakeloom.metrics.drift` shows the order-level values beside them.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Literal
 
@@ -33,10 +33,17 @@ class Total:
         """The column that holds this total in a frame of subtotals."""
         return f"_{self.kind}_{self.column}"
 
+    def of_one_row(self) -> Column:
+        """What a single row adds to the total."""
+        value = F.col(self.column)
+        return value.isNotNull().cast("bigint") if self.kind == "count" else value
+
     def of_rows(self) -> Column:
+        """The aggregate over rows of the table."""
         return _AGGREGATES[self.kind](self.column)
 
     def of_subtotals(self) -> Column:
+        """The aggregate over subtotals."""
         return F.zeroifnull(F.sum(self.name)) if self.kind == "count" else _AGGREGATES[self.kind](self.name)
 
 
@@ -49,15 +56,20 @@ class Measure:
     total: Total
     per: Total | None = None
 
+    def of_one_row(self) -> Column:
+        """The measure of a single row of its table."""
+        return self._evaluate(Total.of_one_row)
+
     def of_rows(self) -> Column:
         """The aggregate over rows of the measure's table."""
-        total = self.total.of_rows()
-        return F.try_divide(total, self.per.of_rows()) if self.per else total
+        return self._evaluate(Total.of_rows)
 
     def of_subtotals(self) -> Column:
         """The aggregate over rows that hold :func:`subtotal_columns`."""
-        total = self.total.of_subtotals()
-        return F.try_divide(total, self.per.of_subtotals()) if self.per else total
+        return self._evaluate(Total.of_subtotals)
+
+    def _evaluate(self, take: Callable[[Total], Column]) -> Column:
+        return F.try_divide(take(self.total), take(self.per)) if self.per else take(self.total)
 
 
 def _mean(column: str) -> tuple[Total, Total]:
@@ -128,7 +140,11 @@ def look_up(names: Iterable[str], table: str | None = None) -> list[Measure]:
     return [MEASURES[name] for name in names]
 
 
+def totals_of(measures: Iterable[Measure]) -> list[Total]:
+    """The distinct totals that ``measures`` are made of."""
+    return list(dict.fromkeys(total for measure in measures for total in (measure.total, measure.per) if total))
+
+
 def subtotal_columns(measures: Iterable[Measure]) -> list[Column]:
     """The aggregates from which ``measures`` can be finished at any coarser grain."""
-    totals = dict.fromkeys(total for measure in measures for total in (measure.total, measure.per) if total)
-    return [total.of_rows().alias(total.name) for total in totals]
+    return [total.of_rows().alias(total.name) for total in totals_of(measures)]

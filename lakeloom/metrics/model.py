@@ -1,6 +1,6 @@
 """Requests to the metric model: measures by name, under any grouping, filters and role."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,14 @@ from lakeloom.errors import ModelError
 from lakeloom.functions.money import exact_sum
 from lakeloom.medallion import gold
 from lakeloom.medallion.tables import Medallion
-from lakeloom.metrics.measures import DEFAULT_AGGREGATIONS, STANDARD_SLICES, look_up, measures_of, subtotal_columns
+from lakeloom.metrics.measures import (
+    DEFAULT_AGGREGATIONS,
+    STANDARD_SLICES,
+    look_up,
+    measures_of,
+    subtotal_columns,
+    totals_of,
+)
 from lakeloom.operators.combine import side_by_side, union_all
 from lakeloom.security.policy import Role
 from lakeloom.sources import TableSource
@@ -21,13 +28,19 @@ Filters = Mapping[str, Collection]
 
 @dataclass(frozen=True)
 class MetricModel:
-    """Answers requests from ``tables``: a stored Gold layer, a secured one, or a :class:`Medallion`."""
+    """Answers requests from ``tables``: a stored Gold layer, a secured one, or a :class:`Medallion`.
+
+    Where the sales summary is not stored, ``additive_sales`` saves building it for plain sums.
+    """
 
     tables: TableSource
+    additive_sales: Callable[[Collection[str]], DataFrame] | None = None
 
     @classmethod
     def of_extract(cls, spark: SparkSession, folder: str) -> "MetricModel":
-        return cls(Medallion.of_extract(spark, folder))
+        """The model straight over the raw tables of an extract."""
+        tables = Medallion.of_extract(spark, folder)
+        return cls(tables, tables.additive_sales)
 
     def query(
         self,
@@ -43,8 +56,14 @@ class MetricModel:
         """
         if not by and not measures:
             raise ModelError("A request needs a column to group by or a measure.")
-        figures = [measure.of_rows().alias(measure.name) for measure in look_up(measures, table)]
-        rows = self.rows(table, filters, role, needs=by)
+        wanted, filters = look_up(measures, table), filters or {}
+        slices, summed = {*by, *filters}, {total.column for total in totals_of(wanted)}
+        plain_sums = table == gold.SALES_SUMMARY and summed <= gold.ADDITIVE_FIGURES and slices <= {*gold.SUMMARY_KEY}
+        if self.additive_sales and plain_sums and role is None:
+            rows = _filtered(self.additive_sales(slices), filters)
+        else:
+            rows = self.rows(table, filters, role, needs=by)
+        figures = [measure.of_rows().alias(measure.name) for measure in wanted]
         return rows.groupBy(*by).agg(*figures) if figures else rows.select(*by).distinct()
 
     def rows(
@@ -58,13 +77,7 @@ class MetricModel:
             rows = role.restrict(table, rows)
         if unknown := [column for column in (*needs, *filters) if column not in rows.columns]:
             raise ModelError(f"{table} has no readable columns {unknown}.")
-        for column, values in filters.items():
-            if isinstance(values, str):
-                raise ModelError(f"The filter on {column} must be a list of values, not one text.")
-            if values:
-                chosen = F.col(column).isin([value for value in values if value is not None])
-                rows = rows.where(chosen | F.col(column).isNull() if None in values else chosen)
-        return rows
+        return _filtered(rows, filters)
 
     def subtotals(self, table: str, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
         """Per group of ``by``, the totals from which ``Measure.of_subtotals`` finishes the measures."""
@@ -98,3 +111,13 @@ class MetricModel:
         figures = rows.agg(*[aggregate[defaults[column]](column).alias(column) for column in columns])
         entries = ", ".join(f"'{column}', '{defaults[column]}', {column}" for column in columns)
         return figures.selectExpr(f"stack({len(columns)}, {entries}) AS (column_name, aggregation, aggregate_value)")
+
+
+def _filtered(rows: DataFrame, filters: Filters) -> DataFrame:
+    for column, values in filters.items():
+        if isinstance(values, str):
+            raise ModelError(f"The filter on {column} must be a list of values, not one text.")
+        if values:
+            chosen = F.col(column).isin([value for value in values if value is not None])
+            rows = rows.where(chosen | F.col(column).isNull() if None in values else chosen)
+    return rows

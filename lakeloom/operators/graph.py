@@ -5,12 +5,12 @@
 """
 
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.operators.combine import union_all
+from lakeloom.operators.joins import hot_keys, salted_join, spark_would_broadcast
 from lakeloom.sources.scratch import materialize
 
 # Hops walked between two writes. More hops save writes but may walk around a cycle in vain.
@@ -19,7 +19,7 @@ _STRIDE = 4
 
 def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per origin and node it reaches, with the least number of hops."""
-    return _search(origins, edges, ["origin", "node"], _shortest_per_pair)
+    return _search(origins, edges, _shortest_per_pair)
 
 
 def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
 
     Only the winning origin travels on, so the work grows with the edges and not with pairs of nodes.
     """
-    return _search(origins, edges, ["node"], _nearest_per_node)
+    return _search(origins, edges, _nearest_per_node)
 
 
 def _shortest_per_pair(paths: DataFrame) -> DataFrame:
@@ -39,21 +39,29 @@ def _nearest_per_node(paths: DataFrame) -> DataFrame:
     return best.select("best.origin", "node", "best.hops")
 
 
-def _search(
-    origins: DataFrame, edges: DataFrame, identity: list[str], keep_best: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _search(origins: DataFrame, edges: DataFrame, keep_best: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Walk until nothing new is found, writing each stride's new rows once to shared storage."""
     edges = materialize(edges.where(F.col("node") != F.col("next_node")).distinct())
-    frontier = origins.distinct().select("origin", F.col("origin").alias("node"), F.lit(0).alias("hops"))
-    found = [frontier]
-    for depth in count(_STRIDE, _STRIDE):
+    hubs = [] if spark_would_broadcast(edges) else hot_keys(edges, "node")
+    found = frontier = origins.distinct().selectExpr("origin", "origin AS node", "0 AS hops")
+    depth = 0
+    while True:
         levels = []
         for _ in range(_STRIDE):
-            steps = frontier.join(edges, "node").selectExpr("origin", "next_node AS node", "hops + 1 AS hops")
-            frontier = keep_best(steps)
+            # Paths are reduced after every hop, or a row of diamonds would multiply them.
+            frontier = keep_best(_hop(frontier, edges, hubs))
             levels.append(frontier)
-        fresh = materialize(keep_best(union_all(levels)).join(union_all(found), identity, "left_anti"))
-        found.append(fresh)
-        frontier = fresh.where(F.col("hops") == depth)
+        fresh = materialize(keep_best(union_all([found, *levels])).where(F.col("hops") > depth))
+        depth += _STRIDE
+        found, frontier = found.unionByName(fresh), fresh.where(F.col("hops") == depth)
         if frontier.isEmpty():
-            return union_all(found)
+            return found
+
+
+def _hop(paths: DataFrame, edges: DataFrame, hubs: list) -> DataFrame:
+    """Every path extended by one edge. The edges that leave a hub are spread over all tasks."""
+    if hubs:
+        extended = salted_join(edges, paths, "node", "inner", row_id="next_node", hot=hubs)
+    else:
+        extended = paths.join(edges, "node")
+    return extended.selectExpr("origin", "next_node AS node", "hops + 1 AS hops")

@@ -1,16 +1,52 @@
-"""Equi-joins that cope with hot keys and with null keys."""
+"""Equi-joins that cope with hot keys and with null keys.
+
+Nothing is broadcast on trust. A side's size is checked first, and there is a shuffle join beyond the limit.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The largest lookup list that is broadcast, in bytes as stored.
+LOOKUP_BROADCAST_BYTES = 16 * 2**20
+
 _PROBE_FRACTION = 0.01
 _MIN_HOT_ROWS = 10_000
 _MAX_HOT_KEYS = 100
 _SALTS_PER_PARTITION = 4
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the size of ``rows``, from the sizes of the files behind them. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_if_small(lookup: DataFrame, limit: int = LOOKUP_BROADCAST_BYTES) -> DataFrame:
+    """Mark a list that should not grow with the business, such as regions, for broadcast if it has not."""
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= limit else lookup
+
+
+def dimension_join(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str, *, row_id: str, probe: DataFrame | None = None
+) -> DataFrame:
+    """Join facts to a dimension that grows with the business, however unevenly the facts refer to it.
+
+    Up to the session's broadcast threshold the facts are not shuffled at all. Beyond it, their hot keys
+    are looked up and salted. ``probe`` can name a frame with the same keys that is cheaper to scan.
+    """
+    if spark_would_broadcast(dimension):
+        return facts.join(dimension, key, how)
+    hot = hot_keys(facts if probe is None else probe, key)
+    return salted_join(facts, dimension, key, how, row_id=row_id, hot=hot)
+
+
+def spark_would_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """Up to a hundred of the most frequent values of ``key``, estimated from a scan of that column.
 
@@ -25,7 +61,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 def salted_join(
     facts: DataFrame, dimension: DataFrame, key: str, how: str, *, row_id: str, hot: Sequence = ()
 ) -> DataFrame:
-    """Join facts to a dimension of any size without sending a hot key to a single task.
+    """A shuffle join that sends no hot key to a single task.
 
     Facts with a ``hot`` or null key are spread over all partitions by a hash of ``row_id``, which gives
     a retried task the same spread. Only the hot rows of the dimension are repeated to meet them. Both
@@ -35,7 +71,7 @@ def salted_join(
         raise ValueError(f"A {how} join would return the repeated dimension rows.")
     salts = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isin(list(hot))
-    own_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(row_id), salts)).otherwise(0)
+    own_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.xxhash64(row_id), salts).cast("int")).otherwise(0)
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         facts.withColumn("_salt", own_salt)

@@ -1 +1 @@
-"""What people read: report pages, standing business questions and free-text questions."""
+"""What people read: the report's pages and the standing business questions."""

@@ -101,4 +101,5 @@ def every_click(model: MetricModel, page: Page, clicked: str) -> DataFrame:
     cells = subtotals.withColumn("cell", F.explode(F.array([cell(*entry) for entry in others.items()])))
     figures = cells.groupBy(column, "cell").agg(*[MEASURES[m].of_subtotals().alias(m) for m in dict.fromkeys(related)])
     values = [F.when(F.col("cell.visual") == name, value(visual).cast("double")) for name, visual in others.items()]
-    return figures.select(F.col(column).alias(f"selected_{column}"), "cell.*", F.coalesce(*values).alias("measure_value"))
+    selected = F.col(column).alias(f"selected_{column}")
+    return figures.select(selected, "cell.*", F.coalesce(*values).alias("measure_value"))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeloom.errors import MissingInputError
+from lakeloom.errors import NOTHING_STORED, MissingInputError
 from lakeloom.sources import files
 from lakeloom.sources.schemas import INPUTS
 
@@ -33,15 +33,23 @@ class Extract:
     files_per_batch: int = 10_000
 
     def path(self, table: str) -> str:
+        """The table's file or folder."""
         return f"{self.folder}/{self._file_name(table)}"
 
     def read(self, table: str) -> DataFrame:
+        """The rows of all the files that the table has now."""
         reader = self.spark.read if self.stored_types else self.spark.read.schema(INPUTS[table].ddl)
         try:
             return reader.parquet(self.path(table))
         except AnalysisException as cause:
+            if cause.getCondition() not in NOTHING_STORED:
+                raise
             raise self._missing(table) from cause
 
+    def no_rows(self, table: str) -> DataFrame:
+        """An empty frame with the table's declared columns."""
+        return self.spark.createDataFrame([], INPUTS[table].ddl).where("false")
+
     def stream(self, table: str) -> DataFrame:
         """The table as a stream of its files, oldest first, including files that land later."""
         if not files.exists(self.spark, self.path(table)):

@@ -1,17 +1,7 @@
-"""Small metadata files on whichever Hadoop file system a path names. Table data never passes through here."""
-
-import json
-from uuid import uuid4
+"""Listings and small marker files on whichever Hadoop file system a path names. No table data passes through here."""
 
 from pyspark.sql import SparkSession
 
-from lakeloom.errors import StorageError
-
-
-def _locate(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
-
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
@@ -20,6 +10,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
@@ -33,33 +24,32 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of all files below a folder."""
     system, location = _locate(spark, folder)
     return system.getContentSummary(location).getLength()
 
 
-def read_json(spark: SparkSession, path: str) -> dict:
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Write or replace a file."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, creating its folder if need be."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
 
 
-def publish_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Make a new file appear whole or not at all. Fails if the name is taken."""
-    draft = f"{path}.{uuid4().hex}.draft"
-    write_json(spark, draft, content)
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
-        raise StorageError(f"{path} already exists. Is a second job writing to the same table?")
+def _locate(spark: SparkSession, path: str):
+    # PySpark has no file API of its own, so this goes through the session's JVM.
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -42,4 +42,5 @@ class JdbcSource:
         return options
 
     def read(self, table: str) -> DataFrame:
+        """The table's rows. Filters, such as a high-water mark, are pushed to the database."""
         return self.spark.read.format("jdbc").options(**self.options(table)).load()

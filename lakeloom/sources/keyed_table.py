@@ -1,50 +1,48 @@
-"""Upserts on plain Parquet.
+"""Upserts on plain Parquet, which has no MERGE.
 
-Rewriting a large table for every batch of changes costs too much, so a batch is written beside the
-base rows and overlays them when the table is read. A numbered manifest lists the folders that make up
-the table. It is published last, so a write that dies halfway is invisible, and no file that a reader
-may be using is ever changed. A table has one writer at a time.
+Rewriting a large table for every batch of changes costs too much. Each batch goes to a numbered folder
+beside the full copy instead, and an anti join lets it replace rows when the table is read::
+
+    0000000001-full   0000000002-changes   0000000003-changes   ...
+
+A folder counts only once Spark has marked it ``_SUCCESS``, so a write that dies halfway is invisible.
+No file that a reader may be using is ever changed or removed. A table has one writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from uuid import uuid4
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeloom.errors import MissingInputError
 from lakeloom.operators.dedup import first_per_key
 from lakeloom.operators.joins import null_safe_join
 from lakeloom.sources import files
-from lakeloom.sources.schemas import TableSchema
 
 DELETED = "_deleted"
-_COMMIT = "_commit"
+_WRITE_NO = "_write_no"
+
+# A folder holds all rows, all changes since the last full copy, or the changes of one batch.
+_FULL, _MERGED, _CHANGES = "full", "merged", "changes"
+_FOLDER_NAME = re.compile(rf"(\d{{10}})-({_FULL}|{_MERGED}|{_CHANGES})")
 
 
 @dataclass(frozen=True)
 class CompactionRule:
-    """When overlays are merged with each other, and when they are folded into the base."""
+    """When change folders are merged into one, and when they are worth a new full copy."""
 
-    max_overlays: int = 16
-    max_share_of_base: float = 0.2
-    min_bytes_to_fold: int = 128 * 2**20
-
-
-@dataclass(frozen=True)
-class _Manifest:
-    number: int
-    key: list[str]
-    types: dict[str, str]
-    base: str = ""
-    overlays: list[str] = field(default_factory=list)
-    notes: dict = field(default_factory=dict)
+    max_change_folders: int = 16
+    max_changed_share: float = 0.2
+    min_changed_bytes: int = 128 * 2**20
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one current row per key.
+    """A table with one current row per ``key``.
 
     Columns that start with an underscore are the writer's bookkeeping and hidden from readers. A row
     with ``_deleted`` set is a tombstone: it hides its key, but keeps the bookkeeping.
@@ -52,101 +50,107 @@ class KeyedTable:
 
     spark: SparkSession
     path: str
+    key: Sequence[str]
     compaction: CompactionRule = CompactionRule()
 
     def exists(self) -> bool:
-        return bool(self._manifest_names())
+        """Whether a full copy has been stored."""
+        return bool(self._current_folders())
 
-    @property
-    def key(self) -> list[str]:
-        return self._manifest().key
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which must be unique on the key, the whole table. The first call fixes the columns."""
+        self._write(rows, _FULL)
 
-    @property
-    def notes(self) -> dict:
-        """What writers stored along with their rows, such as a high-water mark."""
-        return self._manifest().notes
-
-    def create(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store the first rows, which must be unique on ``key``. Fails if the table exists."""
-        manifest = _Manifest(0, list(key), {**dict(rows.dtypes), DELETED: "boolean", _COMMIT: "int"})
-        self._publish(replace(manifest, base=self._write(rows, manifest)))
-
-    def upsert(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Replace or add ``rows``, which must be unique on the key. Rows and notes commit together."""
-        manifest = self._next_manifest()
-        overlays = [*manifest.overlays, self._write(rows, manifest)]
-        self._publish(replace(manifest, overlays=overlays, notes={**manifest.notes, **(notes or {})}))
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Replace or add ``rows``, which must be unique on the key. Returns them as they were stored."""
+        stored = [field for field in self._schema if field.name not in (DELETED, _WRITE_NO)]
+        typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in stored]
+        return self._scan([self._write(_with_deleted(rows).selectExpr(*typed, DELETED), _CHANGES)])
 
     def read(self) -> DataFrame:
         """The live rows as of this call. Later writes do not change the returned frame."""
         rows = self.state()
-        return rows.where(~F.col(DELETED)).select([c for c in rows.columns if not c.startswith("_")])
+        return rows.where(~F.col(DELETED)).drop(*[column for column in rows.columns if column.startswith("_")])
 
     def state(self) -> DataFrame:
         """One row per key, with tombstones and bookkeeping."""
-        manifest = self._manifest()
-        base = self._scan(manifest, [manifest.base])
-        if not manifest.overlays:
-            return base
-        changed_keys = self._scan(manifest, manifest.overlays).select(manifest.key)
-        unchanged = null_safe_join(base, changed_keys, manifest.key, "left_anti")
-        return unchanged.unionByName(self._newest_changes(manifest))
+        full, *changes = self._required_folders()
+        if not changes:
+            return self._scan([full])
+        unchanged = null_safe_join(self._scan([full]), self._scan(changes).select(*self.key), self.key, "left_anti")
+        return unchanged.unionByName(self._newest_rows(changes))
 
     def history(self) -> DataFrame:
         """Every row stored since the last compaction, replaced ones included. A plain scan."""
-        manifest = self._manifest()
-        return self._scan(manifest, [manifest.base, *manifest.overlays])
+        return self._scan(self._required_folders())
+
+    def history_of(self, ids: DataFrame) -> DataFrame:
+        """The :meth:`history` of some ids of a table with a one-column key.
+
+        The range of the ids reaches Parquet as a filter, so a batch of recent ids skips older row groups.
+        """
+        (key,) = self.key
+        least, greatest = ids.agg(F.min(key), F.max(key)).first()
+        in_range = self.history().where(F.col(key).between(least, greatest))
+        return in_range.join(ids.select(key).distinct(), key, "left_semi")
 
     def compact_if_due(self) -> None:
-        """Keep reads cheap. The base is rewritten only once a fixed share of it has changed."""
-        manifest, rule = self._next_manifest(), self.compaction
-        changed = self._size(manifest.overlays)
-        if changed > rule.min_bytes_to_fold and changed > rule.max_share_of_base * self._size([manifest.base]):
-            self._publish(replace(manifest, base=self._write(self.state(), manifest), overlays=[]))
-        elif len(manifest.overlays) > rule.max_overlays:
-            self._publish(replace(manifest, overlays=[self._write(self._newest_changes(manifest), manifest)]))
-
-    def unused_paths(self) -> list[str]:
-        """What the table no longer needs. Safe to expire while it has no writer and no older reader."""
-        manifest = self._manifest()
-        folders = set(files.names_in(self.spark, f"{self.path}/data")) - {manifest.base, *manifest.overlays}
-        # The first manifest stays, so that creating the table a second time keeps failing.
-        manifests = [f"{self.path}/_manifests/{name}" for name in self._manifest_names()[1:-1]]
-        return [self._folder(name) for name in sorted(folders)] + manifests
-
-    def _newest_changes(self, manifest: _Manifest) -> DataFrame:
-        changes = self._scan(manifest, manifest.overlays)
-        return first_per_key(changes, manifest.key, [F.desc(_COMMIT)]) if manifest.overlays[1:] else changes
-
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/data/{name}"
+        """Keep reads cheap. The whole table is rewritten only once a fixed share of it has changed."""
+        (full, *changes), rule = self._required_folders(), self.compaction
+        changed = self._size(changes)
+        if changed > rule.min_changed_bytes and changed > rule.max_changed_share * self._size([full]):
+            self._write(self.state(), _FULL)
+        elif len(changes) > rule.max_change_folders:
+            self._write(self._newest_rows(changes), _MERGED)
 
-    def _size(self, folders: Sequence[str]) -> int:
-        return sum(files.size_in_bytes(self.spark, self._folder(name)) for name in folders)
+    def unused_folders(self) -> list[str]:
+        """What the table no longer reads. Safe to expire while it has no writer and no older reader."""
+        return sorted({folder for folder, _, _ in self._all_folders()} - set(self._current_folders()))
 
-    def _scan(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(TableSchema(manifest.types).ddl).parquet(*map(self._folder, folders))
+    @cached_property
+    def _schema(self) -> StructType:
+        return self.spark.read.parquet(self._required_folders()[0]).schema
 
-    def _write(self, rows: DataFrame, manifest: _Manifest) -> str:
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        rows = rows.withColumns({DELETED: deleted, _COMMIT: F.lit(manifest.number)})
-        name = f"{manifest.number:010d}-{uuid4().hex}"
-        typed = [f"CAST({column} AS {data_type}) AS {column}" for column, data_type in manifest.types.items()]
-        rows.selectExpr(*typed).write.parquet(self._folder(name))
-        return name
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(*folders)
 
-    def _manifest_names(self) -> list[str]:
-        return sorted(name for name in files.names_in(self.spark, f"{self.path}/_manifests") if name.endswith(".json"))
+    def _newest_rows(self, folders: Sequence[str]) -> DataFrame:
+        rows = self._scan(folders)
+        return first_per_key(rows, self.key, [F.desc(_WRITE_NO)]) if len(folders) > 1 else rows
 
-    def _manifest(self) -> _Manifest:
-        names = self._manifest_names()
-        if not names:
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(files.size_in_bytes(self.spark, folder) for folder in folders)
+
+    def _write(self, rows: DataFrame, kind: str) -> str:
+        number = 1 + max((number for _, number, _ in self._all_folders()), default=0)
+        folder = f"{self.path}/{number:010d}-{kind}"
+        writer = _with_deleted(rows).withColumn(_WRITE_NO, F.lit(number)).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        return folder
+
+    def _all_folders(self) -> list[tuple[str, int, str]]:
+        """The path, number and kind of every folder, finished or not, newest first."""
+        names = map(_FOLDER_NAME.fullmatch, sorted(files.names_in(self.spark, self.path), reverse=True))
+        return [(f"{self.path}/{name[0]}", int(name[1]), name[2]) for name in names if name]
+
+    def _current_folders(self) -> list[str]:
+        """The newest full copy and then the changes to it; nothing if there is no full copy."""
+        current, older_changes_merged = [], False
+        for folder, _, kind in self._all_folders():
+            if (older_changes_merged and kind != _FULL) or not files.exists(self.spark, f"{folder}/_SUCCESS"):
+                continue
+            current.insert(0, folder)
+            if kind == _FULL:
+                return current
+            older_changes_merged = kind == _MERGED
+        return []
+
+    def _required_folders(self) -> list[str]:
+        folders = self._current_folders()
+        if not folders:
             raise MissingInputError(f"There is no keyed table at {self.path}. Load its snapshot first.")
-        return _Manifest(**files.read_json(self.spark, f"{self.path}/_manifests/{names[-1]}"))
+        return folders
 
-    def _next_manifest(self) -> _Manifest:
-        manifest = self._manifest()
-        return replace(manifest, number=manifest.number + 1)
 
-    def _publish(self, manifest: _Manifest) -> None:
-        files.publish_json(self.spark, f"{self.path}/_manifests/{manifest.number:010d}.json", asdict(manifest))
+def _with_deleted(rows: DataFrame) -> DataFrame:
+    return rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))

@@ -3,6 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
+from lakeloom.errors import MissingInputError
+
 
 @dataclass(frozen=True)
 class TableSchema:
@@ -13,6 +17,7 @@ class TableSchema:
 
     @property
     def columns(self) -> list[str]:
+        """The column names, in order."""
         return list(self.types)
 
     @property
@@ -22,6 +27,7 @@ class TableSchema:
 
     @property
     def ddl(self) -> str:
+        """The schema as Spark's readers take it."""
         return ", ".join(f"{column} {data_type}" for column, data_type in self.types.items())
 
 
@@ -76,6 +82,9 @@ BRONZE = {
     "support_tickets": SUPPORT_TICKETS,
 }
 
+# The tables that come from a database, where they have a primary key. Regions come from a file.
+DATABASE_TABLES = ("products", "customers", "orders", "support_tickets")
+
 # What a change feed and an increment table put in front of the whole source row.
 _CHANGE = {"change_seq": "bigint", "operation": "string", "committed_at": "timestamp", "landed_at": "timestamp"}
 _INCREMENT = {"row_version": "bigint", "run_no": "int", "modified_at": "timestamp"}
@@ -98,3 +107,11 @@ INPUTS = {
         }
     ),
 }
+
+
+def declared_columns(table: str, rows: DataFrame) -> DataFrame:
+    """The declared columns of an input, in declared order. A missing one is an error."""
+    declared = INPUTS[table].columns
+    if missing := [column for column in declared if column not in rows.columns]:
+        raise MissingInputError(f"The input {table} lacks {', '.join(missing)}. Ingest it with all its columns.")
+    return rows if rows.columns == declared else rows.select(declared)

@@ -45,6 +45,7 @@ class StoredCopy:
         self._copies = dict(zip(tables, copies))
 
     def read(self, table: str) -> DataFrame:
+        """The copy of one of the tables."""
         return self._copies[table]
 
 

@@ -1,21 +1,23 @@
 """Gold customer 360, kept current from three streams."""
 
-from functools import partial
+from collections.abc import Mapping
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.concurrency import concurrently
-from lakeloom.ingest.batch_copy import INCREMENTS
-from lakeloom.ingest.versions import from_change_feed, from_increments, load_snapshot, unseen_versions
+from lakeloom.ingest.incremental_copy import INCREMENTS
+from lakeloom.ingest.mirror import CHANGE_FEEDS
+from lakeloom.ingest.versions import VERSION, from_change_feed, from_increments, load_snapshot, unseen_versions
 from lakeloom.medallion import gold, silver
 from lakeloom.medallion.tables import Medallion
-from lakeloom.operators.combine import union_all
-from lakeloom.sources.keyed_table import DELETED
+from lakeloom.operators.combine import stack, union_all
+from lakeloom.sources.keyed_table import DELETED, KeyedTable
 from lakeloom.sources.schemas import BRONZE
 from lakeloom.streaming.live_table import LiveTable, measured, replace_or_remove
 
-_FEEDS = {"customers": "customer_changes", **INCREMENTS}
+FEEDS = {"customers": CHANGE_FEEDS["customers"], **INCREMENTS}
 
 # What customer 360 reads of each Silver table.
 _KEPT_COLUMNS = {
@@ -25,9 +27,10 @@ _KEPT_COLUMNS = {
 }
 
 
-def interleave(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Several feeds as one: each row fills the struct column named for its table."""
-    return union_all(feed.select(F.struct("*").alias(table)) for table, feed in feeds.items())
+def interleave(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The three :data:`FEEDS` as one frame of versions, each row marked with its ``table_name``."""
+    versions = {table: from_increments(feeds[table]) for table in INCREMENTS}
+    return stack("table_name", {"customers": from_change_feed(feeds["customers"]), **versions})
 
 
 class LiveCustomer360(LiveTable):
@@ -38,50 +41,56 @@ class LiveCustomer360(LiveTable):
     former customer of a moved order or ticket.
     """
 
+    key = ("customer_id",)
+
     def load(self) -> None:
         if self.table.exists():
             return
         snapshot = Medallion(self.source)
         loads = [
-            partial(load_snapshot, self.stored(table), snapshot.read(table).select(*columns), BRONZE[table].key)
-            for table, columns in _KEPT_COLUMNS.items()
-            if not self.stored(table).exists()
+            partial(load_snapshot, stored, snapshot.read(table).select(*_KEPT_COLUMNS[table]))
+            for table, stored in self._inputs.items()
+            if not stored.exists()
         ]
-        concurrently(self.source.spark, loads)
-        self.table.create(gold.customer_360(*self._inputs()), ["customer_id"])
+        concurrently(self.spark, loads)
+        self.table.replace(gold.customer_360(*self._per_customer()))
 
     def changes(self) -> DataFrame:
-        return interleave({table: self.source.stream(feed) for table, feed in _FEEDS.items()})
+        return interleave({table: self.source.stream(feed) for table, feed in FEEDS.items()})
 
     def apply(self, batch: DataFrame) -> None:
-        versions = self._conformed_versions(batch)
-        concurrently(self.source.spark, [partial(self._merge, table, rows) for table, rows in versions.items()])
+        # At most three rows. A table without changes in this batch is left alone.
+        lowest = dict(batch.groupBy("table_name").agg(F.min(VERSION)).collect())
+        if not lowest:
+            return
+        versions = {table: batch.where(F.col("table_name") == table) for table in lowest}
+        concurrently(self.spark, [partial(self._merge, table, versions[table], lowest[table]) for table in versions])
         with measured(self._touched_customers(versions)) as touched:
-            inputs = [rows.join(touched, "customer_id", "left_semi") for rows in self._inputs()]
+            inputs = [rows.join(touched, "customer_id", "left_semi") for rows in self._per_customer()]
             replace_or_remove(self.table, touched, gold.customer_360(*inputs))
         # Only now may replaced rows be forgotten: a retry of this batch needs them to find its customers.
-        for table in [*map(self.stored, _FEEDS), self.table]:
+        for table in [*self._inputs.values(), self.table]:
             table.compact_if_due()
 
-    def _conformed_versions(self, batch: DataFrame) -> dict[str, DataFrame]:
-        customers, orders, tickets = (batch.where(F.col(t).isNotNull()).select(f"{t}.*") for t in _FEEDS)
-        regions = Medallion(self.source).regions
-        return {
-            "customers": silver.conform_customers(from_change_feed(customers), regions),
-            "orders": silver.conform_types(from_increments(orders)).withColumn(DELETED, ~silver.is_sale()),
-            "support_tickets": silver.conform_types(from_increments(tickets)),
-        }
-
-    def _merge(self, table: str, versions: DataFrame) -> None:
-        self.stored(table).upsert(unseen_versions(self.stored(table), versions))
-
-    def _touched_customers(self, versions: dict[str, DataFrame]) -> DataFrame:
-        owners = [versions["customers"]]
-        for table in INCREMENTS:
-            key = BRONZE[table].key
-            owners.append(self.stored(table).history().join(versions[table].select(key), key, "left_semi"))
-        return union_all(rows.select("customer_id") for rows in owners).dropna().distinct()
-
-    def _inputs(self) -> list[DataFrame]:
-        customers, orders, tickets = (self.stored(table).read() for table in _FEEDS)
+    @cached_property
+    def _inputs(self) -> dict[str, KeyedTable]:
+        return {table: self._keyed_table(table, [BRONZE[table].key]) for table in FEEDS}
+
+    def _merge(self, table: str, versions: DataFrame, lowest: int) -> None:
+        stored = self._inputs[table]
+        fresh = unseen_versions(stored, versions.select(*BRONZE[table].columns, VERSION, DELETED), lowest)
+        if table == "customers":
+            stored.upsert(silver.conform_customers(fresh, Medallion(self.source).regions))
+        else:
+            dropped = ~silver.is_sale() if table == "orders" else F.lit(False)
+            stored.upsert(silver.conform_types(fresh).withColumn(DELETED, dropped))
+
+    def _touched_customers(self, versions: Mapping[str, DataFrame]) -> DataFrame:
+        affected = [
+            rows if table == "customers" else self._inputs[table].history_of(rows) for table, rows in versions.items()
+        ]
+        return union_all(rows.select("customer_id") for rows in affected).dropna().distinct()
+
+    def _per_customer(self) -> list[DataFrame]:
+        customers, orders, tickets = (stored.read() for stored in self._inputs.values())
         return [customers, gold.order_summary(orders), gold.ticket_summary(tickets)]

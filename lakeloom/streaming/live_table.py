@@ -6,8 +6,9 @@ batch; applying a batch is idempotent; together they give exactly-once results a
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +22,14 @@ from lakeloom.sources.keyed_table import DELETED, CompactionRule, KeyedTable
 class LiveTable(ABC):
     """A keyed ``table`` fed from ``source``. The table, its helper tables and the checkpoint lie in ``folder``."""
 
-    def __init__(self, source: Extract, folder: str, compaction: CompactionRule = CompactionRule()):
+    key: ClassVar[Sequence[str]]
+
+    def __init__(self, source: Extract, folder: str, compaction: CompactionRule | None = None):
+        self.spark = source.spark
         self.source = source
         self.folder = folder
-        self.compaction = compaction
-
-    @property
-    def table(self) -> KeyedTable:
-        return self.stored("table")
-
-    def stored(self, name: str) -> KeyedTable:
-        """One of this job's keyed tables."""
-        return KeyedTable(self.source.spark, f"{self.folder}/{name}", self.compaction)
+        self.compaction = compaction or CompactionRule()
+        self.table = self._keyed_table("table", self.key)
 
     @abstractmethod
     def load(self) -> None:
@@ -58,22 +55,26 @@ class LiveTable(ABC):
         self.follow().awaitTermination()
         return self.table.read()
 
+    def _keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", key, self.compaction)
+
 
-def replace_or_remove(table: KeyedTable, keys: DataFrame, rows: DataFrame) -> None:
-    """Give each of ``keys`` its row of ``rows``, or a tombstone if it has none."""
+def replace_or_remove(table: KeyedTable, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Give each of ``keys`` its row of ``rows``, or a tombstone if it has none. Returns what was stored."""
     found = null_safe_join(keys, rows.withColumn(DELETED, F.lit(False)), table.key, "left")
-    table.upsert(found.fillna(True, DELETED))
+    return table.upsert(found.fillna(True, DELETED))
 
 
 @contextmanager
 def measured(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the block, so that the planner knows their true size.
+    """Cache ``rows`` for the block, so that they are computed once and the planner knows their true size.
 
     A small set of changed keys is then broadcast and filters the large table as it is scanned; a large
     one is shuffled. A lost executor only costs recomputing its part.
     """
-    rows.persist().count()
+    rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

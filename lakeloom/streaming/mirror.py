@@ -1,5 +1,8 @@
 """Continuous replication, and how far it lags."""
 
+from collections.abc import Mapping
+from typing import ClassVar
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +14,13 @@ from lakeloom.streaming.live_table import LiveTable
 
 LAG_GOAL_SECONDS = 60
 
-_HOUR_KEY = ["table_name", "hour_start"]
 _SECONDS_PER_DAY = 86_400
 
 
-class LiveCustomers(LiveTable):
-    """The mirror of the operational customers table. A batch costs what it holds, not what the table holds."""
+class _LiveMirror(LiveTable):
+    """A replica under its change feed. A batch costs what it holds, not what the table holds."""
 
-    mirrored = "customers"
+    mirrored: ClassVar[str]
 
     def load(self) -> None:
         start_replica(self.source, self.mirrored, self.table)
@@ -30,10 +32,18 @@ class LiveCustomers(LiveTable):
         merge_versions(self.table, from_change_feed(batch))
 
 
-class LiveProducts(LiveCustomers):
+class LiveCustomers(_LiveMirror):
+    """The mirror of the operational customers table."""
+
+    mirrored = "customers"
+    key = ("customer_id",)
+
+
+class LiveProducts(_LiveMirror):
     """The mirror of the operational product catalog."""
 
     mirrored = "products"
+    key = ("product_id",)
 
 
 class LiveMirrorLag(LiveTable):
@@ -43,10 +53,12 @@ class LiveMirrorLag(LiveTable):
     spans, so a change counts once however often or late it is delivered or replayed.
     """
 
+    key = ("table_name", "hour_start")
+
     def load(self) -> None:
         if not self.table.exists():
-            nothing = _deliveries({table: self.source.read(feed).limit(0) for table, feed in CHANGE_FEEDS.items()})
-            self.table.create(_hourly_lag(nothing), _HOUR_KEY)
+            feeds = {table: self.source.no_rows(feed) for table, feed in CHANGE_FEEDS.items()}
+            self.table.replace(self._hourly_lag(_deliveries(feeds)))
 
     def changes(self) -> DataFrame:
         return _deliveries({table: self.source.stream(feed) for table, feed in CHANGE_FEEDS.items()})
@@ -57,13 +69,21 @@ class LiveMirrorLag(LiveTable):
             return
         ledger = f"{self.folder}/ledger"
         batch.write.parquet(ledger, mode="append", partitionBy="epoch_day")
-        delivered = self.source.spark.read.schema(batch.schema).parquet(ledger)
-        recent = delivered.where(F.col("epoch_day").between(first_day, last_day))
-        self.table.upsert(_hourly_lag(recent).join(batch.select(_HOUR_KEY).distinct(), _HOUR_KEY, "left_semi"))
+        delivered = self.spark.read.schema(batch.schema).parquet(ledger)
+        recounted = self._hourly_lag(delivered.where(F.col("epoch_day").between(first_day, last_day)))
+        self.table.upsert(recounted.join(batch.select(*self.key).distinct(), list(self.key), "left_semi"))
         self.table.compact_if_due()
 
+    def _hourly_lag(self, deliveries: DataFrame) -> DataFrame:
+        return deliveries.distinct().groupBy(*self.key).agg(
+            F.count("*").alias("change_count"),
+            F.count_if("is_delete").alias("delete_count"),
+            F.count_if(F.col("lag_seconds") > LAG_GOAL_SECONDS).alias("late_count"),
+            F.max("lag_seconds").alias("max_lag_seconds"),
+        )
+
 
-def _deliveries(feeds: dict[str, DataFrame]) -> DataFrame:
+def _deliveries(feeds: Mapping[str, DataFrame]) -> DataFrame:
     columns = [
         F.col("change_seq"),
         utc_hour("committed_at").alias("hour_start"),
@@ -72,12 +92,3 @@ def _deliveries(feeds: dict[str, DataFrame]) -> DataFrame:
         F.floor(F.unix_seconds("committed_at") / _SECONDS_PER_DAY).alias("epoch_day"),
     ]
     return stack("table_name", {table: feed.select(columns) for table, feed in feeds.items()})
-
-
-def _hourly_lag(deliveries: DataFrame) -> DataFrame:
-    return deliveries.distinct().groupBy(_HOUR_KEY).agg(
-        F.count("*").alias("change_count"),
-        F.count_if("is_delete").alias("delete_count"),
-        F.count_if(F.col("lag_seconds") > LAG_GOAL_SECONDS).alias("late_count"),
-        F.max("lag_seconds").alias("max_lag_seconds"),
-    )

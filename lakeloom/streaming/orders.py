@@ -1,17 +1,22 @@
 """Silver orders and the order fact, kept current."""
 
+from collections.abc import Sequence
+from functools import cached_property, partial
+from typing import ClassVar
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.ingest.versions import VERSION, from_increments, load_snapshot, unseen_versions
+from lakeloom.concurrency import concurrently
+from lakeloom.ingest.versions import from_increments, load_snapshot, unseen_versions
 from lakeloom.medallion import silver
 from lakeloom.medallion.tables import Medallion
 from lakeloom.operators.combine import union_all
-from lakeloom.operators.dedup import first_per_key, least_first
-from lakeloom.operators.joins import hot_keys
-from lakeloom.sources.keyed_table import DELETED
-from lakeloom.sources.schemas import ORDERS
-from lakeloom.streaming.live_table import LiveTable, replace_or_remove
+from lakeloom.operators.dedup import first_per_key, least_first, least_per_key
+from lakeloom.operators.joins import dimension_join
+from lakeloom.sources.keyed_table import DELETED, KeyedTable
+from lakeloom.sources.schemas import BRONZE, ORDERS
+from lakeloom.streaming.live_table import LiveTable
 
 _DATE_TEXT = "_order_date_text"
 
@@ -24,19 +29,25 @@ class LiveSilverOrders(LiveTable):
     tombstone and keeps its id out.
     """
 
+    key = (ORDERS.key,)
+
     def load(self) -> None:
         if not self.table.exists():
-            self.table.create(self._conform(self.source.spark.createDataFrame([], ORDERS.ddl).limit(0)), [ORDERS.key])
+            self.table.replace(self._conform(self.source.no_rows("orders")))
 
     def changes(self) -> DataFrame:
         return self.source.stream("orders")
 
     def apply(self, batch: DataFrame) -> None:
-        held = self.table.history().join(batch.select(ORDERS.key), ORDERS.key, "left_semi")
-        rivals = union_all([held.withColumn("_held", F.lit(True)), self._conform(batch)])
+        if self.table.history().isEmpty():
+            self.table.replace(self._conform(least_per_key(batch, ORDERS.key)))
+            return
+        stored = self.table.history_of(batch).withColumn("_stored", F.lit(True))
         raw_order = [_DATE_TEXT if column == "order_date" else column for column in ORDERS.columns[1:]]
-        least = first_per_key(rivals, [ORDERS.key], least_first([*raw_order, "_held"]))
-        self.table.upsert(least.where("_held IS NULL"))
+        # Among equal rows the stored one comes first, so a repeat writes nothing.
+        order = least_first([*raw_order, "_stored"])
+        winners = first_per_key(union_all([stored, self._conform(batch)]), self.key, order)
+        self.table.upsert(winners.where(F.col("_stored").isNull()))
         self.table.compact_if_due()
 
     @staticmethod
@@ -48,16 +59,17 @@ class LiveSilverOrders(LiveTable):
 class LiveCustomerOrders(LiveTable):
     """The order fact under new, corrected and voided orders. Customers and products stay as of the snapshot."""
 
-    columns = silver.CUSTOMER_ORDER_COLUMNS
+    key = (ORDERS.key,)
+    columns: ClassVar[Sequence[str]] = silver.CUSTOMER_ORDER_COLUMNS
 
     def load(self) -> None:
         if self.table.exists():
             return
         snapshot = Medallion(self.source)
-        for name, key in (("customers", "customer_id"), ("products", "product_id")):
-            if not self.stored(name).exists():
-                self.stored(name).create(snapshot.read(name), [key])
-        load_snapshot(self.table, self._enrich(snapshot.orders, snapshot.hot_customers("orders")), ORDERS.key)
+        concurrently(self.spark, [partial(self._store_dimension, snapshot, name) for name in self._dimensions])
+        customers, products = (dimension.read() for dimension in self._dimensions.values())
+        fact = silver.customer_orders(snapshot.orders, customers, products, self.source.read("orders"))
+        load_snapshot(self.table, fact.select(*self.columns))
 
     def changes(self) -> DataFrame:
         return self.source.stream("order_increments")
@@ -67,11 +79,18 @@ class LiveCustomerOrders(LiveTable):
         self.table.compact_if_due()
 
     def merge(self, increments: DataFrame) -> None:
-        """Store each order's newest version, or a tombstone if that version does not belong in the fact."""
-        fresh = unseen_versions(self.table, from_increments(increments))
-        facts = self._enrich(silver.conform_orders(fresh), hot_keys(increments, "customer_id"))
-        replace_or_remove(self.table, fresh.select(ORDERS.key, VERSION), facts)
-
-    def _enrich(self, orders: DataFrame, hot_customers: list[str]) -> DataFrame:
-        customers, products = self.stored("customers").read(), self.stored("products").read()
-        return silver.customer_orders(orders, customers, products, hot_customers).select(*self.columns)
+        """Store each order's newest version, as a tombstone if that version does not belong in the fact."""
+        customers, products = (dimension.read() for dimension in self._dimensions.values())
+        orders = silver.conform_types(unseen_versions(self.table, from_increments(increments)))
+        known = customers.withColumn("known", F.lit(True))
+        described = dimension_join(orders, known, "customer_id", "left", row_id=ORDERS.key, probe=increments)
+        belongs = silver.is_sale() & F.col("known").isNotNull()
+        self.table.upsert(silver.with_product(described, products).withColumn(DELETED, ~belongs))
+
+    @cached_property
+    def _dimensions(self) -> dict[str, KeyedTable]:
+        return {name: self._keyed_table(name, [BRONZE[name].key]) for name in ("customers", "products")}
+
+    def _store_dimension(self, snapshot: Medallion, name: str) -> None:
+        if not self._dimensions[name].exists():
+            self._dimensions[name].replace(snapshot.read(name))

@@ -6,7 +6,7 @@ from lakeloom.sources.extract import Extract
 from lakeloom.sources.scratch import scratch_folder
 from lakeloom.streaming.customer_360 import LiveCustomer360
 from lakeloom.streaming.live_table import LiveTable
-from lakeloom.streaming.mirror import LiveCustomers, LiveMirrorLag
+from lakeloom.streaming.mirror import LiveCustomers, LiveMirrorLag, LiveProducts
 from lakeloom.streaming.orders import LiveCustomerOrders, LiveSilverOrders
 from lakeloom.streaming.sales_summary import LiveSalesSummary
 
@@ -20,6 +20,11 @@ def stream_mirror_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drained(LiveCustomers, spark, data_dir)
 
 
+def stream_mirror_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product mirror after the whole change feed has streamed in."""
+    return _drained(LiveProducts, spark, data_dir)
+
+
 def stream_mirror_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replication volume per table and hour, and how many changes took over a minute to land."""
     return _drained(LiveMirrorLag, spark, data_dir)

@@ -1,9 +1,13 @@
 """The Gold sales summary, kept current."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeloom.medallion import gold
 from lakeloom.operators.joins import null_safe_join
+from lakeloom.sources.keyed_table import DELETED
 from lakeloom.streaming.live_table import LiveTable, measured, replace_or_remove
 from lakeloom.streaming.orders import LiveCustomerOrders
 
@@ -23,30 +27,38 @@ class LiveSalesSummary(LiveTable):
     orders, exactly the groups that its orders enter or leave. Other groups are not rewritten.
     """
 
-    @property
-    def orders(self) -> LiveCustomerOrders:
-        return _SummarizedOrders(self.source, f"{self.folder}/orders", self.compaction)
+    key = gold.SUMMARY_KEY
 
     def load(self) -> None:
         if not self.table.exists():
-            self.orders.load()
-            self.table.create(self._summary(), gold.SUMMARY_KEY)
+            self._orders.load()
+            self.table.replace(self._summary())
 
     def changes(self) -> DataFrame:
-        return self.orders.changes()
+        return self._orders.changes()
 
     def apply(self, batch: DataFrame) -> None:
-        self.orders.merge(batch)
-        with measured(self._touched_groups(batch)) as groups:
-            restated = null_safe_join(self._summary(), groups, gold.SUMMARY_KEY, "left_semi")
-            replace_or_remove(self.table, groups, restated)
+        self.restate(batch)
+
+    def restate(self, increments: DataFrame) -> DataFrame:
+        """Apply order increments. Returns the groups they touch, with null figures for a removed one."""
+        self._orders.merge(increments)
+        with measured(self._touched_groups(increments)) as groups:
+            # When the groups are few, Spark moves this join below both aggregations, down to the scan.
+            recomputed = null_safe_join(self._summary(), groups, self.key, "left_semi")
+            touched = replace_or_remove(self.table, groups, recomputed)
         # Only now may replaced orders be forgotten: a retry of this batch needs them to find its groups.
-        self.orders.table.compact_if_due()
+        self._orders.table.compact_if_due()
         self.table.compact_if_due()
+        return touched
+
+    @cached_property
+    def _orders(self) -> LiveCustomerOrders:
+        return _SummarizedOrders(self.source, f"{self.folder}/orders", self.compaction)
 
     def _summary(self) -> DataFrame:
-        return gold.sales_summary(gold.purchases_of_fact(self.orders.table.read()))
+        return gold.sales_summary(gold.purchases_of_fact(self._orders.table.read()))
 
-    def _touched_groups(self, batch: DataFrame) -> DataFrame:
-        versions = self.orders.table.history().join(batch.select("order_id"), "order_id", "left_semi")
-        return gold.with_sales_month(versions).select(*gold.SUMMARY_KEY).distinct()
+    def _touched_groups(self, increments: DataFrame) -> DataFrame:
+        counted = self._orders.table.history_of(increments).where(~F.col(DELETED))
+        return gold.with_sales_month(counted).select(*self.key).distinct()

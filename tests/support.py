@@ -83,9 +83,20 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> None:
     """The result has the columns, types and rows of a SQL definition."""
-    actual, expected = result.toArrow(), sql_result(name, folder)
+    assert_same_table(result.toArrow(), sql_result(name, folder))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Both have the same columns, types and rows, in any row order."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_same_rows(actual, expected)
+    assert actual.num_rows == expected.num_rows
+    doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
+            assert not [(name, got, wanted) for got, wanted in pairs if not _close(got, wanted)][:5]
 
 
 def _close(got, wanted) -> bool:
