@@ -1,14 +1,17 @@
-"""Helpers shared by the tests: writing small extracts, and comparing results as bags of rows."""
+"""Helpers shared by the tests: making small inputs, and comparing results as bags of rows."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeloom.sources.extract import SNAPSHOT_NAMES
 from lakeloom.sources.schemas import INPUTS
@@ -16,8 +19,11 @@ from lakeloom.statements import statement
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     "decimal(5,2)": pa.decimal128(5, 2),
     "decimal(12,2)": pa.decimal128(12, 2),
@@ -25,78 +31,126 @@ _ARROW_TYPES = {
 }
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A frame from tuples. ``columns`` reads like ``"id int, name string"``."""
+    types = dict(column.split() for column in columns.split(", "))
+    return spark.createDataFrame(_arrow_table(types, [dict(zip(types, row, strict=True)) for row in rows]))
+
+
+def input_frame(spark: SparkSession, table: str, rows: Sequence[Mapping]) -> DataFrame:
+    """Rows of one of the library's inputs. Columns that a row leaves out are null."""
+    return spark.createDataFrame(_arrow_table(INPUTS[table].types, rows))
+
+
+class InMemorySource:
+    """A source with the given rows; its other tables are empty."""
+
+    def __init__(self, spark: SparkSession, **tables: Sequence[Mapping]):
+        self.spark, self.tables = spark, tables
+
+    def read(self, table: str) -> DataFrame:
+        return input_frame(self.spark, table, self.tables.get(table, []))
+
+
 def table_path(folder: str | Path, table: str) -> Path:
     return Path(folder) / f"{SNAPSHOT_NAMES.get(table, table)}.parquet"
 
 
-def land_file(folder: str | Path, table: str, rows: Sequence[tuple]) -> None:
-    """Add one Parquet file to a table of an extract. Decimals may be given as text."""
-    columns = {}
-    for position, (name, data_type) in enumerate(INPUTS[table].types.items()):
-        values = [row[position] for row in rows]
-        if data_type.startswith("decimal"):
-            values = [None if value is None else Decimal(value) for value in values]
-        columns[name] = pa.array(values, _ARROW_TYPES[data_type])
+def land_file(folder: str | Path, table: str, rows: Sequence[Mapping]) -> None:
+    """Add one Parquet file to a table of an extract. A running stream never sees it half written."""
     target = table_path(folder, table)
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), target / f"part-{len(list(target.iterdir())):04d}.parquet")
+    pq.write_table(_arrow_table(INPUTS[table].types, rows), target / "_landing")
+    (target / "_landing").rename(target / f"part-{len(list(target.iterdir())):04d}.parquet")
 
 
-def write_extract(folder: str | Path, tables: Mapping[str, Sequence[tuple]]) -> str:
+def write_extract(folder: str | Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     """Write an extract with the given rows; the other tables are empty."""
     for table in INPUTS:
         land_file(folder, table, tables.get(table, []))
     return str(folder)
 
 
-def sql_result(name: str, folder: str | Path) -> pa.Table:
-    """What a SQL definition gives in DuckDB over an extract."""
+def file_states(folder: str | Path) -> dict[Path, int]:
+    """Every file below a folder with its modification time, to show that a job left them alone."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def sql_result(name: str, folder: str | Path, outer_query: str = "SELECT * FROM result") -> pa.Table:
+    """What a SQL definition gives in DuckDB over an extract. ``outer_query`` can work on it as ``result``."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for table in INPUTS:
             path = table_path(folder, table)
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
-        return database.sql(statement(name)).to_arrow_table()
+        database.sql(statement(name)).create_view("result")
+        return database.sql(outer_query).to_arrow_table()
 
 
-def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
-    """The rows as tuples, in a canonical order."""
+def rows_of(result: DataFrame | pa.Table | Iterable[tuple], *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as tuples in ascending order with nulls last."""
+    if columns:
+        result = result.select(list(columns))
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
         result = zip(*[column.to_pylist() for column in result.columns])
-
-    def order(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [value for value in row if isinstance(value, float)]
-
-    return sorted(map(tuple, result), key=order)
-
-
-def assert_same_rows(actual, expected) -> None:
-    """Both hold the same rows equally often. Doubles may differ in their last digits."""
-    actual, expected = rows_of(actual), rows_of(expected)
-    for got, wanted in zip(actual, expected):
-        assert got == wanted or all(map(_close, got, wanted)) and len(got) == len(wanted), f"{got} != {wanted}"
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-
-
-def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> None:
-    """The result has the columns, types and rows of a SQL definition."""
-    assert_same_table(result.toArrow(), sql_result(name, folder))
+    return sorted(map(tuple, result), key=lambda row: [(value is None, value) for value in row])
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Both have the same columns, types and rows, in any row order."""
+    """Both have the same columns, types and rows, in any row order. Doubles may differ in their last digits."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
-    order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]
+    order = [(name, "ascending") for name in sorted(actual.column_names, key=lambda name: name in doubles)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if not actual[name].equals(expected[name]):
             pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
-            assert not [(name, got, wanted) for got, wanted in pairs if not _close(got, wanted)][:5]
+            assert not [(name, got, wanted) for got, wanted in pairs if not _close(got, wanted)]
+
+
+def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> None:
+    """The result has the columns, types and rows of a SQL definition."""
+    assert_same_table(result.toArrow(), sql_result(name, folder))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of all rows that the fullest task of the last stage produces."""
+    tasks = rows.withColumn("_task", F.spark_partition_id()).toArrow()["_task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
+@contextmanager
+def started(jobs: Mapping[object, Callable[[], object]]):
+    """Run independent checks side by side, as tiny Spark jobs mostly wait. Yields their futures."""
+    pool = ThreadPoolExecutor(6)
+    futures: dict[object, Future] = {name: pool.submit(job) for name, job in jobs.items()}
+    try:
+        yield futures
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def selected_cases(request, test: Callable) -> list[dict]:
+    """The parameters with which ``test`` is going to run in this session."""
+    return [item.callspec.params for item in request.session.items if item.function is test]
+
+
+def _arrow_table(types: Mapping[str, str], rows: Sequence[Mapping]) -> pa.Table:
+    assert all(set(row) <= set(types) for row in rows)
+    columns = {}
+    for name, data_type in types.items():
+        values = [row.get(name) for row in rows]
+        if data_type.startswith("decimal"):
+            values = [None if value is None else Decimal(str(value)) for value in values]
+        columns[name] = pa.array(values, _ARROW_TYPES[data_type])
+    return pa.table(columns)
 
 
 def _close(got, wanted) -> bool:
