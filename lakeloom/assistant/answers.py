@@ -40,7 +40,7 @@ def answer_questions(
     question that is not answered has one row, whose ``refusal`` says why.
     """
     asked = questions.select(USER, F.coalesce("question", F.lit("")).alias("question")).distinct()
-    readings = materialize(read_questions(asked, glossary(gold.read(SALES_SUMMARY))))
+    readings = materialize(read_questions(asked, glossary(gold)))
     requests = _vetted(dimension_join(asked, readings, "question", "inner", row_id=USER), role_members, owner_map)
     granted = requests.where("refusal IS NULL").withColumn("measure", F.explode("measures"))
     on_sales = granted.where(F.col("measure").isin(measures_of(SALES_SUMMARY)))

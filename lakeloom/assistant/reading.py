@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from lakeloom.assistant import vocabulary
 from lakeloom.assistant.vocabulary import TABLE_DIMENSIONS, Kind
-from lakeloom.medallion.gold import SALES_SUMMARY
+from lakeloom.medallion.gold import CUSTOMER_360, CUSTOMER_SLICES, SALES_SUMMARY
 from lakeloom.metrics.measures import measures_of
 from lakeloom.operators.combine import union_all
 from lakeloom.operators.joins import broadcast_if_small
+from lakeloom.sources import TableSource
 from lakeloom.sources.scratch import materialize
 
 # The dimension of a question that asks for one overall figure, and of one about single customers.
@@ -32,18 +33,23 @@ def filter_term(column: Column, value: Column) -> Column:
     return F.concat(column, F.lit(" = "), value)
 
 
-def glossary(sales_summary: DataFrame) -> DataFrame:
-    """The fixed vocabulary plus the values that occur in the sales summary, which everyone may read."""
-    spark, year = sales_summary.sparkSession, F.col("sales_year")
-    named = sales_summary.unpivot(year, list(vocabulary.VALUE_COLUMNS), "meaning", "raw_value").dropna(subset="raw_value")
-    values = named.select("meaning", "raw_value").distinct().withColumn("value", plain_text(F.col("raw_value")))
+def glossary(gold: TableSource) -> DataFrame:
+    """Every ``phrase`` that a question may use: the fixed vocabulary, and the slice labels found in Gold.
+
+    Labels such as countries and segments are shared by all users. Names, ids, owners and tiers are not in it.
+    """
+    summary = gold.read(SALES_SUMMARY)
+    sliced = union_all([summary, gold.read(CUSTOMER_360).select(*CUSTOMER_SLICES)])
+    labels = sliced.unpivot([], list(vocabulary.VALUE_COLUMNS), "meaning", "label").dropna().distinct()
+    text = plain_text(F.col("label"))
+    learned = labels.select(text.alias("phrase"), F.lit(Kind.FILTER).alias("kind"), "meaning", text.alias("value"))
+
     rows = [(phrase, kind.value, meaning, None) for phrase, kind, meaning in vocabulary.entries()]
-    if (latest := sales_summary.agg(F.max(year)).first()[0]) is not None:
+    if (latest := summary.agg(F.max("sales_year")).first()[0]) is not None:
         years = vocabulary.RELATIVE_YEARS.items()
         rows += [(phrase, Kind.FILTER.value, "sales_year", str(latest - back)) for phrase, back in years]
-    fixed = spark.createDataFrame(rows, "phrase string, kind string, meaning string, value string").coalesce(1)
-    learned = values.select(F.col("value").alias("phrase"), F.lit(Kind.FILTER).alias("kind"), "meaning", "value")
-    return materialize(union_all([fixed, learned]))
+    fixed = summary.sparkSession.createDataFrame(rows, "phrase string, kind string, meaning string, value string")
+    return materialize(fixed.coalesce(1).unionByName(learned))
 
 
 def read_questions(questions: DataFrame, known_phrases: DataFrame) -> DataFrame:
@@ -80,7 +86,8 @@ def _words(text: Column) -> Column:
 def _longest_matches(texts: DataFrame, known_phrases: DataFrame) -> DataFrame:
     """The phrases of each question, leaving out those that lie within a longer one."""
     phrases = known_phrases.withColumn("phrase", F.split("phrase", " "))
-    words = texts.withColumn("words", _words(F.col("question"))).select("*", F.posexplode_outer("words").alias("start", "word"))
+    split = texts.withColumn("words", _words(F.col("question")))
+    words = split.select("*", F.posexplode_outer("words").alias("start", "word"))
     phrase, word = F.col("phrase"), F.col("word")
     begins_here = (word == phrase[0]) & (F.slice("words", F.col("start") + 1, F.size(phrase)) == phrase)
     is_year, is_count = word.rlike(r"\A\d{4}\z"), word.rlike(r"\A[1-9]\d{0,2}\z")
@@ -93,8 +100,9 @@ def _longest_matches(texts: DataFrame, known_phrases: DataFrame) -> DataFrame:
         F.coalesce("meaning", F.when(is_year, "sales_year").otherwise(word)).alias("meaning"),
         F.coalesce("value", word).alias("value"),
     )
-    # Where a value in the data is spelled like a word of the vocabulary, the vocabulary wins.
-    reading_order = Window.partitionBy("question").orderBy("start", F.desc("stop"), F.col("kind") == Kind.FILTER, "meaning")
+    # Where a label in the data is spelled like a word of the vocabulary, the vocabulary wins.
+    labels_last = F.col("kind") == Kind.FILTER
+    reading_order = Window.partitionBy("question").orderBy("start", F.desc("stop"), labels_last, "meaning")
     covered = F.max("stop").over(reading_order.rowsBetween(Window.unboundedPreceding, -1))
     return matches.withColumn("covered", covered).where("covered IS NULL OR stop > covered")
 

@@ -6,9 +6,14 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from lakeloom.medallion.gold import TABLES as GOLD_TABLES
+from lakeloom.medallion.tables import Medallion
+from lakeloom.metrics.model import MetricModel
 from lakeloom.session import build_session
+from lakeloom.sources.scratch import StoredCopy
 from tests.odd_rows import ODD_ROWS
-from tests.support import write_extract
+from tests.small_business import SMALL_BUSINESS
+from tests.support import InMemorySource, write_extract
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +71,20 @@ def odd_extract(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_extract(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def business(spark) -> InMemorySource:
+    """The raw tables of the small business."""
+    return InMemorySource(spark, **SMALL_BUSINESS)
+
+
+@pytest.fixture(scope="session")
+def stored_gold(spark, business) -> StoredCopy:
+    """The Gold tables of the small business."""
+    return StoredCopy(spark, Medallion(business), GOLD_TABLES)
+
+
+@pytest.fixture(scope="session")
+def model(stored_gold) -> MetricModel:
+    return MetricModel(stored_gold)

@@ -86,7 +86,7 @@ def test_half_a_cent_rounds_away_from_zero_in_a_derived_amount(built_from):
 
 
 @pytest.fixture
-def business(built_from):
+def three_customers(built_from):
     return built_from(
         regions=[region("R1")],
         products=[product("P1"), product("P2")],
@@ -108,23 +108,23 @@ def business(built_from):
     )
 
 
-def test_the_summary_counts_a_customer_once_per_group(business):
+def test_the_summary_counts_a_customer_once_per_group(three_customers):
     figures = ("sales_year", "sales_month", "total_sales", "active_customers", "order_count", "average_discount_pct")
     expected = [(2026, 1, 5.3, 2, 3, 0.15), (None, None, 7.0, 1, 1, None)]
-    assert rows_of(business.sales_summary, *figures) == expected
-    assert rows_of(gold.sales_summary(gold.purchases_of_fact(business.customer_orders)), *figures) == expected
+    assert rows_of(three_customers.sales_summary, *figures) == expected
+    assert rows_of(gold.sales_summary(gold.purchases_of_fact(three_customers.customer_orders)), *figures) == expected
 
 
-def test_orders_and_tickets_do_not_multiply_each_other(business):
-    assert rows_of(business.customer_360.drop(*silver.CUSTOMER_COLUMNS[1:])) == [
+def test_orders_and_tickets_do_not_multiply_each_other(three_customers):
+    assert rows_of(three_customers.customer_360.drop(*silver.CUSTOMER_COLUMNS[1:])) == [
         ("C1", 2, 0.3, date(2026, 1, 31), 3, 4.5, 1),
         ("C2", 2, 12.0, date(2026, 1, 15), 1, 1.0, 0),
         ("C3", 0, 0.0, None, 0, None, 0),
     ]
 
 
-def test_the_kpi_row_averages_customers_and_not_tickets(business):
-    assert rows_of(business.executive_kpis) == [(3, 12.3, 4, 4, 2.75)]
+def test_the_kpi_row_averages_customers_and_not_tickets(three_customers):
+    assert rows_of(three_customers.executive_kpis) == [(3, 12.3, 4, 4, 2.75)]
 
 
 def test_the_customers_behind_the_kpis_are_available_to_sql(spark, odd_extract):
@@ -132,6 +132,6 @@ def test_the_customers_behind_the_kpis_are_available_to_sql(spark, odd_extract):
     assert spark.sql("SELECT count(*) FROM gold_customer_360").first()[0] == kpis.total_customers == 10
 
 
-def test_an_unknown_table_is_refused(business):
+def test_an_unknown_table_is_refused(three_customers):
     with pytest.raises(MissingInputError, match="bronze"):
-        business.read("bronze")
+        three_customers.read("bronze")
