@@ -7,7 +7,7 @@ from lakeloom.functions.money import exact_sum
 from lakeloom.medallion.silver import with_product
 from lakeloom.medallion.tables import Medallion
 from lakeloom.operators.combine import side_by_side, stack, union_all
-from lakeloom.operators.joins import dimension_join
+from lakeloom.operators.joins import broadcast_if_small, dimension_join
 from lakeloom.sources.schemas import BRONZE
 
 # Which Silver table points to which. The pointing column is named like the target's key.
@@ -28,8 +28,11 @@ def orphans(tables: Medallion) -> DataFrame:
 
     def unmatched(table: str, target: str) -> DataFrame:
         row_id, column = BRONZE[table].key, BRONZE[target].key
-        rows, raw = tables.read(table), tables.bronze.read(table)
-        missing = dimension_join(rows, tables.ids(target), column, "left_anti", row_id=row_id, probe=raw)
+        rows, known = tables.read(table), tables.ids(target)
+        if target == "customers":
+            missing = dimension_join(rows, known, column, "left_anti", row_id=row_id, probe=tables.bronze.read(table))
+        else:
+            missing = rows.join(broadcast_if_small(known), column, "left_anti")
         return missing.selectExpr(f"{row_id} AS row_id", f"{column} AS missing_id")
 
     return stack("reference_name", {name: unmatched(*link) for name, link in FOREIGN_KEYS.items()})

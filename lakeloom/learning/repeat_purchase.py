@@ -1,8 +1,7 @@
 """Who will order again soon? Logistic regression on recency and frequency, tested on the latest orders."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,5 +56,6 @@ def _fit_and_score(training: DataFrame, current: DataFrame) -> DataFrame:
         # With one outcome or none there is nothing to tell apart, so everyone gets the smoothed rate.
         return current.withColumn("probability", F.lit((repeaters + 1) / (total + 2)))
     labeled = training.withColumn("label", F.col("bought_again").cast("double"))
-    model = LogisticRegression(regParam=1e-3, maxIter=40, tol=1e-4, probabilityCol="chances").fit(labeled)
-    return model.transform(current).withColumn("probability", vector_to_array("chances")[1])
+    # With this few features, Newton steps need a handful of passes where a gradient method needs dozens.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2, predictionCol="probability")
+    return regression.fit(labeled).transform(current)

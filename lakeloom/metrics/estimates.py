@@ -2,64 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.money import exact_sum
 from lakeloom.medallion import gold
 
-GEOGRAPHY = ("geo", "sales_region", "country")
-
-# Log2 of the number of HyperLogLog registers. The standard errors are about 2.3% and 0.8%.
-_SUMMARY_PRECISION = 11
-_DRILLDOWN_PRECISION = 14
-
 # A percentile is off by at most one part in this many, in rank.
 _RANK_ACCURACY = 2_000
 
 
-def _customer_sketch(precision: int) -> Column:
-    # Sketches ignore empty text, so ids go in by their hash.
-    return F.hll_sketch_agg(F.xxhash64("customer_id"), precision)
-
+def estimated_sales_summary(customer_orders: DataFrame, standard_error: float = 0.025) -> DataFrame:
+    """The sales summary with ``active_customers`` estimated by HyperLogLog++; all other columns are exact.
 
-def _customer_estimate(sketch: Column, orders: Column) -> Column:
-    return F.least(F.hll_sketch_estimate(sketch), orders)
-
-
-def estimated_sales_summary(customer_orders: DataFrame) -> DataFrame:
-    """The sales summary from a single aggregation of the fact. Only ``active_customers`` is estimated."""
+    The exact summary shuffles one row per customer and group. This shuffles one per task and group.
+    """
+    buyers = F.approx_count_distinct("customer_id", standard_error)
     return gold.with_sales_month(customer_orders).groupBy(*gold.SUMMARY_KEY).agg(
         exact_sum("sales_amount").alias("total_sales"),
-        _customer_estimate(_customer_sketch(_SUMMARY_PRECISION), F.count("*")).alias("active_customers"),
+        F.least(buyers, F.count("*")).alias("active_customers"),
         F.count("*").alias("order_count"),
         F.try_divide(exact_sum("discount_pct"), F.count("discount_pct")).alias("average_discount_pct"),
     )
 
 
-def active_customers_drilldown(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Distinct buyers per year at every level of the geography, with exact sales and order counts.
-
-    Customers are sketched once, per country. The higher levels merge those sketches.
-    """
-    yearly = gold.with_sales_month(orders).groupBy("customer_id", "sales_year")
-    buyers = yearly.agg(exact_sum("sales_amount").alias("sales"), F.count("*").alias("orders"))
-    countries = buyers.join(customers, "customer_id").groupBy("sales_year", *GEOGRAPHY).agg(
-        exact_sum("sales").alias("sales"),
-        F.sum("orders").alias("orders"),
-        _customer_sketch(_DRILLDOWN_PRECISION).alias("sketch"),
-    )
-    levels = [["sales_year", *GEOGRAPHY[:depth]] for depth in range(len(GEOGRAPHY) + 1)]
-    deepest = F.coalesce(*[F.when(F.grouping(level) == 0, level) for level in reversed(GEOGRAPHY)], F.lit("all"))
-    drilled = countries.groupingSets(levels, "sales_year", *GEOGRAPHY).agg(
-        deepest.alias("drill_level"),
-        exact_sum("sales").alias("total_sales"),
-        F.sum("orders").alias("order_count"),
-        _customer_estimate(F.hll_union_agg("sketch"), F.sum("orders")).alias("active_customers"),
-    )
-    return drilled.select("drill_level", "sales_year", *GEOGRAPHY, "total_sales", "order_count", "active_customers")
-
-
 def lifetime_sales_percentiles(
     profiles: DataFrame, by: str = "segment", percentiles: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:

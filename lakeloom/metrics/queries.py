@@ -6,6 +6,7 @@ from lakeloom.medallion import gold
 from lakeloom.medallion.tables import Medallion
 from lakeloom.metrics import drift, estimates
 from lakeloom.metrics.calendar import by_calendar_month
+from lakeloom.metrics.drilldown import active_customers_drilldown
 from lakeloom.metrics.measures import measures_of
 from lakeloom.metrics.model import MetricModel
 from lakeloom.operators.combine import stack
@@ -59,9 +60,9 @@ def approx_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_customers_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct buyers per year, from the whole business down to each country."""
+    """Distinct buyers per year, from the whole business down to each country. The counts come out exact."""
     tables = Medallion.of_extract(spark, data_dir)
-    return estimates.active_customers_drilldown(tables.orders, tables.customers)
+    return active_customers_drilldown(tables.orders, tables.customers)
 
 
 def approx_lifetime_sales_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

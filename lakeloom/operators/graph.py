@@ -41,15 +41,14 @@ def _nearest_per_node(paths: DataFrame) -> DataFrame:
 
 def _search(origins: DataFrame, edges: DataFrame, keep_best: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Walk until nothing new is found, writing each stride's new rows once to shared storage."""
-    edges = materialize(edges.where(F.col("node") != F.col("next_node")).distinct())
-    hubs = [] if spark_would_broadcast(edges) else hot_keys(edges, "node")
-    found = frontier = origins.distinct().selectExpr("origin", "origin AS node", "0 AS hops")
+    hop = _hop_along(edges)
+    found = frontier = materialize(origins.distinct().selectExpr("origin", "origin AS node", "0 AS hops"))
     depth = 0
     while True:
         levels = []
         for _ in range(_STRIDE):
             # Paths are reduced after every hop, or a row of diamonds would multiply them.
-            frontier = keep_best(_hop(frontier, edges, hubs))
+            frontier = keep_best(hop(frontier))
             levels.append(frontier)
         fresh = materialize(keep_best(union_all([found, *levels])).where(F.col("hops") > depth))
         depth += _STRIDE
@@ -58,10 +57,23 @@ def _search(origins: DataFrame, edges: DataFrame, keep_best: Callable[[DataFrame
             return found
 
 
-def _hop(paths: DataFrame, edges: DataFrame, hubs: list) -> DataFrame:
-    """Every path extended by one edge. The edges that leave a hub are spread over all tasks."""
-    if hubs:
-        extended = salted_join(edges, paths, "node", "inner", row_id="next_node", hot=hubs)
-    else:
-        extended = paths.join(edges, "node")
-    return extended.selectExpr("origin", "next_node AS node", "hops + 1 AS hops")
+def _hop_along(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Store the edges, and return the function that extends every path by one of them.
+
+    Beyond the broadcast threshold, the edges that leave a hub are spread over all tasks. Where many paths
+    meet is not known in advance, so that side is left to the skew handling of adaptive execution.
+    """
+    stored = materialize(edges.where(F.col("node") != F.col("next_node")).distinct())
+    # Spark would add this filter only where another hop follows, and then compute each level twice.
+    stored = stored.where(F.col("next_node").isNotNull())
+    small = spark_would_broadcast(stored)
+    hubs = [] if small else hot_keys(stored, "node")
+
+    def hop(paths: DataFrame) -> DataFrame:
+        if hubs:
+            extended = salted_join(stored, paths, "node", "inner", row_id="next_node", hot=hubs)
+        else:
+            extended = paths.join(F.broadcast(stored) if small else stored, "node")
+        return extended.selectExpr("origin", "next_node AS node", "hops + 1 AS hops")
+
+    return hop

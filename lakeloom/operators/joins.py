@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The largest lookup list that is broadcast, in bytes as stored.
-LOOKUP_BROADCAST_BYTES = 16 * 2**20
+LOOKUP_BROADCAST_BYTES = 10 * 2**20
 
 _PROBE_FRACTION = 0.01
 _MIN_HOT_ROWS = 10_000

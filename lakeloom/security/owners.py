@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.medallion.gold import CUSTOMER_360
 from lakeloom.metrics.measures import look_up, measures_of, subtotal_columns
+from lakeloom.operators.joins import broadcast_if_small
 
 USER = "user_principal_name"
 OWNER = "account_owner"
@@ -31,12 +32,12 @@ class OwnAccounts:
         if table != CUSTOMER_360:
             return rows
         own = self.owner_map.where(F.col(USER) == self.user)
-        return rows.join(own, OWNER, "left_semi").select(rows.columns)
+        return rows.join(broadcast_if_small(own), OWNER, "left_semi").select(rows.columns)
 
 
 def rows_per_user(profiles: DataFrame, owner_map: DataFrame) -> DataFrame:
     """One row per user and customer they may see."""
-    return profiles.join(grants(owner_map), OWNER).select(USER, *profiles.columns)
+    return profiles.join(broadcast_if_small(grants(owner_map)), OWNER).select(USER, *profiles.columns)
 
 
 def measures_per_user(profiles: DataFrame, owner_map: DataFrame) -> DataFrame:

@@ -48,11 +48,12 @@ def role_us_only_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return MetricModel.of_extract(spark, data_dir).totals(measures, role=US_ONLY)
 
 
-def role_account_owner_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers that the owner mapping lets each user see."""
+def role_account_owner_rows(spark: SparkSession, data_dir: str, *, user: str | None = None) -> DataFrame:
+    """The customers that the owner mapping lets each user see, or one signed-in ``user``."""
     source = Extract(spark, data_dir)
     profiles = Medallion(source).customer_360.select("customer_id", "customer_name", "account_owner", "lifetime_sales")
-    return owners.rows_per_user(profiles, source.read("account_owner_map"))
+    visible = owners.rows_per_user(profiles, source.read("account_owner_map"))
+    return visible if user is None else visible.where(visible[owners.USER] == user)
 
 
 def role_account_owner_measures(spark: SparkSession, data_dir: str) -> DataFrame:

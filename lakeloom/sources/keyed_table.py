@@ -10,7 +10,7 @@ No file that a reader may be using is ever changed or removed. A table has one w
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -30,6 +30,12 @@ _WRITE_NO = "_write_no"
 _FULL, _MERGED, _CHANGES = "full", "merged", "changes"
 _FOLDER_NAME = re.compile(rf"(\d{{10}})-({_FULL}|{_MERGED}|{_CHANGES})")
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class CompactionRule:
@@ -67,18 +73,22 @@ class KeyedTable:
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in stored]
         return self._scan([self._write(_with_deleted(rows).selectExpr(*typed, DELETED), _CHANGES)])
 
-    def read(self) -> DataFrame:
-        """The live rows as of this call. Later writes do not change the returned frame."""
-        rows = self.state()
+    def read(self, keep: RowFilter = _all_rows) -> DataFrame:
+        """The live rows as of this call. Later writes do not change the returned frame.
+
+        ``keep`` picks rows as the full copy is scanned, so only those can be shuffled to meet the changes.
+        """
+        rows = self.state(keep)
         return rows.where(~F.col(DELETED)).drop(*[column for column in rows.columns if column.startswith("_")])
 
-    def state(self) -> DataFrame:
-        """One row per key, with tombstones and bookkeeping."""
+    def state(self, keep: RowFilter = _all_rows) -> DataFrame:
+        """Like :meth:`read`, with tombstones and bookkeeping."""
         full, *changes = self._required_folders()
+        copied = keep(self._scan([full]))
         if not changes:
-            return self._scan([full])
-        unchanged = null_safe_join(self._scan([full]), self._scan(changes).select(*self.key), self.key, "left_anti")
-        return unchanged.unionByName(self._newest_rows(changes))
+            return copied
+        unchanged = null_safe_join(copied, self._scan(changes).select(*self.key), self.key, "left_anti")
+        return unchanged.unionByName(keep(self._newest_rows(changes)))
 
     def history(self) -> DataFrame:
         """Every row stored since the last compaction, replaced ones included. A plain scan."""

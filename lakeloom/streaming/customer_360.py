@@ -15,7 +15,7 @@ from lakeloom.medallion.tables import Medallion
 from lakeloom.operators.combine import stack, union_all
 from lakeloom.sources.keyed_table import DELETED, KeyedTable
 from lakeloom.sources.schemas import BRONZE
-from lakeloom.streaming.live_table import LiveTable, measured, replace_or_remove
+from lakeloom.streaming.live_table import LiveTable, having_key, measured, replace_or_remove
 
 FEEDS = {"customers": CHANGE_FEEDS["customers"], **INCREMENTS}
 
@@ -53,7 +53,7 @@ class LiveCustomer360(LiveTable):
             if not stored.exists()
         ]
         concurrently(self.spark, loads)
-        self.table.replace(gold.customer_360(*self._per_customer()))
+        self.table.replace(_profiles(*[stored.read() for stored in self._inputs.values()]))
 
     def changes(self) -> DataFrame:
         return interleave({table: self.source.stream(feed) for table, feed in FEEDS.items()})
@@ -66,8 +66,11 @@ class LiveCustomer360(LiveTable):
         versions = {table: batch.where(F.col("table_name") == table) for table in lowest}
         concurrently(self.spark, [partial(self._merge, table, versions[table], lowest[table]) for table in versions])
         with measured(self._touched_customers(versions)) as touched:
-            inputs = [rows.join(touched, "customer_id", "left_semi") for rows in self._per_customer()]
-            replace_or_remove(self.table, touched, gold.customer_360(*inputs))
+            inputs = [
+                stored.read(having_key(touched, row_id=BRONZE[table].key, probe=stored.history()))
+                for table, stored in self._inputs.items()
+            ]
+            replace_or_remove(self.table, touched, _profiles(*inputs))
         # Only now may replaced rows be forgotten: a retry of this batch needs them to find its customers.
         for table in [*self._inputs.values(), self.table]:
             table.compact_if_due()
@@ -91,6 +94,6 @@ class LiveCustomer360(LiveTable):
         ]
         return union_all(rows.select("customer_id") for rows in affected).dropna().distinct()
 
-    def _per_customer(self) -> list[DataFrame]:
-        customers, orders, tickets = (stored.read() for stored in self._inputs.values())
-        return [customers, gold.order_summary(orders), gold.ticket_summary(tickets)]
+
+def _profiles(customers: DataFrame, orders: DataFrame, tickets: DataFrame) -> DataFrame:
+    return gold.customer_360(customers, gold.order_summary(orders), gold.ticket_summary(tickets))

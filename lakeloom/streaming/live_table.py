@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeloom.operators.joins import null_safe_join
+from lakeloom.operators.joins import hot_keys, null_safe_join, salted_join, spark_would_broadcast
 from lakeloom.sources.extract import Extract
-from lakeloom.sources.keyed_table import DELETED, CompactionRule, KeyedTable
+from lakeloom.sources.keyed_table import DELETED, CompactionRule, KeyedTable, RowFilter
 
 
 class LiveTable(ABC):
@@ -59,6 +59,15 @@ class LiveTable(ABC):
         return KeyedTable(self.spark, f"{self.folder}/{name}", key, self.compaction)
 
 
+def having_key(keys: DataFrame, *, row_id: str, probe: DataFrame) -> RowFilter:
+    """A filter for the rows that have one of ``keys``, a frame of one column. Hot keys are found in ``probe``."""
+    (column,) = keys.columns
+    if spark_would_broadcast(keys):
+        return lambda rows: rows.join(keys, column, "left_semi")
+    hot = hot_keys(probe, column)
+    return lambda rows: salted_join(rows, keys, column, "left_semi", row_id=row_id, hot=hot)
+
+
 def replace_or_remove(table: KeyedTable, keys: DataFrame, rows: DataFrame) -> DataFrame:
     """Give each of ``keys`` its row of ``rows``, or a tombstone if it has none. Returns what was stored."""
     found = null_safe_join(keys, rows.withColumn(DELETED, F.lit(False)), table.key, "left")

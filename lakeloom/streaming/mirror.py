@@ -49,8 +49,8 @@ class LiveProducts(_LiveMirror):
 class LiveMirrorLag(LiveTable):
     """Changes, deletes, late changes and the worst lag per mirrored table and hour.
 
-    Deliveries go to a ledger partitioned by day. A batch recounts the hours it touches from the days it
-    spans, so a change counts once however often or late it is delivered or replayed.
+    Deliveries go to a ledger partitioned by day. A batch recounts the hours it touches from those days
+    alone, so a change counts once however often or late it is delivered or replayed.
     """
 
     key = ("table_name", "hour_start")
@@ -64,14 +64,16 @@ class LiveMirrorLag(LiveTable):
         return _deliveries({table: self.source.stream(feed) for table, feed in CHANGE_FEEDS.items()})
 
     def apply(self, batch: DataFrame) -> None:
-        first_day, last_day = batch.agg(F.min("epoch_day"), F.max("epoch_day")).first()
-        if first_day is None:
+        hour = F.unix_seconds("hour_start")
+        # One number per clock hour in the batch, however many changes it holds.
+        hours = [start for (start,) in batch.select(hour).distinct().collect()]
+        if not hours:
             return
         ledger = f"{self.folder}/ledger"
         batch.write.parquet(ledger, mode="append", partitionBy="epoch_day")
         delivered = self.spark.read.schema(batch.schema).parquet(ledger)
-        recounted = self._hourly_lag(delivered.where(F.col("epoch_day").between(first_day, last_day)))
-        self.table.upsert(recounted.join(batch.select(*self.key).distinct(), list(self.key), "left_semi"))
+        days = sorted({start // _SECONDS_PER_DAY for start in hours})
+        self.table.upsert(self._hourly_lag(delivered.where(F.col("epoch_day").isin(days) & hour.isin(hours))))
         self.table.compact_if_due()
 
     def _hourly_lag(self, deliveries: DataFrame) -> DataFrame:

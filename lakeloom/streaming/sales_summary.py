@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.medallion import gold
-from lakeloom.operators.joins import null_safe_join
 from lakeloom.sources.keyed_table import DELETED
-from lakeloom.streaming.live_table import LiveTable, measured, replace_or_remove
+from lakeloom.streaming.live_table import LiveTable, having_key, measured, replace_or_remove
 from lakeloom.streaming.orders import LiveCustomerOrders
 
 
@@ -32,7 +31,7 @@ class LiveSalesSummary(LiveTable):
     def load(self) -> None:
         if not self.table.exists():
             self._orders.load()
-            self.table.replace(self._summary())
+            self.table.replace(_summary_of(self._orders.table.read()))
 
     def changes(self) -> DataFrame:
         return self._orders.changes()
@@ -44,9 +43,7 @@ class LiveSalesSummary(LiveTable):
         """Apply order increments. Returns the groups they touch, with null figures for a removed one."""
         self._orders.merge(increments)
         with measured(self._touched_groups(increments)) as groups:
-            # When the groups are few, Spark moves this join below both aggregations, down to the scan.
-            recomputed = null_safe_join(self._summary(), groups, self.key, "left_semi")
-            touched = replace_or_remove(self.table, groups, recomputed)
+            touched = replace_or_remove(self.table, groups, _summary_of(self._orders_in(groups)))
         # Only now may replaced orders be forgotten: a retry of this batch needs them to find its groups.
         self._orders.table.compact_if_due()
         self.table.compact_if_due()
@@ -56,9 +53,21 @@ class LiveSalesSummary(LiveTable):
     def _orders(self) -> LiveCustomerOrders:
         return _SummarizedOrders(self.source, f"{self.folder}/orders", self.compaction)
 
-    def _summary(self) -> DataFrame:
-        return gold.sales_summary(gold.purchases_of_fact(self._orders.table.read()))
-
     def _touched_groups(self, increments: DataFrame) -> DataFrame:
         counted = self._orders.table.history_of(increments).where(~F.col(DELETED))
         return gold.with_sales_month(counted).select(*self.key).distinct()
+
+    def _orders_in(self, groups: DataFrame) -> DataFrame:
+        """The live orders of ``groups``, matched by hash. A collision only brings in a group that is not used."""
+        group_hash = F.xxhash64(*self.key).alias("_group")
+
+        def with_group(orders: DataFrame) -> DataFrame:
+            return gold.with_sales_month(orders).select(*orders.columns, group_hash)
+
+        stored = self._orders.table
+        keep = having_key(groups.select(group_hash), row_id="order_id", probe=with_group(stored.history()))
+        return stored.read(lambda orders: keep(with_group(orders)))
+
+
+def _summary_of(orders: DataFrame) -> DataFrame:
+    return gold.sales_summary(gold.purchases_of_fact(orders))

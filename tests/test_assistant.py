@@ -73,7 +73,8 @@ REFUSALS = {
 def ask(spark, stored_gold, business):
     def answers(*asked: tuple):
         questions = frame(spark, "user_principal_name string, question string", asked)
-        return answer_questions(questions, stored_gold, business.read("role_members"), business.read("account_owner_map"))
+        role_members, owner_map = business.read("role_members"), business.read("account_owner_map")
+        return answer_questions(questions, stored_gold, role_members, owner_map)
 
     return answers
 

@@ -124,6 +124,6 @@ def test_recent_scores_do_not_feed_the_prediction(spark, tickets, predicted_scor
         (queries.learn_ticket_satisfaction, 2, 1, 5),
     ],
 )
-def test_models_cope_with_little_or_nothing_to_learn_from(spark, odd_extract, empty_extract, query, rows, lowest, highest):
+def test_models_cope_with_few_rows_or_none(spark, odd_extract, empty_extract, query, rows, lowest, highest):
     assert [lowest <= row[-1] <= highest for row in query(spark, odd_extract).collect()] == [True] * rows
     assert query(spark, empty_extract).isEmpty()

@@ -15,7 +15,7 @@ from tests.support import frame, largest_task_share, physical_plan, rows_of
 
 def test_the_least_row_is_kept_whole_under_any_partitioning(spark):
     chance = random.Random(1)
-    texts, numbers = [None, "", "B", "a", "￮", "𠮷"], [None, -1, 9, 10]
+    texts, numbers = [None, "", "B", "a", "\uffee", "𠮷"], [None, -1, 9, 10]
     rows = [(chance.choice([None, *range(60)]), chance.choice(texts), chance.choice(numbers)) for _ in range(200)]
     least = {}
     for row in rows_of(rows):

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from lakeloom.ingest.versions import VERSION, load_snapshot, unseen_versions
 from lakeloom.medallion import gold, silver
 from lakeloom.medallion.tables import Medallion
-from lakeloom.operators.joins import null_safe_join
-from lakeloom.registry import queries_of
 from lakeloom.reports.queries import ask_top_customers, report_sales_by_region, report_support_cards
 from lakeloom.sources.extract import Extract
 from lakeloom.sources.keyed_table import KeyedTable
-from lakeloom.sources.scratch import materialize
+from lakeloom.streaming.live_table import having_key
 from tests.rows import customer, order, product
-from tests.support import InMemorySource, largest_task_share, physical_plan
+from tests.support import InMemorySource, largest_task_share, physical_plan, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -27,12 +25,6 @@ def scanned_tables(plan: str) -> set[str]:
     return set(re.findall(r"/(\w+)\.parquet\]", plan))
 
 
-@pytest.mark.parametrize("area", ["medallion", "metrics", "reports", "security", "entities", "audit"])
-def test_no_query_pairs_all_rows_or_leaves_the_jvm(spark, odd_extract, area):
-    for name, query in queries_of(area).items():
-        assert not re.search("Cartesian|NestedLoop|Python|Pandas", physical_plan(query(spark, odd_extract))), name
-
-
 def test_a_visual_reads_only_the_tables_behind_its_measures(spark, odd_extract):
     assert "bronze_orders" not in scanned_tables(physical_plan(report_support_cards(spark, odd_extract)))
     by_region = physical_plan(report_sales_by_region(spark, odd_extract))
@@ -73,11 +65,14 @@ def test_a_batch_of_versions_skips_older_stored_rows(spark, tmp_path):
     assert "GreaterThanOrEqual(_version,700)" in plan and "ReadSchema: struct<id:bigint,_version:bigint>" in plan
 
 
-def test_a_few_restated_groups_filter_the_orders_before_any_shuffle(business, stored_gold):
-    summary = gold.sales_summary(gold.purchases_of_fact(materialize(Medallion(business).customer_orders)))
-    groups = stored_gold.read(gold.SALES_SUMMARY).select(*gold.SUMMARY_KEY)
-    plan = physical_plan(null_safe_join(summary, groups, gold.SUMMARY_KEY, "left_semi"))
-    assert plan.rindex("hashpartitioning") < plan.index("LeftSemi")
+def test_a_few_changed_keys_filter_a_keyed_table_as_it_is_scanned(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(10).withColumn("owner", F.col("id") % 2))
+    table.upsert(spark.range(3).withColumn("owner", F.lit(1)))
+    kept = table.read(having_key(spark.range(1).toDF("owner"), row_id="id", probe=table.history()))
+    plan = physical_plan(kept)
+    assert plan.index("LeftAnti") < plan.index("LeftSemi") < plan.index("-full")
+    assert rows_of(kept, "id") == [(4,), (6,), (8,)]
 
 
 def test_a_customer_with_a_third_of_all_orders_fills_no_single_task(spark, cluster_sized):

@@ -25,7 +25,7 @@ def test_csv_values_survive_a_round_trip(spark, tmp_path):
     # Made-up values that a careless CSV writer or reader would change.
     values = [
         "a,b", '"', '""', 'say "hi"', "back\\slash\\", '\\"', " padded ", " ", "two\nlines", "cr\r\nlf", "lone\rcr",
-        "\n", "\t", "#hash", "null", "NULL", "\\N", "007", "Río 𠮷", "region_id", "﻿mark",
+        "\n", "\t", "#hash", "null", "NULL", "\\N", "007", "Río 𠮷", "region_id", "\ufeffmark",
     ]
     rows = [region(value, value, "x", value) for value in values] + [region(*REGIONS.columns)] * 2
     rows += [region(None, None, None, None)]
@@ -36,7 +36,7 @@ def test_csv_values_survive_a_round_trip(spark, tmp_path):
 
 
 def test_a_file_saved_by_a_spreadsheet_is_read(spark, tmp_path):
-    (tmp_path / "regions.csv").write_bytes("﻿region_id,geo,sales_region,country\r\nR1,a,b,c\r\n".encode())
+    (tmp_path / "regions.csv").write_bytes("\ufeffregion_id,geo,sales_region,country\r\nR1,a,b,c\r\n".encode())
     assert rows_of(read_csv_folder(spark, str(tmp_path), REGIONS)) == [("R1", "a", "b", "c")]
 
 
