@@ -6,7 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.assistant.answers import answer_questions
@@ -48,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result.write.parquet(options.output)
         else:
             result.show(options.rows, truncate=False)
-    except (LakeloomError, AnalysisException) as failure:
+    except (LakeloomError, PySparkException) as failure:
         # Spark appends the query plan to its message, and a secured view's plan is not for its reader.
         print(f"lakeloom: {str(failure).splitlines()[0]}", file=sys.stderr)
         return 1

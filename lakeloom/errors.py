@@ -1,8 +1,5 @@
 """The failures that callers are expected to handle."""
 
-# Spark's error conditions for a path that is missing or holds no data files.
-NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
 
 class LakeloomError(Exception):
     """Base class of every error this library raises on purpose."""

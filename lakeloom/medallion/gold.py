@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.money import exact_sum
 from lakeloom.medallion.silver import with_product
+from lakeloom.operators.joins import fits_broadcast
 
 SALES_SUMMARY = "sales_summary"
 CUSTOMER_360 = "customer_360"
@@ -45,7 +46,13 @@ def purchases_of_fact(customer_orders: DataFrame) -> DataFrame:
 def purchases(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Purchases without building the wide fact: orders are totalled first and meet their customer after."""
     categorized = with_product(orders, products.select("product_id", "category"))
-    return _monthly_totals(categorized).join(customers.select("customer_id", *CUSTOMER_SLICES), "customer_id")
+    return _with_customer(_monthly_totals(categorized), customers)
+
+
+def _with_customer(totals: DataFrame, customers: DataFrame) -> DataFrame:
+    """Keep the totals of known customers and add their slices. No customer has many rows, so none needs salt."""
+    slices = customers.select("customer_id", *CUSTOMER_SLICES)
+    return totals.join(F.broadcast(slices) if fits_broadcast(slices) else slices, "customer_id")
 
 
 def _monthly_totals(orders: DataFrame, *attributes: str) -> DataFrame:
@@ -80,7 +87,7 @@ def additive_sales(orders: DataFrame, customers: DataFrame, products: DataFrame,
     totals = with_sales_month(orders).groupBy(grain).agg(
         exact_sum("sales_amount").alias("total_sales"), F.count("*").alias("order_count")
     )
-    return totals.join(customers.select("customer_id", *CUSTOMER_SLICES), "customer_id").drop("customer_id")
+    return _with_customer(totals, customers).drop("customer_id")
 
 
 def mean_discount() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.operators.combine import union_all
-from lakeloom.operators.joins import hot_keys, salted_join, spark_would_broadcast
+from lakeloom.operators.joins import fits_broadcast, hot_keys, salted_join
 from lakeloom.sources.scratch import materialize
 
 # Hops walked between two writes. More hops save writes but may walk around a cycle in vain.
@@ -66,7 +66,7 @@ def _hop_along(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
     stored = materialize(edges.where(F.col("node") != F.col("next_node")).distinct())
     # Spark would add this filter only where another hop follows, and then compute each level twice.
     stored = stored.where(F.col("next_node").isNotNull())
-    small = spark_would_broadcast(stored)
+    small = fits_broadcast(stored)
     hubs = [] if small else hot_keys(stored, "node")
 
     def hop(paths: DataFrame) -> DataFrame:

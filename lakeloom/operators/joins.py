@@ -17,14 +17,25 @@ _MAX_HOT_KEYS = 100
 _SALTS_PER_PARTITION = 4
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of the size of ``rows``, from the sizes of the files behind them. Runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(rows: DataFrame) -> int:
+    """The total size of the files and caches that ``rows`` are computed from. Runs no job.
+
+    It bounds the size of a frame that filters, deduplicates or looks up, but multiplies no rows. Spark's
+    own estimate is no use for those: it takes any join to be as large as the product of its sides.
+    """
+    leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return sum(int(leaves.apply(position).stats().sizeInBytes()) for position in range(leaves.size()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the inputs of ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(lookup: DataFrame, limit: int = LOOKUP_BROADCAST_BYTES) -> DataFrame:
     """Mark a list that should not grow with the business, such as regions, for broadcast if it has not."""
-    return F.broadcast(lookup) if estimated_bytes(lookup) <= limit else lookup
+    return F.broadcast(lookup) if input_bytes(lookup) <= limit else lookup
 
 
 def dimension_join(
@@ -35,18 +46,12 @@ def dimension_join(
     Up to the session's broadcast threshold the facts are not shuffled at all. Beyond it, their hot keys
     are looked up and salted. ``probe`` can name a frame with the same keys that is cheaper to scan.
     """
-    if spark_would_broadcast(dimension):
-        return facts.join(dimension, key, how)
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
     hot = hot_keys(facts if probe is None else probe, key)
     return salted_join(facts, dimension, key, how, row_id=row_id, hot=hot)
 
 
-def spark_would_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
 def hot_keys(rows: DataFrame, key: str) -> list:
     """Up to a hundred of the most frequent values of ``key``, estimated from a scan of that column.
 

@@ -4,22 +4,29 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Settings that Spark reads only as it starts.
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression nearly doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# Settings that apply unless the cluster, ``spark-submit`` or the caller names a value of its own.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a skewed join is worth it even when the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Most jobs share their first stages. These two let them share the compiled, warmed-up code as well.
+    # Most jobs begin with the same stages. This lets them share the compiled, warmed-up code as well.
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Master, memory and partition counts are left to ``spark-submit``."""
-    return SparkSession.builder.appName("lakeloom").config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName("lakeloom").config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

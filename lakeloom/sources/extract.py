@@ -2,10 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeloom.errors import NOTHING_STORED, MissingInputError
+from lakeloom.errors import MissingInputError
 from lakeloom.sources import files
 from lakeloom.sources.schemas import INPUTS
 
@@ -38,13 +37,9 @@ class Extract:
 
     def read(self, table: str) -> DataFrame:
         """The rows of all the files that the table has now."""
+        self._require(table)
         reader = self.spark.read if self.stored_types else self.spark.read.schema(INPUTS[table].ddl)
-        try:
-            return reader.parquet(self.path(table))
-        except AnalysisException as cause:
-            if cause.getCondition() not in NOTHING_STORED:
-                raise
-            raise self._missing(table) from cause
+        return reader.parquet(self.path(table))
 
     def no_rows(self, table: str) -> DataFrame:
         """An empty frame with the table's declared columns."""
@@ -52,8 +47,7 @@ class Extract:
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream of its files, oldest first, including files that land later."""
-        if not files.exists(self.spark, self.path(table)):
-            raise self._missing(table)
+        self._require(table)
         # By default Spark ignores files that are a week older than the newest, but none is too late here.
         options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
         reader = self.spark.readStream.schema(INPUTS[table].ddl).options(**options)
@@ -63,7 +57,8 @@ class Extract:
     def _file_name(self, table: str) -> str:
         return f"{SNAPSHOT_NAMES.get(table, table)}.parquet"
 
-    def _missing(self, table: str) -> MissingInputError:
-        return MissingInputError(
-            f"The extract in {self.folder} has no {table}. Export the table as {self._file_name(table)}."
-        )
+    def _require(self, table: str) -> None:
+        if not files.exists(self.spark, self.path(table)):
+            raise MissingInputError(
+                f"The extract in {self.folder} has no {table}. Export the table as {self._file_name(table)}."
+            )

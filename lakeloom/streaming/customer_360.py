@@ -15,7 +15,8 @@ from lakeloom.medallion.tables import Medallion
 from lakeloom.operators.combine import stack, union_all
 from lakeloom.sources.keyed_table import DELETED, KeyedTable
 from lakeloom.sources.schemas import BRONZE
-from lakeloom.streaming.live_table import LiveTable, having_key, measured, replace_or_remove
+from lakeloom.sources.scratch import materialize
+from lakeloom.streaming.live_table import LiveTable, having_key, replace_or_remove
 
 FEEDS = {"customers": CHANGE_FEEDS["customers"], **INCREMENTS}
 
@@ -65,12 +66,12 @@ class LiveCustomer360(LiveTable):
             return
         versions = {table: batch.where(F.col("table_name") == table) for table in lowest}
         concurrently(self.spark, [partial(self._merge, table, versions[table], lowest[table]) for table in versions])
-        with measured(self._touched_customers(versions)) as touched:
-            inputs = [
-                stored.read(having_key(touched, row_id=BRONZE[table].key, probe=stored.history()))
-                for table, stored in self._inputs.items()
-            ]
-            replace_or_remove(self.table, touched, _profiles(*inputs))
+        touched = materialize(self._touched_customers(versions))
+        inputs = [
+            stored.read(having_key(touched, row_id=BRONZE[table].key, probe=stored.history()))
+            for table, stored in self._inputs.items()
+        ]
+        replace_or_remove(self.table, touched, _profiles(*inputs))
         # Only now may replaced rows be forgotten: a retry of this batch needs them to find its customers.
         for table in [*self._inputs.values(), self.table]:
             table.compact_if_due()

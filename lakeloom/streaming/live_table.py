@@ -6,15 +6,14 @@ batch; applying a batch is idempotent; together they give exactly-once results a
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeloom.operators.joins import hot_keys, null_safe_join, salted_join, spark_would_broadcast
+from lakeloom.operators.joins import fits_broadcast, hot_keys, null_safe_join, salted_join
 from lakeloom.sources.extract import Extract
 from lakeloom.sources.keyed_table import DELETED, CompactionRule, KeyedTable, RowFilter
 
@@ -60,10 +59,14 @@ class LiveTable(ABC):
 
 
 def having_key(keys: DataFrame, *, row_id: str, probe: DataFrame) -> RowFilter:
-    """A filter for the rows that have one of ``keys``, a frame of one column. Hot keys are found in ``probe``."""
+    """A filter for the rows that have one of ``keys``, a stored frame of one column.
+
+    A few keys are broadcast and filter a large table as it is scanned. Many are shuffled, salted for the
+    hot keys of ``probe``.
+    """
     (column,) = keys.columns
-    if spark_would_broadcast(keys):
-        return lambda rows: rows.join(keys, column, "left_semi")
+    if fits_broadcast(keys):
+        return lambda rows: rows.join(F.broadcast(keys), column, "left_semi")
     hot = hot_keys(probe, column)
     return lambda rows: salted_join(rows, keys, column, "left_semi", row_id=row_id, hot=hot)
 
@@ -72,18 +75,3 @@ def replace_or_remove(table: KeyedTable, keys: DataFrame, rows: DataFrame) -> Da
     """Give each of ``keys`` its row of ``rows``, or a tombstone if it has none. Returns what was stored."""
     found = null_safe_join(keys, rows.withColumn(DELETED, F.lit(False)), table.key, "left")
     return table.upsert(found.fillna(True, DELETED))
-
-
-@contextmanager
-def measured(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the block, so that they are computed once and the planner knows their true size.
-
-    A small set of changed keys is then broadcast and filters the large table as it is scanned; a large
-    one is shuffled. A lost executor only costs recomputing its part.
-    """
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeloom.medallion import gold
 from lakeloom.sources.keyed_table import DELETED
-from lakeloom.streaming.live_table import LiveTable, having_key, measured, replace_or_remove
+from lakeloom.sources.scratch import materialize
+from lakeloom.streaming.live_table import LiveTable, having_key, replace_or_remove
 from lakeloom.streaming.orders import LiveCustomerOrders
 
 
@@ -42,8 +43,8 @@ class LiveSalesSummary(LiveTable):
     def restate(self, increments: DataFrame) -> DataFrame:
         """Apply order increments. Returns the groups they touch, with null figures for a removed one."""
         self._orders.merge(increments)
-        with measured(self._touched_groups(increments)) as groups:
-            touched = replace_or_remove(self.table, groups, _summary_of(self._orders_in(groups)))
+        groups = materialize(self._touched_groups(increments))
+        touched = replace_or_remove(self.table, groups, _summary_of(self._orders_in(groups)))
         # Only now may replaced orders be forgotten: a retry of this batch needs them to find its groups.
         self._orders.table.compact_if_due()
         self.table.compact_if_due()

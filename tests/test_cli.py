@@ -46,6 +46,16 @@ def test_sql_on_a_denied_column_fails(root, capsys):
     assert "`sensitivity_tier` cannot be resolved" in capsys.readouterr().err
 
 
+def test_a_filter_value_of_the_wrong_type_is_explained(root, capsys):
+    assert main(["report", str(root), "sales_trend", "--where", "sales_year", "soon"]) == 1
+    assert "lakeloom: [CAST_INVALID_INPUT] The value 'soon'" in capsys.readouterr().err
+
+
+def test_the_operators_settings_win_over_the_defaults(run, root, set_conf):
+    set_conf("spark.sql.session.timeZone", "Europe/Oslo")
+    assert rows_of(run("sql", root, "SELECT current_timezone() AS zone")) == [("Europe/Oslo",)]
+
+
 def test_a_question_is_answered(run, root, odd_extract):
     # The user is one of the extract's made-up sign-ins.
     answer = run("ask", root, odd_extract, "boss@test.example", "How many orders?")
