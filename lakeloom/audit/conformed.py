@@ -4,38 +4,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.money import exact_sum
-from lakeloom.medallion.silver import with_product
 from lakeloom.medallion.tables import Medallion
-from lakeloom.operators.combine import side_by_side, stack, union_all
+from lakeloom.operators.combine import side_by_side, union_all
 from lakeloom.operators.joins import broadcast_if_small, dimension_join
 from lakeloom.sources.schemas import BRONZE
 
-# Which Silver table points to which. The pointing column is named like the target's key.
-FOREIGN_KEYS = {
-    "order_customer": ("orders", "customers"),
-    "order_product": ("orders", "products"),
-    "ticket_customer": ("support_tickets", "customers"),
-    "customer_region": ("customers", "regions"),
-}
-
 RECONCILED_BY = ("sales_region", "country", "segment")
 _ABSOLUTE_TOLERANCE = 0.01
 _RELATIVE_TOLERANCE = 1e-9
 
 
 def orphans(tables: Medallion) -> DataFrame:
-    """Silver rows whose customer, product or region is null or does not exist."""
+    """Silver rows whose customer, product or region is null or does not exist. Each table is passed once."""
+    orders = _mark_known(tables, "orders", tables.orders, "customers", "products")
+    tickets = _mark_known(tables, "support_tickets", tables.support_tickets, "customers")
+    customers = _mark_known(tables, "customers", tables.customers, "regions")
+    return union_all(
+        [
+            _broken_links(orders, "order_id", order_customer="customer_id", order_product="product_id"),
+            _broken_links(tickets, "ticket_id", ticket_customer="customer_id"),
+            _broken_links(customers, "customer_id", customer_region="region_id"),
+        ]
+    )
+
 
-    def unmatched(table: str, target: str) -> DataFrame:
-        row_id, column = BRONZE[table].key, BRONZE[target].key
-        rows, known = tables.read(table), tables.ids(target)
+def _mark_known(tables: Medallion, table: str, rows: DataFrame, *targets: str) -> DataFrame:
+    """Add to rows of ``table`` a column such as ``product_id_known`` per target: true, or else null."""
+    for target in targets:
+        key = BRONZE[target].key
+        known = tables.ids(target).withColumn(f"{key}_known", F.lit(True))
         if target == "customers":
-            missing = dimension_join(rows, known, column, "left_anti", row_id=row_id, probe=tables.bronze.read(table))
+            rows = dimension_join(rows, known, key, "left", row_id=BRONZE[table].key, probe=tables.bronze.read(table))
         else:
-            missing = rows.join(broadcast_if_small(known), column, "left_anti")
-        return missing.selectExpr(f"{row_id} AS row_id", f"{column} AS missing_id")
+            rows = rows.join(broadcast_if_small(known), key, "left")
+    return rows
+
 
-    return stack("reference_name", {name: unmatched(*link) for name, link in FOREIGN_KEYS.items()})
+def _broken_links(marked: DataFrame, row_id: str, **links: str) -> DataFrame:
+    values = [value for name, key in links.items() for value in (F.lit(name), key, f"{key}_known")]
+    per_link = F.stack(F.lit(len(links)), *values).alias("reference_name", "missing_id", "known")
+    checked = marked.select(F.col(row_id).alias("row_id"), per_link)
+    return checked.where(F.col("known").isNull()).select("reference_name", "row_id", "missing_id")
 
 
 def order_attrition(tables: Medallion) -> DataFrame:
@@ -44,20 +53,16 @@ def order_attrition(tables: Medallion) -> DataFrame:
     Numbering all rows of an id would send a heavily repeated id to one task. So only the chosen rows
     are classified, and the repeats are what remains of the raw totals.
     """
-    raw_orders = tables.bronze.read("orders")
-    customers = tables.ids("customers").withColumn("customer_known", F.lit(True))
-    products = tables.ids("products").withColumn("product_known", F.lit(True))
-    chosen = with_product(tables.chosen_rows("orders"), products)
-    chosen = dimension_join(chosen, customers, "customer_id", "left", row_id="order_id", probe=raw_orders)
+    chosen = _mark_known(tables, "orders", tables.chosen_rows("orders"), "customers", "products")
     outcome = (
         F.when(F.col("sales_amount").isNull(), "null_amount")
         .when(F.col("sales_amount") <= 0, "non_positive_amount")
-        .when(F.col("customer_known").isNull(), "unknown_customer")
-        .when(F.col("product_known").isNull(), "kept_unknown_product")
+        .when(F.col("customer_id_known").isNull(), "unknown_customer")
+        .when(F.col("product_id_known").isNull(), "kept_unknown_product")
         .otherwise("kept")
     )
     totals = [F.count("*").alias("rows"), F.count("sales_amount").alias("priced"), F.sum("sales_amount").alias("sales")]
-    raw = raw_orders.groupBy("source_system").agg(*totals)
+    raw = tables.bronze.read("orders").groupBy("source_system").agg(*totals)
     classified = chosen.groupBy("source_system", outcome.alias("own_outcome")).agg(*totals)
 
     # Double entry: all raw rows are booked as repeats, and each chosen row moves from there to its outcome.

@@ -13,13 +13,15 @@ from lakeloom.assistant.answers import answer_questions
 from lakeloom.assistant.vocabulary import STARTER_QUESTIONS
 from lakeloom.audit.inventory import row_and_sales_totals, row_counts
 from lakeloom.errors import LakeloomError
+from lakeloom.ingest.full_copy import TRANSACTIONAL_TABLES, full_load, load_report
+from lakeloom.ingest.incremental_copy import copy_nightly_runs
 from lakeloom.ingest.landing import land_snapshot
 from lakeloom.ingest.synthetic import SyntheticSnapshot
 from lakeloom.medallion import gold
 from lakeloom.metrics.model import MetricModel
-from lakeloom.plans.build import BRONZE_TABLES, GOLD_TABLES, SILVER_TABLES, run_build
+from lakeloom.plans.build import BRONZE_TABLES, GOLD_TABLES, SILVER_TABLES, build_stages, run_build
 from lakeloom.plans.refresh import run_refresh
-from lakeloom.plans.stages import STAGE_SECONDS
+from lakeloom.plans.stages import STAGE_SECONDS, run_stages
 from lakeloom.registry import all_queries
 from lakeloom.reports.pages import PAGES
 from lakeloom.security.owners import USER
@@ -32,6 +34,8 @@ from lakeloom.streaming.jobs import LIVE_TABLES
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+_STAGE_TABLES = {"Silver": SILVER_TABLES, "Gold": GOLD_TABLES}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code: 0, or 1 after a failure that is explained on stderr."""
@@ -62,9 +66,29 @@ def _seed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return row_counts(lakehouse.read_all(BRONZE_TABLES))
 
 
+def _copy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Copy transactional tables into Bronze: whole, or what lies past the high-water mark."""
+    source, bronze = Extract(spark, options.extract, stored_types=True), _lakehouse(spark, options).bronze
+    if not options.incremental:
+        return load_report(bronze, full_load(source, bronze, options.tables))
+    for table in options.tables:
+        copy_nightly_runs(source, table, bronze.keyed(table))
+    return row_counts({table: bronze.read(table) for table in options.tables})
+
+
+def _link(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show a CSV folder or a streaming job's table in a layer, without copying it."""
+    lakehouse = _lakehouse(spark, options)
+    lakehouse.link(options.table, options.target)
+    return lakehouse.read(options.table)
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build Silver and Gold from Bronze."""
     lakehouse = _lakehouse(spark, options)
+    if options.only:
+        run_stages(spark, {options.only: build_stages(lakehouse)[options.only]}, options.stage_seconds or None)
+        return row_counts(lakehouse.read_all(_STAGE_TABLES[options.only]))
     snapshot = Extract(spark, options.snapshot, stored_types=True) if options.snapshot else None
     run_build(lakehouse, snapshot, options.stage_seconds or None)
     return row_counts(lakehouse.read_all(BRONZE_TABLES + SILVER_TABLES + GOLD_TABLES))
@@ -151,7 +175,16 @@ def _parser() -> argparse.ArgumentParser:
     for size in ("customers", "orders", "tickets"):
         seed.add_argument(f"--{size}", type=int, default=getattr(SyntheticSnapshot, size), help=f"how many {size}")
 
-    build = add("build", _build, stored, staged)
+    copy = add("copy", _copy, stored, extract)
+    copy.add_argument("--tables", nargs="+", choices=TRANSACTIONAL_TABLES, default=TRANSACTIONAL_TABLES)
+    copy.add_argument("--incremental", action="store_true", help="work through the nightly runs that are still to do")
+
+    link = add("link", _link, stored)
+    link.add_argument("table", choices=BRONZE_TABLES + SILVER_TABLES + GOLD_TABLES)
+    link.add_argument("target", help="the folder that holds the data")
+
+    build = add("build", _build, stored, staged).add_mutually_exclusive_group()
+    build.add_argument("--only", choices=_STAGE_TABLES, help="run one stage, such as the one that failed")
     build.add_argument("--snapshot", help="first replace Bronze by the snapshot tables of this extract")
 
     refresh = add("refresh", _refresh, stored, extract, staged)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lakeloom.errors import ModelError
 from lakeloom.functions.money import exact_sum
@@ -30,11 +31,13 @@ Filters = Mapping[str, Collection]
 class MetricModel:
     """Answers requests from ``tables``: a stored Gold layer, a secured one, or a :class:`Medallion`.
 
-    Where the sales summary is not stored, ``additive_sales`` saves building it for plain sums.
+    Where the sales summary is not stored, ``additive_sales`` saves building it for plain sums. With
+    ``ignore_case``, filters match text in any case; groups and roles always compare exactly.
     """
 
     tables: TableSource
     additive_sales: Callable[[Collection[str]], DataFrame] | None = None
+    ignore_case: bool = False
 
     @classmethod
     def of_extract(cls, spark: SparkSession, folder: str) -> "MetricModel":
@@ -60,7 +63,7 @@ class MetricModel:
         slices, summed = {*by, *filters}, {total.column for total in totals_of(wanted)}
         plain_sums = table == gold.SALES_SUMMARY and summed <= gold.ADDITIVE_FIGURES and slices <= {*gold.SUMMARY_KEY}
         if self.additive_sales and plain_sums and role is None:
-            rows = _filtered(self.additive_sales(slices), filters)
+            rows = self._filtered(self.additive_sales(slices), filters)
         else:
             rows = self.rows(table, filters, role, needs=by)
         figures = [measure.of_rows().alias(measure.name) for measure in wanted]
@@ -77,7 +80,7 @@ class MetricModel:
             rows = role.restrict(table, rows)
         if unknown := [column for column in (*needs, *filters) if column not in rows.columns]:
             raise ModelError(f"{table} has no readable columns {unknown}.")
-        return _filtered(rows, filters)
+        return self._filtered(rows, filters)
 
     def subtotals(self, table: str, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
         """Per group of ``by``, the totals from which ``Measure.of_subtotals`` finishes the measures."""
@@ -112,12 +115,13 @@ class MetricModel:
         entries = ", ".join(f"'{column}', '{defaults[column]}', {column}" for column in columns)
         return figures.selectExpr(f"stack({len(columns)}, {entries}) AS (column_name, aggregation, aggregate_value)")
 
-
-def _filtered(rows: DataFrame, filters: Filters) -> DataFrame:
-    for column, values in filters.items():
-        if isinstance(values, str):
-            raise ModelError(f"The filter on {column} must be a list of values, not one text.")
-        if values:
-            chosen = F.col(column).isin([value for value in values if value is not None])
-            rows = rows.where(chosen | F.col(column).isNull() if None in values else chosen)
-    return rows
+    def _filtered(self, rows: DataFrame, filters: Filters) -> DataFrame:
+        for name, values in filters.items():
+            if isinstance(values, str):
+                raise ModelError(f"The filter on {name} must be a list of values, not one text.")
+            if values:
+                is_text = isinstance(rows.schema[name].dataType, StringType)
+                column = F.collate(name, "UTF8_LCASE") if self.ignore_case and is_text else F.col(name)
+                chosen = column.isin([value for value in values if value is not None])
+                rows = rows.where(chosen | column.isNull() if None in values else chosen)
+        return rows

@@ -18,12 +18,12 @@ _SALTS_PER_PARTITION = 4
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The total size of the files and caches that ``rows`` are computed from. Runs no job.
+    """The total size of the files that ``rows`` are computed from. Runs no job.
 
     It bounds the size of a frame that filters, deduplicates or looks up, but multiplies no rows. Spark's
     own estimate is no use for those: it takes any join to be as large as the product of its sides.
     """
-    leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(position).stats().sizeInBytes()) for position in range(leaves.size()))
 
 

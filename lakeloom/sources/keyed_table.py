@@ -3,7 +3,7 @@
 Rewriting a large table for every batch of changes costs too much. Each batch goes to a numbered folder
 beside the full copy instead, and an anti join lets it replace rows when the table is read::
 
-    0000000001-full   0000000002-changes   0000000003-changes   ...
+    _key    _writes/0000000001-full    _writes/0000000002-changes    _writes/0000000003-changes
 
 A folder counts only once Spark has marked it ``_SUCCESS``, so a write that dies halfway is invisible.
 No file that a reader may be using is ever changed or removed. A table has one writer at a time.
@@ -25,6 +25,8 @@ from lakeloom.sources import files
 
 DELETED = "_deleted"
 _WRITE_NO = "_write_no"
+_KEY_FILE = "_key"
+_WRITES_FOLDER = "_writes"
 
 # A folder holds all rows, all changes since the last full copy, or the changes of one batch.
 _FULL, _MERGED, _CHANGES = "full", "merged", "changes"
@@ -59,12 +61,23 @@ class KeyedTable:
     key: Sequence[str]
     compaction: CompactionRule = CompactionRule()
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
+        """The keyed table stored at ``path``, if there is one. Other files there are not listed."""
+        key_file = f"{path}/{_KEY_FILE}"
+        if not files.exists(spark, key_file):
+            return None
+        table = cls(spark, path, files.read_text(spark, key_file).split())
+        return table if table.exists() else None
+
     def exists(self) -> bool:
         """Whether a full copy has been stored."""
         return bool(self._current_folders())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must be unique on the key, the whole table. The first call fixes the columns."""
+        if not self.exists():
+            files.write_text(self.spark, f"{self.path}/{_KEY_FILE}", " ".join(self.key))
         self._write(rows, _FULL)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
@@ -133,15 +146,16 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str) -> str:
         number = 1 + max((number for _, number, _ in self._all_folders()), default=0)
-        folder = f"{self.path}/{number:010d}-{kind}"
+        folder = f"{self.path}/{_WRITES_FOLDER}/{number:010d}-{kind}"
         writer = _with_deleted(rows).withColumn(_WRITE_NO, F.lit(number)).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return folder
 
     def _all_folders(self) -> list[tuple[str, int, str]]:
         """The path, number and kind of every folder, finished or not, newest first."""
-        names = map(_FOLDER_NAME.fullmatch, sorted(files.names_in(self.spark, self.path), reverse=True))
-        return [(f"{self.path}/{name[0]}", int(name[1]), name[2]) for name in names if name]
+        writes = f"{self.path}/{_WRITES_FOLDER}"
+        names = map(_FOLDER_NAME.fullmatch, sorted(files.names_in(self.spark, writes), reverse=True))
+        return [(f"{writes}/{name[0]}", int(name[1]), name[2]) for name in names if name]
 
     def _current_folders(self) -> list[str]:
         """The newest full copy and then the changes to it; nothing if there is no full copy."""

@@ -5,7 +5,7 @@ import pytest
 
 from lakeloom.cli import main
 from lakeloom.registry import all_queries
-from tests.support import rows_of
+from tests.support import file_states, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -74,6 +74,26 @@ def test_a_stream_and_its_batch_query_agree(run, odd_extract, tmp_path):
     assert rows_of(streamed) == rows_of(run("query", odd_extract, "mirror_products"))
 
 
+def test_reports_can_read_the_table_of_a_stream(run, odd_extract, tmp_path):
+    run("stream", odd_extract, "sales_summary", tmp_path / "job")
+    run("link", tmp_path / "lakehouse", "gold.sales_summary", tmp_path / "job/table")
+    trend = run("report", tmp_path / "lakehouse", "sales_trend", "--where", "sales_year", 2024)
+    assert rows_of(trend) == [(2024, 2, 41.0)]
+
+
+def test_incremental_copies_follow_a_full_load_until_the_next_one(run, odd_extract, tmp_path):
+    copy = ("copy", tmp_path, odd_extract, "--tables", "support_tickets")
+    for _ in range(2):
+        assert rows_of(run(*copy), "bronze_rows", "distinct_ids") == [(11, 9)]
+        assert rows_of(run(*copy, "--incremental")) == [("support_tickets", 10)]
+
+
+def test_one_stage_can_be_run_alone(run, root):
+    before = file_states(root / "silver")
+    assert ("gold.customer_360", 20) in rows_of(run("build", root, "--only", "Gold"))
+    assert file_states(root / "silver") == before
+
+
 def test_a_failure_is_explained_and_sets_the_exit_code(tmp_path, capsys):
     assert main(["build", str(tmp_path)]) == 1
     assert "The Silver stage failed: bronze.regions is not at" in capsys.readouterr().err

@@ -47,7 +47,7 @@ def test_unfinished_writes_are_invisible(spark, new_table, tmp_path):
         table.upsert(spark.range(1).select(F.lit("a").alias("id"), F.raise_error("executor lost").alias("value")))
     # A job that died while committing: its rows are in place, but its success marker is not.
     upsert(table, ("a", 10, False))
-    (max(tmp_path.iterdir()) / "_SUCCESS").unlink()
+    max(tmp_path.rglob("_SUCCESS")).unlink()
     upsert(table, ("b", 20, False))
     assert rows_of(table.read()) == [("a", 1), ("b", 20), (None, 3)]
 
@@ -79,6 +79,14 @@ def test_history_holds_the_replaced_rows_of_the_ids_asked_for(spark, new_table):
     assert table.history_of(asked.limit(0)).isEmpty()
 
 
+def test_a_stored_table_is_found_with_its_key(spark, tmp_path):
+    rows = frame(spark, "year int, month int, value int", [(2026, 1, 5)])
+    rows.write.parquet(str(tmp_path / "plain"))
+    KeyedTable(spark, str(tmp_path / "keyed"), ["year", "month"]).replace(rows)
+    assert KeyedTable.found_at(spark, str(tmp_path / "keyed")).key == ["year", "month"]
+    assert KeyedTable.found_at(spark, str(tmp_path / "plain")) is None
+
+
 def test_a_table_without_a_snapshot_takes_no_changes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "missing"), ["id"])
     assert not table.exists()

@@ -46,6 +46,12 @@ def test_filters(model, filters, customers):
     assert rows_of(model.query(CUSTOMER_360, measures=["customer_count"], filters=filters)) == [(customers,)]
 
 
+def test_filters_can_ignore_case(stored_gold):
+    filters = {"country": ["UNITED states"], "sales_year": [2026]}
+    sales = MetricModel(stored_gold, ignore_case=True).query(SALES_SUMMARY, ["country"], ["total_sales"], filters)
+    assert rows_of(sales) == [("United States", 290.0)]
+
+
 def test_measures_of_no_rows_are_null(model):
     nothing = model.query(SALES_SUMMARY, measures=measures_of(SALES_SUMMARY), filters={"sales_year": [1999]})
     assert rows_of(nothing) == [(None,) * 5]

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from lakeloom.operators.combine import side_by_side, stack
 from lakeloom.operators.dedup import least_per_key
-from lakeloom.operators.joins import broadcast_if_small, dimension_join, hot_keys, null_safe_join, salted_join
+from lakeloom.operators.joins import (
+    broadcast_if_small,
+    dimension_join,
+    fits_broadcast,
+    hot_keys,
+    null_safe_join,
+    salted_join,
+)
 from lakeloom.operators.ranking import shared_rank, top, top_per_group
 from lakeloom.sources.scratch import materialize
 from tests.support import frame, largest_task_share, physical_plan, rows_of
@@ -73,6 +80,15 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, cluster_sized):
     assert "BroadcastHashJoin" not in physical_plan(facts.join(broadcast_if_small(lookup, limit=100), "id"))
 
 
+def test_a_side_of_unknown_size_is_never_broadcast(spark):
+    assert not fits_broadcast(spark.sparkContext.parallelize([(1,)]).toDF("id int"))
+
+
+def test_a_lookup_does_not_make_a_small_dimension_look_large(spark):
+    dimension = materialize(spark.range(100_000)).join(materialize(spark.range(1000)), "id", "left")
+    assert fits_broadcast(dimension)
+
+
 def test_null_matches_null_in_a_null_safe_join(spark):
     left = frame(spark, "a string, b int, x int", [(None, 1, 10), ("", 1, 20), (None, None, 30)])
     right = frame(spark, "a string, b int, y int", [(None, 1, 11), (None, 0, 33)])

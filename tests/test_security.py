@@ -10,6 +10,7 @@ from lakeloom.metrics.measures import measures_of
 from lakeloom.metrics.model import MetricModel
 from lakeloom.security import owners
 from lakeloom.security.policy import US_ONLY, Access, SecuredTables, access_audit, access_per_user
+from lakeloom.security.queries import role_account_owner_rows
 from lakeloom.security.views import publish_views
 from tests.small_business import SMALL_BUSINESS
 from tests.support import rows_of
@@ -88,6 +89,13 @@ def test_a_signed_in_user_sees_their_own_accounts(profiles, business, user, cust
     assert rows_of(seen, "customer_id") == list(zip(customers))
 
 
+def test_the_ready_made_query_can_be_asked_for_one_user(spark, odd_extract):
+    # Made-up sign-ins: one that the extract maps to an owner, and one that it does not.
+    own = role_account_owner_rows(spark, odd_extract, user="ann@test.example")
+    assert set(rows_of(own, owners.USER, owners.OWNER)) == {("ann@test.example", "Ann")}
+    assert role_account_owner_rows(spark, odd_extract, user="nobody@test.example").isEmpty()
+
+
 def test_measures_for_all_users_equal_each_users_own(model, profiles, business):
     owner_map = business.read("account_owner_map")
     per_user = rows_of(owners.measures_per_user(profiles, owner_map))
