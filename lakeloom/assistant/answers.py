@@ -2,9 +2,6 @@
 
 Gold is not queried per question or per user. It is subtotalled once for every breakdown that was asked
 for and every audience that the security rules know. Questions then join those few rows.
-
-Every rule that names the asker applies: the row filter, mask and denial of their database roles, and the
-limit to their own accounts if the owner map lists them. Someone who is in neither table gets no answer.
 """
 
 from collections.abc import Sequence
@@ -12,20 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from lakeloom.assistant import audiences
+from lakeloom.assistant.audiences import AUDIENCE, VISIBILITY, for_each_audience
 from lakeloom.assistant.reading import CUSTOMER, OVERALL, filter_term, glossary, plain_text, read_questions
 from lakeloom.functions.text import partial_mask
 from lakeloom.medallion.gold import CUSTOMER_360, SALES_SUMMARY
-from lakeloom.metrics.measures import MEASURES, Measure, look_up, measures_of, subtotal_columns, totals_of
+from lakeloom.metrics.measures import MEASURES, look_up, measures_of, subtotal_columns, totals_of
 from lakeloom.operators.combine import union_all
-from lakeloom.operators.joins import broadcast_if_small, dimension_join
+from lakeloom.operators.joins import dimension_join
 from lakeloom.operators.ranking import RANK, top_per_group
-from lakeloom.security.owners import OWNER, USER, grants
-from lakeloom.security.policy import DENIED_COLUMN, MASKED_COLUMN, access_per_user, in_home_country
+from lakeloom.security.owners import USER
+from lakeloom.security.policy import MASKED_COLUMN
 from lakeloom.sources import TableSource
 from lakeloom.sources.scratch import materialize
 
-_ALL_ACCOUNTS = "all"
-_AUDIENCE = ["accounts", "home_only"]
 _BREAKDOWN = ["dimension", "filters"]
 _REQUEST = [USER, "question", "measure", *_BREAKDOWN, "descending", "top"]
 
@@ -41,57 +38,16 @@ def answer_questions(
     """
     asked = questions.select(USER, F.coalesce("question", F.lit("")).alias("question")).distinct()
     readings = materialize(read_questions(asked, glossary(gold)))
-    requests = _vetted(dimension_join(asked, readings, "question", "inner", row_id=USER), role_members, owner_map)
-    granted = requests.where("refusal IS NULL").withColumn("measure", F.explode("measures"))
-    on_sales = granted.where(F.col("measure").isin(measures_of(SALES_SUMMARY)))
-    on_customers = _per_audience(granted.where(F.col("measure").isin(measures_of(CUSTOMER_360))), owner_map)
-
-    shapes = _distinct_shapes(readings)
-    profiles = gold.read(CUSTOMER_360).withColumn("at_home", in_home_country())
-    figures = union_all(
-        [
-            _group_figures(on_sales, gold.read(SALES_SUMMARY), SALES_SUMMARY, shapes),
-            _group_figures(on_customers.where(F.col("dimension") != CUSTOMER), profiles, CUSTOMER_360, shapes),
-            _customer_figures(on_customers.where(F.col("dimension") == CUSTOMER), profiles, shapes),
-        ]
-    )
-    position = F.row_number().over(Window.partitionBy(USER, "question", "measure").orderBy(*_ranking()))
-    answers = figures.withColumn(RANK, position).where(F.col(RANK) <= F.coalesce("top", RANK))
+    requests = dimension_join(asked, readings, "question", "inner", row_id=USER)
+    requests = audiences.vetted(requests, role_members, owner_map)
+
+    figures = _figures(requests.where("refusal IS NULL"), gold, owner_map, _distinct_shapes(readings))
     refused = requests.select(USER, "question", "refusal").dropna(subset="refusal")
-    return union_all([answers, refused]).select(
+    return union_all([_ranked(figures), refused]).select(
         USER, "question", "measure", *_BREAKDOWN, RANK, "dimension_value", MASKED_COLUMN, "measure_value", "refusal"
     )
 
 
-def _vetted(requests: DataFrame, role_members: DataFrame, owner_map: DataFrame) -> DataFrame:
-    """Add the asker's access, and refuse strangers and questions about a column they are denied."""
-    without_roles = grants(owner_map).select(USER, F.lit("").alias("role_name"))
-    access = access_per_user(role_members.select(USER, "role_name").union(without_roles))
-    refusal = (
-        F.when(F.col("tier_denied").isNull(), "This user has no access.")
-        .when(F.col("tier_denied") & (F.col("dimension") == DENIED_COLUMN), f"This user may not read {DENIED_COLUMN}.")
-        .otherwise(F.col("refusal"))
-    )
-    return requests.join(broadcast_if_small(access), USER, "left").withColumn("refusal", refusal)
-
-
-def _accounts_of_owner() -> Column:
-    return F.concat(F.lit("of "), OWNER)
-
-
-def _per_audience(requests: DataFrame, owner_map: DataFrame) -> DataFrame:
-    """One row per request and set of ``accounts`` that its asker may see. The sets do not overlap."""
-    mapped = grants(owner_map).withColumn("mapped", F.lit(True))
-    accounts = F.when(F.col("mapped"), _accounts_of_owner()).otherwise(_ALL_ACCOUNTS)
-    return requests.join(broadcast_if_small(mapped), USER, "left").withColumn("accounts", accounts).drop(OWNER)
-
-
-def _for_each_audience(rows: DataFrame) -> DataFrame:
-    """Repeat customer figures for each of the up to four audiences that may see them."""
-    by_owner = rows.withColumn("accounts", F.explode(F.array(F.lit(_ALL_ACCOUNTS), _accounts_of_owner())))
-    return by_owner.withColumn("home_only", F.explode(F.array_distinct(F.array(F.lit(False), "at_home"))))
-
-
 def _distinct_shapes(readings: DataFrame) -> list[Row]:
     """The kinds of request that occur. They name columns and no values, so the vocabulary bounds their number."""
     answerable = readings.where("refusal IS NULL").withColumn("measure", F.explode("measures"))
@@ -99,15 +55,20 @@ def _distinct_shapes(readings: DataFrame) -> list[Row]:
     return kinds.agg(F.max("top").alias("top")).collect()
 
 
-def _breakdown(dimension: str, filter_columns: Sequence[str]) -> list[Column]:
-    """Where a Gold row belongs in one kind of request."""
-    terms = [filter_term(F.lit(column), plain_text(F.col(column).cast("string"))) for column in filter_columns]
-    return [
-        F.lit(dimension).alias("dimension"),
-        # A null value stays in the text, where it keeps the row from matching any filter.
-        F.array_join(F.array(*terms), ", ", "null").alias("filters"),
-        (F.lit(None) if dimension == OVERALL else F.col(dimension)).cast("string").alias("dimension_value"),
-    ]
+def _figures(requests: DataFrame, gold: TableSource, owner_map: DataFrame, shapes: Sequence[Row]) -> DataFrame:
+    """The rows that may be in each answer. ``found`` is null where an audience has nothing to show."""
+    wanted = requests.withColumn("measure", F.explode("measures"))
+    on_sales = wanted.where(F.col("measure").isin(measures_of(SALES_SUMMARY)))
+    on_customers = wanted.where(F.col("measure").isin(measures_of(CUSTOMER_360)))
+    on_customers = audiences.audiences_of_askers(on_customers, owner_map)
+    profiles = audiences.with_visibility(gold.read(CUSTOMER_360))
+    return union_all(
+        [
+            _group_figures(on_sales, gold.read(SALES_SUMMARY), SALES_SUMMARY, shapes),
+            _group_figures(on_customers.where(F.col("dimension") != CUSTOMER), profiles, CUSTOMER_360, shapes),
+            _customer_figures(on_customers.where(F.col("dimension") == CUSTOMER), profiles, shapes),
+        ]
+    )
 
 
 def _group_figures(requests: DataFrame, rows: DataFrame, table: str, shapes: Sequence[Row]) -> DataFrame:
@@ -117,20 +78,17 @@ def _group_figures(requests: DataFrame, rows: DataFrame, table: str, shapes: Seq
     breakdowns = sorted({(OVERALL, ()), *[pair for pair in asked if pair[0] != CUSTOMER]})
     grain = {column for dimension, filtered in breakdowns for column in (dimension, *filtered)} - {OVERALL}
     if table == CUSTOMER_360:
-        per_owner = rows.groupBy(*sorted(grain | {OWNER, "at_home"})).agg(*subtotal_columns(measures))
-        subtotals, match_on = _for_each_audience(per_owner), _BREAKDOWN + _AUDIENCE
+        per_owner = rows.groupBy(*sorted(grain.union(VISIBILITY))).agg(*subtotal_columns(measures))
+        subtotals, match_on = for_each_audience(per_owner), _BREAKDOWN + AUDIENCE
     else:
         subtotals, match_on = rows.groupBy(*sorted(grain)).agg(*subtotal_columns(measures)), _BREAKDOWN
 
     spread = subtotals.select("*", F.inline(F.array([F.struct(_breakdown(*pair)) for pair in breakdowns])))
     totals = [total.of_subtotals().alias(total.name) for total in totals_of(measures)]
-    cells = spread.groupBy(*match_on, "dimension_value").agg(*totals)
+    cells = spread.groupBy(*match_on, "dimension_value").agg(*totals, F.lit(True).alias("found"))
+    requested = F.coalesce(*[F.when(F.col("measure") == m.name, m.of_subtotals().cast("double")) for m in measures])
     groups = requests.join(cells, match_on, "left").groupBy(*_REQUEST, "dimension_value")
-    return groups.agg(_value_of_requested(measures).alias("measure_value"))
-
-
-def _value_of_requested(measures: Sequence[Measure]) -> Column:
-    return F.coalesce(*[F.when(F.col("measure") == m.name, m.of_subtotals().cast("double")) for m in measures])
+    return groups.agg(requested.alias("measure_value"), F.bool_or("found").alias("found"))
 
 
 def _customer_figures(requests: DataFrame, profiles: DataFrame, shapes: Sequence[Row]) -> DataFrame:
@@ -152,14 +110,32 @@ def _customer_figures(requests: DataFrame, profiles: DataFrame, shapes: Sequence
         for shape in shapes
     ]
     ranking, longest = [*_BREAKDOWN, "measure", "descending"], max(shape.top for shape in shapes)
-    candidates = profiles.select(OWNER, "at_home", MASKED_COLUMN, F.inline(F.array(entries)))
-    per_owner = top_per_group(candidates, [*ranking, OWNER, "at_home"], _ranking(), longest)
-    per_audience = top_per_group(_for_each_audience(per_owner), ranking + _AUDIENCE, _ranking(), longest)
+    candidates = profiles.select(*VISIBILITY, MASKED_COLUMN, F.inline(F.array(entries)), F.lit(True).alias("found"))
+    per_owner = top_per_group(candidates, ranking + VISIBILITY, _best_first(), longest)
+    per_audience = top_per_group(for_each_audience(per_owner), ranking + AUDIENCE, _best_first(), longest)
     name = F.when(F.col("names_masked"), partial_mask(MASKED_COLUMN)).otherwise(F.col(MASKED_COLUMN))
-    listed = requests.join(per_audience, ranking + _AUDIENCE, "left")
-    return listed.select(*_REQUEST, "dimension_value", name.alias(MASKED_COLUMN), "measure_value")
+    listed = requests.join(per_audience, ranking + AUDIENCE, "left")
+    return listed.select(*_REQUEST, "dimension_value", name.alias(MASKED_COLUMN), "measure_value", "found")
+
+
+def _breakdown(dimension: str, filter_columns: Sequence[str]) -> list[Column]:
+    """Where a Gold row belongs in one kind of request."""
+    terms = [filter_term(F.lit(column), plain_text(F.col(column).cast("string"))) for column in filter_columns]
+    return [
+        F.lit(dimension).alias("dimension"),
+        # A null value stays in the text, where it keeps the row from matching any filter.
+        F.array_join(F.array(*terms), ", ", "null").alias("filters"),
+        (F.lit(None) if dimension == OVERALL else F.col(dimension)).cast("string").alias("dimension_value"),
+    ]
+
+
+def _ranked(figures: DataFrame) -> DataFrame:
+    """Number the rows of each answer and keep as many as were asked for. An empty answer keeps one."""
+    answer = Window.partitionBy(USER, "question", "measure").orderBy(F.asc_nulls_last("found"), *_best_first())
+    within_top = F.col("found") & (F.col(RANK) <= F.coalesce("top", RANK))
+    return figures.withColumn(RANK, F.row_number().over(answer)).where(within_top | (F.col(RANK) == 1))
 
 
-def _ranking() -> list[Column]:
+def _best_first() -> list[Column]:
     signed = F.round("measure_value", 6) * F.when(F.col("descending"), -1).otherwise(1)
     return [signed.asc_nulls_last(), F.asc_nulls_last("dimension_value")]

@@ -1,5 +1,8 @@
 """Who will order again soon? Logistic regression on recency and frequency, tested on the latest orders."""
 
+from itertools import compress
+
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -28,8 +31,7 @@ def backtest_repeat_purchase(orders: DataFrame, horizon_days: int = 90) -> DataF
     order_days = materialize(orders.selectExpr("customer_id", "unix_date(order_date) AS day").dropna().distinct())
     cutoff = (order_days.agg(F.max("day")).first()[0] or 0) - horizon_days
     histories = materialize(_histories(order_days, [cutoff - horizon_days, cutoff], horizon_days))
-    described = histories.selectExpr("*", *[f"{formula} AS {name}" for name, formula in _FEATURES.items()])
-    examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(described)
+    examples = histories.selectExpr("*", *[f"{formula} AS {name}" for name, formula in _FEATURES.items()])
 
     scored = _fit_and_score(examples.where(F.col("as_of") < cutoff), examples.where(F.col("as_of") == cutoff))
     return scored.selectExpr(
@@ -51,11 +53,14 @@ def _histories(order_days: DataFrame, as_of_days: list[int], horizon_days: int)
 
 
 def _fit_and_score(training: DataFrame, current: DataFrame) -> DataFrame:
-    total, repeaters = training.agg(F.count("*"), F.count_if("bought_again")).first()
-    if repeaters in (0, total):
-        # With one outcome or none there is nothing to tell apart, so everyone gets the smoothed rate.
+    spreads = [F.max(name) > F.min(name) for name in _FEATURES]
+    total, repeaters, *varies = training.agg(F.count("*"), F.count_if("bought_again"), *spreads).first()
+    # A constant feature cannot be told from the intercept, and would keep the fit from converging.
+    useful = list(compress(_FEATURES, varies))
+    if repeaters in (0, total) or not useful:
+        # There is nothing to tell customers apart by, so everyone gets the smoothed rate.
         return current.withColumn("probability", F.lit((repeaters + 1) / (total + 2)))
-    labeled = training.withColumn("label", F.col("bought_again").cast("double"))
     # With this few features, Newton steps need a handful of passes where a gradient method needs dozens.
     regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2, predictionCol="probability")
-    return regression.fit(labeled).transform(current)
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=useful, outputCol="features"), regression])
+    return pipeline.fit(training.withColumn("label", F.col("bought_again").cast("double"))).transform(current)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.operators.combine import union_all
 from lakeloom.operators.joins import fits_broadcast, hot_keys, salted_join
-from lakeloom.sources.scratch import materialize
+from lakeloom.sources.scratch import materialize, scratch_folder
 
 # Hops walked between two writes. More hops save writes but may walk around a cycle in vain.
 _STRIDE = 4
@@ -40,21 +40,23 @@ def _nearest_per_node(paths: DataFrame) -> DataFrame:
 
 
 def _search(origins: DataFrame, edges: DataFrame, keep_best: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Walk until nothing new is found, writing each stride's new rows once to shared storage."""
-    hop = _hop_along(edges)
-    found = frontier = materialize(origins.distinct().selectExpr("origin", "origin AS node", "0 AS hops"))
-    depth = 0
+    """Walk until nothing new is found. New paths are appended to a table on shared storage, so no plan grows."""
+    spark, hop = origins.sparkSession, _hop_along(edges)
+    folder = scratch_folder(spark, "paths")
+    fresh, depth = origins.distinct().selectExpr("origin", "origin AS node", "0 AS hops"), 0
     while True:
+        fresh.write.parquet(folder, mode="append")
+        found = spark.read.schema(fresh.schema).parquet(folder)
+        frontier = found.where(F.col("hops") == depth)
+        if frontier.isEmpty():
+            return found
         levels = []
         for _ in range(_STRIDE):
             # Paths are reduced after every hop, or a row of diamonds would multiply them.
             frontier = keep_best(hop(frontier))
             levels.append(frontier)
-        fresh = materialize(keep_best(union_all([found, *levels])).where(F.col("hops") > depth))
+        fresh = keep_best(union_all([found, *levels])).where(F.col("hops") > depth)
         depth += _STRIDE
-        found, frontier = found.unionByName(fresh), fresh.where(F.col("hops") == depth)
-        if frontier.isEmpty():
-            return found
 
 
 def _hop_along(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:

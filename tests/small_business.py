@@ -44,6 +44,7 @@ SMALL_BUSINESS = {
         grant("Ann", "ann"),
         grant("Ann", "lead"),
         grant("Bo", "lead"),
+        grant("Owner without customers", "lead"),
         grant(None, "idle"),
         grant("Bo", None),
     ],
