@@ -5,29 +5,33 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.money import to_cents
 from lakeloom.medallion.gold import SUMMARY_KEY
-from lakeloom.operators.joins import null_safe_join
+from lakeloom.operators.combine import side_by_side
 from lakeloom.streaming.sales_summary import LiveSalesSummary
 
 _FIGURES = ("total_sales", "active_customers", "order_count")
 
 
 def fold_increments(summary: LiveSalesSummary, increments: DataFrame) -> DataFrame:
-    """Update the stored summary with a batch of order increments.
-
-    Returns the groups that this added, removed or changed, with their old and new figures. Only the
-    groups that the batch touches are compared.
-    """
-    old = _figures_as("old", summary.table.read())
-    new = _figures_as("new", summary.restate(increments))
-    was_there, is_there = F.col("old_order_count").isNotNull(), F.col("new_order_count").isNotNull()
+    """Update the stored summary with a batch of order increments and return the restated groups."""
+    old = summary.table.read()
+    summary.apply(increments)
+    return restated_groups(old, summary.table.read())
+
+
+def restated_groups(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The groups that were added, removed or changed between two states of the sales summary."""
+    paired = side_by_side([_figures_as("old", old), _figures_as("new", new)], SUMMARY_KEY)
     differs = (
         (F.col("old_order_count") != F.col("new_order_count"))
         | (F.col("old_active_customers") != F.col("new_active_customers"))
         | (to_cents("old_total_sales") != to_cents("new_total_sales"))
     )
-    change_type = F.when(is_there & ~was_there, "added").when(was_there & ~is_there, "removed").when(differs, "changed")
+    change_type = (
+        F.when(F.col("old_order_count").isNull(), "added")
+        .when(F.col("new_order_count").isNull(), "removed")
+        .when(differs, "changed")
+    )
     figures = [f"{side}_{figure}" for figure in _FIGURES for side in ("old", "new")]
-    paired = null_safe_join(new, old, SUMMARY_KEY, "left")
     return paired.select(*SUMMARY_KEY, change_type.alias("change_type"), *figures).dropna(subset="change_type")
 
 

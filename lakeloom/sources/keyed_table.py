@@ -35,7 +35,8 @@ _FOLDER_NAME = re.compile(rf"(\d{{10}})-({_FULL}|{_MERGED}|{_CHANGES})")
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
-def _all_rows(rows: DataFrame) -> DataFrame:
+def all_rows(rows: DataFrame) -> DataFrame:
+    """The :data:`RowFilter` that keeps everything."""
     return rows
 
 
@@ -80,13 +81,13 @@ class KeyedTable:
             files.write_text(self.spark, f"{self.path}/{_KEY_FILE}", " ".join(self.key))
         self._write(rows, _FULL)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Replace or add ``rows``, which must be unique on the key. Returns them as they were stored."""
+    def upsert(self, rows: DataFrame) -> None:
+        """Replace or add ``rows``, which must be unique on the key. Columns that the table lacks are ignored."""
         stored = [field for field in self._schema if field.name not in (DELETED, _WRITE_NO)]
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in stored]
-        return self._scan([self._write(_with_deleted(rows).selectExpr(*typed, DELETED), _CHANGES)])
+        self._write(_with_deleted(rows).selectExpr(*typed, DELETED), _CHANGES)
 
-    def read(self, keep: RowFilter = _all_rows) -> DataFrame:
+    def read(self, keep: RowFilter = all_rows) -> DataFrame:
         """The live rows as of this call. Later writes do not change the returned frame.
 
         ``keep`` picks rows as the full copy is scanned, so only those can be shuffled to meet the changes.
@@ -94,7 +95,7 @@ class KeyedTable:
         rows = self.state(keep)
         return rows.where(~F.col(DELETED)).drop(*[column for column in rows.columns if column.startswith("_")])
 
-    def state(self, keep: RowFilter = _all_rows) -> DataFrame:
+    def state(self, keep: RowFilter = all_rows) -> DataFrame:
         """Like :meth:`read`, with tombstones and bookkeeping."""
         full, *changes = self._required_folders()
         copied = keep(self._scan([full]))
@@ -144,12 +145,11 @@ class KeyedTable:
     def _size(self, folders: Sequence[str]) -> int:
         return sum(files.size_in_bytes(self.spark, folder) for folder in folders)
 
-    def _write(self, rows: DataFrame, kind: str) -> str:
+    def _write(self, rows: DataFrame, kind: str) -> None:
         number = 1 + max((number for _, number, _ in self._all_folders()), default=0)
         folder = f"{self.path}/{_WRITES_FOLDER}/{number:010d}-{kind}"
         writer = _with_deleted(rows).withColumn(_WRITE_NO, F.lit(number)).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        return folder
 
     def _all_folders(self) -> list[tuple[str, int, str]]:
         """The path, number and kind of every folder, finished or not, newest first."""

@@ -1,6 +1,5 @@
 """Gold customer 360, kept current from three streams."""
 
-from collections.abc import Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -13,12 +12,9 @@ from lakeloom.ingest.versions import VERSION, from_change_feed, from_increments,
 from lakeloom.medallion import gold, silver
 from lakeloom.medallion.tables import Medallion
 from lakeloom.operators.combine import stack, union_all
-from lakeloom.sources.keyed_table import DELETED, KeyedTable
+from lakeloom.sources.keyed_table import DELETED, KeyedTable, RowFilter
 from lakeloom.sources.schemas import BRONZE
-from lakeloom.sources.scratch import materialize
-from lakeloom.streaming.live_table import LiveTable, having_key, replace_or_remove
-
-FEEDS = {"customers": CHANGE_FEEDS["customers"], **INCREMENTS}
+from lakeloom.streaming.live_aggregate import LiveAggregate
 
 # What customer 360 reads of each Silver table.
 _KEPT_COLUMNS = {
@@ -28,25 +24,28 @@ _KEPT_COLUMNS = {
 }
 
 
-def interleave(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """The three :data:`FEEDS` as one frame of versions, each row marked with its ``table_name``."""
-    versions = {table: from_increments(feeds[table]) for table in INCREMENTS}
-    return stack("table_name", {"customers": from_change_feed(feeds["customers"]), **versions})
-
-
-class LiveCustomer360(LiveTable):
+class LiveCustomer360(LiveAggregate):
     """Customer 360 under customer changes, order increments and ticket increments.
 
     The feeds run as one query, so the table has a single writer. Orders and tickets are kept whether or
-    not their customer is known yet. A batch recomputes only the customers it touches, which include the
-    former customer of a moved order or ticket.
+    not their customer is known yet. One that moves touches its former customer too.
     """
 
     key = ("customer_id",)
 
-    def load(self) -> None:
-        if self.table.exists():
-            return
+    def changes(self) -> DataFrame:
+        feeds = {table: from_increments(self.source.stream(feed)) for table, feed in INCREMENTS.items()}
+        feeds["customers"] = from_change_feed(self.source.stream(CHANGE_FEEDS["customers"]))
+        return stack("table_name", feeds)
+
+    @cached_property
+    def _inputs(self) -> dict[str, KeyedTable]:
+        return {table: self._keyed_table(table, [BRONZE[table].key]) for table in _KEPT_COLUMNS}
+
+    def _input_tables(self) -> list[KeyedTable]:
+        return list(self._inputs.values())
+
+    def _load_inputs(self) -> None:
         snapshot = Medallion(self.source)
         loads = [
             partial(load_snapshot, stored, snapshot.read(table).select(*_KEPT_COLUMNS[table]))
@@ -54,47 +53,33 @@ class LiveCustomer360(LiveTable):
             if not stored.exists()
         ]
         concurrently(self.spark, loads)
-        self.table.replace(_profiles(*[stored.read() for stored in self._inputs.values()]))
 
-    def changes(self) -> DataFrame:
-        return interleave({table: self.source.stream(feed) for table, feed in FEEDS.items()})
-
-    def apply(self, batch: DataFrame) -> None:
+    def _merge_inputs(self, batch: DataFrame) -> None:
         # At most three rows. A table without changes in this batch is left alone.
-        lowest = dict(batch.groupBy("table_name").agg(F.min(VERSION)).collect())
-        if not lowest:
-            return
-        versions = {table: batch.where(F.col("table_name") == table) for table in lowest}
-        concurrently(self.spark, [partial(self._merge, table, versions[table], lowest[table]) for table in versions])
-        touched = materialize(self._touched_customers(versions))
-        inputs = [
-            stored.read(having_key(touched, row_id=BRONZE[table].key, probe=stored.history()))
-            for table, stored in self._inputs.items()
-        ]
-        replace_or_remove(self.table, touched, _profiles(*inputs))
-        # Only now may replaced rows be forgotten: a retry of this batch needs them to find its customers.
-        for table in [*self._inputs.values(), self.table]:
-            table.compact_if_due()
+        lowest_versions = batch.groupBy("table_name").agg(F.min(VERSION)).collect()
+        concurrently(self.spark, [partial(self._merge, batch, table, lowest) for table, lowest in lowest_versions])
 
-    @cached_property
-    def _inputs(self) -> dict[str, KeyedTable]:
-        return {table: self._keyed_table(table, [BRONZE[table].key]) for table in FEEDS}
-
-    def _merge(self, table: str, versions: DataFrame, lowest: int) -> None:
+    def _merge(self, batch: DataFrame, table: str, lowest: int) -> None:
         stored = self._inputs[table]
-        fresh = unseen_versions(stored, versions.select(*BRONZE[table].columns, VERSION, DELETED), lowest)
+        fresh = unseen_versions(stored, _versions_of(batch, table), lowest)
         if table == "customers":
             stored.upsert(silver.conform_customers(fresh, Medallion(self.source).regions))
         else:
             dropped = ~silver.is_sale() if table == "orders" else F.lit(False)
             stored.upsert(silver.conform_types(fresh).withColumn(DELETED, dropped))
 
-    def _touched_customers(self, versions: Mapping[str, DataFrame]) -> DataFrame:
-        affected = [
-            rows if table == "customers" else self._inputs[table].history_of(rows) for table, rows in versions.items()
-        ]
+    def _touched_keys(self, batch: DataFrame) -> DataFrame:
+        lookups = [partial(self._inputs[table].history_of, _versions_of(batch, table)) for table in INCREMENTS]
+        affected = [_versions_of(batch, "customers"), *concurrently(self.spark, lookups)]
         return union_all(rows.select("customer_id") for rows in affected).dropna().distinct()
 
+    def _belonging_to(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        return rows.join(keys, "customer_id", "left_semi")
+
+    def _aggregate(self, keep: RowFilter) -> DataFrame:
+        customers, orders, tickets = (stored.read(keep) for stored in self._input_tables())
+        return gold.customer_360(customers, gold.order_summary(orders), gold.ticket_summary(tickets))
+
 
-def _profiles(customers: DataFrame, orders: DataFrame, tickets: DataFrame) -> DataFrame:
-    return gold.customer_360(customers, gold.order_summary(orders), gold.ticket_summary(tickets))
+def _versions_of(batch: DataFrame, table: str) -> DataFrame:
+    return batch.where(F.col("table_name") == table).select(*BRONZE[table].columns, VERSION, DELETED)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.medallion import gold
-from lakeloom.sources.keyed_table import DELETED
-from lakeloom.sources.scratch import materialize
-from lakeloom.streaming.live_table import LiveTable, having_key, replace_or_remove
+from lakeloom.operators.joins import null_safe_join
+from lakeloom.sources.keyed_table import DELETED, KeyedTable, RowFilter
+from lakeloom.streaming.live_aggregate import LiveAggregate
 from lakeloom.streaming.orders import LiveCustomerOrders
 
 
@@ -20,55 +20,33 @@ class _SummarizedOrders(LiveCustomerOrders):
     )
 
 
-class LiveSalesSummary(LiveTable):
-    """The sales summary under new, corrected and voided orders.
-
-    A distinct count cannot be corrected by adding and subtracting, so a batch recomputes, from the stored
-    orders, exactly the groups that its orders enter or leave. Other groups are not rewritten.
-    """
+class LiveSalesSummary(LiveAggregate):
+    """The sales summary under new, corrected and voided orders. An order touches the groups it enters and leaves."""
 
     key = gold.SUMMARY_KEY
 
-    def load(self) -> None:
-        if not self.table.exists():
-            self._orders.load()
-            self.table.replace(_summary_of(self._orders.table.read()))
-
     def changes(self) -> DataFrame:
         return self._orders.changes()
 
-    def apply(self, batch: DataFrame) -> None:
-        self.restate(batch)
-
-    def restate(self, increments: DataFrame) -> DataFrame:
-        """Apply order increments. Returns the groups they touch, with null figures for a removed one."""
-        self._orders.merge(increments)
-        groups = materialize(self._touched_groups(increments))
-        touched = replace_or_remove(self.table, groups, _summary_of(self._orders_in(groups)))
-        # Only now may replaced orders be forgotten: a retry of this batch needs them to find its groups.
-        self._orders.table.compact_if_due()
-        self.table.compact_if_due()
-        return touched
-
     @cached_property
     def _orders(self) -> LiveCustomerOrders:
         return _SummarizedOrders(self.source, f"{self.folder}/orders", self.compaction)
 
-    def _touched_groups(self, increments: DataFrame) -> DataFrame:
-        counted = self._orders.table.history_of(increments).where(~F.col(DELETED))
-        return gold.with_sales_month(counted).select(*self.key).distinct()
+    def _input_tables(self) -> list[KeyedTable]:
+        return [self._orders.table]
 
-    def _orders_in(self, groups: DataFrame) -> DataFrame:
-        """The live orders of ``groups``, matched by hash. A collision only brings in a group that is not used."""
-        group_hash = F.xxhash64(*self.key).alias("_group")
+    def _load_inputs(self) -> None:
+        self._orders.load()
 
-        def with_group(orders: DataFrame) -> DataFrame:
-            return gold.with_sales_month(orders).select(*orders.columns, group_hash)
+    def _merge_inputs(self, batch: DataFrame) -> None:
+        self._orders.merge(batch)
 
-        stored = self._orders.table
-        keep = having_key(groups.select(group_hash), row_id="order_id", probe=with_group(stored.history()))
-        return stored.read(lambda orders: keep(with_group(orders)))
+    def _touched_keys(self, batch: DataFrame) -> DataFrame:
+        counted = self._orders.table.history_of(batch).where(~F.col(DELETED))
+        return gold.with_sales_month(counted).select(*self.key).distinct()
 
+    def _belonging_to(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        return null_safe_join(gold.with_sales_month(rows), keys, self.key, "left_semi").select(rows.columns)
 
-def _summary_of(orders: DataFrame) -> DataFrame:
-    return gold.sales_summary(gold.purchases_of_fact(orders))
+    def _aggregate(self, keep: RowFilter) -> DataFrame:
+        return gold.sales_summary(gold.purchases_of_fact(self._orders.table.read(keep)))

@@ -11,7 +11,6 @@ from lakeloom.medallion.tables import Medallion
 from lakeloom.reports.queries import ask_top_customers, report_sales_by_region, report_support_cards
 from lakeloom.sources.extract import Extract
 from lakeloom.sources.keyed_table import KeyedTable
-from lakeloom.streaming.live_table import having_key
 from tests.rows import customer, order, product
 from tests.support import InMemorySource, largest_task_share, physical_plan, rows_of
 
@@ -69,7 +68,7 @@ def test_a_few_changed_keys_filter_a_keyed_table_as_it_is_scanned(spark, tmp_pat
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.replace(spark.range(10).withColumn("owner", F.col("id") % 2))
     table.upsert(spark.range(3).withColumn("owner", F.lit(1)))
-    kept = table.read(having_key(spark.range(1).toDF("owner"), row_id="id", probe=table.history()))
+    kept = table.read(lambda rows: rows.join(spark.range(1).toDF("owner"), "owner", "left_semi"))
     plan = physical_plan(kept)
     assert plan.index("LeftAnti") < plan.index("LeftSemi") < plan.index("-full")
     assert rows_of(kept, "id") == [(4,), (6,), (8,)]
