@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeloom.assistant.answers import answer_questions
 from lakeloom.assistant.vocabulary import STARTER_QUESTIONS
 from lakeloom.audit.inventory import row_and_sales_totals, row_counts
-from lakeloom.errors import LakeloomError
+from lakeloom.errors import LakeloomError, StorageError
 from lakeloom.ingest.full_copy import TRANSACTIONAL_TABLES, full_load, load_report
 from lakeloom.ingest.incremental_copy import copy_nightly_runs
 from lakeloom.ingest.landing import land_snapshot
@@ -30,6 +30,7 @@ from lakeloom.session import build_session
 from lakeloom.sources import TableSource
 from lakeloom.sources.extract import Extract
 from lakeloom.sources.lakehouse import Lakehouse
+from lakeloom.sources.schemas import BRONZE
 from lakeloom.streaming.jobs import LIVE_TABLES
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -60,8 +61,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _seed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Replace Bronze by a made-up business, for a dry run."""
+    """Fill an empty Bronze with a made-up business, for a dry run."""
     lakehouse = _lakehouse(spark, options)
+    if not options.replace and any(map(lakehouse.bronze.holds, BRONZE)):
+        raise StorageError(f"{lakehouse.bronze.root} already holds data. Pass --replace to overwrite it.")
     land_snapshot(SyntheticSnapshot(spark, options.customers, options.orders, options.tickets), lakehouse.bronze)
     return row_counts(lakehouse.read_all(BRONZE_TABLES))
 
@@ -174,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     seed = add("seed", _seed, stored)
     for size in ("customers", "orders", "tickets"):
         seed.add_argument(f"--{size}", type=int, default=getattr(SyntheticSnapshot, size), help=f"how many {size}")
+    seed.add_argument("--replace", action="store_true", help="overwrite what Bronze holds")
 
     copy = add("copy", _copy, stored, extract)
     copy.add_argument("--tables", nargs="+", choices=TRANSACTIONAL_TABLES, default=TRANSACTIONAL_TABLES)

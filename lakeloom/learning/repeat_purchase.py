@@ -15,10 +15,10 @@ _FEATURES = {
     "years_silent": "days_silent / 365",
     "log_days_silent": "log1p(days_silent)",
     "log_days_known": "log1p(days_known)",
-    "log_order_days": "log1p(order_days)",
+    "log_orders": "log1p(orders)",
     # The silence in units of the customer's own usual gap between orders: the sign of a lapsed account.
-    "log_gaps_missed": "log1p(days_silent * order_days / (days_known - days_silent + 90))",
-    **{f"log_order_days_{days}": f"log1p(order_days_{days})" for days in _LOOKBACK_DAYS},
+    "log_gaps_missed": "log1p(days_silent * orders / (days_known - days_silent + 90))",
+    **{f"log_orders_{days}": f"log1p(orders_{days})" for days in _LOOKBACK_DAYS},
 }
 
 
@@ -28,9 +28,9 @@ def backtest_repeat_purchase(orders: DataFrame, horizon_days: int = 90) -> DataF
     The model learns from the same question asked one horizon earlier, whose answers were all known at
     the cutoff. Later orders decide ``bought_again`` and nothing else.
     """
-    order_days = materialize(orders.selectExpr("customer_id", "unix_date(order_date) AS day").dropna().distinct())
-    cutoff = (order_days.agg(F.max("day")).first()[0] or 0) - horizon_days
-    histories = materialize(_histories(order_days, [cutoff - horizon_days, cutoff], horizon_days))
+    dated = materialize(orders.selectExpr("customer_id", "unix_date(order_date) AS day").dropna())
+    cutoff = (dated.agg(F.max("day")).first()[0] or 0) - horizon_days
+    histories = materialize(_histories(dated, [cutoff - horizon_days, cutoff], horizon_days))
     examples = histories.selectExpr("*", *[f"{formula} AS {name}" for name, formula in _FEATURES.items()])
 
     scored = _fit_and_score(examples.where(F.col("as_of") < cutoff), examples.where(F.col("as_of") == cutoff))
@@ -39,17 +39,17 @@ def backtest_repeat_purchase(orders: DataFrame, horizon_days: int = 90) -> DataF
     )
 
 
-def _histories(order_days: DataFrame, as_of_days: list[int], horizon_days: int) -> DataFrame:
+def _histories(dated: DataFrame, as_of_days: list[int], horizon_days: int) -> DataFrame:
     """Per customer known at each as-of day: their past up to it, and whether they ordered in the horizon."""
-    viewed = order_days.withColumn("as_of", F.explode(F.lit(as_of_days)))
+    viewed = dated.withColumn("as_of", F.explode(F.lit(as_of_days)))
     age = F.when(F.col("day") <= F.col("as_of"), F.col("as_of") - F.col("day"))
     return viewed.groupBy("customer_id", "as_of").agg(
         F.min(age).alias("days_silent"),
         F.max(age).alias("days_known"),
-        F.count(age).alias("order_days"),
-        *[F.count_if(age < days).alias(f"order_days_{days}") for days in _LOOKBACK_DAYS],
+        F.count(age).alias("orders"),
+        *[F.count_if(age < days).alias(f"orders_{days}") for days in _LOOKBACK_DAYS],
         F.bool_or((F.col("day") - F.col("as_of")).between(1, horizon_days)).alias("bought_again"),
-    ).where("order_days > 0")
+    ).where("orders > 0")
 
 
 def _fit_and_score(training: DataFrame, current: DataFrame) -> DataFrame:

@@ -24,10 +24,11 @@ TABLES = (SALES_SUMMARY, CUSTOMER_360, EXECUTIVE_KPIS)
 
 # The grain of the sales summary.
 CUSTOMER_SLICES = ("geo", "sales_region", "country", "segment", "industry")
-SUMMARY_KEY = (*CUSTOMER_SLICES, "category", "sales_year", "sales_month")
+ORDER_SLICES = ("category", "sales_year", "sales_month")
+SUMMARY_KEY = (*CUSTOMER_SLICES, *ORDER_SLICES)
 
-# The summary's figures that add up to the same value at any grain.
-ADDITIVE_FIGURES = frozenset({"total_sales", "order_count"})
+# The summary's figures that are sums over its customers.
+ADDITIVE_FIGURES = frozenset({"total_sales", "active_customers", "order_count"})
 
 CRITICAL_PRIORITY = "Critical"
 CUSTOMER_360_VIEW = "gold_customer_360"
@@ -56,8 +57,7 @@ def _with_customer(totals: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _monthly_totals(orders: DataFrame, *attributes: str) -> DataFrame:
-    grain = ["customer_id", "category", "sales_year", "sales_month", *attributes]
-    return with_sales_month(orders).groupBy(grain).agg(
+    return with_sales_month(orders).groupBy("customer_id", *ORDER_SLICES, *attributes).agg(
         exact_sum("sales_amount").alias("sales"),
         F.count("*").alias("orders"),
         exact_sum("discount_pct").alias("discount_total"),
@@ -75,19 +75,21 @@ def sales_summary(customer_purchases: DataFrame) -> DataFrame:
     )
 
 
-def additive_sales(orders: DataFrame, customers: DataFrame, products: DataFrame, by: Collection[str]) -> DataFrame:
-    """Rows whose :data:`ADDITIVE_FIGURES` add up like the sales summary's under any grouping on ``by``.
+def additive_sales(orders: DataFrame, customers: DataFrame, products: DataFrame, needed: Collection[str]) -> DataFrame:
+    """A stand-in for the sales summary with only its ``needed`` key columns and :data:`ADDITIVE_FIGURES`.
 
-    Without a distinct count the summary's full grain is not needed, so the orders shrink much further
-    before they are shuffled: to one row per customer, if ``by`` names only customer attributes.
+    Sums over it equal those over the summary, but it takes one aggregation less. Unless active customers
+    are needed, the orders also shrink much further before they are shuffled: at best to one row per customer.
     """
-    if "category" in by:
+    order_slices = [column for column in ORDER_SLICES if column in needed or "active_customers" in needed]
+    if "category" in order_slices:
         orders = with_product(orders, products.select("product_id", "category"))
-    grain = ["customer_id", *[column for column in SUMMARY_KEY if column in by and column not in CUSTOMER_SLICES]]
-    totals = with_sales_month(orders).groupBy(grain).agg(
-        exact_sum("sales_amount").alias("total_sales"), F.count("*").alias("order_count")
+    totals = with_sales_month(orders).groupBy("customer_id", *order_slices).agg(
+        exact_sum("sales_amount").alias("total_sales"),
+        F.lit(1).cast("bigint").alias("active_customers"),
+        F.count("*").alias("order_count"),
     )
-    return _with_customer(totals, customers).drop("customer_id")
+    return _with_customer(totals, customers).select(*sorted(needed))
 
 
 def mean_discount() -> Column:

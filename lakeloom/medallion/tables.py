@@ -47,9 +47,9 @@ class Medallion:
         rows = self.read(table) if table in ("regions", "orders") else self.bronze.read(table)
         return rows.select(BRONZE[table].key).distinct()
 
-    def additive_sales(self, by: Collection[str]) -> DataFrame:
-        """A cheaper stand-in for the sales summary, when only its sales and orders are summed."""
-        return gold.additive_sales(self.orders, self.customers, self.products, by)
+    def additive_sales(self, needed: Collection[str]) -> DataFrame:
+        """A cheaper stand-in for the ``needed`` columns of the sales summary, if they are only summed."""
+        return gold.additive_sales(self.orders, self.customers, self.products, needed)
 
     @cached_property
     def regions(self) -> DataFrame:

@@ -14,6 +14,7 @@ from lakeloom.medallion.tables import Medallion
 from lakeloom.metrics.measures import (
     DEFAULT_AGGREGATIONS,
     STANDARD_SLICES,
+    Measure,
     look_up,
     measures_of,
     subtotal_columns,
@@ -59,13 +60,8 @@ class MetricModel:
         """
         if not by and not measures:
             raise ModelError("A request needs a column to group by or a measure.")
-        wanted, filters = look_up(measures, table), filters or {}
-        slices, summed = {*by, *filters}, {total.column for total in totals_of(wanted)}
-        plain_sums = table == gold.SALES_SUMMARY and summed <= gold.ADDITIVE_FIGURES and slices <= {*gold.SUMMARY_KEY}
-        if self.additive_sales and plain_sums and role is None:
-            rows = self._filtered(self.additive_sales(slices), filters)
-        else:
-            rows = self.rows(table, filters, role, needs=by)
+        wanted = look_up(measures, table)
+        rows = self._rows_to_aggregate(table, by, wanted, filters or {}, role)
         figures = [measure.of_rows().alias(measure.name) for measure in wanted]
         return rows.groupBy(*by).agg(*figures) if figures else rows.select(*by).distinct()
 
@@ -84,7 +80,8 @@ class MetricModel:
 
     def subtotals(self, table: str, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
         """Per group of ``by``, the totals from which ``Measure.of_subtotals`` finishes the measures."""
-        return self.rows(table, needs=by).groupBy(*by).agg(*subtotal_columns(look_up(measures, table)))
+        wanted = look_up(measures, table)
+        return self._rows_to_aggregate(table, by, wanted, {}, None).groupBy(*by).agg(*subtotal_columns(wanted))
 
     def totals(self, measures: Sequence[str], role: Role | None = None) -> DataFrame:
         """One row of ungrouped measures, each taken from its own table."""
@@ -92,7 +89,7 @@ class MetricModel:
         for measure in look_up(measures):
             per_table.setdefault(measure.table, []).append(measure.name)
         parts = [self.query(table, measures=names, role=role) for table, names in per_table.items()]
-        return (side_by_side(parts) if parts[1:] else parts[0]).select(*measures)
+        return (side_by_side(parts) if len(parts) > 1 else parts[0]).select(*measures)
 
     def standard_slices(self, table: str) -> DataFrame:
         """All of a table's measures overall and under each standard slice taken alone, in one pass."""
@@ -115,6 +112,15 @@ class MetricModel:
         entries = ", ".join(f"'{column}', '{defaults[column]}', {column}" for column in columns)
         return figures.selectExpr(f"stack({len(columns)}, {entries}) AS (column_name, aggregation, aggregate_value)")
 
+    def _rows_to_aggregate(
+        self, table: str, by: Sequence[str], measures: Sequence[Measure], filters: Filters, role: Role | None
+    ) -> DataFrame:
+        slices, summed = {*by, *filters}, {total.column for total in totals_of(measures)}
+        plain_sums = table == gold.SALES_SUMMARY and summed <= gold.ADDITIVE_FIGURES and slices <= {*gold.SUMMARY_KEY}
+        if self.additive_sales and plain_sums and role is None:
+            return self._filtered(self.additive_sales(slices | summed), filters)
+        return self.rows(table, filters, role, needs=by)
+
     def _filtered(self, rows: DataFrame, filters: Filters) -> DataFrame:
         for name, values in filters.items():
             if isinstance(values, str):

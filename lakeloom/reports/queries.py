@@ -83,6 +83,12 @@ def report_support_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return SUPPORT_PAGE["support_detail"].compute(MetricModel.of_extract(spark, data_dir))
 
 
+def report_support_cross_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards of the support page as they look after a click on each industry."""
+    figures = {name: visual for name, visual in SUPPORT_PAGE.items() if visual.measures}
+    return pages.every_click(MetricModel.of_extract(spark, data_dir), figures, "tickets_by_industry")
+
+
 def ask_sales_by_region_this_year(spark: SparkSession, data_dir: str, *, year: int | None = None) -> DataFrame:
     """How much did each region sell in ``year``, by default the latest year with sales?"""
     return questions.sales_by_region(MetricModel.of_extract(spark, data_dir), year)

@@ -30,6 +30,11 @@ def root(run, tmp_path_factory):
     return folder
 
 
+def test_made_up_data_never_replaces_bronze_by_accident(root, capsys):
+    assert main(["seed", str(root)]) == 1
+    assert "Pass --replace" in capsys.readouterr().err
+
+
 def test_a_report_takes_filters_and_a_persona(run, root):
     chosen = run("report", root, "country_slicer", "--where", "country", "Japan", "--where", "country", "Chile")
     assert rows_of(chosen) == [("Chile",), ("Japan",)]

@@ -92,9 +92,10 @@ def test_measures_finished_from_subtotals_equal_those_taken_from_rows(model, tab
 @pytest.mark.parametrize(
     ("by", "filters"), [([], {}), (["category", "geo"], {"sales_year": [2026, None]}), ([], {"category": ["Devices"]})]
 )
-def test_plain_sums_are_the_same_without_building_the_summary(spark, odd_extract, by, filters):
+@pytest.mark.parametrize("measures", [["total_sales", "order_count"], ["average_sales_per_customer"]])
+def test_plain_sums_are_the_same_without_building_the_summary(spark, odd_extract, by, filters, measures):
     direct = MetricModel.of_extract(spark, odd_extract)
-    request = (SALES_SUMMARY, by, ["total_sales", "order_count"], filters)
+    request = (SALES_SUMMARY, by, measures, filters)
     assert rows_of(direct.query(*request)) == rows_of(MetricModel(direct.tables).query(*request))
 
 

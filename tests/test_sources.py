@@ -93,6 +93,12 @@ def test_a_missing_table_names_itself_and_the_remedy(lakehouse, table, remedy):
         lakehouse.read(table)
 
 
+@pytest.mark.parametrize("name", ["", "..", "../../silver", "orders/*"])
+def test_a_table_name_cannot_direct_a_write_elsewhere(spark, lakehouse, name):
+    with pytest.raises(StorageError, match="not a table name"):
+        lakehouse.bronze.write(name, spark.range(1))
+
+
 def test_layers_can_use_another_table_format(spark, tmp_path):
     silver = Lakehouse.under(spark, str(tmp_path), "orc").silver
     silver.write("orders", input_frame(spark, "orders", [order("O1")]))
