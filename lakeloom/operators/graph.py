@@ -41,7 +41,7 @@ def _nearest_per_node(paths: DataFrame) -> DataFrame:
 
 def _search(origins: DataFrame, edges: DataFrame, keep_best: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Walk until nothing new is found. New paths are appended to a table on shared storage, so no plan grows."""
-    spark, hop = origins.sparkSession, _hop_along(edges)
+    spark, links = origins.sparkSession, _StoredEdges(edges)
     folder = scratch_folder(spark, "paths")
     fresh, depth = origins.distinct().selectExpr("origin", "origin AS node", "0 AS hops"), 0
     while True:
@@ -51,31 +51,43 @@ def _search(origins: DataFrame, edges: DataFrame, keep_best: Callable[[DataFrame
         if frontier.isEmpty():
             return found
         levels = []
-        for _ in range(_STRIDE):
+        for _ in range(links.stride):
             # Paths are reduced after every hop, or a row of diamonds would multiply them.
-            frontier = keep_best(hop(frontier))
+            frontier = keep_best(links.extend(frontier))
             levels.append(frontier)
         fresh = keep_best(union_all([found, *levels])).where(F.col("hops") > depth)
-        depth += _STRIDE
+        depth += links.stride
 
 
-def _hop_along(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Store the edges, and return the function that extends every path by one of them.
+class _StoredEdges:
+    """The distinct edges, and the join that suits their size and shape.
 
-    Beyond the broadcast threshold, the edges that leave a hub are spread over all tasks. Where many paths
-    meet is not known in advance, so that side is left to the skew handling of adaptive execution.
+    Beyond the broadcast threshold, either side of a hop can be skewed: the edges by a *hub* that very
+    many leave, and the paths by a *funnel* that very many enter. The crowd behind a funnel moves on with
+    every hop, so such a graph is walked one stored hop at a time, and the crowd is looked up afresh.
     """
-    stored = materialize(edges.where(F.col("node") != F.col("next_node")).distinct())
-    # Spark would add this filter only where another hop follows, and then compute each level twice.
-    stored = stored.where(F.col("next_node").isNotNull())
-    small = fits_broadcast(stored)
-    hubs = [] if small else hot_keys(stored, "node")
-
-    def hop(paths: DataFrame) -> DataFrame:
-        if hubs:
-            extended = salted_join(stored, paths, "node", "inner", row_id="next_node", hot=hubs)
+
+    def __init__(self, edges: DataFrame):
+        stored = materialize(edges.where(F.col("node") != F.col("next_node")).distinct())
+        # Spark would add this filter only where another hop follows, and then compute each level twice.
+        self._rows = stored.where(F.col("next_node").isNotNull())
+        self._small = fits_broadcast(stored)
+        self._hubs = [] if self._small else hot_keys(stored, "node")
+        self._has_funnels = not self._small and bool(hot_keys(stored, "next_node"))
+        self.stride = 1 if self._has_funnels else _STRIDE
+
+    def extend(self, paths: DataFrame) -> DataFrame:
+        """Every path extended by every edge that leaves its last node."""
+        if self._has_funnels and (crowded := hot_keys(paths, "node")):
+            there = F.col("node").isin(crowded)
+            leaving = self._rows.where(there)
+            crowd = salted_join(paths.where(there), leaving, "node", "inner", row_id="origin", hot=crowded)
+            joined = crowd.unionByName(self._join(paths.where(~there)))
         else:
-            extended = paths.join(F.broadcast(stored) if small else stored, "node")
-        return extended.selectExpr("origin", "next_node AS node", "hops + 1 AS hops")
+            joined = self._join(paths)
+        return joined.selectExpr("origin", "next_node AS node", "hops + 1 AS hops")
 
-    return hop
+    def _join(self, paths: DataFrame) -> DataFrame:
+        if self._hubs:
+            return salted_join(self._rows, paths, "node", "inner", row_id="next_node", hot=self._hubs)
+        return paths.join(F.broadcast(self._rows) if self._small else self._rows, "node")

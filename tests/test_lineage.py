@@ -56,6 +56,13 @@ def test_a_hub_reaches_all_its_readers(spark, cluster_sized):
     assert rows_of(paths.groupBy("hops").count()) == [(0, 1), (1, 1), (2, 40_000), (3, 1)]
 
 
+def test_every_origin_gets_through_a_funnel(spark, cluster_sized):
+    inputs = spark.range(10, 40_010).selectExpr("id AS node", "1L AS next_node")
+    edges = inputs.union(frame(spark, "node bigint, next_node bigint", [(1, 2), (2, 1), (10, 3), (3, 4)]))
+    paths = shortest_paths(inputs.selectExpr("node AS origin"), edges)
+    assert rows_of(paths.groupBy("hops").count()) == [(0, 40_000), (1, 40_001), (2, 40_001)]
+
+
 @pytest.fixture(scope="module")
 def small_catalog(spark):
     rows = [
