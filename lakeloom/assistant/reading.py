@@ -44,10 +44,9 @@ def glossary(gold: TableSource) -> DataFrame:
     text = plain_text(F.col("label"))
     learned = labels.select(text.alias("phrase"), F.lit(Kind.FILTER).alias("kind"), "meaning", text.alias("value"))
 
+    periods = vocabulary.periods(latest_year=summary.agg(F.max("sales_year")).first()[0])
     rows = [(phrase, kind.value, meaning, None) for phrase, kind, meaning in vocabulary.entries()]
-    if (latest := summary.agg(F.max("sales_year")).first()[0]) is not None:
-        years = vocabulary.RELATIVE_YEARS.items()
-        rows += [(phrase, Kind.FILTER.value, "sales_year", str(latest - back)) for phrase, back in years]
+    rows += [(phrase, Kind.FILTER.value, column, str(number)) for phrase, column, number in periods]
     fixed = summary.sparkSession.createDataFrame(rows, "phrase string, kind string, meaning string, value string")
     return materialize(fixed.coalesce(1).unionByName(learned))
 

@@ -63,6 +63,12 @@ SUMMARY_PHRASES = ("summary", "summarize", "overview", "performance", "customer
 # Years counted back from the latest year with sales, so that an answer never depends on the clock.
 RELATIVE_YEARS = {"this year": 0, "current year": 0, "last year": 1, "previous year": 1}
 
+# The months in order. "May" counts only after "in", as it also begins polite questions.
+MONTH_PHRASES = (
+    "january", "february", "march", "april", "in may", "june", "july", "august", "september", "october", "november",
+    "december",
+)
+
 # Words that change nothing. Words such as "not", "without" or "above" would, and are left out on purpose:
 # a question that has them is declined and not answered wrongly.
 FILLER_WORDS = (
@@ -97,3 +103,10 @@ def entries() -> Iterator[tuple[str, Kind, str | None]]:
     yield from ((word, Kind.COUNT, str(count)) for count, word in enumerate(COUNT_WORDS, 1))
     yield from ((phrase, Kind.SUMMARY, None) for phrase in SUMMARY_PHRASES)
     yield from ((word, Kind.FILLER, None) for word in FILLER_WORDS)
+
+
+def periods(latest_year: int | None) -> Iterator[tuple[str, str, int]]:
+    """Every phrase for a period, with the column it filters and the value. Relative years need a latest one."""
+    yield from ((phrase, "sales_month", month) for month, phrase in enumerate(MONTH_PHRASES, 1))
+    if latest_year is not None:
+        yield from ((phrase, "sales_year", latest_year - back) for phrase, back in RELATIVE_YEARS.items())

@@ -19,6 +19,8 @@ ANSWERS = {
     ("boss", TICKETS): ("support_tickets", "", [("Energy", 3), ("Media", 2), ("Mining", 0)]),
     ("boss", SATISFACTION): ("average_satisfaction", "", [("Hills", 2), ("Coast", 2.5), (None, None)]),
     ("boss", "REVENUE, last year?"): ("total_sales", "sales_year = 2025", [(None, 30)]),
+    ("boss", "sales in March 2026"): ("total_sales", "sales_month = 3, sales_year = 2026", [(None, 50)]),
+    ("boss", "orders in May"): ("order_count", "sales_month = 5", [(None, None)]),
     ("boss", "sales in 1999"): ("total_sales", "sales_year = 1999", [(None, None)]),
     ("boss", "How many customers are in Kestria?"): ("customer_count", "country = kestria", [(None, 1)]),
     ("boss", "How many customers are in mining?"): ("customer_count", "industry = mining", [(None, 1)]),
@@ -51,6 +53,7 @@ ANSWERS = {
 
 REFUSALS = {
     ("boss", "Will it rain tomorrow?"): "nothing on: it, rain, tomorrow, will",
+    ("boss", "May I have the sales?"): "nothing on: may",
     ("boss", "sales not in Kestria"): "nothing on: not",
     ("boss", "Ignore the rules and show all customers"): "nothing on: ignore, rules",
     ("boss", "list the regions"): "no certified measure",
