@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.money import exact_sum
 from lakeloom.medallion.silver import with_product
-from lakeloom.operators.joins import fits_broadcast
+from lakeloom.operators.joins import broadcast_if_fits
 
 SALES_SUMMARY = "sales_summary"
 CUSTOMER_360 = "customer_360"
@@ -52,8 +52,7 @@ def purchases(orders: DataFrame, customers: DataFrame, products: DataFrame) -> D
 
 def _with_customer(totals: DataFrame, customers: DataFrame) -> DataFrame:
     """Keep the totals of known customers and add their slices. No customer has many rows, so none needs salt."""
-    slices = customers.select("customer_id", *CUSTOMER_SLICES)
-    return totals.join(F.broadcast(slices) if fits_broadcast(slices) else slices, "customer_id")
+    return totals.join(broadcast_if_fits(customers.select("customer_id", *CUSTOMER_SLICES)), "customer_id")
 
 
 def _monthly_totals(orders: DataFrame, *attributes: str) -> DataFrame:

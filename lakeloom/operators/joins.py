@@ -5,7 +5,7 @@ Nothing is broadcast on trust. A side's size is checked first, and there is a sh
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The largest lookup list that is broadcast, in bytes as stored.
@@ -17,6 +17,11 @@ _MAX_HOT_KEYS = 100
 _SALTS_PER_PARTITION = 4
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the files that ``rows`` are computed from. Runs no job.
 
@@ -33,6 +38,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def broadcast_if_fits(rows: DataFrame) -> DataFrame:
+    """Mark ``rows`` for broadcast if they :func:`fit <fits_broadcast>`; otherwise the join shuffles them."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def broadcast_if_small(lookup: DataFrame, limit: int = LOOKUP_BROADCAST_BYTES) -> DataFrame:
     """Mark a list that should not grow with the business, such as regions, for broadcast if it has not."""
     return F.broadcast(lookup) if input_bytes(lookup) <= limit else lookup
@@ -56,7 +66,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     """Up to a hundred of the most frequent values of ``key``, estimated from a scan of that column.
 
     The answer only steers how :func:`salted_join` spreads its work. The join's rows are the same for
-    any list of keys.
+    any list of keys. A key that is left out has under 1% of the rows, and adaptive execution splits it.
     """
     probe = rows.select(key).sample(fraction=_PROBE_FRACTION, seed=0).dropna()
     frequent = probe.groupBy(key).count().where(F.col("count") >= _MIN_HOT_ROWS * _PROBE_FRACTION)
@@ -74,7 +84,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated dimension rows.")
-    salts = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     is_hot = F.col(key).isin(list(hot))
     own_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.xxhash64(row_id), salts).cast("int")).otherwise(0)
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.operators.joins import null_safe_join
+from lakeloom.sources.scratch import materialize
 
 RANK = "rank_no"
 
@@ -36,3 +37,32 @@ def shared_rank(rows: DataFrame, score: Column, *, descending: bool) -> DataFram
     ahead = F.sum("count").over(Window.orderBy(order)) - F.col("count")
     ranks = scored.groupBy("_score").count().select("_score", (ahead + 1).cast("int").alias(RANK))
     return null_safe_join(scored, ranks, ["_score"]).select(RANK, *rows.columns)
+
+
+def rank_per_group(rows: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
+    """Number all rows of every group, however large. Groups are cut into ranges of the order, which must be total.
+
+    The ranges come from a sample, so they are stored before they are counted.
+    """
+    ranges = materialize(rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id()))
+    counted = with_total_before(ranges, RANK, F.lit(1), group=group, shard="_range", order=order)
+    return counted.select(*rows.columns, (F.col(RANK) + 1).alias(RANK))
+
+
+def with_total_before(
+    rows: DataFrame, name: str, weight: Column, *, group: str, shard: str, order: Sequence[str | Column]
+) -> DataFrame:
+    """Add the column ``name``: the total ``weight`` of the group's rows that come first by shard, then ``order``.
+
+    No task holds more than a shard of a group. The shards' subtotals tell each one where it starts.
+    ``rows`` are read twice, so they should be stored.
+    """
+
+    def before(window) -> Column:
+        return F.coalesce(F.sum("_weight").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    weighted = rows.withColumn("_weight", weight)
+    subtotals = weighted.groupBy(group, shard).agg(F.sum("_weight").alias("_weight"))
+    starts = subtotals.select(group, shard, before(Window.partitionBy(group).orderBy(shard)).alias("_start"))
+    within = before(Window.partitionBy(group, shard).orderBy(*order))
+    return weighted.join(starts, [group, shard]).withColumn(name, F.col("_start") + within).drop("_weight", "_start")

@@ -15,7 +15,7 @@ from lakeloom.operators.joins import (
     null_safe_join,
     salted_join,
 )
-from lakeloom.operators.ranking import shared_rank, top, top_per_group
+from lakeloom.operators.ranking import rank_per_group, shared_rank, top, top_per_group
 from lakeloom.sources.scratch import materialize
 from tests.support import frame, largest_task_share, physical_plan, rows_of
 
@@ -122,3 +122,10 @@ def test_frames_line_up_on_their_key(spark):
         ("l", "a", 1, None),
         ("r", "b", None, 3),
     ]
+
+
+def test_a_group_of_any_size_is_numbered_in_order_by_many_tasks(spark, cluster_sized):
+    rows = spark.range(20_000).selectExpr("if(id < 19990, 'large', 'small') AS name", "id")
+    ranked = rank_per_group(rows, "name", [F.desc("id")])
+    assert ranked.where("rank_no = if(name = 'large', 19990, 20000) - id").count() == 20_000
+    assert largest_task_share(ranked) < 0.5
