@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.llm.corpus import document_id, shuffle_partitions, store, text_digest, whole_row
+from lakeloom.llm.corpus import document_id, store, text_digest, whole_row
 from lakeloom.llm.workers import Batches, map_batches
+from lakeloom.operators.joins import shuffle_partitions
 
 _MIN_COUNTERS = 1024
 

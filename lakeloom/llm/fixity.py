@@ -136,5 +136,5 @@ def _damaged_records(contents: DataFrame) -> DataFrame:
         F.expr(f"min(replica_offset) {gained} AS replica_offset"),
         F.expr(f"every(sound) {gained} AS replica_sound"),
     )
-    finding = "CASE WHEN replica_offset IS NULL THEN 'missing' WHEN primary_offset IS NULL THEN 'extra' ELSE 'altered' END"
-    return paired.selectExpr("archive", f"{finding} AS finding", *paired.columns[2:])
+    finding = F.when(F.isnull("replica_offset"), "missing").when(F.isnull("primary_offset"), "extra")
+    return paired.select("archive", finding.otherwise("altered").alias("finding"), *paired.columns[2:])

@@ -18,10 +18,12 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.corpus import shuffle_partitions, store, texts_of, whole_row, with_total_before
+from lakeloom.llm.corpus import store, texts_of, whole_row
 from lakeloom.llm.transducer import StreamingEncoder
 from lakeloom.llm.vocabulary import ID_BYTES, Vocabulary
 from lakeloom.llm.workers import Batches, map_batches
+from lakeloom.operators.joins import shuffle_partitions
+from lakeloom.operators.ranking import with_total_before
 
 # The byte-level split pattern, as tiktoken takes it.
 _PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

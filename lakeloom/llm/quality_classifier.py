@@ -54,4 +54,5 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """One row per input row: ``doc_id`` and ``score``, the probability that its quality is 1."""
     features = store(quality_features(docs))
-    return features.select("doc_id", fit_quality_model(features, labels, max_training_rows).probability().alias("score"))
+    model = fit_quality_model(features, labels, max_training_rows)
+    return features.select("doc_id", model.probability().alias("score"))

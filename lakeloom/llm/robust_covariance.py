@@ -47,8 +47,9 @@ class MinimumCovarianceDeterminant:
             estimates = store(self._concentrate(rows, estimates))
             if estimates.where(F.col("gain") > _LEAST_GAIN).count() == 0:
                 break
-        best = estimates.groupBy("population").agg(F.min(F.struct("log_det", "start", "centre", "precision")).alias("b"))
-        scored = lookup_join(rows, best.select("population", "b.*"), "population", row_id="vector")
+        least = F.min(F.struct("log_det", "start", "centre", "precision")).alias("least")
+        best = estimates.groupBy("population").agg(least).select("population", "least.*")
+        scored = lookup_join(rows, best, "population", row_id="vector")
         inliers = scored.where(self.squared_distance() <= chi_square_quantile(_REWEIGHTED_SHARE, len(self.tolerances)))
         reweighted = self._estimate(self._moments(inliers, *_FIT), _REWEIGHTED_SHARE)
         return store(reweighted.select("population", "centre", "precision"))
@@ -92,8 +93,9 @@ class MinimumCovarianceDeterminant:
         """Estimates from the sums over a population's innermost ``share``, widened to be unbiased for normal data."""
         size = len(self.tolerances)
         widen = 1.0 if share == 1 else share / chi_square_cdf(chi_square_quantile(share, size), size + 2)
+        ridge = {(i, j): self.tolerances[i] ** 2 * (i == j) for i, j in self._triangle}
         covariances = [
-            f"{widen}D * (sum_{i}_{j} - sum_{i} * sum_{j} / n) / n + {self.tolerances[i] ** 2 * (i == j)}D AS {_cell(i, j)}"
+            f"{widen}D * (sum_{i}_{j} - sum_{i} * sum_{j} / n) / n + {ridge[i, j]}D AS {_cell(i, j)}"
             for i, j in self._triangle
         ]
         is_step = "last_log_det" in moments.columns

@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from lakeloom.llm.corpus import shuffle_partitions, store, text_digest, texts_of
+from lakeloom.llm.corpus import store, text_digest, texts_of
 from lakeloom.llm.exact_dedup import frequent_winners, without_frequent_copies
 from lakeloom.llm.workers import ship_library
+from lakeloom.operators.joins import shuffle_partitions
 
 _BLOCK_BYTES = 8 * 2**20
 _ROW_BYTES = 64

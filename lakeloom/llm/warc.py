@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.errors import MissingInputError
-from lakeloom.llm.corpus import store, whole_text, with_total_before
+from lakeloom.llm.corpus import store, whole_text
+from lakeloom.operators.ranking import with_total_before
 from lakeloom.sources import files
 
 _BLANK_LINE = "\r\n\r\n"

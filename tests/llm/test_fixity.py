@@ -45,7 +45,7 @@ def trees(spark, folder: Path, archives: dict[str, list[bytes]]) -> MerkleTrees:
 
 def test_offsets_and_hashes_are_those_of_the_bytes_however_files_are_split(spark, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", "1003")
-    archives = {"plain.warc": RECORDS, "deep/packed.warc.gz": RECORDS, "late.warc": [b"junk", *RECORDS], "none.warc": []}
+    archives = {"a.warc": RECORDS, "deep/a.warc.gz": RECORDS, "late.warc": [b"junk", *RECORDS], "none.warc": []}
     expected = [
         (name, offset, len(data), sha256(data).digest(), data != b"junk")
         for name, records in archives.items()
@@ -87,7 +87,8 @@ def test_every_kind_of_damage_is_located(spark, tmp_path):
 
 
 def test_odd_pages_are_written_as_sound_records(spark, tmp_path):
-    rows = [(1, None, None), (None, "http://é.example/\r\nX: 1", "😀\r\n\r\n"), *[(2, "u", "")] * 2, (3, "v", "x" * 10**6)]
+    rows = [(1, None, None), (None, "http://é.example/\r\nX: 1", "😀\r\n\r\n")]
+    rows += [(2, "u", ""), (2, "u", ""), (3, "v", "x" * 10**6)]
     pages = with_clashes(frame(spark, "page_id bigint, url string, html string", rows))
     write_archives(resource_records(pages, datetime(2026, 1, 1, tzinfo=UTC)), str(tmp_path / "out"), "gzip")
     index = index_records(spark, str(tmp_path / "out")).toArrow()

@@ -12,7 +12,13 @@ from hypothesis import strategies as st
 
 from lakeloom.llm import jaccard_join, queries
 from lakeloom.llm.components import connected_components
-from lakeloom.llm.jaccard_join import drop_near_duplicates, jaccard, least_difference, near_duplicate_groups, similar_pairs
+from lakeloom.llm.jaccard_join import (
+    drop_near_duplicates,
+    jaccard,
+    least_difference,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from lakeloom.llm.shingles import hashed_shingles
 from tests.llm.corpora import documents, duckdb_result, edited, prose, words_of
 from tests.support import assert_same_table, frame, rows_of
@@ -120,7 +126,8 @@ def test_shingles_never_span_two_texts(texts, size):
 
 def test_components_of_a_shuffled_chain_a_cycle_and_a_hub(spark):
     chain = random.Random(0).sample(range(60), 60)
-    links = [*zip(chain, chain[1:]), (70, 71), (71, 72), (72, 70), (71, 70), (80, 80), *[(99, n) for n in range(90, 99)]]
+    links = [*zip(chain, chain[1:]), (70, 71), (71, 72), (72, 70), (71, 70), (80, 80)]
+    links += [(99, n) for n in range(90, 99)]
     expected = [*[(n, 0) for n in range(1, 60)], (71, 70), (72, 70), *[(n, 90) for n in range(91, 100)]]
     assert rows_of(connected_components(frame(spark, "a bigint, b bigint", links))) == expected
 

@@ -26,7 +26,8 @@ def test_every_wording_is_found_amid_other_text_and_nothing_else(spark):
 
 
 def test_an_edited_text_scores_its_plain_coefficient_and_pruning_loses_no_template(spark):
-    texts = [text.replace(" is ", " was ").replace(" OR ", " OR ELSE ", 2) for text in TEXTS.values() if len(text) > 400]
+    originals = [text for text in TEXTS.values() if len(text) > 400]
+    texts = [text.replace(" is ", " was ").replace(" OR ", " OR ELSE ", 2) for text in originals]
     scanned = scan_licenses(documents(spark, enumerate(texts)))
     for text, (_, (match,)) in zip(texts, rows_of(scanned, "doc_id", "matches"), strict=True):
         passage = text[match["start"] : match["end"]]
