@@ -1,6 +1,11 @@
 """Listings and small marker files on whichever Hadoop file system a path names. No table data passes through here."""
 
+import json
+
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+_SCHEMA_FILE = "_schema"
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -54,6 +59,17 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         stream.close()
 
 
+def write_schema(spark: SparkSession, folder: str, schema: StructType) -> None:
+    """Note a table's columns in its folder. That saves readers a job, and holds when it has no data files."""
+    write_text(spark, f"{folder}/{_SCHEMA_FILE}", schema.json())
+
+
+def read_schema(spark: SparkSession, folder: str) -> StructType | None:
+    """The columns that :func:`write_schema` noted, if any."""
+    path = f"{folder}/{_SCHEMA_FILE}"
+    return StructType.fromJson(json.loads(read_text(spark, path))) if exists(spark, path) else None
+
+
 def _locate(spark: SparkSession, path: str):
     # PySpark has no file API of its own, so this goes through the session's JVM.
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

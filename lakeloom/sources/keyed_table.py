@@ -7,31 +7,39 @@ beside the full copy instead, and an anti join lets it replace rows when the tab
 
 A folder counts only once Spark has marked it ``_SUCCESS``, so a write that dies halfway is invisible.
 No file that a reader may be using is ever changed or removed. A table has one writer at a time.
+
+A table can be partitioned by a function of its key. A batch then reads only the partitions that it touches,
+and a reader joins only those that have changes.
 """
 
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeloom.errors import MissingInputError
+from lakeloom.operators.combine import union_all
 from lakeloom.operators.dedup import first_per_key
-from lakeloom.operators.joins import null_safe_join
+from lakeloom.operators.joins import broadcast_if_fits, null_safe_join, shuffle_partitions
 from lakeloom.sources import files
 
 DELETED = "_deleted"
 _WRITE_NO = "_write_no"
+_PART = "_part"
 _KEY_FILE = "_key"
+_PARTITION_FILE = "_partition"
 _WRITES_FOLDER = "_writes"
 
 # A folder holds all rows, all changes since the last full copy, or the changes of one batch.
 _FULL, _MERGED, _CHANGES = "full", "merged", "changes"
 _FOLDER_NAME = re.compile(rf"(\d{{10}})-({_FULL}|{_MERGED}|{_CHANGES})")
 
+_MIN_BUCKETS = 64
+
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
@@ -40,6 +48,15 @@ def all_rows(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def id_buckets(spark: SparkSession, column: str) -> str:
+    """A partitioning into one hash bucket per shuffle partition, and at least 64.
+
+    An id's last three characters are left out, so that a batch of ids issued in a row touches few buckets.
+    """
+    buckets = max(_MIN_BUCKETS, shuffle_partitions(spark))
+    return f"pmod(xxhash64(left({column}, length({column}) - 3)), {buckets})"
+
+
 @dataclass(frozen=True)
 class CompactionRule:
     """When change folders are merged into one, and when they are worth a new full copy."""
@@ -54,13 +71,15 @@ class KeyedTable:
     """A table with one current row per ``key``.
 
     Columns that start with an underscore are the writer's bookkeeping and hidden from readers. A row
-    with ``_deleted`` set is a tombstone: it hides its key, but keeps the bookkeeping.
+    with ``_deleted`` set is a tombstone: it hides its key, but keeps the bookkeeping. ``partition`` is a SQL
+    expression over the key that gives a small whole number, never null. The first write fixes it.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     compaction: CompactionRule = CompactionRule()
+    partition: str | None = None
 
     @classmethod
     def found_at(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
@@ -75,10 +94,17 @@ class KeyedTable:
         """Whether a full copy has been stored."""
         return bool(self._current_folders())
 
+    def is_empty(self) -> bool:
+        """Whether no row is stored, not even a tombstone. For a partitioned table a listing tells."""
+        folders = self._required_folders()
+        return not self._stored_partitions(folders, None) if self._partition else self._scan(folders).isEmpty()
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must be unique on the key, the whole table. The first call fixes the columns."""
         if not self.exists():
             files.write_text(self.spark, f"{self.path}/{_KEY_FILE}", " ".join(self.key))
+            files.write_text(self.spark, f"{self.path}/{_PARTITION_FILE}", self.partition or "")
+            files.write_schema(self.spark, self.path, _numbered(rows, 0).schema)
         self._write(rows, _FULL)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -87,36 +113,38 @@ class KeyedTable:
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in stored]
         self._write(_with_deleted(rows).selectExpr(*typed, DELETED), _CHANGES)
 
-    def read(self, keep: RowFilter = all_rows) -> DataFrame:
+    def read(self, keep: RowFilter = all_rows, around: DataFrame | None = None) -> DataFrame:
         """The live rows as of this call. Later writes do not change the returned frame.
 
         ``keep`` picks rows as the full copy is scanned, so only those can be shuffled to meet the changes.
+        With ``around``, only the partitions in which those rows would lie are read.
         """
-        rows = self.state(keep)
+        rows = self.state(keep, around)
         return rows.where(~F.col(DELETED)).drop(*[column for column in rows.columns if column.startswith("_")])
 
-    def state(self, keep: RowFilter = all_rows) -> DataFrame:
+    def state(self, keep: RowFilter = all_rows, around: DataFrame | None = None) -> DataFrame:
         """Like :meth:`read`, with tombstones and bookkeeping."""
-        full, *changes = self._required_folders()
-        copied = keep(self._scan([full]))
+        (full, *changes), wanted = self._required_folders(), self._partitions_of(around)
         if not changes:
-            return copied
-        unchanged = null_safe_join(copied, self._scan(changes).select(*self.key), self.key, "left_anti")
-        return unchanged.unionByName(keep(self._newest_rows(changes)))
-
-    def history(self) -> DataFrame:
+            return keep(self._scan([full], wanted))
+        bypassing = []
+        if self._partition:
+            changed = self._stored_partitions(changes, wanted)
+            if untouched := self._stored_partitions([full], wanted) - changed:
+                bypassing.append(keep(self._scan([full], untouched)))
+            wanted = changed
+        replaced = self._scan(changes, wanted).select(*self.key)
+        unchanged = null_safe_join(keep(self._scan([full], wanted)), replaced, self.key, "left_anti")
+        return union_all([unchanged, *bypassing, keep(self._newest_rows(changes, wanted))])
+
+    def history(self, around: DataFrame | None = None) -> DataFrame:
         """Every row stored since the last compaction, replaced ones included. A plain scan."""
-        return self._scan(self._required_folders())
+        return self._scan(self._required_folders(), self._partitions_of(around))
 
     def history_of(self, ids: DataFrame) -> DataFrame:
-        """The :meth:`history` of some ids of a table with a one-column key.
-
-        The range of the ids reaches Parquet as a filter, so a batch of recent ids skips older row groups.
-        """
+        """The :meth:`history` of some ids of a table with a one-column key, read from their partitions only."""
         (key,) = self.key
-        least, greatest = ids.agg(F.min(key), F.max(key)).first()
-        in_range = self.history().where(F.col(key).between(least, greatest))
-        return in_range.join(ids.select(key).distinct(), key, "left_semi")
+        return self.history(ids).join(broadcast_if_fits(ids.select(key).distinct()), key, "left_semi")
 
     def compact_if_due(self) -> None:
         """Keep reads cheap. The whole table is rewritten only once a fixed share of it has changed."""
@@ -133,13 +161,40 @@ class KeyedTable:
 
     @cached_property
     def _schema(self) -> StructType:
-        return self.spark.read.parquet(self._required_folders()[0]).schema
+        full, *_ = self._required_folders()
+        return files.read_schema(self.spark, self.path) or self.spark.read.parquet(full).schema
+
+    @cached_property
+    def _partition(self) -> str:
+        stored = f"{self.path}/{_PARTITION_FILE}"
+        return files.read_text(self.spark, stored) if files.exists(self.spark, stored) else ""
+
+    def _partitions_of(self, rows: DataFrame | None) -> set[int] | None:
+        """The partitions of some rows, which are no more than the table can have. None stands for all."""
+        if rows is None or not self._partition:
+            return None
+        return {number for (number,) in rows.selectExpr(self._partition).distinct().collect()}
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(*folders)
+    def _stored_partitions(self, folders: Sequence[str], among: set[int] | None) -> set[int]:
+        names = (name for folder in folders for name in files.names_in(self.spark, folder))
+        stored = {int(name.removeprefix(f"{_PART}=")) for name in names if name.startswith(_PART)}
+        return stored if among is None else stored & among
 
-    def _newest_rows(self, folders: Sequence[str]) -> DataFrame:
-        rows = self._scan(folders)
+    def _scan(self, folders: Sequence[str], partitions: set[int] | None = None) -> DataFrame:
+        if not self._partition:
+            return self.spark.read.schema(self._schema).parquet(*folders)
+        rows = union_all(map(self._listed, folders))
+        return (rows if partitions is None else rows.where(F.col(_PART).isin(sorted(partitions)))).drop(_PART)
+
+    @cached_property
+    def _listed(self) -> Callable[[str], DataFrame]:
+        """Opens a partitioned folder. Folders never change, so those in use are listed only once."""
+        schema = StructType([*self._schema]).add(_PART, "integer")
+        remembering = lru_cache(self.compaction.max_change_folders + 2)
+        return remembering(lambda folder: self.spark.read.schema(schema).parquet(folder))
+
+    def _newest_rows(self, folders: Sequence[str], partitions: set[int] | None = None) -> DataFrame:
+        rows = self._scan(folders, partitions)
         return first_per_key(rows, self.key, [F.desc(_WRITE_NO)]) if len(folders) > 1 else rows
 
     def _size(self, folders: Sequence[str]) -> int:
@@ -148,8 +203,12 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str) -> None:
         number = 1 + max((number for _, number, _ in self._all_folders()), default=0)
         folder = f"{self.path}/{_WRITES_FOLDER}/{number:010d}-{kind}"
-        writer = _with_deleted(rows).withColumn(_WRITE_NO, F.lit(number)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        rows, partition_by = _numbered(rows, number), None
+        if self._partition:
+            # Rebalancing gives a small partition one file, and spreads a large one over many tasks and files.
+            rows, partition_by = rows.withColumn(_PART, F.expr(self._partition)).hint("rebalance", _PART), _PART
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, partitionBy=partition_by)
 
     def _all_folders(self) -> list[tuple[str, int, str]]:
         """The path, number and kind of every folder, finished or not, newest first."""
@@ -178,3 +237,7 @@ class KeyedTable:
 
 def _with_deleted(rows: DataFrame) -> DataFrame:
     return rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+
+
+def _numbered(rows: DataFrame, write_no: int) -> DataFrame:
+    return _with_deleted(rows).withColumn(_WRITE_NO, F.lit(write_no))

@@ -12,9 +12,10 @@ from lakeloom.ingest.versions import VERSION, from_change_feed, from_increments,
 from lakeloom.medallion import gold, silver
 from lakeloom.medallion.tables import Medallion
 from lakeloom.operators.combine import stack, union_all
-from lakeloom.sources.keyed_table import DELETED, KeyedTable, RowFilter
+from lakeloom.operators.joins import dimension_join
+from lakeloom.sources.keyed_table import DELETED, KeyedTable, all_rows
 from lakeloom.sources.schemas import BRONZE
-from lakeloom.streaming.live_aggregate import LiveAggregate
+from lakeloom.streaming.live_aggregate import LiveAggregate, MovableRows
 
 # What customer 360 reads of each Silver table.
 _KEPT_COLUMNS = {
@@ -40,45 +41,58 @@ class LiveCustomer360(LiveAggregate):
 
     @cached_property
     def _inputs(self) -> dict[str, KeyedTable]:
-        return {table: self._keyed_table(table, [BRONZE[table].key]) for table in _KEPT_COLUMNS}
+        return {table: self._table_by_id(table, [BRONZE[table].key]) for table in _KEPT_COLUMNS}
+
+    @cached_property
+    def _activity(self) -> dict[str, MovableRows]:
+        def by_customer(table: str) -> KeyedTable:
+            return self._table_by_id(f"{table}_by_customer", ["customer_id", BRONZE[table].key])
+
+        return {table: MovableRows(self._inputs[table], by_customer(table)) for table in INCREMENTS}
 
     def _input_tables(self) -> list[KeyedTable]:
-        return list(self._inputs.values())
+        return [*self._inputs.values(), *[rows.by_group for rows in self._activity.values()]]
 
     def _load_inputs(self) -> None:
-        snapshot = Medallion(self.source)
-        loads = [
-            partial(load_snapshot, stored, snapshot.read(table).select(*_KEPT_COLUMNS[table]))
-            for table, stored in self._inputs.items()
-            if not stored.exists()
-        ]
-        concurrently(self.spark, loads)
-
-    def _merge_inputs(self, batch: DataFrame) -> None:
+        concurrently(self.spark, [partial(self._load, table) for table in self._inputs])
+
+    def _load(self, table: str) -> None:
+        if not self._inputs[table].exists():
+            load_snapshot(self._inputs[table], Medallion(self.source).read(table).select(*_KEPT_COLUMNS[table]))
+        if table in self._activity:
+            self._activity[table].load_groups()
+
+    def _merge_inputs(self, batch: DataFrame) -> DataFrame:
         # At most three rows. A table without changes in this batch is left alone.
         lowest_versions = batch.groupBy("table_name").agg(F.min(VERSION)).collect()
-        concurrently(self.spark, [partial(self._merge, batch, table, lowest) for table, lowest in lowest_versions])
+        merges = [partial(self._merge, _versions_of(batch, table), table, lowest) for table, lowest in lowest_versions]
+        touched = [batch.limit(0), *concurrently(self.spark, merges)]
+        return union_all(rows.select("customer_id") for rows in touched).dropna()
 
-    def _merge(self, batch: DataFrame, table: str, lowest: int) -> None:
+    def _merge(self, versions: DataFrame, table: str, lowest: int) -> DataFrame:
+        """Merge one table's versions, and return rows with the customers that they touch."""
         stored = self._inputs[table]
-        fresh = unseen_versions(stored, _versions_of(batch, table), lowest)
+        fresh = unseen_versions(stored, versions, lowest)
         if table == "customers":
             stored.upsert(silver.conform_customers(fresh, Medallion(self.source).regions))
-        else:
-            dropped = ~silver.is_sale() if table == "orders" else F.lit(False)
-            stored.upsert(silver.conform_types(fresh).withColumn(DELETED, dropped))
-
-    def _touched_keys(self, batch: DataFrame) -> DataFrame:
-        lookups = [partial(self._inputs[table].history_of, _versions_of(batch, table)) for table in INCREMENTS]
-        affected = [_versions_of(batch, "customers"), *concurrently(self.spark, lookups)]
-        return union_all(rows.select("customer_id") for rows in affected).dropna().distinct()
+            return versions
+        dropped = ~silver.is_sale() if table == "orders" else F.lit(False)
+        stored.upsert(silver.conform_types(fresh).withColumn(DELETED, dropped))
+        return self._activity[table].regroup(versions)
+
+    def _aggregate(self, keys: DataFrame | None = None) -> DataFrame:
+        def read(table: str) -> DataFrame:
+            stored = self._activity[table].by_group if table in self._activity else self._inputs[table]
+            keep = all_rows if keys is None else partial(of_customers, customers=keys, row_id=BRONZE[table].key)
+            return stored.read(keep, around=keys)
+
+        customers, orders, tickets = concurrently(self.spark, [partial(read, table) for table in self._inputs])
+        return gold.customer_360(customers, gold.order_summary(orders), gold.ticket_summary(tickets))
 
-    def _belonging_to(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        return rows.join(keys, "customer_id", "left_semi")
 
-    def _aggregate(self, keep: RowFilter) -> DataFrame:
-        customers, orders, tickets = (stored.read(keep) for stored in self._input_tables())
-        return gold.customer_360(customers, gold.order_summary(orders), gold.ticket_summary(tickets))
+def of_customers(rows: DataFrame, customers: DataFrame, row_id: str) -> DataFrame:
+    """The rows of some customers. If those are too many to broadcast, the largest accounts are salted."""
+    return dimension_join(rows, customers, "customer_id", "left_semi", row_id=row_id)
 
 
 def _versions_of(batch: DataFrame, table: str) -> DataFrame:

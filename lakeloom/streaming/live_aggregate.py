@@ -1,49 +1,71 @@
 """Aggregates that stay exact when the rows behind them are corrected or deleted.
 
 A distinct count or a latest date cannot be repaired by adding and subtracting. The job therefore stores
-the few input columns it needs, and recomputes from them.
+the few input columns it needs, and recomputes from them the keys that a batch touches.
 """
 
 from abc import abstractmethod
-from functools import partial
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.operators.joins import fits_broadcast, null_safe_join
-from lakeloom.sources.keyed_table import DELETED, KeyedTable, RowFilter, all_rows
+from lakeloom.ingest.versions import VERSION
+from lakeloom.operators.dedup import first_per_key
+from lakeloom.operators.joins import null_safe_join
+from lakeloom.sources.keyed_table import DELETED, KeyedTable
 from lakeloom.sources.scratch import materialize
 from lakeloom.streaming.live_table import LiveTable
 
 
+@dataclass(frozen=True)
+class MovableRows:
+    """Input rows that a correction can move to another group, stored in the two orders in which they are needed.
+
+    ``by_id`` is partitioned by id. It decides which version wins, and knows where a row was before.
+    ``by_group`` has the group in its key and is partitioned by it, so a group's rows lie together.
+    """
+
+    by_id: KeyedTable
+    by_group: KeyedTable
+
+    def load_groups(self) -> None:
+        """Fill ``by_group`` from the snapshot in ``by_id``, unless that is done."""
+        if not self.by_group.exists():
+            self.by_group.replace(self.by_id.read())
+
+    def regroup(self, ids: DataFrame) -> DataFrame:
+        """Move rows that were merged into ``by_id`` to their new groups, and return all their known versions.
+
+        A row leaves a tombstone in every other group that it has been in. Doing this twice changes nothing.
+        """
+        versions = materialize(self.by_id.history_of(ids))
+        is_newest = F.col(VERSION).eqNullSafe(F.max(VERSION).over(Window.partitionBy(*self.by_id.key)))
+        marked = versions.withColumn(DELETED, F.col(DELETED) | ~is_newest)
+        self.by_group.upsert(first_per_key(marked, self.by_group.key, [F.desc_nulls_last(VERSION)]))
+        return versions.where(~F.col(DELETED))
+
+
 class LiveAggregate(LiveTable):
     """A table that is an aggregate of stored inputs.
 
-    For an ordinary batch, the keys it touches are broadcast and filter the inputs as they are scanned,
-    and only those keys are rewritten. A backlog too large to broadcast would take two shuffles of the
-    inputs just to pick its rows, so the whole table is recomputed instead, which costs less.
+    A batch of any size reads only the partitions of the inputs that it touches, and rewrites only its keys.
     """
 
     def load(self) -> None:
         if not self.table.exists():
             self._load_inputs()
-            self.table.replace(self._aggregate(all_rows))
+            self.table.replace(self._aggregate())
 
     def apply(self, batch: DataFrame) -> None:
-        self._merge_inputs(batch)
-        if fits_broadcast(batch):
-            self._recompute(materialize(self._touched_keys(batch)))
-        else:
-            self.table.replace(self._aggregate(all_rows))
+        keys = materialize(self._merge_inputs(batch).select(*self.key).distinct())
+        rows = self._aggregate(keys).withColumn(DELETED, F.lit(False))
+        # A key that no longer has a row gets a tombstone.
+        self.table.upsert(null_safe_join(keys, rows, self.key, "left").fillna(True, DELETED))
         # Only now may replaced input rows be forgotten: a retry of this batch needs them to find its keys.
         for table in [*self._input_tables(), self.table]:
             table.compact_if_due()
 
-    def _recompute(self, keys: DataFrame) -> None:
-        """Give each of ``keys`` its new row, or a tombstone if it no longer has one."""
-        rows = self._aggregate(partial(self._belonging_to, keys)).withColumn(DELETED, F.lit(False))
-        self.table.upsert(null_safe_join(keys, rows, self.key, "left").fillna(True, DELETED))
-
     @abstractmethod
     def _input_tables(self) -> list[KeyedTable]:
         """Where the inputs are stored."""
@@ -53,17 +75,9 @@ class LiveAggregate(LiveTable):
         """Store the snapshot of each input that has none yet."""
 
     @abstractmethod
-    def _merge_inputs(self, batch: DataFrame) -> None:
-        """Merge a batch into the inputs, without compacting them."""
-
-    @abstractmethod
-    def _touched_keys(self, batch: DataFrame) -> DataFrame:
-        """The distinct keys that the rows of a merged batch count for, or did before."""
-
-    @abstractmethod
-    def _belonging_to(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Those ``rows`` of an input that count for one of ``keys``."""
+    def _merge_inputs(self, batch: DataFrame) -> DataFrame:
+        """Merge a batch into the inputs without compacting them. Returns the keys its rows count for, or did."""
 
     @abstractmethod
-    def _aggregate(self, keep: RowFilter) -> DataFrame:
-        """The table's rows, from the input rows that ``keep`` lets through."""
+    def _aggregate(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table's rows for some stored ``keys``, or all of them."""

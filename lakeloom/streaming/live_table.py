@@ -13,20 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeloom.sources.extract import Extract
-from lakeloom.sources.keyed_table import CompactionRule, KeyedTable
+from lakeloom.sources.keyed_table import CompactionRule, KeyedTable, id_buckets
 
 
 class LiveTable(ABC):
     """A keyed ``table`` fed from ``source``. The table, its helper tables and the checkpoint lie in ``folder``."""
 
     key: ClassVar[Sequence[str]]
+    # Whether batches look up their ids in the table, which is then partitioned by id.
+    looks_up_ids: ClassVar[bool] = False
 
     def __init__(self, source: Extract, folder: str, compaction: CompactionRule | None = None):
         self.spark = source.spark
         self.source = source
         self.folder = folder
         self.compaction = compaction or CompactionRule()
-        self.table = self._keyed_table("table", self.key)
+        self.table = (self._table_by_id if self.looks_up_ids else self._keyed_table)("table", self.key)
 
     @abstractmethod
     def load(self) -> None:
@@ -52,5 +54,9 @@ class LiveTable(ABC):
         self.follow().awaitTermination()
         return self.table.read()
 
-    def _keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", key, self.compaction)
+    def _keyed_table(self, name: str, key: Sequence[str], partition: str | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", key, self.compaction, partition)
+
+    def _table_by_id(self, name: str, key: Sequence[str]) -> KeyedTable:
+        """A keyed table in buckets of the first key column."""
+        return self._keyed_table(name, key, id_buckets(self.spark, key[0]))

@@ -30,6 +30,7 @@ class LiveSilverOrders(LiveTable):
     """
 
     key = (ORDERS.key,)
+    looks_up_ids = True
 
     def load(self) -> None:
         if not self.table.exists():
@@ -39,7 +40,7 @@ class LiveSilverOrders(LiveTable):
         return self.source.stream("orders")
 
     def apply(self, batch: DataFrame) -> None:
-        if self.table.history().isEmpty():
+        if self.table.is_empty():
             self.table.replace(self._conform(least_per_key(batch, ORDERS.key)))
             return
         stored = self.table.history_of(batch).withColumn("_stored", F.lit(True))

@@ -3,18 +3,20 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakeloom.medallion import gold
-from lakeloom.operators.joins import null_safe_join
-from lakeloom.sources.keyed_table import DELETED, KeyedTable, RowFilter
-from lakeloom.streaming.live_aggregate import LiveAggregate
+from lakeloom.operators.joins import broadcast_if_fits, null_safe_join
+from lakeloom.sources.keyed_table import KeyedTable
+from lakeloom.streaming.live_aggregate import LiveAggregate, MovableRows
 from lakeloom.streaming.orders import LiveCustomerOrders
 
+_SALES_MONTH = "coalesce(100 * year(order_date) + month(order_date), 0)"
+
 
 class _SummarizedOrders(LiveCustomerOrders):
     """The order fact, cut down to what the summary reads."""
 
+    looks_up_ids = True
     columns = (
         "order_id", "order_date", "customer_id", *gold.CUSTOMER_SLICES, "category", "discount_pct", "sales_amount",
     )
@@ -32,21 +34,30 @@ class LiveSalesSummary(LiveAggregate):
     def _orders(self) -> LiveCustomerOrders:
         return _SummarizedOrders(self.source, f"{self.folder}/orders", self.compaction)
 
+    @cached_property
+    def _rows(self) -> MovableRows:
+        by_month = self._keyed_table("orders_by_month", ["order_date", "order_id"], _SALES_MONTH)
+        return MovableRows(self._orders.table, by_month)
+
     def _input_tables(self) -> list[KeyedTable]:
-        return [self._orders.table]
+        return [self._rows.by_id, self._rows.by_group]
 
     def _load_inputs(self) -> None:
         self._orders.load()
+        self._rows.load_groups()
 
-    def _merge_inputs(self, batch: DataFrame) -> None:
+    def _merge_inputs(self, batch: DataFrame) -> DataFrame:
         self._orders.merge(batch)
-
-    def _touched_keys(self, batch: DataFrame) -> DataFrame:
-        counted = self._orders.table.history_of(batch).where(~F.col(DELETED))
-        return gold.with_sales_month(counted).select(*self.key).distinct()
-
-    def _belonging_to(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        return null_safe_join(gold.with_sales_month(rows), keys, self.key, "left_semi").select(rows.columns)
-
-    def _aggregate(self, keep: RowFilter) -> DataFrame:
-        return gold.sales_summary(gold.purchases_of_fact(self._orders.table.read(keep)))
+        return gold.with_sales_month(self._rows.regroup(batch))
+
+    def _aggregate(self, keys: DataFrame | None = None) -> DataFrame:
+        def of_keys(rows: DataFrame) -> DataFrame:
+            dated = gold.with_sales_month(rows)
+            return null_safe_join(dated, broadcast_if_fits(keys), self.key, "left_semi").select(rows.columns)
+
+        if keys is None:
+            orders = self._rows.by_group.read()
+        else:
+            months = keys.selectExpr("make_date(sales_year, sales_month, 1) AS order_date")
+            orders = self._rows.by_group.read(of_keys, around=months)
+        return gold.sales_summary(gold.purchases_of_fact(orders))

@@ -1,5 +1,6 @@
 """Upserts on plain Parquet."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 
 from lakeloom.errors import MissingInputError
 from lakeloom.sources.keyed_table import CompactionRule, KeyedTable
-from tests.support import file_states, frame, rows_of
+from tests.support import file_states, frame, physical_plan, rows_of
 
 
-@pytest.fixture
-def new_table(spark, tmp_path):
+@pytest.fixture(params=[None, "coalesce(ascii(id), 0)"], ids=["plain", "partitioned"])
+def new_table(request, spark, tmp_path):
     def create(**compaction) -> KeyedTable:
-        table = KeyedTable(spark, str(tmp_path), ["id"], CompactionRule(**compaction))
+        table = KeyedTable(spark, str(tmp_path), ["id"], CompactionRule(**compaction), request.param)
         table.replace(frame(spark, "id string, value int", [("a", 1), ("b", 2), (None, 3)]))
         return table
 
@@ -79,6 +80,17 @@ def test_history_holds_the_replaced_rows_of_the_ids_asked_for(spark, new_table):
     assert table.history_of(asked.limit(0)).isEmpty()
 
 
+def test_only_partitions_with_changes_are_joined_and_the_first_partitioning_stays(spark, set_conf, tmp_path):
+    set_conf("spark.sql.maxMetadataStringLength", "10000")
+    KeyedTable(spark, str(tmp_path), ["id"], partition="id % 3").replace(spark.range(9).withColumn("value", F.lit(0)))
+    reopened = KeyedTable(spark, str(tmp_path), ["id"], partition="id % 2")
+    reopened.upsert(spark.range(5, 6).withColumn("value", F.lit(1)))
+    assert rows_of(reopened.read(around=spark.range(2, 3))) == [(2, 0), (5, 1), (8, 0)]
+    assert rows_of(reopened.read()) == [(number, int(number == 5)) for number in range(9)]
+    joined, bypassing = re.findall(r"-full.*?PartitionFilters: \[([^\]]*)", physical_plan(reopened.read()))
+    assert joined.endswith("= 2)") and bypassing.endswith("IN (0,1)")
+
+
 def test_a_stored_table_is_found_with_its_key(spark, tmp_path):
     rows = frame(spark, "year int, month int, value int", [(2026, 1, 5)])
     rows.write.parquet(str(tmp_path / "plain"))
