@@ -1,17 +1,22 @@
 """Each multi-stage job, run from the extract in ``data_dir`` into a new scratch lakehouse."""
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.audit.inventory import row_and_sales_totals, row_counts
 from lakeloom.ingest.landing import link_snapshot
+from lakeloom.medallion.gold import SALES_SUMMARY
+from lakeloom.operators.combine import stack
 from lakeloom.plans.build import BRONZE_TABLES, GOLD_TABLES, SILVER_TABLES, build_gold, build_silver, run_build
-from lakeloom.plans.drill import rehearse_recovery
+from lakeloom.plans.drill import interrupt, rehearse_recovery
 from lakeloom.plans.refresh import run_refresh
 from lakeloom.plans.restatement import fold_increments
 from lakeloom.sources.csv_folder import write_single_csv
 from lakeloom.sources.extract import Extract
 from lakeloom.sources.lakehouse import Lakehouse
-from lakeloom.sources.scratch import scratch_folder
+from lakeloom.sources.scratch import materialize, scratch_folder
 from lakeloom.streaming.sales_summary import LiveSalesSummary
 
 
@@ -21,6 +26,12 @@ def _lakehouse_over(spark: SparkSession, data_dir: str) -> Lakehouse:
     return lakehouse
 
 
+def _refresh_from(source: Extract) -> Callable[[Lakehouse], None]:
+    regions_folder = scratch_folder(source.spark, "regions")
+    write_single_csv(source.read("regions"), regions_folder)
+    return partial(run_refresh, source=source, regions_folder=regions_folder)
+
+
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the six Silver tables and count their rows."""
     lakehouse = _lakehouse_over(spark, data_dir)
@@ -59,13 +70,28 @@ def rerun_after_failed_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_from_live_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all feeds and increments to Bronze, rebuild Silver and Gold, and total the stored tables."""
-    source, lakehouse = Extract(spark, data_dir), Lakehouse.in_scratch(spark)
-    regions_folder = scratch_folder(spark, "regions")
-    write_single_csv(source.read("regions"), regions_folder)
-    run_refresh(lakehouse, source, regions_folder)
+    lakehouse = Lakehouse.in_scratch(spark)
+    _refresh_from(Extract(spark, data_dir))(lakehouse)
     return row_and_sales_totals(lakehouse.read_all(SILVER_TABLES + GOLD_TABLES))
 
 
+def replace_tables_atomically(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers get before a refresh, after its write of the sales summary died, and after its rerun."""
+    source, lakehouse = Extract(spark, data_dir), Lakehouse.in_scratch(spark)
+    refresh, phases = _refresh_from(source), {}
+
+    def read_now(tables: Sequence[str]) -> DataFrame:
+        return materialize(row_and_sales_totals(lakehouse.read_all(tables)))
+
+    run_build(lakehouse, snapshot=source)
+    phases["before"] = read_now(SILVER_TABLES + GOLD_TABLES)
+    interrupt(refresh, lakehouse, SALES_SUMMARY)
+    phases["interrupted"] = read_now([f"gold.{SALES_SUMMARY}"])
+    refresh(lakehouse)
+    phases["after"] = read_now(SILVER_TABLES + GOLD_TABLES)
+    return stack("phase", phases)
+
+
 def refresh_sales_summary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the order increments into the stored sales summary and list the groups they restate."""
     source = Extract(spark, data_dir)

@@ -73,6 +73,24 @@ def test_nothing_is_ever_written_through_a_link(spark, lakehouse, tmp_path):
     assert file_states(target) == before
 
 
+def test_a_write_that_dies_while_committing_stays_invisible(spark, lakehouse, tmp_path):
+    for rows in (1, 2):
+        lakehouse.gold.write("numbers", spark.range(rows))
+    max(tmp_path.rglob("_complete")).unlink()
+    assert lakehouse.read("gold.numbers").count() == 1
+    assert lakehouse.superseded_folders("gold.numbers") == []
+
+
+def test_a_folder_that_another_tool_filled_is_read_until_it_is_replaced(spark, lakehouse):
+    spark.range(3).write.parquet(lakehouse.bronze.path("orders"))
+    lakehouse.silver.link("orders", lakehouse.bronze.path("orders"))
+    before = file_states(lakehouse.bronze.root)
+    assert lakehouse.read("bronze.orders").count() == 3
+    lakehouse.bronze.write("orders", spark.range(5))
+    assert lakehouse.read("bronze.orders").count() == lakehouse.read("silver.orders").count() == 5
+    assert before.items() <= file_states(lakehouse.bronze.root).items()
+
+
 def test_a_missing_folder_cannot_be_linked(lakehouse, tmp_path):
     with pytest.raises(MissingInputError, match="nowhere does not exist. Put the data there"):
         lakehouse.bronze.link("regions", str(tmp_path / "nowhere"))
