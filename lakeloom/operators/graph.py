@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.operators.combine import union_all
 from lakeloom.operators.joins import fits_broadcast, hot_keys, salted_join
-from lakeloom.sources.scratch import materialize, scratch_folder
+from lakeloom.sources.scratch import materialize
 
 # Hops walked between two writes. More hops save writes but may walk around a cycle in vain.
 _STRIDE = 4
@@ -19,7 +19,7 @@ _STRIDE = 4
 
 def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per origin and node it reaches, with the least number of hops."""
-    return _search(origins, edges, _shortest_per_pair)
+    return _search(origins, edges, ["origin", "node"], _shortest_per_pair)
 
 
 def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
 
     Only the winning origin travels on, so the work grows with the edges and not with pairs of nodes.
     """
-    return _search(origins, edges, _nearest_per_node)
+    return _search(origins, edges, ["node"], _nearest_per_node)
 
 
 def _shortest_per_pair(paths: DataFrame) -> DataFrame:
@@ -39,24 +39,32 @@ def _nearest_per_node(paths: DataFrame) -> DataFrame:
     return best.select("best.origin", "node", "best.hops")
 
 
-def _search(origins: DataFrame, edges: DataFrame, keep_best: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Walk until nothing new is found. New paths are appended to a table on shared storage, so no plan grows."""
-    spark, links = origins.sparkSession, _StoredEdges(edges)
-    folder = scratch_folder(spark, "paths")
-    fresh, depth = origins.distinct().selectExpr("origin", "origin AS node", "0 AS hops"), 0
+def _search(
+    origins: DataFrame, edges: DataFrame, key: list[str], keep_best: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Walk until nothing new is found. ``keep_best`` reduces paths to one per ``key``.
+
+    Every stride stores its paths in a folder of its own, so no plan grows, and shuffles only those. Within
+    a stride a path may come back to a known key. Such detours stop with the stride, and lose in the end.
+    """
+    links, depth = _StoredEdges(edges), 0
+    frontier = origins.distinct().selectExpr("origin", "origin AS node", "0 AS hops")
+    levels, strides = [frontier], []
     while True:
-        fresh.write.parquet(folder, mode="append")
-        found = spark.read.schema(fresh.schema).parquet(folder)
-        frontier = found.where(F.col("hops") == depth)
-        if frontier.isEmpty():
-            return found
-        levels = []
         for _ in range(links.stride):
             # Paths are reduced after every hop, or a row of diamonds would multiply them.
             frontier = keep_best(links.extend(frontier))
             levels.append(frontier)
-        fresh = keep_best(union_all([found, *levels])).where(F.col("hops") > depth)
         depth += links.stride
+        strides.append(materialize(union_all(levels)))
+        found, farthest = union_all(strides), strides[-1].where(F.col("hops") == depth)
+        if farthest.isEmpty():
+            return keep_best(found)
+        known = found.where(F.col("hops") < depth)
+        if fits_broadcast(farthest):
+            # The stored paths are only scanned. Those that match are a subset of the farthest, and so fit too.
+            known = F.broadcast(known.join(F.broadcast(farthest), key, "left_semi").select(key).distinct())
+        frontier, levels = farthest.join(known, key, "left_anti"), []
 
 
 class _StoredEdges:
