@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeloom.audit.inventory import row_counts
 from lakeloom.concurrency import concurrently
 from lakeloom.ingest import full_copy, incremental_copy
+from lakeloom.ingest.history import store_history
 from lakeloom.ingest.landing import land_snapshot
 from lakeloom.ingest.mirror import mirror_table
 from lakeloom.operators.combine import stack
@@ -73,6 +74,13 @@ def mirror_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica.read()
 
 
+def mirror_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every customer with its validity period, to look up past owners, countries and tiers."""
+    history = KeyedTable(spark, scratch_folder(spark, "customer-history"), ["customer_id", "version_no"])
+    store_history(Extract(spark, data_dir), "customers", history)
+    return history.read()
+
+
 def mirror_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live product catalog, read through a Bronze link to its mirror."""
     replica = KeyedTable(spark, scratch_folder(spark, "products"), ["product_id"])
