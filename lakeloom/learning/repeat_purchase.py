@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from lakeloom.sources.scratch import materialize
 
+# How many standard errors a short history's link between silence and lapsing needs to be believed.
+_LEAST_EVIDENCE = 3
 _LOOKBACK_DAYS = (30, 90, 180, 365)
 _FEATURES = {
     "years_silent": "days_silent / 365",
@@ -26,41 +28,65 @@ def backtest_repeat_purchase(orders: DataFrame, horizon_days: int = 90) -> DataF
     """Predict, as of ``horizon_days`` before the latest order, who orders again; show what really happened.
 
     The model learns from the same question asked one horizon earlier, whose answers were all known at
-    the cutoff. Later orders decide ``bought_again`` and nothing else.
+    the cutoff. Later orders decide ``bought_again`` and nothing else. If that would leave less than half of the
+    known orders to describe the customers, the earlier question gets a shorter horizon and a simpler model.
+    Its probabilities err on the low side, since so short a history cannot tell rare buyers from lapsed ones.
     """
     dated = materialize(orders.selectExpr("customer_id", "unix_date(order_date) AS day").dropna())
     cutoff = (dated.agg(F.max("day")).first()[0] or 0) - horizon_days
-    histories = materialize(_histories(dated, [cutoff - horizon_days, cutoff], horizon_days))
+    median_age = dated.where(F.col("day") <= cutoff).agg(F.median(cutoff - F.col("day"))).first()[0]
+    training_days = min(horizon_days, max(int(median_age or 0), 1))
+    histories = materialize(_histories(dated, {cutoff - training_days: training_days, cutoff: horizon_days}))
     examples = histories.selectExpr("*", *[f"{formula} AS {name}" for name, formula in _FEATURES.items()])
 
-    scored = _fit_and_score(examples.where(F.col("as_of") < cutoff), examples.where(F.col("as_of") == cutoff))
+    training, current = examples.where(F.col("as_of") < cutoff), examples.where(F.col("as_of") == cutoff)
+    features = _usable_features(training, recency_only=training_days < horizon_days)
+    scored = _by_model(training, current, features) if features else _by_silence(current)
     return scored.selectExpr(
         "customer_id", "date_from_unix_date(as_of - days_silent) AS last_known_order", "bought_again", "probability"
     )
 
 
-def _histories(dated: DataFrame, as_of_days: list[int], horizon_days: int) -> DataFrame:
-    """Per customer known at each as-of day: their past up to it, and whether they ordered in the horizon."""
-    viewed = dated.withColumn("as_of", F.explode(F.lit(as_of_days)))
+def _histories(dated: DataFrame, horizons: dict[int, int]) -> DataFrame:
+    """Per customer known at each as-of day: their past up to it, and whether they ordered within its horizon."""
+    views = F.map_from_arrays(F.lit(list(horizons)), F.lit(list(horizons.values())))
+    viewed = dated.select("*", F.explode(views).alias("as_of", "horizon"))
     age = F.when(F.col("day") <= F.col("as_of"), F.col("as_of") - F.col("day"))
     return viewed.groupBy("customer_id", "as_of").agg(
         F.min(age).alias("days_silent"),
         F.max(age).alias("days_known"),
         F.count(age).alias("orders"),
         *[F.count_if(age < days).alias(f"orders_{days}") for days in _LOOKBACK_DAYS],
-        F.bool_or((F.col("day") - F.col("as_of")).between(1, horizon_days)).alias("bought_again"),
+        F.bool_or((F.col("day") - F.col("as_of")).between(1, F.col("horizon"))).alias("bought_again"),
     ).where("orders > 0")
 
 
-def _fit_and_score(training: DataFrame, current: DataFrame) -> DataFrame:
+def _usable_features(training: DataFrame, recency_only: bool) -> list[str]:
+    """The features that the training rows can teach; none if all of them have the same outcome.
+
+    In a short history, counts and ages at the cutoff lie far outside those of the training day. Only the
+    silence carries over, and only if longer silences clearly came with fewer orders.
+    """
+    link = F.expr("try_divide(covar_pop(log_days_silent, double(bought_again)), stddev_pop(log_days_silent))")
     spreads = [F.max(name) > F.min(name) for name in _FEATURES]
-    total, repeaters, *varies = training.agg(F.count("*"), F.count_if("bought_again"), *spreads).first()
+    total, repeaters, trend, *varies = training.agg(F.count("*"), F.count_if("bought_again"), link, *spreads).first()
+    if repeaters in (0, total):
+        return []
+    if recency_only:
+        standard_error = (repeaters * (total - repeaters) / total**3) ** 0.5
+        return ["log_days_silent"] if (trend or 0) < -_LEAST_EVIDENCE * standard_error else []
     # A constant feature cannot be told from the intercept, and would keep the fit from converging.
-    useful = list(compress(_FEATURES, varies))
-    if repeaters in (0, total) or not useful:
-        # There is nothing to tell customers apart by, so everyone gets the smoothed rate.
-        return current.withColumn("probability", F.lit((repeaters + 1) / (total + 2)))
+    return list(compress(_FEATURES, varies))
+
+
+def _by_model(training: DataFrame, current: DataFrame, features: list[str]) -> DataFrame:
     # With this few features, Newton steps need a handful of passes where a gradient method needs dozens.
     regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2, predictionCol="probability")
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=useful, outputCol="features"), regression])
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), regression])
     return pipeline.fit(training.withColumn("label", F.col("bought_again").cast("double"))).transform(current)
+
+
+def _by_silence(current: DataFrame) -> DataFrame:
+    """With nothing to learn from, the odds are even at the median silence, and fall in proportion beyond it."""
+    usual = 1 + (current.agg(F.median("days_silent")).first()[0] or 0)
+    return current.withColumn("probability", usual / (usual + 1 + F.col("days_silent")))

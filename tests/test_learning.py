@@ -1,6 +1,6 @@
 """The models beat simple baselines on held-out rows, and never see those rows' outcomes."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -82,6 +82,26 @@ def test_orders_after_the_cutoff_do_not_feed_the_prediction(spark, orders, backt
     assert dict(rows_of(blind, "customer_id", "probability")) == pytest.approx(chances, abs=1e-6)
 
 
+def made_up_history(days: int, orders_each: int) -> list[tuple]:
+    """Of 4,000 customers, every other one stays active. The rest stop at some day before the cutoff."""
+    chance, cutoff, history = np.random.default_rng(days), days - HELD_OUT.days, []
+    for number in range(4000):
+        last = cutoff - min(chance.poisson(cutoff / 8), cutoff) if number % 2 else chance.integers(cutoff + 1)
+        order_days = [last, *chance.integers(last + 1, size=orders_each - 1), *[days] * (number % 2)]
+        history += [(str(number), date(2026, 1, 1) + timedelta(int(day))) for day in order_days]
+    return history
+
+
+@pytest.mark.parametrize(("days", "orders_each"), [(120, 5), (170, 5), (185, 5), (170, 1), (95, 2)])
+def test_short_histories_are_predicted_as_well_as_by_recency_and_better_than_by_a_constant(spark, days, orders_each):
+    history = frame(spark, "customer_id string, order_date date", made_up_history(days, orders_each))
+    result = backtest_repeat_purchase(history).toArrow().to_pandas(date_as_object=False)
+    outcomes = result.bought_again
+    by_recency = area_under_curve(result.last_known_order, outcomes)
+    assert by_recency >= 0.7 and area_under_curve(result.probability, outcomes) >= by_recency - 0.01
+    assert ((result.probability - outcomes) ** 2).mean() < outcomes.var(ddof=0)
+
+
 @pytest.fixture(scope="module")
 def tickets(medium_extract):
     query = """
