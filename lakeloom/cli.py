@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +25,12 @@ from lakeloom.plans.refresh import run_refresh
 from lakeloom.plans.stages import STAGE_SECONDS, run_stages
 from lakeloom.registry import all_queries
 from lakeloom.reports.pages import PAGES
-from lakeloom.security.owners import USER
-from lakeloom.security.policy import PERSONAS, Access, SecuredTables
+from lakeloom.security.owners import USER, OwnAccounts
+from lakeloom.security.policy import PERSONAS, STATIC_ROLE, US_ONLY, Access, SecuredTables
 from lakeloom.session import build_session
 from lakeloom.sources import TableSource
 from lakeloom.sources.extract import Extract
+from lakeloom.sources.jdbc import JdbcSource, Split
 from lakeloom.sources.lakehouse import Lakehouse
 from lakeloom.sources.schemas import BRONZE
 from lakeloom.streaming.jobs import LIVE_TABLES
@@ -36,6 +38,7 @@ from lakeloom.streaming.jobs import LIVE_TABLES
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 _STAGE_TABLES = {"Silver": SILVER_TABLES, "Gold": GOLD_TABLES}
+_PERSONAS = {**{persona: Access.of_roles([persona]) for persona in PERSONAS}, STATIC_ROLE: US_ONLY}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -72,6 +75,9 @@ def _seed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _copy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Copy transactional tables into Bronze: whole, or what lies past the high-water mark."""
     source, bronze = Extract(spark, options.extract, stored_types=True), _lakehouse(spark, options).bronze
+    if options.extract.startswith("jdbc:"):
+        splits = {table: Split(column, low, high, int(parts)) for table, column, low, high, parts in options.split}
+        source = JdbcSource(spark, options.extract, splits, _properties(options.connection))
     if not options.incremental:
         return load_report(bronze, full_load(source, bronze, options.tables))
     for table in options.tables:
@@ -143,12 +149,27 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return all_queries()[options.query](spark, options.extract)
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the folders that no table reads any more, for the storage's expiry job."""
+    lakehouse, tables = _lakehouse(spark, options), BRONZE_TABLES + SILVER_TABLES + GOLD_TABLES
+    folders = [(table, folder) for table in tables for folder in lakehouse.superseded_folders(table)]
+    return spark.createDataFrame(folders, "table_name string, folder string")
+
+
+def _properties(path: str | None) -> dict[str, str]:
+    lines = Path(path).read_text(encoding="utf-8").splitlines() if path else []
+    return dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
+
+
 def _lakehouse(spark: SparkSession, options: argparse.Namespace) -> Lakehouse:
     return Lakehouse.under(spark, options.root, options.format)
 
 
 def _gold(spark: SparkSession, options: argparse.Namespace) -> TableSource:
-    roles = [Access.of_roles([options.persona])] if options.persona else []
+    roles = [_PERSONAS[options.persona]] if options.persona else []
+    if options.user:
+        user, extract = options.user
+        roles.append(OwnAccounts(Extract(spark, extract).read("account_owner_map"), user))
     return SecuredTables(_lakehouse(spark, options).gold, roles)
 
 
@@ -164,7 +185,10 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--format", default="parquet", help="the table format of the layers")
     extract.add_argument("extract", help="the folder of the source tables")
     staged.add_argument("--stage-seconds", type=float, default=STAGE_SECONDS, help="time limit per stage, 0 for none")
-    secured.add_argument("--persona", choices=PERSONAS, help="see only what this persona may see")
+    secured.add_argument("--persona", choices=_PERSONAS, help="see only what this persona or static role may see")
+    secured.add_argument(
+        "--user", nargs=2, metavar=("NAME", "EXTRACT"), help="see only this user's accounts in the extract's owner map"
+    )
 
     parser = argparse.ArgumentParser(prog="lakeloom", description=__doc__)
     commands = parser.add_subparsers(dest="name", required=True)
@@ -179,7 +203,17 @@ def _parser() -> argparse.ArgumentParser:
         seed.add_argument(f"--{size}", type=int, default=getattr(SyntheticSnapshot, size), help=f"how many {size}")
     seed.add_argument("--replace", action="store_true", help="overwrite what Bronze holds")
 
-    copy = add("copy", _copy, stored, extract)
+    copy = add("copy", _copy, stored)
+    copy.add_argument("extract", help="the folder of the source tables, or the JDBC URL of their database")
+    copy.add_argument("--connection", help="a file of key=value lines for the JDBC driver, such as user and password")
+    copy.add_argument(
+        "--split",
+        nargs=5,
+        action="append",
+        default=[],
+        metavar=("TABLE", "COLUMN", "LOW", "HIGH", "PARTS"),
+        help="read a database table in parallel, in ranges of a column",
+    )
     copy.add_argument("--tables", nargs="+", choices=TRANSACTIONAL_TABLES, default=TRANSACTIONAL_TABLES)
     copy.add_argument("--incremental", action="store_true", help="work through the nightly runs that are still to do")
 
@@ -210,6 +244,8 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("user", help="the asker's principal name")
     ask.add_argument("questions", nargs="*", help="by default, the starter questions")
 
+    add("superseded", _superseded, stored)
+
     query = add("query", _query, extract)
     query.add_argument("query", choices=all_queries(), metavar="query", help="one of the names that 'list' shows")
 

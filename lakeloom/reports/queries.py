@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.medallion.gold import CUSTOMER_360
 from lakeloom.metrics.model import MetricModel
-from lakeloom.reports import pages, questions
+from lakeloom.reports import pages, questions, viewers
 from lakeloom.reports.pages import CUSTOMER_PAGE, EXECUTIVE_PAGE, SUPPORT_PAGE
 from lakeloom.sources.extract import Extract
 
@@ -89,6 +89,12 @@ def report_support_cross_filter(spark: SparkSession, data_dir: str) -> DataFrame
     return pages.every_click(MetricModel.of_extract(spark, data_dir), figures, "tickets_by_industry")
 
 
+def report_view_as(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer charts, slicers and cards as each mapped user and the static United States role see them."""
+    owner_map = Extract(spark, data_dir).read("account_owner_map")
+    return viewers.visuals_per_viewer(MetricModel.of_extract(spark, data_dir), owner_map)
+
+
 def ask_sales_by_region_this_year(spark: SparkSession, data_dir: str, *, year: int | None = None) -> DataFrame:
     """How much did each region sell in ``year``, by default the latest year with sales?"""
     return questions.sales_by_region(MetricModel.of_extract(spark, data_dir), year)

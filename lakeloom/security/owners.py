@@ -14,6 +14,7 @@ from lakeloom.operators.joins import broadcast_if_small
 
 USER = "user_principal_name"
 OWNER = "account_owner"
+OWNER_ROLE = "Account Owner"
 
 
 def grants(owner_map: DataFrame) -> DataFrame:

@@ -66,6 +66,7 @@ class Access:
 
 
 # The model's static role: home-country customers only, with nothing masked or denied.
+STATIC_ROLE = "US Only"
 US_ONLY = Access(home_only=True)
 
 

@@ -8,6 +8,9 @@ from lakeloom.medallion.gold import CUSTOMER_360
 from lakeloom.operators.combine import stack
 from lakeloom.security.policy import DENIED_COLUMN, MASKED_COLUMN, MASKED_TAG, PERSONAS, Access
 
+# What a masked name may look like: at most its first three characters, and the padding.
+_MASKED_NAME = r"(?s)\A(.{3})?\*{4}\z"
+
 
 def view_name(persona: str) -> str:
     """The name of a persona's view, such as ``customer_360_for_analysts``."""
@@ -22,13 +25,17 @@ def publish_views(profiles: DataFrame, row_policy_on: bool = True) -> None:
 
 
 def inspect_views(spark: SparkSession) -> DataFrame:
-    """What each persona gets, read from the views as they are published at this call."""
+    """What each persona gets, read from the views as they are published at this call.
+
+    Names count as masked only if the view says so and none of its values shows more than a mask would.
+    """
+    none_shown = F.count_if(~F.col(MASKED_COLUMN).rlike(_MASKED_NAME)) == 0
 
     def inspect(view: DataFrame) -> DataFrame:
         return view.agg(
             F.count("*").alias("visible_rows"),
             exact_sum("lifetime_sales").alias("visible_sales"),
-            F.lit(MASKED_TAG in view.schema[MASKED_COLUMN].metadata).alias("names_masked"),
+            (none_shown & F.lit(MASKED_TAG in view.schema[MASKED_COLUMN].metadata)).alias("names_masked"),
             F.lit(DENIED_COLUMN in view.columns).alias("tier_readable"),
         )
 

@@ -53,14 +53,20 @@ def cluster_sized(set_conf) -> None:
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+def _sample_extract(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample extract {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_extract() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_extract("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_extract() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_extract("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -4,8 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakeloom.cli import main
+from lakeloom.plans.build import GOLD_TABLES
 from lakeloom.registry import all_queries
-from tests.support import file_states, rows_of
+from lakeloom.sources.jdbc import JdbcSource
+from tests.rows import grant
+from tests.support import file_states, rows_of, write_extract
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -41,6 +44,33 @@ def test_a_report_takes_filters_and_a_persona(run, root):
     assert rows_of(run("report", root, "country_slicer", "--persona", "Analysts")) == [("United States",)]
 
 
+def test_reports_and_sql_take_a_user_or_the_static_role(run, root, tmp_path):
+    # The sign-ins are made up for the test.
+    ((owner,),) = rows_of(run("sql", root, "SELECT min(account_owner) AS owner FROM customer_360"))
+    extract, owners = write_extract(tmp_path, {"account_owner_map": [grant(owner, "ann")]}), "account_owner"
+    assert rows_of(run("report", root, "lifetime_by_owner", "--user", "ann", extract), owners) == [(owner,)]
+    assert set(rows_of(run("sql", root, "SELECT * FROM customer_360", "--user", "ann", extract), owners)) == {(owner,)}
+    assert rows_of(run("report", root, "support_detail", "--user", "nobody", extract)) == []
+    assert rows_of(run("report", root, "order_count", "--user", "nobody", extract)) == [(100,)]
+    assert rows_of(run("report", root, "country_slicer", "--persona", "US Only")) == [("United States",)]
+
+
+def test_a_copy_can_name_a_database(run, business, tmp_path, monkeypatch):
+    # The address and the password are made up, and the small business stands in for the database.
+    seen = []
+
+    def read(source: JdbcSource, table: str):
+        seen.append(source.options(table))
+        return business.read(table)
+
+    monkeypatch.setattr(JdbcSource, "read", read)
+    (tmp_path / "connection").write_text("# sales\nuser=reader\npassword=not=a-secret\n")
+    split = ("--split", "orders", "order_date", "2024-01-01", "2027-01-01", 8)
+    database = ("jdbc:postgresql://db.test.example/sales", "--connection", tmp_path / "connection", *split)
+    assert rows_of(run("copy", tmp_path / "lake", *database, "--tables", "orders"), "bronze_rows") == [(6,)]
+    assert {"url": database[0], "password": "not=a-secret", "numPartitions": "8"}.items() <= seen[0].items()
+
+
 def test_sql_is_printed(root, capsys):
     assert main(["sql", str(root), "SELECT total_orders FROM executive_kpis"]) == 0
     assert "|100 " in capsys.readouterr().out
@@ -97,6 +127,7 @@ def test_one_stage_can_be_run_alone(run, root):
     before = file_states(root / "silver")
     assert ("gold.customer_360", 20) in rows_of(run("build", root, "--only", "Gold"))
     assert file_states(root / "silver") == before
+    assert set(rows_of(run("superseded", root), "table_name")) == set(zip(GOLD_TABLES))
 
 
 def test_a_failure_is_explained_and_sets_the_exit_code(tmp_path, capsys):

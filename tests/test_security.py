@@ -8,9 +8,9 @@ from lakeloom.errors import ModelError
 from lakeloom.medallion.gold import CUSTOMER_360
 from lakeloom.metrics.measures import measures_of
 from lakeloom.metrics.model import MetricModel
-from lakeloom.security import owners
+from lakeloom.security import owners, policy
 from lakeloom.security.policy import US_ONLY, Access, SecuredTables, access_audit, access_per_user
-from lakeloom.security.queries import role_account_owner_rows
+from lakeloom.security.queries import publish_secured_views, role_account_owner_rows
 from lakeloom.security.views import publish_views
 from tests.small_business import SMALL_BUSINESS
 from tests.support import rows_of
@@ -52,6 +52,15 @@ def test_switching_the_row_policy_lifts_nothing_else(spark, profiles, row_policy
     assert rows_of(spark.table("customer_360_for_salesmanagers")) == rows_of(profiles)
 
 
+def test_the_inspection_notices_a_broken_mask(spark, odd_extract, monkeypatch):
+    def masked_personas() -> set[tuple]:
+        return set(rows_of(publish_secured_views(spark, odd_extract).where("names_masked"), "persona"))
+
+    assert masked_personas() == {("Analysts",)}
+    monkeypatch.setattr(policy, "partial_mask", lambda column: F.concat(column, F.lit("****")))
+    assert masked_personas() == set()
+
+
 def test_a_denial_wins_over_other_roles(profiles, business):
     assert rows_of(access_audit(profiles, business.read("role_members"))) == [
         ("analyst", 3, 320.0, True, False),
