@@ -1,121 +1,184 @@
 """Answers to a whole table of questions at once, each within its asker's rights.
 
 Gold is not queried per question or per user. It is subtotalled once for every breakdown that was asked
-for and every audience that the security rules know. Questions then join those few rows.
+for and every audience that the security rules know, and questions join those few rows. Customers are
+ranked once per audience in the same way.
+
+An answer is made of *lists*, each ordered by one measure. A question with a ranking word has one list that
+shows all its measures; any other has a list per measure. A list may hold every customer, so none is ever
+numbered in a single task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakeloom.assistant import audiences
 from lakeloom.assistant.audiences import AUDIENCE, VISIBILITY, for_each_audience
 from lakeloom.assistant.reading import CUSTOMER, OVERALL, filter_term, glossary, plain_text, read_questions
+from lakeloom.assistant.vocabulary import ASKABLE, DERIVED_COLUMNS, askable_of
 from lakeloom.functions.text import partial_mask
 from lakeloom.medallion.gold import CUSTOMER_360, SALES_SUMMARY
-from lakeloom.metrics.measures import MEASURES, look_up, measures_of, subtotal_columns, totals_of
+from lakeloom.metrics.measures import subtotal_columns, totals_of
 from lakeloom.operators.combine import union_all
 from lakeloom.operators.joins import dimension_join
-from lakeloom.operators.ranking import RANK, top_per_group
+from lakeloom.operators.ranking import RANK, rank_per_group, top_per_group
 from lakeloom.security.owners import USER
 from lakeloom.security.policy import MASKED_COLUMN
 from lakeloom.sources import TableSource
 from lakeloom.sources.scratch import materialize
 
 _BREAKDOWN = ["dimension", "filters"]
-_REQUEST = [USER, "question", "measure", *_BREAKDOWN, "descending", "top"]
+_RANKING = [*_BREAKDOWN, "rank_by", "descending"]
+# What the entries of a list need to know about it.
+_LIST = ["list_no", "rank_by", "measures", "descending", "top"]
+_PAGE_ROWS = 100
 
 
 def answer_questions(
     questions: DataFrame, gold: TableSource, role_members: DataFrame, owner_map: DataFrame
 ) -> DataFrame:
-    """Answer each distinct pair of ``user_principal_name`` and ``question`` from the stored Gold tables.
+    """Answer each distinct row of ``user_principal_name``, ``question`` and, if there is one, ``question_id``.
 
     An answer has one row per ``measure`` and ``dimension_value``, numbered by ``rank_no``, and names the
-    ``filters`` it applied. If nothing visible matches, it has one row without a ``dimension_value``. A
-    question that is not answered has one row, whose ``refusal`` says why.
+    ``filters`` it applied. It is cut short only where the question gives a count. If nothing visible matches,
+    it has one row without a ``dimension_value``. A question that is not answered has one row, whose
+    ``refusal`` says why.
     """
-    asked = questions.select(USER, F.coalesce("question", F.lit("")).alias("question")).distinct()
+    asking = [column for column in ("question_id", USER, "question") if column in questions.columns]
+    asked = questions.select(*asking).fillna("", "question").distinct().withColumn("asking_hash", F.xxhash64(*asking))
     readings = materialize(read_questions(asked, glossary(gold)))
-    requests = dimension_join(asked, readings, "question", "inner", row_id=USER)
+    requests = dimension_join(asked, readings, "question", "inner", row_id="asking_hash")
     requests = audiences.vetted(requests, role_members, owner_map)
 
-    figures = _figures(requests.where("refusal IS NULL"), gold, owner_map, _distinct_shapes(readings))
-    refused = requests.select(USER, "question", "refusal").dropna(subset="refusal")
-    return union_all([_ranked(figures), refused]).select(
-        USER, "question", "measure", *_BREAKDOWN, RANK, "dimension_value", MASKED_COLUMN, "measure_value", "refusal"
+    lists = materialize(_lists(requests.where("refusal IS NULL")))
+    ranked = rank_per_group(_entries(lists, gold, owner_map), "list_no", _best_first())
+    filled = _with_entries(lists, ranked.where(_within_top()).drop(*_LIST[1:], "rank_value"))
+    figures = F.inline(F.arrays_zip("measures", "figures")).alias("measure", "measure_value")
+    refused = requests.select(*asking, "refusal").dropna(subset="refusal")
+    return union_all([filled.select("*", figures), refused]).select(
+        *asking, "measure", *_BREAKDOWN, RANK, "dimension_value", MASKED_COLUMN, "measure_value", "refusal"
     )
 
 
-def _distinct_shapes(readings: DataFrame) -> list[Row]:
-    """The kinds of request that occur. They name columns and no values, so the vocabulary bounds their number."""
-    answerable = readings.where("refusal IS NULL").withColumn("measure", F.explode("measures"))
-    kinds = answerable.groupBy("measure", "dimension", "filter_columns", "descending")
-    return kinds.agg(F.max("top").alias("top")).collect()
-
-
-def _figures(requests: DataFrame, gold: TableSource, owner_map: DataFrame, shapes: Sequence[Row]) -> DataFrame:
-    """The rows that may be in each answer. ``found`` is null where an audience has nothing to show."""
-    wanted = requests.withColumn("measure", F.explode("measures"))
-    on_sales = wanted.where(F.col("measure").isin(measures_of(SALES_SUMMARY)))
-    on_customers = wanted.where(F.col("measure").isin(measures_of(CUSTOMER_360)))
-    on_customers = audiences.audiences_of_askers(on_customers, owner_map)
-    profiles = audiences.with_visibility(gold.read(CUSTOMER_360))
-    return union_all(
-        [
-            _group_figures(on_sales, gold.read(SALES_SUMMARY), SALES_SUMMARY, shapes),
-            _group_figures(on_customers.where(F.col("dimension") != CUSTOMER), profiles, CUSTOMER_360, shapes),
-            _customer_figures(on_customers.where(F.col("dimension") == CUSTOMER), profiles, shapes),
-        ]
+def _lists(requests: DataFrame) -> DataFrame:
+    ranked = requests.where("rank_by IS NOT NULL")
+    per_measure = requests.where("rank_by IS NULL").withColumn("rank_by", F.explode("measures"))
+    lists = ranked.unionByName(per_measure.withColumn("measures", F.array("rank_by")))
+    return lists.withColumn("list_no", F.monotonically_increasing_id())
+
+
+def _with_entries(lists: DataFrame, entries: DataFrame) -> DataFrame:
+    """Join lists to their ranked entries page by page, so a long one stays spread. An empty list gets one row."""
+    paged = entries.withColumn("page", F.expr(f"({RANK} - 1) DIV {_PAGE_ROWS}"))
+    pages = paged.where(F.col(RANK) % _PAGE_ROWS == 1).select("list_no", "page")
+    rows = lists.join(pages, "list_no", "left").join(paged, ["list_no", "page"], "left")
+    of_nobody = F.transform("measures", lambda name: F.when(name == "customer_count", 0.0))
+    return rows.fillna(1, RANK).withColumn("figures", F.coalesce("figures", of_nobody))
+
+
+def _entries(lists: DataFrame, gold: TableSource, owner_map: DataFrame) -> DataFrame:
+    """The rows that may be in each list, with their ``rank_value`` and the ``figures`` of the list's measures."""
+    # The kinds of request name columns and no values, so the vocabulary bounds their number.
+    kinds = lists.groupBy("dimension", "filter_columns", "rank_by", "descending")
+    shapes = kinds.agg(_longest_top()).collect()
+    summary, profiles = (gold.read(table).withColumns(_derived(table)) for table in (SALES_SUMMARY, CUSTOMER_360))
+    profiles = audiences.with_visibility(profiles)
+    of_groups, per_audience = F.col("dimension") != CUSTOMER, audiences.audiences_of_askers(lists, owner_map)
+    totals = [
+        _group_totals(lists.where(of_groups), summary, SALES_SUMMARY, shapes),
+        _group_totals(per_audience.where(of_groups), profiles, CUSTOMER_360, shapes),
+    ]
+    # A group is listed if the measure that orders the list has a figure for it.
+    groups = union_all(totals).groupBy(*_LIST, "dimension_value").agg(
+        F.bool_or("orders_list").alias("listed"), *[m.of_subtotals().alias(m.name) for m in ASKABLE.values()]
     )
-
-
-def _group_figures(requests: DataFrame, rows: DataFrame, table: str, shapes: Sequence[Row]) -> DataFrame:
-    """Each request's measure for each of its groups."""
-    measures = look_up(measures_of(table))
-    asked = {(s.dimension, tuple(s.filter_columns)) for s in shapes if MEASURES[s.measure].table == table}
-    breakdowns = sorted({(OVERALL, ()), *[pair for pair in asked if pair[0] != CUSTOMER]})
+    entries = [_as_entries(groups.where("listed"), ASKABLE, F.lit(None).cast("string"))]
+    if of_customers := [shape for shape in shapes if shape.dimension == CUSTOMER]:
+        entries.append(_customer_entries(per_audience.where(~of_groups), profiles, of_customers))
+    return union_all(entries)
+
+
+def _group_totals(lists: DataFrame, rows: DataFrame, table: str, shapes: Sequence[Row]) -> DataFrame:
+    """For the lists with a measure of ``table``, the subtotals of each group, per audience if the table is guarded."""
+    names = askable_of(table)
+    measures = [ASKABLE[name] for name in names]
+    usable = {OVERALL, *rows.columns} - {CUSTOMER}
+    asked = {(s.dimension, tuple(s.filter_columns)) for s in shapes if {s.dimension, *s.filter_columns} <= usable}
+    breakdowns = sorted({(OVERALL, ()), *asked})
     grain = {column for dimension, filtered in breakdowns for column in (dimension, *filtered)} - {OVERALL}
     if table == CUSTOMER_360:
         per_owner = rows.groupBy(*sorted(grain.union(VISIBILITY))).agg(*subtotal_columns(measures))
-        subtotals, match_on = for_each_audience(per_owner), _BREAKDOWN + AUDIENCE
+        subtotals, match = for_each_audience(per_owner), _match_key(_BREAKDOWN + AUDIENCE)
     else:
-        subtotals, match_on = rows.groupBy(*sorted(grain)).agg(*subtotal_columns(measures)), _BREAKDOWN
+        subtotals, match = rows.groupBy(*sorted(grain)).agg(*subtotal_columns(measures)), _match_key(_BREAKDOWN)
 
     spread = subtotals.select("*", F.inline(F.array([F.struct(_breakdown(*pair)) for pair in breakdowns])))
     totals = [total.of_subtotals().alias(total.name) for total in totals_of(measures)]
-    cells = spread.groupBy(*match_on, "dimension_value").agg(*totals, F.lit(True).alias("found"))
-    requested = F.coalesce(*[F.when(F.col("measure") == m.name, m.of_subtotals().cast("double")) for m in measures])
-    groups = requests.join(cells, match_on, "left").groupBy(*_REQUEST, "dimension_value")
-    return groups.agg(requested.alias("measure_value"), F.bool_or("found").alias("found"))
+    cells = materialize(spread.groupBy(match, "dimension_value").agg(*totals))
+    wanting = lists.where(F.arrays_overlap("measures", F.lit(names)))
+    wanting = wanting.select(*_LIST, match, F.col("rank_by").isin(names).alias("orders_list"))
+    return dimension_join(wanting, cells, "match", "inner", row_id="list_no")
 
 
-def _customer_figures(requests: DataFrame, profiles: DataFrame, shapes: Sequence[Row]) -> DataFrame:
-    """The customers that can be in each request's top list.
+def _customer_entries(lists: DataFrame, profiles: DataFrame, shapes: Sequence[Row]) -> DataFrame:
+    """The customers that can be in each list.
 
-    An asker's best customers are among the best of the asker's audiences, and theirs among the best of
-    each owner. Only those leave the scan, so the customers are never repeated per asker.
+    An asker's best customers are among the best of the asker's audiences. So customers are ranked once per
+    audience, and only as many as a list can show are repeated for it.
     """
-    shapes = [shape for shape in shapes if shape.dimension == CUSTOMER]
-    if not shapes:
-        return requests.select(*_REQUEST, F.lit(None).cast("string").alias(MASKED_COLUMN))
-    entries = [
-        F.struct(
-            *_breakdown(CUSTOMER, shape.filter_columns),
-            F.lit(shape.measure).alias("measure"),
-            F.lit(shape.descending).alias("descending"),
-            MEASURES[shape.measure].of_one_row().cast("double").alias("measure_value"),
-        )
-        for shape in shapes
-    ]
-    ranking, longest = [*_BREAKDOWN, "measure", "descending"], max(shape.top for shape in shapes)
-    candidates = profiles.select(*VISIBILITY, MASKED_COLUMN, F.inline(F.array(entries)), F.lit(True).alias("found"))
-    per_owner = top_per_group(candidates, ranking + VISIBILITY, _best_first(), longest)
-    per_audience = top_per_group(for_each_audience(per_owner), ranking + AUDIENCE, _best_first(), longest)
+    figures = {name: ASKABLE[name].of_one_row().cast("double") for name in askable_of(CUSTOMER_360)}
+    customers = profiles.withColumns(figures)
+
+    def candidates(some_shapes: Sequence[Row]) -> DataFrame:
+        placings = [
+            F.struct(
+                *_breakdown(CUSTOMER, shape.filter_columns),
+                F.lit(shape.rank_by).alias("rank_by"),
+                F.lit(shape.descending).alias("descending"),
+                F.col(shape.rank_by).alias("rank_value"),
+            )
+            for shape in some_shapes
+        ]
+        return customers.select(*VISIBILITY, MASKED_COLUMN, *figures, F.inline(F.array(placings)))
+
+    # Spark can cut short lists before the shuffle. Longer ones go into the ranking whole.
+    limit = int(lists.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    short = [shape for shape in shapes if shape.top is not None and shape.top <= limit]
+    parts = [candidates(long)] if (long := [shape for shape in shapes if shape not in short]) else []
+    if short:
+        parts.append(top_per_group(candidates(short), _RANKING + VISIBILITY, _best_first(), max(s.top for s in short)))
+
+    match = _match_key(_RANKING + AUDIENCE)
+    wanting = materialize(lists.select(*_LIST, "names_masked", match))
+    offered = for_each_audience(union_all(parts))
+    offered = offered.select(match, "descending", "rank_value", "dimension_value", MASKED_COLUMN, *figures)
+    demand = wanting.groupBy("match").agg(_longest_top())
+    wanted = dimension_join(offered, demand, "match", "inner", row_id="dimension_value")
+    best = rank_per_group(wanted, "match", _best_first()).where(_within_top()).drop("descending", "top", "rank_value")
+    listed = dimension_join(best, wanting, "match", "inner", row_id=RANK).where(_within_top())
     name = F.when(F.col("names_masked"), partial_mask(MASKED_COLUMN)).otherwise(F.col(MASKED_COLUMN))
-    listed = requests.join(per_audience, ranking + AUDIENCE, "left")
-    return listed.select(*_REQUEST, "dimension_value", name.alias(MASKED_COLUMN), "measure_value", "found")
+    return _as_entries(listed, figures, name)
+
+
+def _as_entries(rows: DataFrame, measures: Collection[str], customer_name: Column) -> DataFrame:
+    """From rows with a column per measure, pick the figures that each list needs."""
+
+    def figure(wanted: Column) -> Column:
+        return F.coalesce(*[F.when(wanted == name, F.col(name).cast("double")) for name in measures])
+
+    return rows.select(
+        *_LIST,
+        "dimension_value",
+        customer_name.alias(MASKED_COLUMN),
+        figure(F.col("rank_by")).alias("rank_value"),
+        F.transform("measures", figure).alias("figures"),
+    )
+
+
+def _derived(table: str) -> dict[str, Column]:
+    return {name: F.expr(formula) for name, formula in DERIVED_COLUMNS[table].items()}
 
 
 def _breakdown(dimension: str, filter_columns: Sequence[str]) -> list[Column]:
@@ -129,13 +192,20 @@ def _breakdown(dimension: str, filter_columns: Sequence[str]) -> list[Column]:
     ]
 
 
-def _ranked(figures: DataFrame) -> DataFrame:
-    """Number the rows of each answer and keep as many as were asked for. An empty answer keeps one."""
-    answer = Window.partitionBy(USER, "question", "measure").orderBy(F.asc_nulls_last("found"), *_best_first())
-    within_top = F.col("found") & (F.col(RANK) <= F.coalesce("top", RANK))
-    return figures.withColumn(RANK, F.row_number().over(answer)).where(within_top | (F.col(RANK) == 1))
+def _match_key(columns: Sequence[str]) -> Column:
+    """Several columns as the one key that a salted join needs. It is null if any of them is."""
+    return F.concat(*[F.concat(F.col(column).cast("string"), F.lit("|")) for column in columns]).alias("match")
+
+
+def _longest_top() -> Column:
+    """An aggregate over lists. A null ``top`` asks for all rows, and so beats any number."""
+    return F.when(F.count("top") == F.count("*"), F.max("top")).alias("top")
+
+
+def _within_top() -> Column:
+    return F.col(RANK) <= F.coalesce("top", RANK)
 
 
 def _best_first() -> list[Column]:
-    signed = F.round("measure_value", 6) * F.when(F.col("descending"), -1).otherwise(1)
+    signed = F.round("rank_value", 6) * F.when(F.col("descending"), -1).otherwise(1)
     return [signed.asc_nulls_last(), F.asc_nulls_last("dimension_value")]

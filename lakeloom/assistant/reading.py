@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.assistant import vocabulary
-from lakeloom.assistant.vocabulary import TABLE_DIMENSIONS, Kind
+from lakeloom.assistant.vocabulary import AT_CUSTOMER_GRAIN, TABLE_DIMENSIONS, Kind, askable_of
 from lakeloom.medallion.gold import CUSTOMER_360, CUSTOMER_SLICES, SALES_SUMMARY
-from lakeloom.metrics.measures import measures_of
+from lakeloom.metrics.measures import MEASURES
 from lakeloom.operators.combine import union_all
 from lakeloom.operators.joins import broadcast_if_small
 from lakeloom.sources import TableSource
@@ -20,8 +20,6 @@ from lakeloom.sources.scratch import materialize
 OVERALL = "all"
 CUSTOMER = "customer_id"
 
-_DEFAULT_CUSTOMERS = 5
-
 
 def plain_text(text: Column) -> Column:
     """Text as it is compared with a question: its words in lower case, joined by single spaces."""
@@ -44,9 +42,9 @@ def glossary(gold: TableSource) -> DataFrame:
     text = plain_text(F.col("label"))
     learned = labels.select(text.alias("phrase"), F.lit(Kind.FILTER).alias("kind"), "meaning", text.alias("value"))
 
-    periods = vocabulary.periods(latest_year=summary.agg(F.max("sales_year")).first()[0])
+    filters = vocabulary.filters(latest_year=summary.agg(F.max("sales_year")).first()[0])
     rows = [(phrase, kind.value, meaning, None) for phrase, kind, meaning in vocabulary.entries()]
-    rows += [(phrase, Kind.FILTER.value, column, str(number)) for phrase, column, number in periods]
+    rows += [(phrase, Kind.FILTER.value, column, value) for phrase, column, value in filters]
     fixed = summary.sparkSession.createDataFrame(rows, "phrase string, kind string, meaning string, value string")
     return materialize(fixed.coalesce(1).unionByName(learned))
 
@@ -54,24 +52,21 @@ def glossary(gold: TableSource) -> DataFrame:
 def read_questions(questions: DataFrame, known_phrases: DataFrame) -> DataFrame:
     """One request per distinct ``question``, under a :func:`glossary`.
 
-    A request has ``measures``, one ``dimension``, ``filters`` on ``filter_columns``, whether to rank
-    ``descending``, how many rows to keep (``top``), and a ``refusal`` that is null if it can be answered.
+    A request has ``measures``, one ``dimension``, ``filters`` on ``filter_columns``, and a ``refusal`` that is
+    null if it can be answered. A ranking word gives it the measure to ``rank_by``, whether to rank
+    ``descending``, and perhaps how many rows to keep (``top``); null keeps all.
     """
     texts = questions.select("question").distinct()
-    requests = _collect_parts(_longest_matches(texts, known_phrases))
-    dimension = F.coalesce(F.get("dimensions", 0), F.lit(OVERALL))
-    ranked = F.size("orders") > 0
-    top = F.coalesce(
-        F.get("counts", 0).cast("int"),
-        F.when(ranked & F.col("singular"), 1),
-        F.when(dimension == CUSTOMER, _DEFAULT_CUSTOMERS),
-    )
+    requests = _collect_parts(_with_counts(_longest_matches(texts, known_phrases)))
+    only_the_first = F.when((F.size("orders") > 0) & F.col("singular"), 1)
+    top = F.when(F.size("counts") > 0, F.get("counts", 0).try_cast("bigint")).otherwise(only_the_first)
     return _choose_measures(requests).select(
         "question",
         "measures",
-        dimension.alias("dimension"),
+        F.coalesce(F.get("dimensions", 0), F.lit(OVERALL)).alias("dimension"),
         "filter_columns",
         F.array_join("filter_terms", ", ").alias("filters"),
+        "rank_by",
         (~F.array_contains("orders", "ascending")).alias("descending"),
         top.alias("top"),
         _refusal().alias("refusal"),
@@ -79,7 +74,9 @@ def read_questions(questions: DataFrame, known_phrases: DataFrame) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """The words in lower case. A number keeps together across the commas between its thousands."""
+    ungrouped = F.regexp_replace(F.lower(text), r"(?<=\d),(?=\d{3}\b)", "")
+    return F.regexp_extract_all(ungrouped, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def _longest_matches(texts: DataFrame, known_phrases: DataFrame) -> DataFrame:
@@ -89,11 +86,12 @@ def _longest_matches(texts: DataFrame, known_phrases: DataFrame) -> DataFrame:
     words = split.select("*", F.posexplode_outer("words").alias("start", "word"))
     phrase, word = F.col("phrase"), F.col("word")
     begins_here = (word == phrase[0]) & (F.slice("words", F.col("start") + 1, F.size(phrase)) == phrase)
-    is_year, is_count = word.rlike(r"\A\d{4}\z"), word.rlike(r"\A[1-9]\d{0,2}\z")
+    is_year, is_count = word.rlike(r"\A\d{4}\z"), word.rlike(r"\A[1-9]\d*\z")
     unlisted_kind = F.when(is_year, Kind.FILTER).when(is_count, Kind.COUNT).otherwise(Kind.UNKNOWN)
     matches = words.join(broadcast_if_small(phrases), begins_here, "left").select(
         "question",
         "start",
+        "word",
         (F.col("start") + F.when(phrase.isNull(), 1).otherwise(F.size(phrase))).alias("stop"),
         F.coalesce("kind", unlisted_kind).alias("kind"),
         F.coalesce("meaning", F.when(is_year, "sales_year").otherwise(word)).alias("meaning"),
@@ -106,6 +104,15 @@ def _longest_matches(texts: DataFrame, known_phrases: DataFrame) -> DataFrame:
     return matches.withColumn("covered", covered).where("covered IS NULL OR stop > covered")
 
 
+def _with_counts(matches: DataFrame) -> DataFrame:
+    """A number next to a ranking word is a count even if it looks like a year, except as in "in 2025, top ..."."""
+    reading_order = Window.partitionBy("question").orderBy("start")
+    introduced = F.lag("word", default="").over(reading_order).isin("in", "for", "of")
+    follows_order, precedes_order = (near("kind").over(reading_order) == Kind.ORDER for near in (F.lag, F.lead))
+    is_count = F.col("word").rlike(r"\A[1-9]\d*\z") & (follows_order | precedes_order & ~introduced)
+    return matches.withColumn("kind", F.when(is_count, Kind.COUNT).otherwise(F.col("kind")))
+
+
 def _collect_parts(matches: DataFrame) -> DataFrame:
     """One row per question. Each list is no longer than the question has words."""
 
@@ -114,12 +121,14 @@ def _collect_parts(matches: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_set(part))
 
     return matches.groupBy("question").agg(
-        distinct(Kind.MEASURE).alias("named_measures"),
+        distinct(Kind.MEASURE, of=F.struct("start", "meaning")).alias("mentions"),
+        distinct(*set(Kind) - {Kind.MEASURE, Kind.JOINER}, of=F.col("start")).alias("other_starts"),
+        F.min(F.when(F.col("kind") == Kind.ORDER, F.col("start"))).alias("order_start"),
         distinct(Kind.SINGULAR, Kind.PLURAL).alias("dimensions"),
         distinct(Kind.FILTER).alias("filter_columns"),
         distinct(Kind.FILTER, of=filter_term(F.col("meaning"), F.col("value"))).alias("filter_terms"),
         distinct(Kind.ORDER).alias("orders"),
-        distinct(Kind.COUNT).alias("counts"),
+        distinct(Kind.COUNT, of=F.col("word")).alias("counts"),
         distinct(Kind.UNKNOWN).alias("unknown_words"),
         F.bool_or(F.col("kind") == Kind.SINGULAR).alias("singular"),
         F.bool_or(F.col("kind") == Kind.SUMMARY).alias("summary"),
@@ -127,28 +136,38 @@ def _collect_parts(matches: DataFrame) -> DataFrame:
 
 
 def _choose_measures(requests: DataFrame) -> DataFrame:
-    """Add the ``possible`` measures, whose table has all the columns asked for, and the wanted ``measures``."""
+    """Add the ``possible`` measures, whose table has all the columns asked for, ``measures`` and ``rank_by``."""
     columns = F.concat("dimensions", "filter_columns")
     fits = {table: F.size(F.array_except(columns, F.lit(list(has)))) == 0 for table, has in TABLE_DIMENSIONS.items()}
-    possible = F.concat(*[F.when(fit, F.lit(measures_of(table))).otherwise(F.array()) for table, fit in fits.items()])
+    possible = F.concat(*[F.when(fit, F.lit(askable_of(table))).otherwise(F.array()) for table, fit in fits.items()])
 
-    def at_customer_grain(measure: Column) -> Column:
-        # The summary knows neither customers nor owners, so their "sales" are lifetime sales.
-        return F.when((measure == "total_sales") & ~fits[SALES_SUMMARY], "lifetime_sales").otherwise(measure)
+    def at_grain(mention: Column) -> Column:
+        name, per_customer = mention["meaning"], ~fits[SALES_SUMMARY]
+        return F.coalesce(*[F.when(per_customer & (name == old), new) for old, new in AT_CUSTOMER_GRAIN.items()], name)
 
-    named = F.array_distinct(F.transform("named_measures", at_customer_grain))
-    wanted = F.when(F.col("summary") & (F.size("named_measures") == 0), possible).otherwise(named)
-    return requests.withColumns({"possible": possible, "measures": wanted})
+    named = F.array_distinct(F.transform("mentions", at_grain))
+    certified = F.array_intersect(possible, F.lit(list(MEASURES)))
+    wanted = F.when(F.col("summary") & (F.size("mentions") == 0), certified).otherwise(named)
+    # A ranking word governs the measure after it, or else the only measure there is.
+    governed = F.filter("mentions", lambda mention: mention["start"] > F.col("order_start"))
+    governed = F.when(F.size(wanted) == 1, wanted).otherwise(F.array_distinct(F.transform(governed, at_grain)))
+    rank_by = F.when(F.col("order_start").isNotNull() & (F.size(governed) == 1), governed[0])
+    return requests.withColumns({"possible": possible, "measures": wanted, "rank_by": rank_by})
 
 
 def _refusal() -> Column:
     unknown = F.concat(F.lit("The certified model has nothing on: "), F.array_join("unknown_words", ", "), F.lit("."))
     unclear_ranking = (F.size("orders") > F.size("dimensions")) | (F.size("counts") > F.size("orders"))
+    first, last = F.array_min("mentions.start"), F.array_max("mentions.start")
+    related = (F.size("measures") > 1) & F.exists("other_starts", lambda start: start.between(first, last))
+    ranked = F.size("orders") > 0
     return (
         F.when(F.size("unknown_words") > 0, unknown)
         .when(F.size("measures") == 0, "The question names no certified measure.")
         .when(F.size("dimensions") > 1, "Ask for one breakdown at a time.")
         .when(F.size("filter_terms") > F.size("filter_columns"), "Name one value per column, or ask for a breakdown.")
         .when(unclear_ranking, "Say what to rank and from which end, as in 'top 3 regions'.")
+        .when(ranked & F.col("rank_by").isNull(), "Name the one measure to rank by after the ranking word.")
+        .when(related & ~ranked, "Measures cannot be combined or made conditions. List them with 'and'.")
         .when(F.size(F.array_except("measures", "possible")) > 0, "That measure cannot be broken down that way.")
     )

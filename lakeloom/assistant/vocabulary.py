@@ -2,8 +2,26 @@
 
 from collections.abc import Iterator
 from enum import StrEnum
+from itertools import product
 
 from lakeloom.medallion.gold import CUSTOMER_360, CUSTOMER_SLICES, SALES_SUMMARY, SUMMARY_KEY
+from lakeloom.metrics.measures import MEASURES, Measure, Total
+
+# What a question can ask for: the certified measures, and the orders that customer 360 counts per customer.
+ASKABLE = {**MEASURES, "lifetime_orders": Measure("lifetime_orders", CUSTOMER_360, Total("sum", "order_count"))}
+
+# The sales summary knows neither customers nor owners, so their sales and orders are those of customer 360.
+AT_CUSTOMER_GRAIN = {"total_sales": "lifetime_sales", "order_count": "lifetime_orders"}
+
+# Columns that questions use beyond the stored ones, as SQL.
+DERIVED_COLUMNS = {
+    SALES_SUMMARY: {"year_month": "concat(sales_year, '-', lpad(sales_month, 2, '0'))"},
+    CUSTOMER_360: {
+        "has_orders": "order_count > 0",
+        "has_tickets": "support_ticket_count > 0",
+        "has_critical_tickets": "critical_ticket_count > 0",
+    },
+}
 
 # The questions offered to a new user.
 STARTER_QUESTIONS = (
@@ -21,7 +39,7 @@ MEASURE_PHRASES = {
     "active_customers": ("active customers", "buyers"),
     "order_count": ("order count", "orders"),
     "average_sales_per_customer": ("average sales per customer", "sales per customer", "revenue per customer"),
-    "average_discount_pct": ("average discount", "discount", "discounts"),
+    "average_discount_pct": ("average discount pct", "average discount", "discount", "discounts"),
     "lifetime_sales": ("lifetime sales", "lifetime value"),
     "support_tickets": ("support tickets", "ticket count", "tickets"),
     "average_satisfaction": ("average satisfaction", "customer satisfaction", "satisfaction score", "satisfaction"),
@@ -37,8 +55,8 @@ DIMENSION_PHRASES = {
     "segment": (("segment", "segments"), ("customer segment", "customer segments")),
     "industry": (("industry", "industries"),),
     "category": (("category", "categories"), ("product category", "product categories")),
-    "sales_year": (("year", "years"),),
-    "sales_month": (("month", "months"),),
+    "sales_year": (("year", "years"), ("sales year", "sales years")),
+    "year_month": (("month", "months"), ("sales month", "sales months")),
     "account_owner": (("owner", "owners"), ("account owner", "account owners")),
     "sensitivity_tier": (("tier", "tiers"), ("sensitivity tier", "sensitivity tiers")),
     "customer_id": (("customer", "customers"), ("account", "accounts")),
@@ -46,8 +64,18 @@ DIMENSION_PHRASES = {
 
 # The columns by which each table's measures can be broken down or filtered.
 TABLE_DIMENSIONS = {
-    SALES_SUMMARY: SUMMARY_KEY,
-    CUSTOMER_360: (*CUSTOMER_SLICES, "account_owner", "sensitivity_tier", "customer_id"),
+    SALES_SUMMARY: (*SUMMARY_KEY, *DERIVED_COLUMNS[SALES_SUMMARY]),
+    CUSTOMER_360: (
+        *CUSTOMER_SLICES, "account_owner", "sensitivity_tier", "customer_id", *DERIVED_COLUMNS[CUSTOMER_360],
+    ),
+}
+
+# "Customers with tickets" names a condition and no measure: the words that introduce one, and what may follow.
+POSSESSION_WORDS = ("have", "has", "had", "with", "raised")
+CONDITION_PHRASES = {
+    "has_orders": ("orders", "sales"),
+    "has_tickets": ("tickets", "support tickets"),
+    "has_critical_tickets": ("critical tickets", "critical support tickets"),
 }
 
 # The columns whose values, named in a question, act as filters.
@@ -69,13 +97,16 @@ MONTH_PHRASES = (
     "december",
 )
 
+# The only words that may stand between measures that are just listed. Others, as in "sales per order", relate them.
+JOINER_WORDS = ("and", "the", "our", "total", "number of", "how many")
+
 # Words that change nothing. Words such as "not", "without" or "above" would, and are left out on purpose:
 # a question that has them is declined and not answered wrongly.
 FILLER_WORDS = (
-    "a", "across", "all", "an", "and", "are", "audience", "by", "did", "do", "does", "each", "executive", "for",
-    "give", "had", "has", "have", "how", "i", "in", "is", "list", "many", "me", "much", "my", "number", "of", "our",
-    "overall", "per", "please", "raise", "raised", "rank", "s", "show", "tell", "the", "there", "total", "was", "we",
-    "were", "what", "which", "who", "with",
+    "a", "across", "all", "an", "are", "audience", "by", "did", "do", "does", "each", "every", "executive", "for",
+    "give", "had", "has", "have", "how", "i", "in", "is", "list", "me", "much", "my", "of", "overall", "per",
+    "please", "raise", "raised", "rank", "s", "show", "tell", "there", "was", "we", "were", "what", "which", "who",
+    "with",
 )
 
 
@@ -89,10 +120,16 @@ class Kind(StrEnum):
     FILTER = "filter"
     ORDER = "order"
     COUNT = "count"
+    JOINER = "joiner"
     FILLER = "filler"
     UNKNOWN = "unknown"
 
 
+def askable_of(table: str) -> list[str]:
+    """The names of what can be asked of one Gold table."""
+    return [name for name, measure in ASKABLE.items() if measure.table == table]
+
+
 def entries() -> Iterator[tuple[str, Kind, str | None]]:
     """Every fixed phrase, with its kind and what it stands for."""
     for kind, named in ((Kind.MEASURE, MEASURE_PHRASES), (Kind.ORDER, ORDER_PHRASES)):
@@ -102,11 +139,15 @@ def entries() -> Iterator[tuple[str, Kind, str | None]]:
             yield from ((singular, Kind.SINGULAR, column), (plural, Kind.PLURAL, column))
     yield from ((word, Kind.COUNT, str(count)) for count, word in enumerate(COUNT_WORDS, 1))
     yield from ((phrase, Kind.SUMMARY, None) for phrase in SUMMARY_PHRASES)
+    yield from ((word, Kind.JOINER, None) for word in JOINER_WORDS)
     yield from ((word, Kind.FILLER, None) for word in FILLER_WORDS)
 
 
-def periods(latest_year: int | None) -> Iterator[tuple[str, str, int]]:
-    """Every phrase for a period, with the column it filters and the value. Relative years need a latest one."""
-    yield from ((phrase, "sales_month", month) for month, phrase in enumerate(MONTH_PHRASES, 1))
+def filters(latest_year: int | None) -> Iterator[tuple[str, str, str]]:
+    """Every phrase for a condition or period, with its column and value. Relative years need a latest one."""
+    for column, phrases in CONDITION_PHRASES.items():
+        for verb, phrase in product(POSSESSION_WORDS, phrases):
+            yield from ((f"{verb} {phrase}", column, "true"), (f"{verb} no {phrase}", column, "false"))
+    yield from ((phrase, "sales_month", str(month)) for month, phrase in enumerate(MONTH_PHRASES, 1))
     if latest_year is not None:
-        yield from ((phrase, "sales_year", latest_year - back) for phrase, back in RELATIVE_YEARS.items())
+        yield from ((phrase, "sales_year", str(latest_year - back)) for phrase, back in RELATIVE_YEARS.items())

@@ -97,6 +97,7 @@ INPUTS = {
     "ticket_increments": TableSchema({**_INCREMENT, **SUPPORT_TICKETS.types}),
     "account_owner_map": TableSchema({"account_owner": "string", "user_principal_name": "string"}),
     "role_members": TableSchema({"user_principal_name": "string", "role_name": "string"}),
+    "user_questions": TableSchema({"question_id": "bigint", "user_principal_name": "string", "question": "string"}),
     "catalog_lineage": TableSchema(
         {
             "item_id": "bigint",

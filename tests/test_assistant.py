@@ -1,13 +1,15 @@
 """Free-text questions about the small business. The questions and users are made up for the test."""
 
 from collections import defaultdict
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeloom.assistant import vocabulary
 from lakeloom.assistant.answers import answer_questions
 from lakeloom.metrics.measures import MEASURES
-from tests.support import frame, rows_of
+from tests.support import frame, largest_task_share, rows_of
 
 SALES, BEST_SEGMENT, TOP_CUSTOMERS, TICKETS, SATISFACTION, SUMMARY = vocabulary.STARTER_QUESTIONS
 
@@ -27,7 +29,7 @@ ANSWERS = {
     ("boss", "Key Account orders by month in the united states in 2026"): (
         "order_count",
         "country = united states, sales_year = 2026, segment = key account",
-        [("1", 2), ("3", 1)],
+        [("2026-01", 2), ("2026-03", 1)],
     ),
     ("boss", "top 2 Mid Market customers by sales"): (
         "lifetime_sales",
@@ -36,6 +38,23 @@ ANSWERS = {
     ),
     ("boss", "Which customer has the lowest satisfaction?"): ("average_satisfaction", "", [("C2", 1)]),
     ("boss", "critical tickets per account owner"): ("critical_tickets", "", [("Ann", 1), ("Bo", 0), (None, 0)]),
+    ("boss", "How many customers have orders?"): ("customer_count", "has_orders = true", [(None, 4)]),
+    ("boss", "How many customers have no tickets?"): ("customer_count", "has_tickets = false", [(None, 2)]),
+    ("boss", "How many customers have critical tickets?"): (
+        "customer_count",
+        "has_critical_tickets = true",
+        [(None, 1)],
+    ),
+    ("boss", "Which month had the highest sales?"): ("total_sales", "", [("2026-01", 440)]),
+    ("boss", "Which customers have the most orders?"): (
+        "lifetime_orders",
+        "",
+        [("C1", 3), ("C2", 1), ("C3", 1), ("C4", 1), ("C5", 0)],
+    ),
+    ("boss", "Top 1000 countries by sales"): ("total_sales", "", [("United States", 320), ("Kestria", 200)]),
+    ("boss", "top 2026 regions by sales in 2025"): ("total_sales", "sales_year = 2025", [("Coast", 30)]),
+    ("boss", "In 2025, top regions by sales"): ("total_sales", "sales_year = 2025", [("Coast", 30)]),
+    ("boss", f"top {10**30} regions by sales"): ("total_sales", "", [("Coast", 320), ("Hills", 200)]),
     # The row filter guards customer 360, but not the sales summary.
     ("analyst", SALES): ("total_sales", "sales_year = 2026", [("Coast", 290), ("Hills", 200)]),
     ("analyst", TOP_CUSTOMERS): ("lifetime_sales", "", [("C1", 180), ("C2", 70), ("C4", 70)]),
@@ -51,6 +70,18 @@ ANSWERS = {
     ("idle", TICKETS): ("support_tickets", "", [(None, None)]),
 }
 
+# Rankings by one measure that show another too: per rank, the group and its figures by measure name.
+RANKED_BY_ANOTHER = {
+    ("boss", "What is the satisfaction in the region with the lowest sales?"): [("Hills", 2, 200)],
+    ("analyst", "What is the satisfaction in the region with the lowest sales?"): [("Hills", None, 200)],
+    ("boss", "What is the satisfaction in the region with the highest sales?"): [("Coast", 2.5, 320)],
+    ("boss", "Show the tickets of the top 3 customers by lifetime sales"): [
+        ("C3", 200, 2),
+        ("C1", 180, 2),
+        ("C2", 70, 1),
+    ],
+}
+
 REFUSALS = {
     ("boss", "Will it rain tomorrow?"): "nothing on: it, rain, tomorrow, will",
     ("boss", "May I have the sales?"): "nothing on: may",
@@ -63,6 +94,9 @@ REFUSALS = {
     ("boss", "sales in 2025 and 2026"): "one value per column",
     ("boss", "sales in month 3"): "what to rank",
     ("boss", "highest sales"): "what to rank",
+    ("boss", "sales per orders"): "cannot be combined",
+    ("boss", "How many customers have a satisfaction score?"): "made conditions",
+    ("boss", "top 3 regions by sales and orders"): "one measure to rank by",
     ("boss", "tickets by category"): "cannot be broken down",
     ("boss", "top customers by sales this year"): "cannot be broken down",
     ("analyst", "customer count by tier"): "may not read sensitivity_tier",
@@ -86,7 +120,8 @@ def ask(spark, stored_gold, business):
 def replies(ask) -> dict[tuple, list]:
     """The reply rows per user and question, from one run in which everything is asked twice."""
     grouped = defaultdict(list)
-    for row in ask(*[*ANSWERS, *REFUSALS, ("analyst", SUMMARY), ("boss", None)] * 2).orderBy("rank_no").collect():
+    asked = [*ANSWERS, *RANKED_BY_ANOTHER, *REFUSALS, ("analyst", SUMMARY), ("boss", None)]
+    for row in ask(*asked * 2).orderBy("rank_no").collect():
         grouped[row.user_principal_name, row.question].append(row)
     return grouped
 
@@ -106,6 +141,32 @@ def test_refusals_give_a_reason_and_no_figure(replies, user, question):
     assert (row.measure, row.measure_value) == (None, None)
 
 
+@pytest.mark.parametrize(("user", "question"), RANKED_BY_ANOTHER)
+def test_the_ranking_word_governs_the_measure_after_it(replies, user, question):
+    ranks = defaultdict(list)
+    for row in sorted(replies[user, question], key=lambda row: (row.rank_no, row.measure)):
+        ranks[row.rank_no, row.dimension_value].append(row.measure_value)
+    assert [(group, *figures) for (_, group), figures in ranks.items()] == RANKED_BY_ANOTHER[user, question]
+
+
+def test_long_lists_are_whole_and_are_not_numbered_in_one_task(spark, cluster_sized, stored_gold, business):
+    number = F.explode(F.sequence(F.lit(1), F.lit(6000)))
+    profiles = stored_gold.read("customer_360").where("customer_id = 'C1'").withColumn("number", number)
+    profiles = profiles.withColumns({"customer_id": F.col("number").cast("string"), "lifetime_sales": -F.col("number")})
+    gold = SimpleNamespace(read=lambda table: profiles if table == "customer_360" else stored_gold.read(table))
+    lengths = {
+        "List lifetime sales for all customers": 6000,
+        "Top 1000 customers by lifetime sales": 1000,
+        "top 5,000 customers by lifetime sales": 5000,
+        "our 2025 largest customers by sales": 2025,
+    }
+    questions = frame(spark, "user_principal_name string, question string", [("lead", text) for text in lengths])
+    answers = answer_questions(questions, gold, business.read("role_members"), business.read("account_owner_map"))
+    expected = [(text, rank, str(rank)) for text, length in lengths.items() for rank in range(1, length + 1)]
+    assert rows_of(answers, "question", "rank_no", "dimension_value") == sorted(expected)
+    assert largest_task_share(answers) < 0.25
+
+
 def test_names_are_masked_for_users_without_the_privilege(replies):
     def name_of_c1(user: str) -> str:
         return next(row.customer_name for row in replies[user, TOP_CUSTOMERS] if row.dimension_value == "C1")
@@ -128,5 +189,6 @@ def test_the_vocabulary_fits_the_model(stored_gold):
     phrases = [phrase for phrase, _, _ in vocabulary.entries()]
     assert len(phrases) == len(set(phrases))
     assert vocabulary.MEASURE_PHRASES.keys() == MEASURES.keys()
+    nameable = {*vocabulary.DIMENSION_PHRASES, *[column for _, column, _ in vocabulary.filters(2026)]}
     for table, columns in vocabulary.TABLE_DIMENSIONS.items():
-        assert set(columns) <= set(stored_gold.read(table).columns) & vocabulary.DIMENSION_PHRASES.keys()
+        assert set(columns) <= {*stored_gold.read(table).columns, *vocabulary.DERIVED_COLUMNS[table]} & nameable
