@@ -7,9 +7,9 @@ the verification run once per distinct pair.
 Copies of a text are one set. To find groups, near copies are not compared pair by pair either: the sets
 of a prefix shingle first meet one pivot, and only pairs that this leaves unconnected are joined after it.
 
-A null or wordless text has an empty set and links with nothing, not even with its copies. Repeated rows
-each get their result, a null ``doc_id`` is ignored where ids are compared, other columns are ignored, and
-an empty table gives an empty result.
+Texts of any length count whole, and a pair exactly at the threshold links. A null or wordless text has an
+empty set and links with nothing, not even with its copies. Repeated rows each get their result, a null
+``doc_id`` is ignored where ids are compared, other columns are ignored, and an empty table gives an empty result.
 """
 
 from fractions import Fraction
@@ -30,6 +30,7 @@ from lakeloom.operators.joins import hot_keys, salted_join
 
 _SUFFIX_DEPTH = 2
 _CELL_ROWS = 1000
+_CROWD_ROWS = 32
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -117,29 +118,32 @@ class _PrefixJoin:
 
     def _pivot_pairs(self) -> DataFrame:
         """Pair the sets of each token with the one in which it comes earliest: the least edited of near copies."""
-        earliest = F.struct(F.col("rest") / F.col("size"), _as_other("set_id", "size", "rest").alias("pivot"))
-        pivots = self._postings.groupBy("token").agg(F.max(earliest)["pivot"].alias("pivot"))
-        met = self._join_on_token(self._postings, pivots.select("token", "pivot.*"))
+        earliest = F.max(F.struct((F.col("rest") / F.col("size")).alias("lead"), "set_id", "size", "rest"))
+        pivots = self._postings.groupBy("token").agg(earliest.alias("pivot")).select("token", "pivot.*")
+        met = self._join_on_token(self._postings, _as_other(pivots, "set_id", "size", "rest"))
         return _distinct_pairs(met.where((F.col("set_id") != F.col("other_set_id")) & self._may_link()))
 
     def _unsettled_pairs(self, postings: DataFrame) -> DataFrame:
         """All candidates of different ``root``, given that the ``settled`` postings of a token share theirs.
 
         The filters depend only on ``size`` and ``rest``. So they are tested against cells of postings that
-        agree in both, and a large group is passed over without visiting its members. Large cells are split.
+        agree in both, and a large group is passed over without visiting its members. A crowd of one root has
+        a cell to itself, which its own members skip. Large cells are split into parts.
         """
-        cell = F.xxhash64("token", "size", "rest").alias("cell")
-        counted = postings.groupBy("token", "size", "rest").agg(F.ceil(F.count("*") / _CELL_ROWS).alias("parts"))
-        cells = counted.select("token", cell, "parts", _as_other("size", "rest").alias("other"))
-        reached = self._join_on_token(postings.where("NOT settled"), cells.select("*", "other.*").drop("other"))
-        probes = reached.where(self._may_link()).selectExpr(
-            "set_id", "root", "cell", "explode(sequence(0, parts - 1)) AS part"
-        )
-        split = cells.where("parts > 1").select("cell", "parts")
-        placed = salted_join(postings.select(cell, "set_id", "root"), split, "cell", "left", row_id="set_id")
-        part = F.coalesce(F.pmod(F.xxhash64("set_id"), "parts"), F.lit(0)).alias("part")
-        indexed = placed.select("cell", part, _as_other("set_id", "root").alias("other"))
-        met = probes.join(indexed.select("cell", "part", "other.*"), ["cell", "part"])
+        place = ["token", "size", "rest"]
+        seat = F.xxhash64(*place, "root").alias("seat")
+        seats = postings.groupBy(*place, "root").count()
+        seats = seats.withColumn("crowd", F.when(F.col("count") >= _CROWD_ROWS, F.col("root")))
+        seats = store(seats.select("*", seat, F.xxhash64(*place, "crowd").alias("cell")))
+        cells = seats.groupBy("cell", *place, "crowd").agg(F.ceil(F.sum("count") / _CELL_ROWS).alias("parts"))
+
+        reached = self._join_on_token(postings.where("NOT settled"), _as_other(cells, "size", "rest"))
+        probes = reached.where(self._may_link() & ~F.col("root").eqNullSafe(F.col("crowd")))
+        probes = probes.selectExpr("set_id", "root", "cell", "explode(sequence(0, parts - 1)) AS part")
+        addresses = spread_join(seats.select("seat", "cell"), cells.select("cell", "parts"), "cell", row_id="seat")
+        seated = spread_join(postings.select(seat, "set_id", "root"), addresses, "seat", row_id="set_id")
+        seated = seated.withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
+        met = probes.join(_as_other(seated, "set_id", "root"), ["cell", "part"])
         return _distinct_pairs(met.where("root != other_root"))
 
     def _may_link(self) -> Column:
@@ -203,8 +207,8 @@ def _overlap(left: np.ndarray, right: np.ndarray) -> int:
     return len(np.intersect1d(left, right, assume_unique=True))
 
 
-def _as_other(*columns: str) -> Column:
-    return F.struct(*[F.col(column).alias(f"other_{column}") for column in columns])
+def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.withColumnsRenamed({column: f"other_{column}" for column in columns})
 
 
 def _distinct_pairs(met: DataFrame) -> DataFrame:

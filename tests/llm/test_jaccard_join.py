@@ -68,6 +68,7 @@ ODD_IDS = [ROWS[0], ROWS[0], (ROWS[0][0], prose("reused id")), (None, ROWS[40][1
 @pytest.mark.parametrize(("size", "threshold"), [(3, 0.9), (5, 0.8), (1, 0.5)])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, size, threshold):
     monkeypatch.setattr(jaccard_join, "_CELL_ROWS", 2)
+    monkeypatch.setattr(jaccard_join, "_CROWD_ROWS", 2)
     rows = ROWS + ODD_IDS
     groups = groups_of(rows, size, threshold)
     expected = [(at, len(shingles(text, size)), least_id(rows, group)) for (at, text), group in zip(rows, groups)]
