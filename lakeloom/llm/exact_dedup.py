@@ -1,11 +1,11 @@
 """Exact deduplication that sends no large group of copies to a single task.
 
-A Misra-Gries summary finds every digest that holds more than 1 / (counters + 1) of the rows. An exact
+Misra-Gries summaries find every digest that may hold more than 2 / counters of the rows. An exact
 count verifies these candidates and names their winners, which are broadcast, so their copies are settled
 where they are read. Only the remaining digests are shuffled, and none of them outweighs an average task.
 
-Texts are compared as they are; null equals the empty text. Of equal texts, the row with the largest
-``doc_id`` stays. A null id is the smallest, and of rows that tie, exactly one stays.
+Whole texts are compared as they are, however long; null equals the empty text. Of equal texts, the row with
+the largest ``doc_id`` stays. A null id is the smallest, and of rows that tie, exactly one stays.
 """
 
 from collections import Counter
@@ -20,7 +20,7 @@ from lakeloom.llm.corpus import document_id, store, text_digest, whole_row
 from lakeloom.llm.workers import Batches, map_batches
 from lakeloom.operators.joins import shuffle_partitions
 
-_MIN_COUNTERS = 1024
+_MIN_COUNTERS = 2048
 
 
 def find_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataFrame:
@@ -55,22 +55,24 @@ def drop_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataF
 def frequent_winners(rows: DataFrame, counters: int | None = None, order: Sequence[str] = ("doc_id",)) -> DataFrame:
     """``digest``, its exact ``group_size`` and ``winner``, the greatest struct of ``order``, for frequent digests.
 
-    There are at most ``counters`` rows: by default one per shuffle partition, and no fewer than 1,024.
+    ``rows`` should be stored. There are fewer results than ``counters``, of which there are by default two per
+    shuffle partition, and at least 2,048.
     """
-    counters = counters or max(_MIN_COUNTERS, shuffle_partitions(rows.sparkSession))
+    counters = counters or max(_MIN_COUNTERS, 2 * shuffle_partitions(rows.sparkSession))
+    error = rows.count() / counters
 
     def summarise(batches: Batches) -> Batches:
         summary = misra_gries((batch["digest"].to_pylist() for batch in batches), counters)
         digests, weights = pa.array(summary.keys(), pa.binary()), pa.array(summary.values(), pa.int64())
         yield pa.record_batch({"digest": digests, "weight": weights})
 
-    # Summaries merge by adding up their counters and keeping the largest, with the same error bound.
+    # Added up, the summaries fall short by less than the error. Fewer than ``counters`` digests can exceed it.
     summaries = map_batches(rows.select("digest"), summarise, "digest binary, weight long")
     merged = summaries.groupBy("digest").agg(F.sum("weight").alias("weight"))
-    candidates = merged.orderBy(F.desc("weight"), "digest").limit(counters).select("digest")
+    candidates = merged.where(F.col("weight") > error).select("digest")
     verified = rows.join(F.broadcast(candidates), "digest").groupBy("digest")
     groups = verified.agg(F.count("*").alias("group_size"), F.max(F.struct(*order)).alias("winner"))
-    return store(groups.where(F.col("group_size") > 1))
+    return store(groups.where(F.col("group_size") > max(2 * error, 1)))
 
 
 def misra_gries(batches: Iterable[Iterable[bytes]], counters: int) -> Counter:

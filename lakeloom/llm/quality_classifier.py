@@ -1,7 +1,7 @@
 """A quality classifier made of a few readable rules over the statistics of a text.
 
-Spark computes the statistics of every whole text, and scores them with the compiled rules. The text is a
-score's only input. Fitting uses a bounded sample of the labelled rows' statistics, never their texts.
+Spark computes the statistics of every whole text, however long, and scores them with the compiled rules.
+The text is a score's only input. Fitting uses a bounded sample of the labelled rows' statistics.
 
 A null text is scored as the empty one. Null labels and null ids teach nothing, and the labels of a repeated
 id are averaged. Without any label, every score is one half. Every input row gets a score, other columns
@@ -45,8 +45,11 @@ def fit_quality_model(
     Beyond ``max_training_rows`` labelled rows, a hash of the id picks that many, the same in every run.
     """
     marks = labels.select(document_id(), "quality").dropna().groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    labelled = features.distinct().join(marks, "doc_id")
-    sample = labelled.orderBy(F.xxhash64("doc_id"), *features.columns).limit(max_training_rows).toArrow()
+    labelled = store(features.distinct().join(marks, "doc_id"))
+    # Without the first cut, every task would send a full sample to the one that picks among them.
+    lot = F.pmod(F.xxhash64("doc_id"), labelled.count() + 1)
+    drawn = labelled.where(lot < 2 * max_training_rows)
+    sample = drawn.orderBy(lot, *features.columns).limit(max_training_rows).toArrow()
     columns = {name: sample[name].to_numpy() for name in features.drop("doc_id").columns}
     return RuleEnsemble.fit(columns, sample["label"].to_numpy())
 

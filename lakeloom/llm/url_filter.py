@@ -5,8 +5,9 @@ Each interpolates contexts of every length up to ``order`` by Witten-Bell smooth
 fewer than ``min_count`` times, so its order varies with the evidence. A URL's score is the difference of the
 two log-likelihoods per character. One decided URL in five is held out to calibrate scores to probabilities.
 
-Each distinct URL counts once, in lower case. A null URL is judged as the empty one, repeated rows get the
-same verdict, other columns are ignored, and an empty table gives an empty result.
+Each distinct URL counts once, whole and in lower case. A null URL is judged as the empty one, a null id is
+carried along, repeated rows get the same verdict, other columns are ignored, and an empty table gives an
+empty result.
 """
 
 import math
@@ -24,6 +25,7 @@ ALLOW, BLOCK = VERDICTS = ("allow", "block")
 
 _START, _END = "\x02", "\x03"
 _FOLDS = 5
+# Grams with more than one in this many of all uses are broadcast, so there are fewer than this.
 _BROADCAST_GRAMS = 100_000
 # Log-ratios are added up in whole millionths, so that a score does not depend on the order of its terms.
 _UNIT = 1e-6
@@ -116,7 +118,8 @@ def _witten_bell(verdict: str, context: Window, min_count: int) -> Column:
 
 def _scores(urls: DataFrame, ratios: DataFrame, order: int) -> DataFrame:
     """The mean log-ratio of each URL. The most used grams are broadcast, which leaves no hot one to shuffle."""
-    common = ratios.orderBy(F.desc("uses"), "gram").limit(_BROADCAST_GRAMS).drop("uses")
+    all_uses = ratios.agg(F.sum("uses")).first()[0] or 0
+    common = ratios.where(F.col("uses") > all_uses / _BROADCAST_GRAMS).drop("uses")
     grams = urls.select("url_key", "label", "held_out", _each_gram(order))
     rare = grams.join(F.broadcast(common), "gram", "left_anti").join(ratios.drop("uses"), "gram")
     rated = grams.join(F.broadcast(common), "gram").unionByName(rare)

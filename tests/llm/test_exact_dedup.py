@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lakeloom.llm import queries
-from lakeloom.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates, misra_gries
+from lakeloom.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates, frequent_winners, misra_gries
 from tests.llm.corpora import documents, duckdb_result
 from tests.support import assert_same_table, largest_task_share, rows_of
 
@@ -21,7 +21,7 @@ ROWS = [
 KEEP_IDS = {"frequent": 159, "twice": 1, "Twice": 2, "twice ": 2, "": 4, "é😀": 5, "no id": None, LONG: 7, LONG + "!": 8}
 
 
-@pytest.mark.parametrize("counters", [1, 3, None])
+@pytest.mark.parametrize("counters", [1, 4, None])
 def test_every_row_learns_its_group_whichever_digests_count_as_frequent(spark, counters):
     found = find_exact_duplicates(documents(spark, ROWS), counters).toArrow()
     sizes = Counter(text or "" for _, text in ROWS)
@@ -30,7 +30,7 @@ def test_every_row_learns_its_group_whichever_digests_count_as_frequent(spark, c
     assert Counter(found.filter(found["kept"])["doc_id"].to_pylist()) == Counter(KEEP_IDS.values())
 
 
-@pytest.mark.parametrize("counters", [1, None])
+@pytest.mark.parametrize("counters", [1, 4, None])
 def test_one_whole_row_of_each_text_stays(spark, counters):
     docs = documents(spark, ROWS)
     kept = drop_exact_duplicates(docs, counters)
@@ -43,6 +43,12 @@ def test_a_text_with_a_third_of_the_rows_is_not_gathered(spark, cluster_sized):
     assert largest_task_share(find_exact_duplicates(docs, counters=8)) < 0.15
 
 
+def test_exactly_the_digests_above_the_bound_get_winners(spark):
+    digest = "CASE WHEN id < 210 THEN 'above' WHEN id % 4 = 0 THEN 'below' ELSE string(id) END"
+    rows = spark.range(0, 1000, 1, 7).selectExpr("id AS doc_id", f"binary({digest}) AS digest")
+    assert rows_of(frequent_winners(rows, counters=10)) == [(b"above", 210, {"doc_id": 209})]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_exact_duplicates(documents(spark, [])).count() == 0
     assert drop_exact_duplicates(documents(spark, [])).count() == 0
