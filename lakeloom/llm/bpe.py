@@ -4,8 +4,9 @@ Each step streams through the rows where they are read, without a shuffle. Only
 ``token_ids`` is binary: little-endian unsigned 32-bit integers. No special tokens are added, but those that
 a text spells out get their own id, and are decoded again.
 
-Null texts and null ids count as empty. Every input row gives one output row, with its ``doc_id`` even if that
-is null or repeated. Other columns are ignored, and an empty table gives an empty result.
+Null texts and null token ids count as empty, and long texts are never truncated. Every input row gives one
+output row, with its ``doc_id`` even if that is null or repeated. Other columns are ignored, and an empty table
+gives an empty result.
 """
 
 from collections.abc import Callable

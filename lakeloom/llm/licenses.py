@@ -6,8 +6,8 @@ and sentences in which bigrams of some template keep turning up. Sets of sizes `
 coefficient of ``t`` unless ``t / (2 - t) <= a / b <= (2 - t) / t``. Passages are therefore joined to templates
 on their size, and only those pairs are intersected.
 
-A null or empty text has no licence. Rows equal in ``doc_id`` and text are one document, a null id is carried
-along, other columns are ignored, and an empty table gives an empty result.
+A null or empty text has no licence, and a long one is searched whole. Rows equal in ``doc_id`` and text are one
+document, a null id is carried along, other columns are ignored, and an empty table gives an empty result.
 """
 
 import re

@@ -10,8 +10,8 @@ Probabilities are shares of all documents. In a document that holds the entity,
 its generalisation if that discloses none of the document's entities, and is removed otherwise. Documents
 without an entity are left alone. Everything runs as DataFrame expressions.
 
-A null text has no spans. Repeated rows get the same result, a null ``doc_id`` is carried along, other
-columns are ignored, and an empty table gives an empty result.
+A null or empty text has no spans, and a long one is searched whole. Repeated rows get the same result, a
+null ``doc_id`` is carried along, other columns are ignored, and an empty table gives an empty result.
 """
 
 from collections.abc import Callable, Sequence

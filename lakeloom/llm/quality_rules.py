@@ -8,8 +8,9 @@ a chi-square quantile. Everything runs as DataFrame expressions.
 Equal texts count once in an estimate, so a large group of copies cannot become the norm. A language and
 source with too few texts is judged against its whole language, and a rare language against the corpus.
 
-A null text has no words and fails. A null language or source is a value of its own. Repeated rows get the
-same verdict, other columns are ignored, and an empty table gives an empty result.
+A null or empty text has no words and fails; a long one is counted whole, and its length is not held against
+it. A null language or source is a value of its own, and a null ``doc_id`` is carried along. Repeated rows get
+the same verdict, other columns are ignored, and an empty table gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -38,6 +38,22 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tokeni
     assert tokens == {number: packed([*tokenizer.encode(texts[number]).ids, 2]) for number in expected}
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [3, 3, 4, None]),
+        ("exact_dedup", [2, 3, 4, None]),
+        ("near_dedup", [1, 2, 3, 4, None]),
+        ("pii", [1, 2, 3, 3, 4, None]),
+        ("packing", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_as_its_own_input(spark, name, ids):
+    rows = [(1, None, None, None), (2, ""), CLEAN[3], CLEAN[3], (4, prose("long", 80_000)), (None, prose("no id"))]
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows), "unused")
+    assert rows_of(result.where("piece = 0") if name == "packing" else result, "doc_id") == list(zip(ids))
+
+
 @pytest.mark.parametrize(("rows", "pieces"), [([], []), (CLEAN[:1] + PLANTED[:2], [(0, 0, 0, 0)])])
 def test_a_run_over_a_folder(spark, tmp_path, rows, pieces):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
