@@ -205,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
 
     copy = add("copy", _copy, stored)
     copy.add_argument("extract", help="the folder of the source tables, or the JDBC URL of their database")
-    copy.add_argument("--connection", help="a file of key=value lines for the JDBC driver, such as user and password")
+    copy.add_argument("--connection", help="a file of key=value lines for the connection, such as user and password")
     copy.add_argument(
         "--split",
         nargs=5,
