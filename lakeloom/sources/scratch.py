@@ -1,5 +1,7 @@
 """Working folders on storage that every executor can reach and that outlives any one of them."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Sequence
 from functools import cache, partial
@@ -51,4 +53,7 @@ class StoredCopy:
 
 @cache
 def _single_machine_root() -> str:
-    return f"file:{Path(tempfile.mkdtemp(prefix='lakeloom-')).as_posix()}"
+    """A new folder for a session that runs on this machine alone. It goes when the process ends."""
+    folder = tempfile.mkdtemp(prefix="lakeloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{Path(folder).as_posix()}"
