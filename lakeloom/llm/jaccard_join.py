@@ -1,8 +1,8 @@
 """An exact self-join on the Jaccard similarity of word shingles, after PPJoin+ (Xiao et al., 2008).
 
 With every set ordered rare-first, two similar sets share a shingle within their short prefixes. Sets are
-joined on those shingles. The length and positional filters prune within the join; the suffix filter and
-the verification run once per distinct pair.
+joined on those shingles. The length and positional filters prune within the join, and so does a bitmap of
+each set (Sandes et al., 2020). The suffix filter and the verification run once per distinct pair.
 
 Copies of a text are one set. To find groups, near copies are not compared pair by pair either: the sets
 of a prefix shingle first meet one pivot, and only pairs that this leaves unconnected are joined after it.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lakeloom.llm.components import connected_components
 from lakeloom.llm.corpus import document_id, spread_join, store, text_digest, whole_row, whole_text
 from lakeloom.llm.exact_dedup import one_row_per
-from lakeloom.llm.shingles import shingle_sets
+from lakeloom.llm.shingles import BITMAP_LONGS, shingle_sets
 from lakeloom.llm.text_statistics import WORD
 from lakeloom.llm.workers import Batches, map_batches
 from lakeloom.operators.joins import hot_keys, salted_join
@@ -31,6 +31,7 @@ from lakeloom.operators.joins import hot_keys, salted_join
 _SUFFIX_DEPTH = 2
 _CELL_ROWS = 1000
 _CROWD_ROWS = 32
+_SET_COLUMNS = ("set_id", "size", "rest", "sketch")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -75,7 +76,8 @@ class _PrefixJoin:
     """The ordered sets of a corpus and their prefix postings.
 
     A posting has the ``token``, the ``set_id``, the set's ``size``, and ``rest``: how many of its shingles
-    are this one or come after it. Links have the set ids ``left`` and ``right`` and their ``similarity``.
+    are this one or come after it. Its ``sketch`` holds the set's bitmap and its number of unshared shingles.
+    Links have the set ids ``left`` and ``right`` and their ``similarity``.
     """
 
     def __init__(self, docs: DataFrame, words: int, threshold: float):
@@ -88,9 +90,10 @@ class _PrefixJoin:
 
         above, below = self._threshold.as_integer_ratio()
         prefix = F.expr(f"slice(tokens, 1, int(size(tokens) - (size * {above} + {below - 1}) DIV {below} + 1))")
-        listed = self._linkable.select("set_id", "size", F.size("tokens").alias("shared"), prefix.alias("prefix"))
-        exploded = listed.select("set_id", "size", "shared", F.posexplode("prefix").alias("at", "token"))
-        self._postings = exploded.selectExpr("token", "set_id", "size", "bigint(shared - at) AS rest")
+        sketch = F.expr("struct(bitmap, size - size(tokens) AS unshared) AS sketch")
+        listed = self._linkable.select("set_id", "size", sketch, prefix.alias("prefix"))
+        exploded = listed.select("set_id", "size", "sketch", F.posexplode("prefix").alias("at", "token"))
+        self._postings = exploded.selectExpr("token", "set_id", "size", "size - sketch.unshared - at AS rest", "sketch")
         self._hot_tokens = hot_keys(self._postings, "token")
 
     def groups(self) -> DataFrame:
@@ -118,10 +121,10 @@ class _PrefixJoin:
 
     def _pivot_pairs(self) -> DataFrame:
         """Pair the sets of each token with the one in which it comes earliest: the least edited of near copies."""
-        earliest = F.max(F.struct((F.col("rest") / F.col("size")).alias("lead"), "set_id", "size", "rest"))
+        earliest = F.max(F.struct((F.col("rest") / F.col("size")).alias("lead"), *_SET_COLUMNS))
         pivots = self._postings.groupBy("token").agg(earliest.alias("pivot")).select("token", "pivot.*")
-        met = self._join_on_token(self._postings, _as_other(pivots, "set_id", "size", "rest"))
-        return _distinct_pairs(met.where((F.col("set_id") != F.col("other_set_id")) & self._may_link()))
+        met = self._join_on_token(self._postings, _as_other(pivots, *_SET_COLUMNS))
+        return self._candidates(met.where("set_id != other_set_id").where(self._may_link()))
 
     def _unsettled_pairs(self, postings: DataFrame) -> DataFrame:
         """All candidates of different ``root``, given that the ``settled`` postings of a token share theirs.
@@ -139,12 +142,12 @@ class _PrefixJoin:
 
         reached = self._join_on_token(postings.where("NOT settled"), _as_other(cells, "size", "rest"))
         probes = reached.where(self._may_link() & ~F.col("root").eqNullSafe(F.col("crowd")))
-        probes = probes.selectExpr("set_id", "root", "cell", "explode(sequence(0, parts - 1)) AS part")
+        probes = probes.selectExpr(*_SET_COLUMNS, "root", "cell", "explode(sequence(0, parts - 1)) AS part")
         addresses = spread_join(seats.select("seat", "cell"), cells.select("cell", "parts"), "cell", row_id="seat")
-        seated = spread_join(postings.select(seat, "set_id", "root"), addresses, "seat", row_id="set_id")
+        seated = spread_join(postings.select(seat, *_SET_COLUMNS, "root"), addresses, "seat", row_id="set_id")
         seated = seated.withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
-        met = probes.join(_as_other(seated, "set_id", "root"), ["cell", "part"])
-        return _distinct_pairs(met.where("root != other_root"))
+        met = probes.join(_as_other(seated, *_SET_COLUMNS, "root"), ["cell", "part"])
+        return self._candidates(met.where("root != other_root"))
 
     def _may_link(self) -> Column:
         """The length filter, and the positional filter as it holds at the first token that two sets share."""
@@ -153,6 +156,15 @@ class _PrefixJoin:
         position = f"least(rest, other_rest) * {above + below} >= (size + other_size) * {above}"
         return F.expr(f"{length} AND {position}")
 
+    def _candidates(self, met: DataFrame) -> DataFrame:
+        """The distinct pairs of sets whose sketches do not already differ by more than the threshold allows."""
+        above, below = self._threshold.as_integer_ratio()
+        bits = [f"bit_count(sketch.bitmap[{at}] ^ other_sketch.bitmap[{at}])" for at in range(BITMAP_LONGS)]
+        differing = " + ".join(["sketch.unshared", "other_sketch.unshared", *bits])
+        close = met.where(f"({differing}) * {below + above} <= (size + other_size) * {below - above}")
+        ends = "set_id", "other_set_id"
+        return close.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right")).distinct()
+
     def _join_on_token(self, postings: DataFrame, other: DataFrame) -> DataFrame:
         return salted_join(postings, other, "token", "inner", row_id="set_id", hot=self._hot_tokens)
 
@@ -211,11 +223,6 @@ def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumnsRenamed({column: f"other_{column}" for column in columns})
 
 
-def _distinct_pairs(met: DataFrame) -> DataFrame:
-    ends = "set_id", "other_set_id"
-    return met.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right")).distinct()
-
-
 def _with_root(rows: DataFrame, forest: DataFrame) -> DataFrame:
     labelled = rows.join(forest.withColumnRenamed("node", "set_id"), "set_id", "left")
     return labelled.withColumn("root", F.coalesce("root", "set_id"))

@@ -28,6 +28,8 @@ from lakeloom.llm.exact_dedup import frequent_winners, without_frequent_copies
 from lakeloom.llm.workers import ship_library
 from lakeloom.operators.joins import shuffle_partitions
 
+BITMAP_LONGS = 4
+
 _BLOCK_BYTES = 8 * 2**20
 _ROW_BYTES = 64
 _HASH_BITS = 56
@@ -43,6 +45,7 @@ class ShingleSets:
     ``members`` has ``doc_id`` and ``digest`` for every input row. ``sets`` has one row per ``digest``, with a
     unique ``set_id``, the set's ``size``, and ``tokens``: its shingles that other texts share, as longs that
     ascend from rare to common. They are left out where too few are shared for the set to have any link.
+    Each token flips one bit of ``bitmap``, so two sets differ in at least as many tokens as their bitmaps in bits.
     """
 
     members: DataFrame
@@ -73,7 +76,7 @@ def shingle_sets(docs: DataFrame, words: int, threshold: Fraction) -> ShingleSet
     )
     requests = blocks.applyInArrow(ask, "asker long, bucket long, keys binary, counts binary")
     answers = requests.groupBy("bucket").applyInArrow(_answers, "asker long, bucket long, rarity binary")
-    schema = "digest binary, set_id long, size long, tokens array<long>"
+    schema = "digest binary, set_id long, size long, tokens array<long>, bitmap array<long>"
     sets = blocks.cogroup(answers.groupBy("asker")).applyInArrow(order, schema)
     return ShingleSets(members.drop("n_bytes"), store(sets))
 
@@ -141,6 +144,8 @@ def _ordered_sets(block: pa.Table, answers: pa.Table, words: int, dropped_bits:
     can_link = shared * threshold.denominator >= sizes * threshold.numerator
     listed = (rarity > 0) & can_link[owners]
     tokens = rarity[listed].astype(np.int64) << _HASH_BITS | hashes[listed]
+    bitmaps = np.zeros(len(block) * BITMAP_LONGS, np.int64)
+    np.bitwise_xor.at(bitmaps, owners[listed] * BITMAP_LONGS + tokens // 64 % BITMAP_LONGS, 1 << tokens % 64)
     bounds = np.append(0, np.cumsum(shared * can_link))
     _sort_each(tokens, bounds)
     return pa.table(
@@ -149,6 +154,7 @@ def _ordered_sets(block: pa.Table, answers: pa.Table, words: int, dropped_bits:
             "set_id": (block["block"][0].as_py() << 32) + np.arange(len(block)),
             "size": sizes,
             "tokens": pa.ListArray.from_arrays(bounds.astype(np.int32), tokens),
+            "bitmap": pa.FixedSizeListArray.from_arrays(bitmaps, BITMAP_LONGS).cast(pa.list_(pa.int64())),
         }
     )
 

@@ -99,8 +99,10 @@ def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, monkey
         return verify(join, pairs)
 
     monkeypatch.setattr(jaccard_join._PrefixJoin, "_verify", recording)
-    rows = [(number, edited(prose("hot", 150), number, number % 3)) for number in range(3000)]
-    assert set(rows_of(near_duplicate_groups(documents(spark, rows)), "component_id")) == {(0,)}
+    # Up to two edits always link. With more, a copy shares prefix shingles with the group but may miss it.
+    rows = [(number, edited(prose("hot", 150), number, number % 8)) for number in range(8000)]
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert set(rows_of(groups.where("doc_id % 8 < 3"), "component_id")) == {(0,)}
     assert len(set(verified)) == len(verified) < 5 * len(rows)
 
 
