@@ -44,7 +44,7 @@ class DisclosurePolicy:
     """
 
     strictness: float = 1.25
-    min_support: int = 3
+    min_support: int = 2
     generalise: Callable[[Column], Column] = word_stem
     protected_terms: Sequence[str] = ()
 
