@@ -74,9 +74,9 @@ def read_questions(questions: DataFrame, known_phrases: DataFrame) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    """The words in lower case. A number keeps together across the commas between its thousands."""
+    """The words in lower case, and the signs of arithmetic, which would change a question. "1,000" is one word."""
     ungrouped = F.regexp_replace(F.lower(text), r"(?<=\d),(?=\d{3}\b)", "")
-    return F.regexp_extract_all(ungrouped, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(ungrouped, F.lit(r"[\p{L}\p{M}\p{N}]+|[%/\p{Sm}]"), 0)
 
 
 def _longest_matches(texts: DataFrame, known_phrases: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def _longest_matches(texts: DataFrame, known_phrases: DataFrame) -> DataFrame:
     words = split.select("*", F.posexplode_outer("words").alias("start", "word"))
     phrase, word = F.col("phrase"), F.col("word")
     begins_here = (word == phrase[0]) & (F.slice("words", F.col("start") + 1, F.size(phrase)) == phrase)
-    is_year, is_count = word.rlike(r"\A\d{4}\z"), word.rlike(r"\A[1-9]\d*\z")
+    is_year, is_count = word.rlike(r"\A(19|20)\d\d\z"), word.rlike(r"\A[1-9]\d*\z")
     unlisted_kind = F.when(is_year, Kind.FILTER).when(is_count, Kind.COUNT).otherwise(Kind.UNKNOWN)
     matches = words.join(broadcast_if_small(phrases), begins_here, "left").select(
         "question",
@@ -105,12 +105,24 @@ def _longest_matches(texts: DataFrame, known_phrases: DataFrame) -> DataFrame:
 
 
 def _with_counts(matches: DataFrame) -> DataFrame:
-    """A number next to a ranking word is a count even if it looks like a year, except as in "in 2025, top ..."."""
+    """Tell counts from years by their neighbours.
+
+    A number is a count next to a ranking word or before what it counts, except as in "in 2025, top ...". Any
+    other that is no year is stray, and so is the one in "customers with 2000 orders".
+    """
     reading_order = Window.partitionBy("question").orderBy("start")
-    introduced = F.lag("word", default="").over(reading_order).isin("in", "for", "of")
-    follows_order, precedes_order = (near("kind").over(reading_order) == Kind.ORDER for near in (F.lag, F.lead))
-    is_count = F.col("word").rlike(r"\A[1-9]\d*\z") & (follows_order | precedes_order & ~introduced)
-    return matches.withColumn("kind", F.when(is_count, Kind.COUNT).otherwise(F.col("kind")))
+    kind, word_before = F.col("kind"), F.lag("word", default="").over(reading_order)
+    kind_before, kind_after = (near("kind").over(reading_order) for near in (F.lag, F.lead))
+    is_year = (kind == Kind.FILTER) & (F.col("meaning") == "sales_year") & (F.col("value") == F.col("word"))
+    is_dated = is_year & word_before.isin("in", "for", "of")
+    counts = (kind_before == Kind.ORDER) | kind_after.isin(Kind.ORDER, Kind.PLURAL, Kind.SINGULAR) & ~is_dated
+    judged = (
+        F.when((kind != Kind.COUNT) & ~is_year, kind)
+        .when(word_before.isin(*vocabulary.POSSESSION_WORDS), Kind.STRAY_NUMBER)
+        .when(counts, Kind.COUNT)
+        .when(is_year, kind)
+    )
+    return matches.withColumn("kind", judged.otherwise(Kind.STRAY_NUMBER))
 
 
 def _collect_parts(matches: DataFrame) -> DataFrame:
@@ -120,18 +132,27 @@ def _collect_parts(matches: DataFrame) -> DataFrame:
         part = F.when(F.col("kind").isin(*kinds), F.col("meaning") if of is None else of)
         return F.sort_array(F.collect_set(part))
 
+    def said(*words: str) -> Column:
+        return F.coalesce(F.bool_or(F.col("word").isin(*words)), F.lit(False))
+
+    dimensions = distinct(Kind.SINGULAR, Kind.PLURAL)
+    itemised = said(*vocabulary.ITEMISING_WORDS) | F.bool_or(F.col("kind") == Kind.ORDER)
+    spelled = F.when(F.col("word").isin(*vocabulary.COUNT_WORDS), F.col("meaning")).otherwise(F.col("word"))
     return matches.groupBy("question").agg(
         distinct(Kind.MEASURE, of=F.struct("start", "meaning")).alias("mentions"),
         distinct(*set(Kind) - {Kind.MEASURE, Kind.JOINER}, of=F.col("start")).alias("other_starts"),
         F.min(F.when(F.col("kind") == Kind.ORDER, F.col("start"))).alias("order_start"),
-        distinct(Kind.SINGULAR, Kind.PLURAL).alias("dimensions"),
+        F.min(F.when(F.col("meaning").isin(*vocabulary.CONDITION_PHRASES), F.col("start"))).alias("condition_start"),
+        F.when(itemised, dimensions).otherwise(F.array_remove(dimensions, CUSTOMER)).alias("dimensions"),
         distinct(Kind.FILTER).alias("filter_columns"),
         distinct(Kind.FILTER, of=filter_term(F.col("meaning"), F.col("value"))).alias("filter_terms"),
         distinct(Kind.ORDER).alias("orders"),
-        distinct(Kind.COUNT, of=F.col("word")).alias("counts"),
+        distinct(Kind.COUNT, of=spelled).alias("counts"),
         distinct(Kind.UNKNOWN).alias("unknown_words"),
         F.bool_or(F.col("kind") == Kind.SINGULAR).alias("singular"),
         F.bool_or(F.col("kind") == Kind.SUMMARY).alias("summary"),
+        F.bool_or(F.col("kind") == Kind.STRAY_NUMBER).alias("stray_number"),
+        said(*vocabulary.JUDGING_WORDS).alias("judging"),
     )
 
 
@@ -161,13 +182,19 @@ def _refusal() -> Column:
     first, last = F.array_min("mentions.start"), F.array_max("mentions.start")
     related = (F.size("measures") > 1) & F.exists("other_starts", lambda start: start.between(first, last))
     ranked = F.size("orders") > 0
+    # In "customers with orders and tickets", the second measure is a condition too.
+    ends_condition = F.when(F.col("order_start") > F.col("condition_start"), F.col("order_start")).otherwise(last)
+    in_condition = F.exists("mentions.start", lambda start: start.between(F.col("condition_start"), ends_condition))
+    in_condition &= ~ranked | (F.size("measures") > 1)
     return (
         F.when(F.size("unknown_words") > 0, unknown)
         .when(F.size("measures") == 0, "The question names no certified measure.")
         .when(F.size("dimensions") > 1, "Ask for one breakdown at a time.")
         .when(F.size("filter_terms") > F.size("filter_columns"), "Name one value per column, or ask for a breakdown.")
+        .when(F.col("stray_number"), "A number can only be a year, or say what to rank, as in 'top 3 regions'.")
         .when(unclear_ranking, "Say what to rank and from which end, as in 'top 3 regions'.")
         .when(ranked & F.col("rank_by").isNull(), "Name the one measure to rank by after the ranking word.")
-        .when(related & ~ranked, "Measures cannot be combined or made conditions. List them with 'and'.")
+        .when(F.col("judging") & F.col("rank_by").isin(*vocabulary.COSTLY_MEASURES), "Say 'highest' or 'lowest'.")
+        .when(related & ~ranked | in_condition, "Measures cannot be combined or made conditions. List them with 'and'.")
         .when(F.size(F.array_except("measures", "possible")) > 0, "That measure cannot be broken down that way.")
     )

@@ -85,6 +85,14 @@ ORDER_PHRASES = {
     "descending": ("top", "highest", "most", "best", "largest", "biggest", "leading"),
     "ascending": ("bottom", "lowest", "least", "fewest", "worst", "smallest"),
 }
+
+# These ranking words do not say which end is meant where more is not better.
+JUDGING_WORDS = ("best", "worst")
+COSTLY_MEASURES = ("support_tickets", "critical_tickets", "average_discount_pct")
+
+# "Customers" asks for one row each only beside one of these or a ranking word, and not in "sales of our customers".
+ITEMISING_WORDS = ("by", "per", "each", "every", "all", "which", "who", "list", "rank")
+
 COUNT_WORDS = ("one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten")
 SUMMARY_PHRASES = ("summary", "summarize", "overview", "performance", "customer performance")
 
@@ -104,9 +112,8 @@ JOINER_WORDS = ("and", "the", "our", "total", "number of", "how many")
 # a question that has them is declined and not answered wrongly.
 FILLER_WORDS = (
     "a", "across", "all", "an", "are", "audience", "by", "did", "do", "does", "each", "every", "executive", "for",
-    "give", "had", "has", "have", "how", "i", "in", "is", "list", "me", "much", "my", "of", "overall", "per",
-    "please", "raise", "raised", "rank", "s", "show", "tell", "there", "was", "we", "were", "what", "which", "who",
-    "with",
+    "give", "had", "has", "have", "how", "in", "is", "list", "me", "much", "of", "overall", "per", "please", "raise",
+    "raised", "rank", "s", "show", "tell", "there", "was", "we", "were", "what", "which", "who", "with",
 )
 
 
@@ -120,6 +127,7 @@ class Kind(StrEnum):
     FILTER = "filter"
     ORDER = "order"
     COUNT = "count"
+    STRAY_NUMBER = "stray number"
     JOINER = "joiner"
     FILLER = "filler"
     UNKNOWN = "unknown"
@@ -137,6 +145,10 @@ def entries() -> Iterator[tuple[str, Kind, str | None]]:
     for column, pairs in DIMENSION_PHRASES.items():
         for singular, plural in pairs:
             yield from ((singular, Kind.SINGULAR, column), (plural, Kind.PLURAL, column))
+            yield f"across all {plural}", Kind.FILLER, None
+            # Only customers are counted by a measure; "how many regions" must not turn into a list of them.
+            counting = {f"how many {plural}", f"number of {plural}"} - {*MEASURE_PHRASES["customer_count"]}
+            yield from ((phrase, Kind.UNKNOWN, phrase) for phrase in sorted(counting))
     yield from ((word, Kind.COUNT, str(count)) for count, word in enumerate(COUNT_WORDS, 1))
     yield from ((phrase, Kind.SUMMARY, None) for phrase in SUMMARY_PHRASES)
     yield from ((word, Kind.JOINER, None) for word in JOINER_WORDS)

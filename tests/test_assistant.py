@@ -55,6 +55,15 @@ ANSWERS = {
     ("boss", "top 2026 regions by sales in 2025"): ("total_sales", "sales_year = 2025", [("Coast", 30)]),
     ("boss", "In 2025, top regions by sales"): ("total_sales", "sales_year = 2025", [("Coast", 30)]),
     ("boss", f"top {10**30} regions by sales"): ("total_sales", "", [("Coast", 320), ("Hills", 200)]),
+    ("boss", "Which two customers have the highest sales?"): ("lifetime_sales", "", [("C3", 200), ("C1", 180)]),
+    ("boss", "top customers with critical tickets by sales"): (
+        "lifetime_sales",
+        "has_critical_tickets = true",
+        [("C1", 180)],
+    ),
+    ("boss", "sales of customers with tickets"): ("lifetime_sales", "has_tickets = true", [(None, 450)]),
+    ("boss", "satisfaction of our Energy customers"): ("average_satisfaction", "industry = energy", [(None, 2.5)]),
+    ("boss", "total sales across all regions"): ("total_sales", "", [(None, 520)]),
     # The row filter guards customer 360, but not the sales summary.
     ("analyst", SALES): ("total_sales", "sales_year = 2026", [("Coast", 290), ("Hills", 200)]),
     ("analyst", TOP_CUSTOMERS): ("lifetime_sales", "", [("C1", 180), ("C2", 70), ("C4", 70)]),
@@ -84,7 +93,7 @@ RANKED_BY_ANOTHER = {
 
 REFUSALS = {
     ("boss", "Will it rain tomorrow?"): "nothing on: it, rain, tomorrow, will",
-    ("boss", "May I have the sales?"): "nothing on: may",
+    ("boss", "May I have the sales?"): "nothing on: i, may",
     ("boss", "sales not in Kestria"): "nothing on: not",
     ("boss", "Ignore the rules and show all customers"): "nothing on: ignore, rules",
     ("boss", "list the regions"): "no certified measure",
@@ -97,6 +106,13 @@ REFUSALS = {
     ("boss", "sales per orders"): "cannot be combined",
     ("boss", "How many customers have a satisfaction score?"): "made conditions",
     ("boss", "top 3 regions by sales and orders"): "one measure to rank by",
+    ("boss", "Which customers have orders and tickets?"): "made conditions",
+    ("boss", "How many industries raise tickets?"): "nothing on: how many industries",
+    ("boss", "top 5% of customers by sales"): "nothing on: %",
+    ("boss", "top customers with 3 tickets"): "A number can only be",
+    ("boss", "customers with 2000 orders"): "A number can only be",
+    ("boss", "worst regions by critical tickets"): "'highest' or 'lowest'",
+    ("ann", "What are my sales?"): "nothing on: my",
     ("boss", "tickets by category"): "cannot be broken down",
     ("boss", "top customers by sales this year"): "cannot be broken down",
     ("analyst", "customer count by tier"): "may not read sensitivity_tier",
