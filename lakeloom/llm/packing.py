@@ -11,6 +11,7 @@ is carried along, other columns of the documents are ignored, and an empty table
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import cache
 from itertools import pairwise
 
 import pyarrow as pa
@@ -45,13 +46,14 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_
     def cut(batches: Batches) -> Batches:
         tokens = {"mergeable_ranks": shared.value.ordinary_ids(), "special_tokens": shared.value.special_ids}
         encoding = tiktoken.Encoding("pieces", pat_str=_PIECE_PATTERN, **tokens)
+        streaming = cache(lambda: StreamingEncoder(shared.value))
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 if len(text) < _STREAMED_FROM_CHARACTERS:
                     ids = encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
                 else:
-                    ids = b"".join(StreamingEncoder(shared.value).encode([text]))
+                    ids = b"".join(streaming().encode([text]))
                 ids += end_id.to_bytes(ID_BYTES, "little")
                 ends = reversed(range(len(ids) // ID_BYTES, 0, -capacity))
                 for piece, (start, end) in enumerate(pairwise([0, *ends])):
