@@ -117,8 +117,14 @@ class _Merger(dict):
         ids = vocabulary.ordinary_ids()
         self._byte_ids = [ids[bytes([byte])] for byte in range(256)]
         self._lengths = [len(token) for token in vocabulary.token_bytes]
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(vocabulary.merges)}
         self._merged = [merged for _, _, merged in vocabulary.merges]
+        # The rank of a pair is looked up by its left token and then its right one, and for two bytes in a table.
+        self._ranks = [{} for _ in vocabulary.token_bytes]
+        for rank, (left, right, _) in enumerate(vocabulary.merges):
+            self._ranks[left][right] = rank
+        self._byte_ranks = [
+            [self._ranks[left].get(right, len(self._merged)) for right in self._byte_ids] for left in self._byte_ids
+        ]
         self._lookahead = sufficient_lookahead(vocabulary)
         self._window = 2 * self._lookahead + max(self._lengths)
 
@@ -149,17 +155,17 @@ class _Merger(dict):
 
     def _merge(self, data: bytes) -> list[int]:
         """Merge the leftmost pair of the lowest rank until no pair has a rank."""
-        rank_of, none = self._ranks.get, len(self._merged)
+        after, byte_ranks, none = self._ranks, self._byte_ranks, len(self._merged)
         tokens = [self._byte_ids[byte] for byte in data]
-        ranks = [rank_of(pair, none) for pair in pairwise(tokens)]
+        ranks = [byte_ranks[left][right] for left, right in pairwise(data)]
         while ranks and (rank := min(ranks)) != none:
             at = ranks.index(rank)
             tokens[at] = merged = self._merged[rank]
             del tokens[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rank_of((tokens[at - 1], merged), none)
+                ranks[at - 1] = after[tokens[at - 1]].get(merged, none)
             if at < len(ranks):
-                ranks[at] = rank_of((merged, tokens[at + 1]), none)
+                ranks[at] = after[merged].get(tokens[at + 1], none)
         return tokens
 
 
