@@ -12,10 +12,11 @@ from lakeloom.medallion import gold
 _RANK_ACCURACY = 2_000
 
 
-def estimated_sales_summary(customer_orders: DataFrame, standard_error: float = 0.025) -> DataFrame:
+def estimated_sales_summary(customer_orders: DataFrame, standard_error: float = 0.05) -> DataFrame:
     """The sales summary with ``active_customers`` estimated by HyperLogLog++; all other columns are exact.
 
-    The exact summary shuffles one row per customer and group. This shuffles one per task and group.
+    The exact summary shuffles one row per customer and group. This shuffles one per task and group. The default
+    is the smallest sketch, about 400 bytes, that keeps 95% of large groups within a tenth of their true count.
     """
     buyers = F.approx_count_distinct("customer_id", standard_error)
     return gold.with_sales_month(customer_orders).groupBy(*gold.SUMMARY_KEY).agg(
