@@ -31,7 +31,7 @@ class Identifier:
     identity: Callable[[Column], Column] = F.lower
 
     def spans(self, text: Column) -> Column:
-        """Structs of ``start``, ``end``, ``kind``, ``replacement`` and the hash ``entity``, by start."""
+        """Structs of ``start``, ``end``, ``kind``, ``replacement`` and ``entity``, the identity, by start."""
 
         def span(match: Column) -> Column:
             return F.struct(
@@ -39,7 +39,7 @@ class Identifier:
                 match["end"].alias("end"),
                 F.lit(self.kind).alias("kind"),
                 F.lit(f"[{self.kind.upper()}]").alias("replacement"),
-                F.xxhash64(F.lit(self.kind), self.identity(match["value"])).alias("entity"),
+                self.identity(match["value"]).alias("entity"),
             )
 
         valid = F.filter(located_matches(text, self.pattern), lambda match: self.is_valid(match["value"]))

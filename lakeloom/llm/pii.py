@@ -39,8 +39,9 @@ class DisclosurePolicy:
 
     With a ``strictness`` of 1, a term must never occur without the entity to disclose it; with 2, half of the
     entity's information is enough. ``min_support`` is the number of different texts in which both must occur,
-    since any word seen only once would otherwise count. ``generalise`` maps a lower-case term to a broader
-    one, or to null if there is none. ``protected_terms`` match as whole words in any case.
+    since any word seen only once would otherwise count. A term that the entity itself spells out, as an address
+    does a surname, needs only one. ``generalise`` maps a lower-case term to a broader one, or to null if there
+    is none. ``protected_terms`` match as whole words in any case.
     """
 
     strictness: float = 1.25
@@ -109,11 +110,22 @@ def _term_spans(rows: DataFrame, marked: DataFrame, policy: DisclosurePolicy) ->
         .agg(F.count("*").alias("copies"), F.first("prose").alias("prose"), F.first("entities").alias("entities"))
         .withColumn("context", F.xxhash64("entities"))
     )
-    subjects = store(_subjects(texts, policy.min_support))
-    examined = store(spread_join(texts, subjects.select("context").distinct(), "context", row_id="digest"))
-    disclosing = store(_disclosing_uses(rows, examined, subjects, policy))
+    mentions = store(_mentions(texts))
+    supported = mentions.groupBy("context").agg((F.max("support") >= policy.min_support).alias("supported"))
+    # Where no entity has enough support, only the terms that one of them spells out can disclose anything.
+    terms, spelled = _terms(F.col("prose"), policy), _terms(F.array_join("entities", " "), policy)
+    suspects = F.when(F.col("supported"), terms).otherwise(F.array_intersect(terms, spelled))
+    examined = spread_join(texts, supported, "context", row_id="digest")
+    nearby = examined.select("context", "copies", F.explode(suspects).alias("term")).groupBy("context", "term")
+    nearby = store(nearby.agg(F.count("*").alias("texts"), F.sum("copies").alias("docs")))
+    disclosing = store(_disclosing_uses(rows, nearby, mentions, policy))
+    affected = spread_join(texts, disclosing.select("context").distinct(), "context", row_id="digest")
+    return _replacements(store(affected.select("digest", "context", "prose")), disclosing.select("use"), policy)
+
 
-    found = examined.select("digest", "context", F.inline(located_matches(F.col("prose"), TERM)))
+def _replacements(texts: DataFrame, disclosing: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Find every disclosing use in the texts, and generalise it unless the generalisation discloses too."""
+    found = texts.select("digest", "context", F.inline(located_matches(F.col("prose"), TERM)))
     term = F.lower("value")
     uses = found.select(
         "digest", "context", "start", "end", _use(F.xxhash64(term)), policy.generalise(term).alias("general")
@@ -127,8 +139,8 @@ def _term_spans(rows: DataFrame, marked: DataFrame, policy: DisclosurePolicy) ->
     return judged.groupBy("digest").agg(F.sort_array(F.collect_list(span)).alias("terms"))
 
 
-def _subjects(texts: DataFrame, min_support: int) -> DataFrame:
-    """Per ``context``, each ``subject`` that enough texts mention, and the number of ``subject_docs``.
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Per ``context``, each ``entity`` with its ``subject``, its ``support`` in texts and its ``subject_docs``.
 
     Entities that occur in exactly the same texts are disclosed by the same terms, and form one subject.
     """
@@ -142,31 +154,34 @@ def _subjects(texts: DataFrame, min_support: int) -> DataFrame:
     entities = mentions.groupBy("entity").agg(
         F.sum("texts").alias("support"), F.sum("docs").alias("subject_docs"), F.bit_xor("signature").alias("subject")
     )
-    supported = spread_join(mentions, entities.where(F.col("support") >= min_support), "entity", row_id="context")
-    return supported.select("context", "subject", "subject_docs").distinct()
+    return spread_join(mentions.select("context", "entity"), entities, "entity", row_id="context")
 
 
-def _disclosing_uses(rows: DataFrame, examined: DataFrame, subjects: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Each ``use`` of a term or generalisation in a context one of whose subjects it discloses."""
+def _disclosing_uses(rows: DataFrame, nearby: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """``context`` and ``use`` for each of its ``nearby`` terms that discloses one of its subjects."""
     corpus_size = F.lit(float(rows.count()))
     threshold = F.ln(corpus_size / F.col("subject_docs")) / policy.strictness - 1e-9
 
-    everywhere = rows.select(_each_term(_prose(), policy)).groupBy("term").agg(F.count("*").alias("term_docs"))
-    nearby = examined.select("context", "copies", _each_term(F.col("prose"), policy)).groupBy("context", "term")
-    nearby = store(nearby.agg(F.count("*").alias("texts"), F.sum("copies").alias("docs")))
-    supported = everywhere.where(F.col("term_docs") >= policy.min_support)
-    counted = spread_join(nearby, supported, "term", row_id="context")
+    everywhere = rows.select(F.explode(_terms(_prose(), policy)).alias("term")).groupBy("term")
+    counted = spread_join(nearby, everywhere.agg(F.count("*").alias("term_docs")), "term", row_id="context")
     # A term cannot tell more about an entity than its own information content, which rules out common words.
     informative = F.ln(corpus_size / F.col("term_docs")) >= threshold
+    subjects = mentions.select("context", "subject", "subject_docs").distinct()
     pairs = spread_join(counted, subjects, "context", row_id="term", probe=nearby).where(informative)
-    pairs = store(pairs.withColumn("pair", F.xxhash64("subject", "term")))
-
-    joint = pairs.groupBy("pair", "subject_docs", "term_docs")
-    joint = joint.agg(F.sum("texts").alias("support"), F.sum("docs").alias("joint_docs"))
+    pair = F.xxhash64("subject", "term").alias("pair")
+    pairs = store(pairs.select("*", pair))
+
+    spelled = mentions.select("subject", F.explode(_terms(F.col("entity"), policy)).alias("term"))
+    joint = (
+        pairs.groupBy("pair", "subject_docs", "term_docs")
+        .agg(F.sum("texts").alias("support"), F.sum("docs").alias("joint_docs"))
+        .join(spelled.select(pair, F.lit(True).alias("spelled")).distinct(), "pair", "left")
+    )
     information = F.ln(corpus_size * F.col("joint_docs") / F.col("subject_docs") / F.col("term_docs"))
-    discloses = (F.col("support") >= policy.min_support) & (information > 1e-9) & (information >= threshold)
-    risky = spread_join(pairs, joint.where(discloses).select("pair"), "pair", row_id="context")
-    return risky.select(_use(F.col("term"))).distinct()
+    believed = (F.col("support") >= policy.min_support) | F.col("spelled")
+    disclosures = joint.where(believed & (information > 1e-9) & (information >= threshold)).select("pair")
+    risky = spread_join(pairs, disclosures, "pair", row_id="context")
+    return risky.select("context", _use(F.col("term"))).distinct()
 
 
 def _prose() -> Column:
@@ -174,8 +189,8 @@ def _prose() -> Column:
     return rewrite(whole_text("row.text"), F.col("entities"), lambda _, length: F.repeat(F.lit(" "), length))
 
 
-def _each_term(prose: Column, policy: DisclosurePolicy) -> Column:
-    """One row for the hash of each distinct term of a text, and of each distinct generalisation."""
+def _terms(prose: Column, policy: DisclosurePolicy) -> Column:
+    """The distinct hashes of a text's terms and of their generalisations."""
 
     def with_generalisations(terms: Column) -> Column:
         return F.array_union(
@@ -184,7 +199,7 @@ def _each_term(prose: Column, policy: DisclosurePolicy) -> Column:
         )
 
     lowered = F.transform(F.array_distinct(matches(prose, TERM)), lambda term: F.lower(term))
-    return F.explode(bind(lowered, with_generalisations)).alias("term")
+    return bind(lowered, with_generalisations)
 
 
 def _use(term_hash: Column) -> Column:
