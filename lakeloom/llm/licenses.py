@@ -11,13 +11,14 @@ document, a null id is carried along, other columns are ignored, and an empty ta
 """
 
 import re
+from bisect import bisect
 from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 from itertools import chain, islice, pairwise
 from math import ceil, floor
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm.corpus import texts_of
@@ -42,6 +43,7 @@ _PASSAGES = pa.schema(
         "known": pa.list_(pa.int32()),
     }
 )
+_MATCH = pa.struct({"start": pa.int32(), "end": pa.int32(), "license": pa.string(), "dice": pa.float64()})
 
 Bigram = tuple[str, str]
 
@@ -81,7 +83,7 @@ def scan_licenses(
     found = F.expr("struct(total - 3 * shared AS misfit, start, end, license, 2 * shared / total AS dice)")
     reaches = F.expr(f"license IS NOT NULL AND 2L * shared * {share.denominator} >= {share.numerator}L * total")
     ranked = F.sort_array(F.collect_set(F.when(reaches, found)))
-    scanned = compared.groupBy("doc_id", "text_hash").agg(_without_overlaps(ranked).alias("matches"))
+    scanned = _without_overlaps(compared.groupBy("doc_id", "text_hash").agg(ranked.alias("matches")))
     best = F.get("matches", 0)
     return scanned.select("doc_id", best["license"].alias("license"), best["dice"].alias("dice"), "matches")
 
@@ -143,10 +145,23 @@ def _passages_of(text: str, numbers: Mapping[Bigram, int], sizes: range, ratio:
                     yield words[first].start(), words[last + 1].end(), len(seen), list(known)
 
 
-def _without_overlaps(ranked: Column) -> Column:
-    def keep_if_clear(kept: Column, match: Column) -> Column:
-        overlaps = F.exists(kept, lambda other: (other["start"] < match["end"]) & (match["start"] < other["end"]))
-        return F.when(overlaps, kept).otherwise(F.array_append(kept, match.dropFields("misfit")))
+def _without_overlaps(ranked: DataFrame) -> DataFrame:
+    """``doc_id`` and those of its ranked ``matches`` that overlap no better one that stays."""
 
-    nothing = F.array().cast("array<struct<start: int, end: int, license: string, dice: double>>")
-    return F.aggregate(ranked, nothing, keep_if_clear)
+    def thin_out(batches: Batches) -> Batches:
+        for batch in batches:
+            kept = [list(_clear_matches(matches)) for matches in batch["matches"].to_pylist()]
+            yield batch.select(["doc_id"]).append_column("matches", pa.array(kept, pa.list_(_MATCH)))
+
+    schema = "doc_id long, matches array<struct<start: int, end: int, license: string, dice: double>>"
+    return map_batches(ranked, thin_out, schema)
+
+
+def _clear_matches(ranked: Sequence[dict]) -> Iterator[dict]:
+    # The starts and ends of the matches so far, ascending. A position after an odd number of them is taken.
+    bounds = []
+    for match in ranked:
+        at = bisect(bounds, match["start"])
+        if at % 2 == 0 and at == bisect(bounds, match["end"] - 1):
+            bounds[at:at] = match["start"], match["end"]
+            yield match

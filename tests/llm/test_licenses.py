@@ -52,6 +52,10 @@ def test_neighbouring_notices_are_told_apart_and_mere_talk_is_none(spark):
     assert names_found(spark, texts) == [["All-Rights-Reserved", "BSD-3-Clause", "MIT"], ["CC-BY-SA-3.0", "MIT"], []]
 
 
+def test_a_text_of_nothing_but_notices_gives_each_once(spark):
+    assert names_found(spark, ["All rights reserved. " * 20_000]) == [["All-Rights-Reserved"] * 20_000]
+
+
 def test_odd_rows(spark):
     notice, long = "😀 All rights reserved.", prose("long", 200_000)
     rows = [(1, None), (2, ""), (3, notice), (3, notice), (3, "other"), (None, notice), (4, f"{long} {notice}")]
