@@ -153,6 +153,7 @@ def _collect_parts(matches: DataFrame) -> DataFrame:
         F.bool_or(F.col("kind") == Kind.SUMMARY).alias("summary"),
         F.bool_or(F.col("kind") == Kind.STRAY_NUMBER).alias("stray_number"),
         said(*vocabulary.JUDGING_WORDS).alias("judging"),
+        said(*vocabulary.DISTRIBUTING_WORDS).alias("distributing"),
     )
 
 
@@ -193,6 +194,7 @@ def _refusal() -> Column:
         .when(F.size("filter_terms") > F.size("filter_columns"), "Name one value per column, or ask for a breakdown.")
         .when(F.col("stray_number"), "A number can only be a year, or say what to rank, as in 'top 3 regions'.")
         .when(unclear_ranking, "Say what to rank and from which end, as in 'top 3 regions'.")
+        .when(ranked & F.col("distributing"), "Groups can be ranked, but not what lies within each of them.")
         .when(ranked & F.col("rank_by").isNull(), "Name the one measure to rank by after the ranking word.")
         .when(F.col("judging") & F.col("rank_by").isin(*vocabulary.COSTLY_MEASURES), "Say 'highest' or 'lowest'.")
         .when(related & ~ranked | in_condition, "Measures cannot be combined or made conditions. List them with 'and'.")

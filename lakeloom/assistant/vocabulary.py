@@ -90,8 +90,11 @@ ORDER_PHRASES = {
 JUDGING_WORDS = ("best", "worst")
 COSTLY_MEASURES = ("support_tickets", "critical_tickets", "average_discount_pct")
 
+# With a ranking word, these ask for a ranking within every group, which answers do not have.
+DISTRIBUTING_WORDS = ("per", "each", "every")
+
 # "Customers" asks for one row each only beside one of these or a ranking word, and not in "sales of our customers".
-ITEMISING_WORDS = ("by", "per", "each", "every", "all", "which", "who", "list", "rank")
+ITEMISING_WORDS = (*DISTRIBUTING_WORDS, "by", "all", "which", "who", "list", "rank")
 
 COUNT_WORDS = ("one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten")
 SUMMARY_PHRASES = ("summary", "summarize", "overview", "performance", "customer performance")

@@ -113,6 +113,7 @@ REFUSALS = {
     ("boss", "customers with 2000 orders"): "A number can only be",
     ("boss", "worst regions by critical tickets"): "'highest' or 'lowest'",
     ("ann", "What are my sales?"): "nothing on: my",
+    ("boss", "What is the highest satisfaction in each region?"): "within each",
     ("boss", "tickets by category"): "cannot be broken down",
     ("boss", "top customers by sales this year"): "cannot be broken down",
     ("analyst", "customer count by tier"): "may not read sensitivity_tier",
