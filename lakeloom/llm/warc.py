@@ -2,20 +2,25 @@
 
 The version line that opens every record serves as the line separator. So files are streamed and split
 like any text, no task holds more than a few records, and a damaged length cannot derail what follows it.
-A payload that itself holds a version line reads as two records; every byte is still accounted for.
+A payload that itself holds version lines arrives in fragments. They are put together again if the length in
+the first one's header ends exactly where a later one does.
 """
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.errors import MissingInputError
-from lakeloom.llm.corpus import store, whole_text
+from lakeloom.llm.corpus import spread_join, store, whole_text
+from lakeloom.operators.joins import broadcast_if_small
 from lakeloom.operators.ranking import with_total_before
 from lakeloom.sources import files
 
 _BLANK_LINE = "\r\n\r\n"
+_ZONE_BYTES = 2**16
+_ARCHIVE_BUCKETS = 2**16
+_INDEX_COLUMNS = ("archive", "offset", "length", "hash", "record_id", "target_uri", "sound")
 # The random part that Spark adds to the names of the files of one write.
 _WRITE_ID = r"(?<=part-\d{5,9})-\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 
@@ -67,32 +72,85 @@ def index_records(spark: SparkSession, folder: str, version: str = "1.1") -> Dat
     if not files.exists(spark, folder):
         raise MissingInputError(f"There is no folder of archives at {folder}.")
     opening = f"WARC/{version}\r\n"
+    fragments = _placed(store(_describe(_fragments(spark, folder, opening), opening)), opening)
+    extents = store(_longer_records(fragments))
+    if extents.isEmpty():
+        return fragments.select(*_INDEX_COLUMNS)
+
+    parts = store(_parts_of(extents, fragments))
+    # Only the archives concerned are read again. Naming them by bucket keeps the list short however many they are.
+    bucket = F.pmod(F.xxhash64("archive"), _ARCHIVE_BUCKETS)
+    buckets = [number for (number,) in parts.select(bucket).distinct().collect()]
+    rejoined = _describe(_rejoined(parts, _fragments(spark, folder, opening, bucket.isin(buckets)), opening), opening)
+    whole = fragments.join(broadcast_if_small(parts), ["archive", "offset"], "left_anti")
+    return whole.select(*_INDEX_COLUMNS).union(rejoined.select(*_INDEX_COLUMNS))
+
+
+def _fragments(spark: SparkSession, folder: str, opening: str, only: Column | None = None) -> DataFrame:
+    """The ``body`` between every two version lines, of all archives or ``only`` of some."""
     reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
     depth = len([part for part in files.qualified(spark, folder).split("/") if part])
     relative = F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "")
     lines = reader.text(folder, lineSep=opening).select(
         F.regexp_replace(relative, _WRITE_ID, "").alias("archive"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
         F.col("value").cast("binary").alias("body"),
     )
-    described = store(_describe(lines, opening))
+    return (lines if only is None else lines.where(only)).withColumn("line_no", F.monotonically_increasing_id())
 
+
+def _placed(described: DataFrame, opening: str) -> DataFrame:
     # A file's first line is what precedes its first version line, so it alone has none in front of it.
     size = F.col("length")
     placed = with_total_before(described, "before", size, group="archive", shard="split", order=["line_no"])
     is_first = F.col("before") == 0
-    return placed.select(
-        "archive",
-        F.when(is_first, 0).otherwise(F.col("before") - len(opening)).alias("offset"),
-        F.when(is_first, size - len(opening)).otherwise(size).alias("length"),
-        F.when(is_first, F.col("body_hash")).otherwise(F.col("hash")).alias("hash"),
-        "record_id",
-        "target_uri",
-        (F.col("sound") & ~is_first).alias("sound"),
+    return placed.withColumns(
+        {
+            "offset": F.when(is_first, 0).otherwise(F.col("before") - len(opening)),
+            "length": F.when(is_first, size - len(opening)).otherwise(size),
+            "stated_length": F.when(~is_first, F.col("stated_length")),
+            "hash": F.when(is_first, F.col("body_hash")).otherwise(F.col("hash")),
+            "sound": F.col("sound") & ~is_first,
+        }
     ).where("length > 0")
 
 
+def _longer_records(fragments: DataFrame) -> DataFrame:
+    """``archive``, ``start`` and ``end`` wherever a fragment's stated length ends with a later fragment."""
+    claims = fragments.where("stated_length > length")
+    claims = claims.selectExpr("archive", "offset AS start", "try_add(offset, stated_length) AS end")
+    ends = fragments.where("closed").selectExpr("archive", "offset + length AS end")
+    return claims.join(ends, ["archive", "end"], "left_semi")
+
+
+def _parts_of(extents: DataFrame, fragments: DataFrame) -> DataFrame:
+    """``archive``, ``offset`` and ``body_hash`` of the fragments within the extents, each with its record's ``start``.
+
+    A header within another record's block is mere payload, whatever length it states.
+    """
+    zones = F.expr(f"explode(sequence(start DIV {_ZONE_BYTES}, (end - 1) DIV {_ZONE_BYTES})) AS zone")
+    earlier = Window.partitionBy("archive", "zone").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    outermost = (
+        extents.select("*", zones)
+        .withColumn("reach", F.max("end").over(earlier))
+        .where(f"zone = start DIV {_ZONE_BYTES} AND start >= coalesce(reach, 0)")
+        .select(*extents.columns, zones)
+    )
+    nearby = fragments.withColumn("zone", F.expr(f"offset DIV {_ZONE_BYTES}")).join(outermost, ["archive", "zone"])
+    return nearby.where("start <= offset AND offset < end").select("archive", "offset", "body_hash", "start")
+
+
+def _rejoined(parts: DataFrame, fragments: DataFrame, opening: str) -> DataFrame:
+    """``archive``, ``offset`` and ``body`` per record. Parts go by hash, since two reads may split differently."""
+    address = ["archive", "body_hash"]
+    hashed = fragments.select("archive", F.unhex(F.sha2("body", 256)).alias("body_hash"), "body")
+    bodies = hashed.join(broadcast_if_small(parts), address, "left_semi").drop("archive").distinct()
+    filled = spread_join(parts, bodies, "body_hash", row_id="offset")
+    ordered = F.sort_array(F.collect_list(F.struct("offset", "body")))["body"]
+    body = F.array_join(ordered.cast("array<string>"), opening).cast("binary")
+    return filled.groupBy("archive", F.col("start").alias("offset")).agg(body.alias("body"))
+
+
 def _describe(lines: DataFrame, opening: str) -> DataFrame:
     # Latin-1 has one character per byte, so lengths in the header are lengths in the file.
     header = F.substring_index(F.decode("body", "ISO-8859-1"), _BLANK_LINE, 1)
@@ -104,17 +162,18 @@ def _describe(lines: DataFrame, opening: str) -> DataFrame:
         .when(stated.rlike("^sha1:[0-9a-f]{40}$"), stated.endswith(F.sha1(block)))
         .otherwise(True)
     )
-    length_fits = _field("Content-Length").try_cast("long").eqNullSafe(block_length)
+    content_length = _field("Content-Length").try_cast("long")
+    closed = F.endswith("body", F.lit(_BLANK_LINE.encode()))
     return lines.withColumn("header", header).select(
-        "archive",
-        "split",
-        "line_no",
+        *lines.drop("body").columns,
         (F.length("body") + len(opening)).cast("long").alias("length"),
+        F.try_add(content_length, F.length("header") + len(opening) + 2 * len(_BLANK_LINE)).alias("stated_length"),
+        closed.alias("closed"),
         F.unhex(F.sha2(F.concat(F.lit(opening.encode()), "body"), 256)).alias("hash"),
         F.unhex(F.sha2("body", 256)).alias("body_hash"),
         _field("WARC-Record-ID").alias("record_id"),
         F.make_valid_utf8(F.encode(_field("WARC-Target-URI"), "ISO-8859-1").cast("string")).alias("target_uri"),
-        (length_fits & F.endswith("body", F.lit(_BLANK_LINE.encode())) & digest_fits).alias("sound"),
+        (content_length.eqNullSafe(block_length) & closed & digest_fits).alias("sound"),
     )
 
 

@@ -17,8 +17,8 @@ from tests.support import frame, rows_of
 SHAPE = TreeShape(range_bytes=500, fanout=3, levels=2)
 
 
-def record(number: int) -> bytes:
-    block = bytes([255, number]) * 20 + b"\r\n\r\nbody"
+def record(number: int, payload: bytes = b"body") -> bytes:
+    block = bytes([255, number]) * 20 + b"\r\n\r\n" + payload
     fields = f"WARC-Record-ID: <{number}>\r\nWARC-Block-Digest: sha256:{sha256(block).hexdigest()}"
     return f"WARC/1.1\r\n{fields}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
@@ -55,6 +55,29 @@ def test_offsets_and_hashes_are_those_of_the_bytes_however_files_are_split(spark
     assert rows_of(index, "archive", "offset", "length", "hash", "sound") == sorted(expected)
 
 
+def test_payloads_that_hold_version_lines_stay_within_their_record(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "20011")
+    # This header states a length that ends with the record after the one that quotes it.
+    overreaching = f"WARC/1.1\r\nContent-Length: {SIZE}\r\n\r\n".encode()
+    payloads = [b"WARC/1.1\r\n" * 3, b"".join(RECORDS * 20), record(9, RECORDS[0]), overreaching]
+    records = [data for at, payload in enumerate(payloads) for data in (record(at, payload), RECORDS[0])]
+    archives = {"a.warc": records, "a.warc.gz": records, "plain.warc": RECORDS}
+    expected = [
+        (name, offset, len(data), sha256(data).digest(), True)
+        for name, held in archives.items()
+        for offset, data in zip(accumulate(map(len, held), initial=0), held)
+    ]
+    index = index_records(spark, write(tmp_path / "nested", archives))
+    assert rows_of(index, "archive", "offset", "length", "hash", "sound") == sorted(expected)
+
+
+def test_damage_to_a_quoted_record_or_to_a_length_spoils_one_record_only(spark, tmp_path):
+    lengths = [RECORDS[at].replace(b"Length: 48", b"Length: %d" % stated) for at, stated in enumerate([99, 2**63 - 1])]
+    records = [*lengths, record(1, RECORDS[5]).replace(b"body", b"bodY"), RECORDS[2]]
+    index = index_records(spark, write(tmp_path / "damaged", {"a.warc": records}))
+    assert dict(rows_of(index, "record_id", "sound")) == {"<10>": False, "<11>": False, "<1>": False, "<12>": True}
+
+
 def test_every_kind_of_damage_is_located(spark, tmp_path):
     flipped = replaced(7, RECORDS[7].replace(b"body", b"bodY"))
     copies = {
