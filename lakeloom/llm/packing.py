@@ -5,12 +5,15 @@ finds the combination that fills it most, and those pieces are removed. Pieces o
 interchangeable, so the search needs only the histogram of lengths: at most ``capacity`` numbers for any
 corpus. Spark then numbers the pieces within each length, and each looks up its place in the plan.
 
+Usually many combinations are equally full, and the choice among them decides what is left at the end. So
+the plan is made a few times, each time preferring the lengths that were left with slack before.
+
 A null text counts as empty and gives one piece, the end id. Repeated rows are each packed, a null ``doc_id``
 is carried along, other columns of the documents are ignored, and an empty table gives an empty result.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cache
 from itertools import pairwise
 
@@ -33,6 +36,7 @@ _STREAMED_FROM_CHARACTERS = 200_000
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "token_ids": pa.binary()}
 )
+_PLANNING_PASSES = 8
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -97,16 +101,37 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def minimum_slack_patterns(stock: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
+def tightest_plan(stock: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
+    """The :func:`minimum_slack_patterns` with the fewest sequences that a few passes of value correction find.
+
+    A length is worth its tokens at first. Each pass adds twice its pieces' average share of their sequences' slack.
+    """
+    fewest = -(-sum(length * count for length, count in stock.items()) // capacity)
+    worth, plans = {length: float(length) for length in stock}, {}
+    for _ in range(_PLANNING_PASSES):
+        plan = list(minimum_slack_patterns(stock, capacity, worth.get))
+        plans[sum(repeats for _, repeats in plan)] = plan
+        if fewest in plans:
+            break
+        for pattern, repeats in plan:
+            slack_per_token = capacity / sum(pattern.elements()) - 1
+            for length, count in pattern.items():
+                worth[length] += 2 * length * slack_per_token * count * repeats / stock[length]
+    return plans[min(plans)]
+
+
+def minimum_slack_patterns(
+    stock: Mapping[int, int], capacity: int, worth: Callable[[int], float] = float
+) -> Iterator[tuple[Counter, int]]:
     """Combinations of lengths, and how many sequences each one fills, that use up a stock of pieces by length.
 
     A combination stays the fullest while its pieces last, so it is repeated without searching again. That
     leaves one of its lengths with less than a sequence's worth, and at most half of what it had, so there
-    are only about ``capacity * log(capacity)`` combinations at worst.
+    are only about ``capacity * log(capacity)`` combinations at worst. ``worth`` only breaks ties.
     """
-    stock = +Counter(dict(sorted(stock.items(), reverse=True)))
+    stock = +Counter({length: stock[length] for length in sorted(sorted(stock), key=worth)})
     while stock:
-        longest = next(iter(stock))
+        longest = max(stock)
         pattern = fullest_combination({**stock, longest: stock[longest] - 1}, capacity - longest)
         pattern[longest] += 1
         repeats = min(stock[length] // count for length, count in pattern.items())
@@ -117,19 +142,17 @@ def minimum_slack_patterns(stock: Mapping[int, int], capacity: int) -> Iterator[
 def fullest_combination(stock: Mapping[int, int], room: int) -> Counter:
     """The lengths, with their counts, that add up to the most without exceeding ``room``.
 
-    Bit ``n`` of ``sums`` says that ``n`` can be reached. Long pieces are tried first and the search stops at
-    an exact fit, which saves the short pieces for the sequences that cannot do without them.
+    Bit ``n`` of ``sums`` says that ``n`` can be reached. Of equally full combinations, the result takes the most
+    of the last length in ``stock``, then of the one before it, and so on.
     """
     sums, within_room, tried = 1, (2 << room) - 1, []
-    for length in sorted(stock, reverse=True):
-        for _ in range(min(stock[length], room // length)):
+    for length, count in stock.items():
+        for _ in range(min(count, room // length)):
             tried.append((length, sums))
             sums |= (sums << length) & within_room
-        if sums >> room:
-            break
     chosen, total = Counter(), sums.bit_length() - 1
     for length, sums_without in reversed(tried):
-        if not sums_without >> total & 1:
+        if length <= total and sums_without >> (total - length) & 1:
             chosen[length] += 1
             total -= length
     return chosen
@@ -138,7 +161,7 @@ def fullest_combination(stock: Mapping[int, int], room: int) -> Counter:
 def _slots(stock: Mapping[int, int], capacity: int) -> pa.Table:
     """Per combination and length in it: the range of ranks that it takes, and where those pieces go."""
     slots, used, sequences = [], Counter(), 0
-    for pattern, repeats in minimum_slack_patterns(stock, capacity):
+    for pattern, repeats in tightest_plan(stock, capacity):
         offset = 0
         for length, count in sorted(pattern.items(), reverse=True):
             slots.append((length, used[length], used[length] + count * repeats, count, sequences, offset))
