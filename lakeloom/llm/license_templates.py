@@ -3,8 +3,8 @@
 # Spellings that count as the same word.
 SPELLINGS = {"licence": "license", "licenced": "licensed", "licences": "licenses", "https": "http"}
 
-# How a one-line notice begins, and what it calls each licence.
-_OPENINGS = ("licensed under", "released under", "distributed under", "available under", "under the terms of")
+# How a one-line notice begins, and what it calls each licence. A longer opening would match without any title.
+_OPENINGS = ("licensed under", "released under", "distributed under", "available under", "the terms of")
 _TITLES = {
     "MIT": ["the MIT License"],
     "ISC": ["the ISC License"],

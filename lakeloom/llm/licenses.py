@@ -1,10 +1,10 @@
 """Finding licence texts and notices anywhere in a document, by the Dice coefficient of word bigrams.
 
 Texts are normalised to lower-case words without punctuation, so comment marks and line wrapping do not
-matter. A notice is a small part of a long document, so templates are compared with *passages*: runs of lines
-and sentences in which bigrams of some template keep turning up. Sets of sizes ``a`` and ``b`` cannot reach a
-coefficient of ``t`` unless ``t / (2 - t) <= a / b <= (2 - t) / t``. Passages are therefore joined to templates
-on their size, and only those pairs are intersected.
+matter. A notice is a small part of a long document, so templates are compared with *passages*: the runs of words
+in which the bigrams of some template lie densest. Sets of sizes ``a`` and ``b`` cannot reach a coefficient
+of ``t`` unless ``t / (2 - t) <= a / b <= (2 - t) / t``. So a template is looked for only where enough of its
+bigrams occur, passages are joined to templates on their size, and only those pairs are intersected.
 
 A null or empty text has no licence, and a long one is searched whole. Rows equal in ``doc_id`` and text are one
 document, a null id is carried along, other columns are ignored, and an empty table gives an empty result.
@@ -12,18 +12,22 @@ document, a null id is carried along, other columns are ignored, and an empty ta
 
 import re
 from bisect import bisect
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import chain, islice, pairwise
 from math import ceil, floor
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm.corpus import texts_of
 from lakeloom.llm.license_templates import SPELLINGS, standard_templates
 from lakeloom.llm.workers import Batches, map_batches
+from lakeloom.sources import files
 
 # A word, or a version number with its dots.
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
@@ -48,6 +52,41 @@ _MATCH = pa.struct({"start": pa.int32(), "end": pa.int32(), "license": pa.string
 Bigram = tuple[str, str]
 
 
+@dataclass(frozen=True)
+class _Template:
+    """A wording's numbered bigrams, and the ``least`` and ``most`` that a passage can have if it is to match."""
+
+    license: str
+    bigrams: frozenset[int]
+    least: int
+    most: int
+
+
+class _Catalog:
+    """The ``templates``, and the ``numbers`` of all their bigrams."""
+
+    def __init__(self, wordings: Sequence[tuple[str, str]], threshold: Fraction):
+        sets = [(name, bigrams) for name, text in wordings if (bigrams := word_bigrams(text))]
+        if not 0 < sum(len(bigrams) for _, bigrams in sets) <= _MAX_TEMPLATE_BIGRAMS:
+            raise ValueError(f"The templates must have from 1 to {_MAX_TEMPLATE_BIGRAMS} word bigrams in all.")
+        self.threshold, ratio = float(threshold), threshold / (2 - threshold)
+        self.numbers = {bigram: at for at, bigram in enumerate(sorted(set().union(*[own for _, own in sets])))}
+        self.templates = [
+            _Template(name, frozenset(map(self.numbers.get, own)), ceil(len(own) * ratio), floor(len(own) / ratio))
+            for name, own in sets
+        ]
+        self.least = min(template.least for template in self.templates)
+        self._holders = defaultdict(list)
+        for at, template in enumerate(self.templates):
+            for number in template.bigrams:
+                self._holders[number].append(at)
+
+    def candidates(self, numbers: Sequence[int | None]) -> list[_Template]:
+        """The templates that have enough of these bigrams for a match."""
+        counts = Counter(chain.from_iterable(self._holders.get(number, ()) for number in set(numbers)))
+        return [self.templates[at] for at, count in counts.items() if count >= self.templates[at].least]
+
+
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, threshold: float = 0.8
 ) -> DataFrame:
@@ -58,23 +97,14 @@ def scan_licenses(
     that with the most shared bigrams less differing ones, then the first by position and name.
     """
     spark, share = docs.sparkSession, Fraction(threshold).limit_denominator(10**6)
-    sets = [(name, bigrams) for name, text in templates or standard_templates() if (bigrams := word_bigrams(text))]
-    if not 0 < sum(len(bigrams) for _, bigrams in sets) <= _MAX_TEMPLATE_BIGRAMS:
-        raise ValueError(f"The templates must have from 1 to {_MAX_TEMPLATE_BIGRAMS} word bigrams in all.")
-    numbers = {bigram: at for at, bigram in enumerate(sorted(set().union(*[bigrams for _, bigrams in sets])))}
-    ratio = share / (2 - share)
-    rows = [
-        (at, name, [numbers[bigram] for bigram in bigrams], ceil(len(bigrams) * ratio), floor(len(bigrams) / ratio))
-        for at, (name, bigrams) in enumerate(sets)
-    ]
-    names = ["template", "license", "bigrams", "least", "most"]
-    catalog = spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=names))
-    admissible = catalog.selectExpr("template", "explode(sequence(int(least), int(most))) AS size")
-    wordings = catalog.selectExpr("template", "license", "cast(bigrams AS array<int>) AS bigrams")
-
-    sizes = range(min(row[3] for row in rows), max(row[4] for row in rows) + 1)
+    catalog = _Catalog(standard_templates() if templates is None else templates, share)
+    rows = [{**vars(own), "template": at, "bigrams": sorted(own.bigrams)} for at, own in enumerate(catalog.templates)]
+    listed = spark.createDataFrame(pa.Table.from_pylist(rows))
+    admissible = listed.selectExpr("template", "explode(sequence(int(least), int(most))) AS size")
+    wordings = listed.selectExpr("template", "license", "cast(bigrams AS array<int>) AS bigrams")
+
     candidates = (
-        _passages(docs, numbers, sizes, float(ratio))
+        _passages(docs, catalog)
         .join(F.broadcast(admissible), "size", "left")
         .join(F.broadcast(wordings), "template", "left")
     )
@@ -88,6 +118,12 @@ def scan_licenses(
     return scanned.select("doc_id", best["license"].alias("license"), best["dice"].alias("dice"), "matches")
 
 
+def read_templates(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """The templates in a folder of ``NAME.txt`` files, as the SPDX licence list ships its full texts."""
+    names = sorted(name for name in files.names_in(spark, folder) if name.endswith(".txt"))
+    return [(name.removesuffix(".txt"), files.read_text(spark, f"{folder}/{name}")) for name in names]
+
+
 def word_bigrams(text: str) -> set[Bigram]:
     """The distinct pairs of neighbouring words in the normalised text."""
     return set(pairwise(_normalised(_WORD.findall(text))))
@@ -97,16 +133,16 @@ def _normalised(words: Sequence[str]) -> list[str]:
     return [SPELLINGS.get(word, word) for word in map(str.lower, words)]
 
 
-def _passages(docs: DataFrame, numbers: Mapping[Bigram, int], sizes: range, ratio: float) -> DataFrame:
+def _passages(docs: DataFrame, catalog: _Catalog) -> DataFrame:
     """One row per passage, and one without a passage for every document, so that none gets lost."""
-    shared = docs.sparkSession.sparkContext.broadcast(numbers)
+    shared = docs.sparkSession.sparkContext.broadcast(catalog)
 
     def find(batches: Batches) -> Batches:
         rows = (
             (doc["doc_id"], doc["text_hash"], *passage)
             for batch in batches
             for doc in batch.to_pylist()
-            for passage in chain([(None,) * 4], _passages_of(doc["text"], shared.value, sizes, ratio))
+            for passage in chain([(None,) * 4], _passages_of(doc["text"], shared.value))
         )
         while some := list(islice(rows, _PASSAGES_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=_PASSAGES)
@@ -115,34 +151,58 @@ def _passages(docs: DataFrame, numbers: Mapping[Bigram, int], sizes: range, rati
     return map_batches(texts_of(docs).withColumn("text_hash", F.xxhash64("text")), find, schema)
 
 
-def _passages_of(text: str, numbers: Mapping[Bigram, int], sizes: range, ratio: float) -> Iterator[tuple]:
-    """Start, end, number of distinct bigrams and the known ones among them, for each passage that could match.
-
-    A passage begins and ends with known bigrams, next to an unknown one or to the end of a line or sentence.
-    It stops growing once it is too large for any template, or mostly repeats itself.
-    """
+def _passages_of(text: str, catalog: _Catalog) -> Iterator[tuple]:
+    """Start, end, number of distinct bigrams and the known ones among them, for each passage that could match."""
     bigrams = list(pairwise(_normalised(_WORD.findall(text))))
-    hits = [at for at, bigram in enumerate(bigrams) if bigram in numbers]
+    numbers = list(map(catalog.numbers.get, bigrams))
+    hits = [at for at, number in enumerate(numbers) if number is not None]
     cuts = [0, *[at for at in range(1, len(hits)) if hits[at] - hits[at - 1] > _MAX_GAP + 2], len(hits)]
-    stretches = [hits[first:end] for first, end in pairwise(cuts) if end - first >= sizes.start]
-    words = list(_WORD.finditer(text)) if stretches else []
-
-    def is_border(at: int) -> bool:
-        is_known = 0 <= at < len(bigrams) and bigrams[at] in numbers
-        return not is_known or bool(_BREAK.search(text, words[at].end(), words[at + 1].start()))
-
-    for stretch in stretches:
-        ends = {at for at in stretch if is_border(at + 1)}
-        for first in (at for at in stretch if is_border(at - 1)):
-            seen, known = set(), set()
-            for last in range(first, stretch[-1] + 1):
-                seen.add(bigrams[last])
-                if len(seen) >= sizes.stop or last - first >= 2 * len(seen):
-                    break
-                if bigrams[last] in numbers:
-                    known.add(numbers[bigrams[last]])
-                if last in ends and len(known) >= max(sizes.start, ratio * len(seen) - 1e-9):
-                    yield words[first].start(), words[last + 1].end(), len(seen), list(known)
+    stretches = [(hits[first], hits[end - 1] + 1) for first, end in pairwise(cuts) if end - first >= catalog.least]
+    words = []
+    for first, end in stretches:
+        if not (templates := catalog.candidates(numbers[first:end])):
+            continue
+        words = words or list(_WORD.finditer(text))
+        neighbours = pairwise(words[first : end + 1])
+        breaks = np.array([bool(_BREAK.search(text, left.end(), right.start())) for left, right in neighbours])
+        previous, windows = _previous_occurrences(bigrams[first:end]), set()
+        for template in templates:
+            own = np.array([number in template.bigrams for number in numbers[first:end]])
+            ranked = _ranked_windows(own, breaks, previous, template, catalog.threshold)
+            windows |= {(first + window["start"], first + window["end"] - 1) for window in _clear_matches(ranked)}
+        for start, last in windows:
+            known = set(numbers[start:last]) - {None}
+            yield words[start].start(), words[last].end(), len(set(bigrams[start:last])), list(known)
+
+
+def _previous_occurrences(bigrams: Sequence[Bigram]) -> np.ndarray:
+    previous, latest = [], {}
+    for at, bigram in enumerate(bigrams):
+        previous.append(latest.get(bigram, -1))
+        latest[bigram] = at
+    return np.array(previous)
+
+
+def _ranked_windows(
+    own: np.ndarray, breaks: np.ndarray, previous: np.ndarray, template: _Template, threshold: float
+) -> list[dict]:
+    """For each ``start`` of a run of words, the ``end`` that suits the template most; the best window first.
+
+    A window begins and ends with the template's ``own`` bigrams, next to another one or to the end of a line or
+    sentence. Its margin is ``2 * shared - threshold * size``, so if any window reaches the threshold, the best does.
+    """
+    runs_on = own & ~breaks
+    opens, closes = own & ~np.append(False, runs_on[:-1]), own & ~np.append(runs_on[1:], False)
+    windows = []
+    for start in np.flatnonzero(opens).tolist():
+        # Anything longer is too large for the template, or mostly repeats itself.
+        reach = slice(start, start + 2 * template.most)
+        is_new = previous[reach] < start
+        shared = np.cumsum(is_new & own[reach])
+        margins = np.where(closes[reach] & (shared >= template.least), 2 * shared - threshold * np.cumsum(is_new), 0)
+        if margins[best := int(margins.argmax())] > 0:
+            windows.append({"margin": margins[best], "start": start, "end": start + best + 2})
+    return sorted(windows, key=lambda window: -window["margin"])
 
 
 def _without_overlaps(ranked: DataFrame) -> DataFrame:

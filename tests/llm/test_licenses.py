@@ -1,10 +1,13 @@
 """Licence matching against the plain Dice coefficient. Holders and projects are made up."""
 
+import random
+from itertools import combinations
+
 import pytest
 
 from lakeloom.llm import queries
 from lakeloom.llm.license_templates import TEXTS, standard_templates
-from lakeloom.llm.licenses import scan_licenses, word_bigrams
+from lakeloom.llm.licenses import read_templates, scan_licenses, word_bigrams
 from tests.llm.corpora import documents, prose
 from tests.support import physical_plan, rows_of
 
@@ -52,6 +55,40 @@ def test_neighbouring_notices_are_told_apart_and_mere_talk_is_none(spark):
     assert names_found(spark, texts) == [["All-Rights-Reserved", "BSD-3-Clause", "MIT"], ["CC-BY-SA-3.0", "MIT"], []]
 
 
+def test_the_opening_of_a_notice_without_a_known_title_is_none(spark):
+    texts = ["The house was sold under the terms of the will.", "Use it under the terms of the Example License."]
+    assert names_found(spark, texts) == [[], []]
+
+
+def test_a_text_matches_whenever_any_run_of_its_words_does(spark):
+    rng, wording = random.Random(0), "a b c d e f g h i j a b k"
+    choices = [[word] * 12 + ["", "x", f"{word}.", "a b"] for word in wording.split() * 2]
+    edits = [list(map(rng.choice, choices)) for _ in range(300)]
+    texts = [" ".join(words) for words in edits]
+    runs = [[" ".join(words[a:b]) for a, b in combinations(range(len(words) + 1), 2)] for words in edits]
+    expected = [(at, any(dice(run, wording) >= 0.8 for run in own)) for at, own in enumerate(runs)]
+    scanned = scan_licenses(documents(spark, enumerate(texts)), [("own", wording)])
+    assert rows_of(scanned.selectExpr("doc_id", "license IS NOT NULL AS found")) == expected
+    assert 50 < sum(found for _, found in expected) < 250
+
+
+def test_full_texts_of_thousands_of_words_are_read_from_a_folder_and_told_apart(spark, tmp_path):
+    clauses = [f"{prose(at, 8)}." for at in range(700)]
+    first, second = "\n".join(clauses), "\n".join([*clauses[:650], prose("amended", 400)])
+    for name, text in {"Long-1.0.txt": first, "Long-2.0.txt": second, "README": "no template"}.items():
+        (tmp_path / name).write_text(text)
+    shortened = "\n".join(clause for at, clause in enumerate(clauses) if at % 20 != 5)
+    docs = documents(spark, enumerate([f"{second}\n{first}\n{first}", shortened, first[: len(first) // 2]]))
+    scanned = scan_licenses(docs, read_templates(spark, str(tmp_path)))
+    assert rows_of(scanned.selectExpr("doc_id", "sort_array(matches.license) AS names", "matches.dice")) == [
+        (0, ["Long-1.0", "Long-1.0", "Long-2.0"], [1.0] * 3),
+        (1, ["Long-1.0"], [dice(shortened, first)]),
+        (2, [], []),
+    ]
+    with pytest.raises(ValueError, match="word bigrams"):
+        scan_licenses(docs, read_templates(spark, str(tmp_path / "nowhere")))
+
+
 def test_a_text_of_nothing_but_notices_gives_each_once(spark):
     assert names_found(spark, ["All rights reserved. " * 20_000]) == [["All-Rights-Reserved"] * 20_000]
 
