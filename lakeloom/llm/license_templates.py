@@ -21,6 +21,16 @@ _TITLES = {
     "CC0-1.0": ["CC0 1.0"],
 }
 
+# The dated headings with which the full texts of the long licences open.
+_HEADINGS = {
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+}
+
 # The Creative Commons licences: their elements, the combinations in use, and their versions.
 _CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _CC_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
@@ -95,7 +105,7 @@ form or as a compiled binary, for any purpose, commercial or non-commercial, and
 
 
 def standard_templates() -> list[tuple[str, str]]:
-    """Pairs of a licence's name and a wording: its text or header, its one-line notices and its SPDX tag."""
+    """Pairs of a licence's name and a wording: its text or header, its heading, its one-line notices and its SPDX tag."""
     titles = dict(_TITLES)
     for kind in _CC_KINDS:
         spelled = "-".join(_CC_ELEMENTS[element] for element in kind.split("-"))
@@ -103,4 +113,5 @@ def standard_templates() -> list[tuple[str, str]]:
             long_forms = [f"{article} Creative Commons {spelled} {version}" for article in ("a", "the")]
             titles[f"CC-{kind}-{version}"] = [f"CC {kind} {version}", *long_forms]
     notices = [(name, f"{opening} {title}") for name in titles for title in titles[name] for opening in _OPENINGS]
-    return [*TEXTS.items(), *notices, *[(name, f"SPDX-License-Identifier: {name}") for name in titles]]
+    tags = [(name, f"SPDX-License-Identifier: {name}") for name in titles]
+    return [*TEXTS.items(), *_HEADINGS.items(), *notices, *tags]
