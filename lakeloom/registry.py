@@ -10,7 +10,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 AREAS = (
     "plans", "ingest", "medallion", "metrics", "reports", "security", "entities", "audit", "lineage", "streaming",
-    "learning", "assistant",
+    "learning", "assistant", "trends",
 )
 
 
