@@ -9,12 +9,13 @@ A folder counts only once Spark has marked it ``_SUCCESS``, so a write that dies
 No file that a reader may be using is ever changed or removed. A table has one writer at a time.
 
 A table can be partitioned by a function of its key. A batch then reads only the partitions that it touches,
-and a reader joins only those that have changes.
+a reader joins only those that have changes, and compaction rewrites only those that have changed enough.
 """
 
 import re
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,9 @@ _KEY_FILE = "_key"
 _PARTITION_FILE = "_partition"
 _WRITES_FOLDER = "_writes"
 
-# A folder holds all rows, all changes since the last full copy, or the changes of one batch.
-_FULL, _MERGED, _CHANGES = "full", "merged", "changes"
-_FOLDER_NAME = re.compile(rf"(\d{{10}})-({_FULL}|{_MERGED}|{_CHANGES})")
+# A folder holds all rows, all rows of some partitions, all changes to such copies, or the changes of one batch.
+_FULL, _PARTIAL, _MERGED, _CHANGES = "full", "partial", "merged", "changes"
+_FOLDER_NAME = re.compile(rf"(\d{{10}})-({_FULL}|{_PARTIAL}|{_MERGED}|{_CHANGES})")
 
 _MIN_BUCKETS = 64
 
@@ -59,13 +60,27 @@ def id_buckets(spark: SparkSession, column: str) -> str:
 
 @dataclass(frozen=True)
 class CompactionRule:
-    """When change folders are merged into one, and when they are worth a new full copy."""
+    """When change folders are merged into one, and when they are worth a new copy of a table or partition."""
 
     max_change_folders: int = 16
     max_changed_share: float = 0.2
     min_changed_bytes: int = 128 * 2**20
 
 
+@dataclass(frozen=True)
+class _Folder:
+    """One write. Its ``outdated`` partitions have been copied to a later folder, and are no longer read here."""
+
+    path: str
+    number: int
+    kind: str
+    outdated: frozenset[int] = frozenset()
+
+    @property
+    def is_copy(self) -> bool:
+        return self.kind in (_FULL, _PARTIAL)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per ``key``.
@@ -97,7 +112,7 @@ class KeyedTable:
     def is_empty(self) -> bool:
         """Whether no row is stored, not even a tombstone. For a partitioned table a listing tells."""
         folders = self._required_folders()
-        return not self._stored_partitions(folders, None) if self._partition else self._scan(folders).isEmpty()
+        return not self._stored_partitions(folders) if self._partition else self._scan(folders).isEmpty()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must be unique on the key, the whole table. The first call fixes the columns."""
@@ -124,18 +139,7 @@ class KeyedTable:
 
     def state(self, keep: RowFilter = all_rows, around: DataFrame | None = None) -> DataFrame:
         """Like :meth:`read`, with tombstones and bookkeeping."""
-        (full, *changes), wanted = self._required_folders(), self._partitions_of(around)
-        if not changes:
-            return keep(self._scan([full], wanted))
-        bypassing = []
-        if self._partition:
-            changed = self._stored_partitions(changes, wanted)
-            if untouched := self._stored_partitions([full], wanted) - changed:
-                bypassing.append(keep(self._scan([full], untouched)))
-            wanted = changed
-        replaced = self._scan(changes, wanted).select(*self.key)
-        unchanged = null_safe_join(keep(self._scan([full], wanted)), replaced, self.key, "left_anti")
-        return union_all([unchanged, *bypassing, keep(self._newest_rows(changes, wanted))])
+        return self._resolved(self._required_folders(), self._partitions_of(around), keep)
 
     def history(self, around: DataFrame | None = None) -> DataFrame:
         """Every row stored since the last compaction, replaced ones included. A plain scan."""
@@ -147,22 +151,27 @@ class KeyedTable:
         return self.history(ids).join(broadcast_if_fits(ids.select(key).distinct()), key, "left_semi")
 
     def compact_if_due(self) -> None:
-        """Keep reads cheap. The whole table is rewritten only once a fixed share of it has changed."""
-        (full, *changes), rule = self._required_folders(), self.compaction
-        changed = self._size(changes)
-        if changed > rule.min_changed_bytes and changed > rule.max_changed_share * self._size([full]):
-            self._write(self.state(), _FULL)
-        elif len(changes) > rule.max_change_folders:
+        """Keep reads cheap. A partition, or a table without any, is rewritten once a fixed share of it has changed."""
+        folders = self._required_folders()
+        copies, changes = _copies_and_changes(folders)
+        if (changed := self._size(changes)) > self.compaction.min_changed_bytes:
+            if self._partition:
+                self._compact_partitions(folders)
+            elif changed > self.compaction.max_changed_share * self._size(copies):
+                self._write(self._resolved(folders), _FULL)
+            _, changes = _copies_and_changes(self._required_folders())
+        if len(changes) > self.compaction.max_change_folders:
             self._write(self._newest_rows(changes), _MERGED)
 
     def unused_folders(self) -> list[str]:
         """What the table no longer reads. Safe to expire while it has no writer and no older reader."""
-        return sorted({folder for folder, _, _ in self._all_folders()} - set(self._current_folders()))
+        in_use = {folder.path for folder in self._current_folders()}
+        return sorted(folder.path for folder in self._all_folders() if folder.path not in in_use)
 
     @cached_property
     def _schema(self) -> StructType:
         full, *_ = self._required_folders()
-        return files.read_schema(self.spark, self.path) or self.spark.read.parquet(full).schema
+        return files.read_schema(self.spark, self.path) or self.spark.read.parquet(full.path).schema
 
     @cached_property
     def _partition(self) -> str:
@@ -175,33 +184,74 @@ class KeyedTable:
             return None
         return {number for (number,) in rows.selectExpr(self._partition).distinct().collect()}
 
-    def _stored_partitions(self, folders: Sequence[str], among: set[int] | None) -> set[int]:
-        names = (name for folder in folders for name in files.names_in(self.spark, folder))
-        stored = {int(name.removeprefix(f"{_PART}=")) for name in names if name.startswith(_PART)}
+    def _stored_partitions(self, folders: Sequence[_Folder], among: set[int] | None = None) -> set[int]:
+        stored = set()
+        for folder in folders:
+            names = files.names_in(self.spark, folder.path)
+            stored |= {int(name.partition("=")[2]) for name in names if name.startswith(_PART)} - folder.outdated
         return stored if among is None else stored & among
 
-    def _scan(self, folders: Sequence[str], partitions: set[int] | None = None) -> DataFrame:
+    def _resolved(
+        self, folders: Sequence[_Folder], wanted: set[int] | None = None, keep: RowFilter = all_rows
+    ) -> DataFrame:
+        """The newest row of every key in the ``wanted`` partitions."""
+        copies, changes = _copies_and_changes(folders)
+        if not changes:
+            return keep(self._scan(copies, wanted))
+        bypassing = []
+        if self._partition:
+            changed = self._stored_partitions(changes, wanted)
+            if untouched := self._stored_partitions(copies, wanted) - changed:
+                bypassing.append(keep(self._scan(copies, untouched)))
+            wanted = changed
+        replaced = self._scan(changes, wanted).select(*self.key)
+        unchanged = null_safe_join(keep(self._scan(copies, wanted)), replaced, self.key, "left_anti")
+        return union_all([unchanged, *bypassing, keep(self._newest_rows(changes, wanted))])
+
+    def _scan(self, folders: Sequence[_Folder], partitions: set[int] | None = None) -> DataFrame:
         if not self._partition:
-            return self.spark.read.schema(self._schema).parquet(*folders)
-        rows = union_all(map(self._listed, folders))
+            return self.spark.read.schema(self._schema).parquet(*[folder.path for folder in folders])
+        rows = union_all(_without_partitions(self._listed(folder.path), folder.outdated) for folder in folders)
         return (rows if partitions is None else rows.where(F.col(_PART).isin(sorted(partitions)))).drop(_PART)
 
     @cached_property
     def _listed(self) -> Callable[[str], DataFrame]:
         """Opens a partitioned folder. Folders never change, so those in use are listed only once."""
         schema = StructType([*self._schema]).add(_PART, "integer")
-        remembering = lru_cache(self.compaction.max_change_folders + 2)
+        remembering = lru_cache(2 * self.compaction.max_change_folders + 3)
         return remembering(lambda folder: self.spark.read.schema(schema).parquet(folder))
 
-    def _newest_rows(self, folders: Sequence[str], partitions: set[int] | None = None) -> DataFrame:
+    def _newest_rows(self, folders: Sequence[_Folder], partitions: set[int] | None = None) -> DataFrame:
         rows = self._scan(folders, partitions)
         return first_per_key(rows, self.key, [F.desc(_WRITE_NO)]) if len(folders) > 1 else rows
 
-    def _size(self, folders: Sequence[str]) -> int:
-        return sum(files.size_in_bytes(self.spark, folder) for folder in folders)
+    def _compact_partitions(self, folders: Sequence[_Folder]) -> None:
+        """Copy the partitions that have changed enough, provided that they are worth a write together."""
+        (copies, changes), rule = _copies_and_changes(folders), self.compaction
+        copied, changed = self._partition_sizes(copies), self._partition_sizes(changes)
+        due = {number for number, size in changed.items() if size > rule.max_changed_share * copied[number]}
+        if sum(changed[number] for number in due) <= rule.min_changed_bytes:
+            return
+        if len(copies) > rule.max_change_folders:
+            # Taking the earlier partial copies along bounds the number of folders that a reader opens.
+            due |= self._stored_partitions(copies[1:])
+        self._write(self._resolved(folders, due), _FULL if due == self._stored_partitions(folders) else _PARTIAL)
+
+    def _size(self, folders: Sequence[_Folder]) -> int:
+        return sum(files.size_in_bytes(self.spark, folder.path) for folder in folders)
+
+    def _partition_sizes(self, folders: Sequence[_Folder]) -> Counter:
+        """Bytes per partition. Spark lists the files, of which there may be very many, and opens none."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        number = F.regexp_extract("path", rf"/{_PART}=(-?\d+)/[^/]+$", 1).cast("int").alias(_PART)
+        listing = union_all(
+            _without_partitions(reader.load(folder.path).select(number, "length"), folder.outdated)
+            for folder in folders
+        )
+        return Counter(dict(listing.groupBy(_PART).sum("length").collect()))
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        number = 1 + max((number for _, number, _ in self._all_folders()), default=0)
+        number = 1 + max((folder.number for folder in self._all_folders()), default=0)
         folder = f"{self.path}/{_WRITES_FOLDER}/{number:010d}-{kind}"
         rows, partition_by = _numbered(rows, number), None
         if self._partition:
@@ -210,31 +260,43 @@ class KeyedTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, partitionBy=partition_by)
 
-    def _all_folders(self) -> list[tuple[str, int, str]]:
-        """The path, number and kind of every folder, finished or not, newest first."""
+    def _all_folders(self) -> list[_Folder]:
+        """Every folder, finished or not, newest first."""
         writes = f"{self.path}/{_WRITES_FOLDER}"
         names = map(_FOLDER_NAME.fullmatch, sorted(files.names_in(self.spark, writes), reverse=True))
-        return [(f"{writes}/{name[0]}", int(name[1]), name[2]) for name in names if name]
+        return [_Folder(f"{writes}/{name[0]}", int(name[1]), name[2]) for name in names if name]
 
-    def _current_folders(self) -> list[str]:
-        """The newest full copy and then the changes to it; nothing if there is no full copy."""
-        current, older_changes_merged = [], False
-        for folder, _, kind in self._all_folders():
-            if (older_changes_merged and kind != _FULL) or not files.exists(self.spark, f"{folder}/_SUCCESS"):
+    def _current_folders(self) -> list[_Folder]:
+        """The newest full copy and then the later folders that still count; nothing if there is no full copy."""
+        current, copied_since, older_changes_merged = [], frozenset(), False
+        for found in self._all_folders():
+            if (older_changes_merged and not found.is_copy) or not files.exists(self.spark, f"{found.path}/_SUCCESS"):
                 continue
-            current.insert(0, folder)
-            if kind == _FULL:
-                return current
-            older_changes_merged = kind == _MERGED
+            folder = replace(found, outdated=copied_since)
+            if folder.kind == _FULL:
+                return [folder, *current]
+            if not copied_since or self._stored_partitions([folder]):
+                current.insert(0, folder)
+            if folder.kind == _PARTIAL:
+                copied_since |= self._stored_partitions([folder])
+            older_changes_merged |= folder.kind == _MERGED
         return []
 
-    def _required_folders(self) -> list[str]:
+    def _required_folders(self) -> list[_Folder]:
         folders = self._current_folders()
         if not folders:
             raise MissingInputError(f"There is no keyed table at {self.path}. Load its snapshot first.")
         return folders
 
 
+def _copies_and_changes(folders: Sequence[_Folder]) -> tuple[list[_Folder], list[_Folder]]:
+    return [folder for folder in folders if folder.is_copy], [folder for folder in folders if not folder.is_copy]
+
+
+def _without_partitions(rows: DataFrame, partitions: frozenset[int]) -> DataFrame:
+    return rows.where(~F.col(_PART).isin(sorted(partitions))) if partitions else rows
+
+
 def _with_deleted(rows: DataFrame) -> DataFrame:
     return rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
 

@@ -1,5 +1,6 @@
 """Upserts on plain Parquet."""
 
+import random
 import re
 from pathlib import Path
 
@@ -63,11 +64,11 @@ def test_unfinished_writes_are_invisible(spark, new_table, tmp_path):
 )
 def test_compaction_keeps_rows_and_tombstones(new_table, rule, unused):
     table = new_table(**rule)
-    upsert(table, ("a", 10, False), ("b", 20, False))
+    upsert(table, ("a", 10, False), ("b", 20, False), (None, 40, False))
     upsert(table, ("b", None, True))
     table.compact_if_due()
     upsert(table, ("c", 30, False))
-    assert rows_of(table.read()) == [("a", 10), ("c", 30), (None, 3)]
+    assert rows_of(table.read()) == [("a", 10), ("c", 30), (None, 40)]
     assert rows_of(table.state().where("_deleted"), "id") == [("b",)]
     assert [Path(folder).name for folder in table.unused_folders()] == unused
 
@@ -91,6 +92,41 @@ def test_only_partitions_with_changes_are_joined_and_the_first_partitioning_stay
     assert joined.endswith("= 2)") and bypassing.endswith("IN (0,1)")
 
 
+def test_compaction_copies_only_the_partitions_that_changed_enough(spark, tmp_path):
+    def versions(start: int, end: int, version: int):
+        return spark.range(start, end).withColumns({"version": F.lit(version), "value": F.xxhash64("id")})
+
+    table = KeyedTable(spark, str(tmp_path), ["id"], CompactionRule(min_changed_bytes=0), "id DIV 5000")
+    table.replace(versions(0, 15_000, 0))
+    table.upsert(versions(12_000, 15_000, 1))
+    table.upsert(versions(9_999, 13_000, 2))
+    table.compact_if_due()
+    table.compact_if_due()
+    assert [path.name for path in tmp_path.glob("_writes/*-partial/_part=*")] == ["_part=2"]
+    assert [Path(folder).name for folder in table.unused_folders()] == ["0000000002-changes"]
+    assert rows_of(table.read().groupBy("version").count()) == [(0, 9_999), (1, 2_000), (2, 3_001)]
+    assert table.history().count() == 15_001
+
+    # A compaction that died while committing leaves the table as it was.
+    next(tmp_path.glob("_writes/*-partial/_SUCCESS")).unlink()
+    assert rows_of(table.read().groupBy("version").count()) == [(0, 9_999), (1, 2_000), (2, 3_001)]
+
+
+def test_partial_copies_and_merged_changes_combine_in_few_folders(spark, tmp_path):
+    chance, expected = random.Random(0), dict.fromkeys(range(-30, 30), 0)
+    rule = CompactionRule(max_change_folders=2, max_changed_share=1.5, min_changed_bytes=0)
+    table = KeyedTable(spark, str(tmp_path), ["id"], rule, "id DIV 10")
+    table.replace(frame(spark, "id int, value int", expected.items()))
+    for value in range(1, 11):
+        batch = [(key, value, chance.random() < 0.3) for key in chance.sample(range(-30, 45, 5), 3)]
+        table.upsert(frame(spark, "id int, value int, _deleted boolean", batch))
+        table.compact_if_due()
+        expected |= {key: None if deleted else value for key, _, deleted in batch}
+        assert rows_of(table.read()) == sorted(row for row in expected.items() if row[1] is not None)
+        assert len(list(tmp_path.glob("_writes/*"))) - len(table.unused_folders()) <= 2 * rule.max_change_folders + 1
+    assert {"partial", "merged"} <= {path.name.split("-")[1] for path in tmp_path.glob("_writes/*")}
+
+
 def test_a_stored_table_is_found_with_its_key(spark, tmp_path):
     rows = frame(spark, "year int, month int, value int", [(2026, 1, 5)])
     rows.write.parquet(str(tmp_path / "plain"))
