@@ -29,8 +29,8 @@ from lakeloom.llm.workers import Batches, map_batches
 from lakeloom.operators.joins import shuffle_partitions
 from lakeloom.operators.ranking import with_total_before
 
-# The byte-level split pattern, as tiktoken takes it.
-_PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The byte-level split pattern. Its choices without lookahead are grouped, which tiktoken matches much faster.
+_PIECE_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 # tiktoken is the faster encoder, but its stack overflows on runs of about a million characters.
 _STREAMED_FROM_CHARACTERS = 200_000
 _PIECES = pa.schema(
