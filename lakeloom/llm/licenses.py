@@ -4,7 +4,8 @@ Texts are normalised to lower-case words without punctuation, so comment marks a
 matter. A notice is a small part of a long document, so templates are compared with *passages*: the runs of words
 in which the bigrams of some template lie densest. Sets of sizes ``a`` and ``b`` cannot reach a coefficient
 of ``t`` unless ``t / (2 - t) <= a / b <= (2 - t) / t``. So a template is looked for only where enough of its
-bigrams occur, passages are joined to templates on their size, and only those pairs are intersected.
+bigrams occur, passages are joined to templates on their size, and only those pairs are intersected. The same
+bound alone limits what a passage may have of its own, such as a holder's name or an added clause.
 
 A null or empty text has no licence, and a long one is searched whole. Rows equal in ``doc_id`` and text are one
 document, a null id is carried along, other columns are ignored, and an empty table gives an empty result.
@@ -13,7 +14,7 @@ document, a null id is carried along, other columns are ignored, and an empty ta
 import re
 from bisect import bisect
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import chain, islice, pairwise
@@ -32,8 +33,6 @@ from lakeloom.sources import files
 # A word, or a version number with its dots.
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 _BREAK = re.compile(r"[\n.;]")
-# The most words in a row that a passage may have of its own, such as a holder's name.
-_MAX_GAP = 8
 # Templates are broadcast. This many bigrams hold the whole SPDX licence list several times over.
 _MAX_TEMPLATE_BIGRAMS = 2_000_000
 _PASSAGES_PER_BATCH = 5000
@@ -75,13 +74,12 @@ class _Catalog:
             _Template(name, frozenset(map(self.numbers.get, own)), ceil(len(own) * ratio), floor(len(own) / ratio))
             for name, own in sets
         ]
-        self.least = min(template.least for template in self.templates)
         self._holders = defaultdict(list)
         for at, template in enumerate(self.templates):
             for number in template.bigrams:
                 self._holders[number].append(at)
 
-    def candidates(self, numbers: Sequence[int | None]) -> list[_Template]:
+    def candidates(self, numbers: Iterable[int]) -> list[_Template]:
         """The templates that have enough of these bigrams for a match."""
         counts = Counter(chain.from_iterable(self._holders.get(number, ()) for number in set(numbers)))
         return [self.templates[at] for at, count in counts.items() if count >= self.templates[at].least]
@@ -155,24 +153,39 @@ def _passages_of(text: str, catalog: _Catalog) -> Iterator[tuple]:
     """Start, end, number of distinct bigrams and the known ones among them, for each passage that could match."""
     bigrams = list(pairwise(_normalised(_WORD.findall(text))))
     numbers = list(map(catalog.numbers.get, bigrams))
-    hits = [at for at, number in enumerate(numbers) if number is not None]
-    cuts = [0, *[at for at in range(1, len(hits)) if hits[at] - hits[at - 1] > _MAX_GAP + 2], len(hits)]
-    stretches = [(hits[first], hits[end - 1] + 1) for first, end in pairwise(cuts) if end - first >= catalog.least]
-    words = []
-    for first, end in stretches:
-        if not (templates := catalog.candidates(numbers[first:end])):
-            continue
-        words = words or list(_WORD.finditer(text))
-        neighbours = pairwise(words[first : end + 1])
-        breaks = np.array([bool(_BREAK.search(text, left.end(), right.start())) for left, right in neighbours])
-        previous, windows = _previous_occurrences(bigrams[first:end]), set()
-        for template in templates:
+    places = defaultdict(list)
+    for at, number in enumerate(numbers):
+        if number is not None:
+            places[number].append(at)
+    words, windows = [], set()
+    for template in catalog.candidates(places):
+        hits = sorted(chain.from_iterable(places[number] for number in places.keys() & template.bigrams))
+        for first, end in _stretches(hits, bigrams, template):
+            words = words or list(_WORD.finditer(text))
+            neighbours = pairwise(words[first : end + 1])
+            breaks = np.array([bool(_BREAK.search(text, left.end(), right.start())) for left, right in neighbours])
             own = np.array([number in template.bigrams for number in numbers[first:end]])
+            previous = _previous_occurrences(bigrams[first:end])
             ranked = _ranked_windows(own, breaks, previous, template, catalog.threshold)
             windows |= {(first + window["start"], first + window["end"] - 1) for window in _clear_matches(ranked)}
-        for start, last in windows:
-            known = set(numbers[start:last]) - {None}
-            yield words[start].start(), words[last].end(), len(set(bigrams[start:last])), list(known)
+    for start, last in windows:
+        known = set(numbers[start:last]) - {None}
+        yield words[start].start(), words[last].end(), len(set(bigrams[start:last])), list(known)
+
+
+def _stretches(hits: Sequence[int], bigrams: Sequence[Bigram], template: _Template) -> list[tuple[int, int]]:
+    """Split the places of a template's bigrams at gaps that no match can span.
+
+    Even a passage that holds the whole template has room for only ``spare`` distinct other bigrams. A gap left
+    unsplit costs nothing but time, so it is enough to count them at its beginning.
+    """
+    spare = template.most - len(template.bigrams)
+
+    def is_too_wide(left: int, right: int) -> bool:
+        return right - left > spare and len(set(bigrams[left : min(right, left + template.most)])) > spare
+
+    cuts = [0, *[at for at in range(1, len(hits)) if is_too_wide(hits[at - 1] + 1, hits[at])], len(hits)]
+    return [(hits[first], hits[end - 1] + 1) for first, end in pairwise(cuts) if end - first >= template.least]
 
 
 def _previous_occurrences(bigrams: Sequence[Bigram]) -> np.ndarray:
@@ -186,23 +199,30 @@ def _previous_occurrences(bigrams: Sequence[Bigram]) -> np.ndarray:
 def _ranked_windows(
     own: np.ndarray, breaks: np.ndarray, previous: np.ndarray, template: _Template, threshold: float
 ) -> list[dict]:
-    """For each ``start`` of a run of words, the ``end`` that suits the template most; the best window first.
+    """``start`` and ``end`` of the windows that reach the threshold and beat all shorter ones from their start.
 
     A window begins and ends with the template's ``own`` bigrams, next to another one or to the end of a line or
-    sentence. Its margin is ``2 * shared - threshold * size``, so if any window reaches the threshold, the best does.
+    sentence. Its margin is ``2 * shared - threshold * size``, and the window with the greatest comes first.
     """
     runs_on = own & ~breaks
-    opens, closes = own & ~np.append(False, runs_on[:-1]), own & ~np.append(runs_on[1:], False)
-    windows = []
-    for start in np.flatnonzero(opens).tolist():
-        # Anything longer is too large for the template, or mostly repeats itself.
-        reach = slice(start, start + 2 * template.most)
-        is_new = previous[reach] < start
-        shared = np.cumsum(is_new & own[reach])
-        margins = np.where(closes[reach] & (shared >= template.least), 2 * shared - threshold * np.cumsum(is_new), 0)
-        if margins[best := int(margins.argmax())] > 0:
-            windows.append({"margin": margins[best], "start": start, "end": start + best + 2})
-    return sorted(windows, key=lambda window: -window["margin"])
+    opens = np.flatnonzero(own & ~np.append(False, runs_on[:-1])).tolist()
+    closes = np.flatnonzero(own & ~np.append(runs_on[1:], False))
+    needed = threshold * len(template.bigrams) - 1e-9
+    # Only the first occurrences after a start change its margin, so repeats add no work however long they run.
+    firsts, windows = np.arange(0), []
+    for following, start in pairwise([len(own), *reversed(opens)]):
+        firsts = np.concatenate([np.arange(start, following), firsts])
+        firsts = firsts[previous[firsts] < start][: template.most + 1]
+        is_shared = own[firsts]
+        lasts = closes[closes.searchsorted(firsts[is_shared])]
+        if len(lasts) < template.least:
+            continue
+        sizes = firsts.searchsorted(lasts, "right")
+        margins = 2 * is_shared.cumsum()[sizes - 1] - threshold * sizes
+        better = margins > np.maximum.accumulate(np.append(needed, margins[:-1]))
+        for margin, last in zip(margins[better].tolist(), lasts[better].tolist()):
+            windows.append({"margin": margin, "start": start, "end": last + 2})
+    return sorted(windows, key=lambda window: (-window["margin"], window["end"] - window["start"], window["start"]))
 
 
 def _without_overlaps(ranked: DataFrame) -> DataFrame:

@@ -40,6 +40,26 @@ def test_an_edited_text_scores_its_plain_coefficient_and_pruning_loses_no_templa
     assert "NestedLoop" not in physical_plan(scanned)
 
 
+def test_a_clause_in_the_middle_costs_no_more_than_the_plain_coefficient_says(spark):
+    # The clauses are made up for the test. The last is long, but has few distinct bigrams.
+    clauses = [[f"clause{at}" for at in range(length)] for length in (10, 20, 40, 70, 120)] + [["blank"] * 2000]
+    texts, expected = [], []
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause"):
+        words = TEXTS[name].split()
+        for clause in clauses:
+            texts.append(" ".join([*words[: len(words) // 2], *clause, *words[len(words) // 2 :]]))
+            plain = dice(texts[-1], TEXTS[name])
+            expected.append((len(expected), name, plain) if plain >= 0.8 else (len(expected), None, None))
+    assert rows_of(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "license", "dice") == expected
+    assert sum(name is None for _, name, _ in expected) == 3
+
+
+def test_the_widest_gap_that_the_threshold_allows_is_spanned_and_hides_no_neighbour(spark):
+    texts = ["a b c d x y d e f g", "a b c d x y z d e f g", "a b c d e. " * 50 + "a b c d e f g"]
+    scanned = scan_licenses(documents(spark, enumerate(texts)), [("own", "a b c d e f g")])
+    assert rows_of(scanned.select("doc_id", "matches.dice")) == [(0, [0.8]), (1, []), (2, [1.0] + [0.8] * 50)]
+
+
 @pytest.mark.parametrize(("threshold", "expected"), [(0.8, [(0, "own"), (1, None)]), (0.5, [(0, "own"), (1, "own")])])
 def test_a_passage_at_the_size_bound_still_matches(spark, threshold, expected):
     docs = documents(spark, enumerate(["a b c d e", "a b c d"]))
