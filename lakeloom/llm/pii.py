@@ -38,10 +38,11 @@ class DisclosurePolicy:
     """What to protect, and how firmly.
 
     With a ``strictness`` of 1, a term must never occur without the entity to disclose it; with 2, half of the
-    entity's information is enough. ``min_support`` is the number of different texts in which both must occur,
-    since any word seen only once would otherwise count. A term that the entity itself spells out, as an address
-    does a surname, needs only one. ``generalise`` maps a lower-case term to a broader one, or to null if there
-    is none. ``protected_terms`` match as whole words in any case.
+    entity's information is enough. Counts are taken as they are if both occur in ``min_support`` different texts,
+    or if the entity spells the term out, as an address does a surname. On less evidence they are smoothed, as if
+    the term stood in ``min_support`` more documents that hold the entity only by chance. So a word seen once
+    discloses nothing in a small corpus, where most words are rare, but does in a large one. ``generalise`` maps a
+    lower-case term to a broader one, or to null if there is none. ``protected_terms`` match as whole words in any case.
     """
 
     strictness: float = 1.25
@@ -111,12 +112,8 @@ def _term_spans(rows: DataFrame, marked: DataFrame, policy: DisclosurePolicy) ->
         .withColumn("context", F.xxhash64("entities"))
     )
     mentions = store(_mentions(texts))
-    supported = mentions.groupBy("context").agg((F.max("support") >= policy.min_support).alias("supported"))
-    # Where no entity has enough support, only the terms that one of them spells out can disclose anything.
-    terms, spelled = _terms(F.col("prose"), policy), _terms(F.array_join("entities", " "), policy)
-    suspects = F.when(F.col("supported"), terms).otherwise(F.array_intersect(terms, spelled))
-    examined = spread_join(texts, supported, "context", row_id="digest")
-    nearby = examined.select("context", "copies", F.explode(suspects).alias("term")).groupBy("context", "term")
+    terms = _terms(F.col("prose"), policy)
+    nearby = texts.select("context", "copies", F.explode(terms).alias("term")).groupBy("context", "term")
     nearby = store(nearby.agg(F.count("*").alias("texts"), F.sum("copies").alias("docs")))
     disclosing = store(_disclosing_uses(rows, nearby, mentions, policy))
     affected = spread_join(texts, disclosing.select("context").distinct(), "context", row_id="digest")
@@ -177,9 +174,11 @@ def _disclosing_uses(rows: DataFrame, nearby: DataFrame, mentions: DataFrame, po
         .agg(F.sum("texts").alias("support"), F.sum("docs").alias("joint_docs"))
         .join(spelled.select(pair, F.lit(True).alias("spelled")).distinct(), "pair", "left")
     )
-    information = F.ln(corpus_size * F.col("joint_docs") / F.col("subject_docs") / F.col("term_docs"))
     believed = (F.col("support") >= policy.min_support) | F.col("spelled")
-    disclosures = joint.where(believed & (information > 1e-9) & (information >= threshold)).select("pair")
+    prior = F.when(believed, 0).otherwise(policy.min_support)
+    scaled_joint = corpus_size * F.col("joint_docs") / F.col("subject_docs")
+    information = F.ln((scaled_joint + prior) / (F.col("term_docs") + prior))
+    disclosures = joint.where((information > 1e-9) & (information >= threshold)).select("pair")
     risky = spread_join(pairs, disclosures, "pair", row_id="context")
     return risky.select("context", _use(F.col("term"))).distinct()
 
