@@ -3,7 +3,8 @@
 Two fixed rules come first: a document needs 50 words, and at most half of them may lie in repeated
 three-word windows. The statistics of the documents that pass become vectors, whose robust centre and
 covariance are estimated per language and source. A document is rejected if its Mahalanobis distance exceeds
-a chi-square quantile. Everything runs as DataFrame expressions.
+a chi-square quantile. Most documents have no digits or duplicate lines at all, so each variance gets a floor,
+which follows the corpus's own spread. Everything runs as DataFrame expressions.
 
 Equal texts count once in an estimate, so a large group of copies cannot become the norm. A language and
 source with too few texts is judged against its whole language, and a rare language against the corpus.
@@ -23,7 +24,7 @@ from lakeloom.llm.text_statistics import share, text_statistics
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# The shares in a vector, as counts of part and whole, with the spread that is harmless in any source.
+# The shares in a vector, as counts of part and whole, with the widest spread that can be harmless.
 # Spreads are in radians, as shares are arcsine-transformed to even out their variance.
 _SHARE_TOLERANCES = {
     ("n_symbols", "word_chars"): 0.035,
@@ -33,6 +34,9 @@ _SHARE_TOLERANCES = {
     ("n_repeat_words", "n_words"): 0.25,
 }
 _LOG_WORD_LENGTH_TOLERANCE = 0.08
+# By chance alone, a share of n things spreads by 1 / (2 sqrt(n)). No floor is below that of a shortest document,
+# with four characters to a word and a line for each.
+_SHORTEST = {"word_chars": 4 * MIN_WORDS, "n_words": MIN_WORDS, "n_lines": MIN_WORDS}
 
 
 def judge_quality(docs: DataFrame, confidence: float = 0.9999, min_population: int = 50) -> DataFrame:
@@ -62,9 +66,11 @@ def _verdicts(docs: DataFrame, confidence: float, min_population: int) -> DataFr
     vectors = store(passing.select("case", "group", "language", "vector").distinct().drop("case"))
     choices = store(_populations(vectors, min_population))
     offered = vectors.select(F.explode(F.array("group", "language", _key())).alias("population"), "vector")
-    fitted_on = lookup_join(offered, choices.select("population").distinct(), "population", row_id="vector")
-    estimator = MinimumCovarianceDeterminant([_LOG_WORD_LENGTH_TOLERANCE, *_SHARE_TOLERANCES.values()])
-    estimates = estimator.fit(store(fitted_on))
+    fitted_on = store(lookup_join(offered, choices.select("population").distinct(), "population", row_id="vector"))
+    widest = MinimumCovarianceDeterminant([_LOG_WORD_LENGTH_TOLERANCE, *_SHARE_TOLERANCES.values()])
+    wholes = ["word_chars", *[whole for _, whole in _SHARE_TOLERANCES]]
+    estimator = widest.narrowed_to(fitted_on, least=[0.5 / _SHORTEST[whole] ** 0.5 for whole in wholes])
+    estimates = estimator.fit(fitted_on)
 
     placed = lookup_join(rows, choices, "group", "left", row_id="doc_id")
     scored = lookup_join(placed, estimates, "population", "left", row_id="doc_id")

@@ -11,7 +11,7 @@ shuffle, and the shell on the boundary counts in part.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +23,8 @@ _SHELLS_PER_LOG_UNIT = 16
 _MEDIAN_STEPS_PER_TOLERANCE = 8
 _REWEIGHTED_SHARE = 0.975
 _LEAST_GAIN = 0.01
+# A coordinate on which most rows agree exactly has far longer tails than a normal one of the same spread.
+_SPREADS_PER_TOLERANCE = 2
 _FIT = ("population", "start")
 
 
@@ -39,6 +41,21 @@ class MinimumCovarianceDeterminant:
     support: float = 0.6
     max_steps: int = 30
 
+    def narrowed_to(self, rows: DataFrame, least: Sequence[float]) -> "MinimumCovarianceDeterminant":
+        """The estimator with its tolerances narrowed to the spreads of the stored rows, but not below ``least``.
+
+        Spreads are pooled within populations, over the rows that the present tolerances place near their medians.
+        """
+        scored = lookup_join(rows, store(self._median_balls(rows)), "population", row_id="vector")
+        variances = [f"sum(sum_{i}_{i} - sum_{i} * sum_{i} / n) / sum(n)" for i in self._axes]
+        moments = self._moments(self._inliers(scored), "population")
+        spreads = moments.selectExpr(*[f"round(sqrt(greatest({variance}, 0)), 4)" for variance in variances]).first()
+        tolerances = [
+            min(max(_SPREADS_PER_TOLERANCE * spread, low), high)
+            for spread, low, high in zip(spreads, least, self.tolerances, strict=True)
+        ]
+        return replace(self, tolerances=tolerances)
+
     def fit(self, rows: DataFrame) -> DataFrame:
         """Per ``population`` of the stored ``vector`` rows: ``centre`` and the upper triangle of ``precision``."""
         everything = self._moments(rows.withColumn("start", F.lit("plain")), *_FIT)
@@ -50,8 +67,7 @@ class MinimumCovarianceDeterminant:
         least = F.min(F.struct("log_det", "start", "centre", "precision")).alias("least")
         best = estimates.groupBy("population").agg(least).select("population", "least.*")
         scored = lookup_join(rows, best, "population", row_id="vector")
-        inliers = scored.where(self.squared_distance() <= chi_square_quantile(_REWEIGHTED_SHARE, len(self.tolerances)))
-        reweighted = self._estimate(self._moments(inliers, *_FIT), _REWEIGHTED_SHARE)
+        reweighted = self._estimate(self._moments(self._inliers(scored), *_FIT), _REWEIGHTED_SHARE)
         return store(reweighted.select("population", "centre", "precision"))
 
     def squared_distance(self) -> Column:
@@ -75,6 +91,9 @@ class MinimumCovarianceDeterminant:
         products = {f"sum_{i}_{j}": f"vector[{i}] * vector[{j}]" for i, j in self._triangle}
         return {"n": "1D", **{f"sum_{i}": f"vector[{i}]" for i in self._axes}, **products}
 
+    def _inliers(self, scored: DataFrame) -> DataFrame:
+        return scored.where(self.squared_distance() <= chi_square_quantile(_REWEIGHTED_SHARE, len(self.tolerances)))
+
     def _moments(self, rows: DataFrame, *keys: str | Column) -> DataFrame:
         return rows.groupBy(*keys).agg(*[F.expr(f"sum({term}) AS {name}") for name, term in self._summands.items()])
 

@@ -74,6 +74,19 @@ def test_each_source_has_its_own_norm_and_copies_do_not_set_it(spark):
     assert rows_of(drop_low_quality(documents(spark, good + bad))) == rows_of(documents(spark, good))
 
 
+def test_a_uniform_corpus_rejects_milder_outliers_but_no_stray_sign(spark):
+    # Made up for the test: a quarter of digits, half of the lines duplicates, and two fifths of the words repeated.
+    bad = [
+        prose("digits") + "".join(f" {number}" for number in range(10_000, 10_040)),
+        prose("lines") + "".join(f"\nmenu{letter}" for letter in "aaababbbaa"),
+        prose("words", 90) + f" {prose('again', 30)}" * 2,
+    ]
+    good = [*map(prose, range(200)), prose("sign") + " up 5% in 2020"]
+    verdicts = judge_quality(documents(spark, enumerate(bad + good)))
+    expected = [(at, False, at >= len(bad)) for at in range(len(bad + good))]
+    assert rows_of(verdicts, "doc_id", "base_failed", "kept") == expected
+
+
 @pytest.mark.parametrize(("rows", "verdicts"), [([], []), ([(1, prose(1, 50)), (2, None)], [(1, True), (2, False)])])
 def test_tables_too_small_for_an_estimate(spark, rows, verdicts):
     assert rows_of(judge_quality(documents(spark, rows)), "doc_id", "kept") == verdicts
