@@ -64,6 +64,8 @@ def audit_replicas(primary: MerkleTrees, replica: MerkleTrees) -> DataFrame:
     The ``finding`` of a record is ``altered`` if both sides have its id with other bytes, ``missing`` if only
     the primary has it, and ``extra`` if only the replica has. Records that are equal but stand at other
     offsets, as all do behind a cut, give one row ``displaced`` per archive, with the first offsets.
+    Each place at which a side could not be read gives a row ``unreadable``, without a number of records. Such
+    an archive is never intact, even if both sides break alike.
 
     The columns are ``archive``, ``finding``, ``n_records``, ``record_id``, ``target_uri``, and per side
     ``primary_offset``, ``primary_sound``, ``replica_offset`` and ``replica_sound``. The sound side is the one
@@ -71,7 +73,9 @@ def audit_replicas(primary: MerkleTrees, replica: MerkleTrees) -> DataFrame:
     """
     suspects = broadcast_if_small(mismatching_ranges(primary, replica))
     sides = [
-        trees.records.join(suspects, _NODE, "left_semi").withColumn("is_primary", F.lit(is_primary))
+        trees.records.where("NOT unreadable")
+        .join(suspects, _NODE, "left_semi")
+        .withColumn("is_primary", F.lit(is_primary))
         for trees, is_primary in ((primary, True), (replica, False))
     ]
     same_place = ["archive", "offset", "hash"]
@@ -90,10 +94,13 @@ def audit_replicas(primary: MerkleTrees, replica: MerkleTrees) -> DataFrame:
         F.min("primary_offset").alias("primary_offset"),
         F.min("replica_offset").alias("replica_offset"),
     )
-    intact = primary.levels[-1].join(replica.levels[-1], ["archive", "hash"], "left_semi")
+    unreadable = _breaks(primary, "primary").unionByName(_breaks(replica, "replica"), allowMissingColumns=True)
+    equal = primary.levels[-1].join(replica.levels[-1], ["archive", "hash"], "left_semi")
+    intact = equal.join(unreadable.select("archive").distinct(), "archive", "left_anti")
     return (
         _damaged_records(contents)
         .unionByName(displaced, allowMissingColumns=True)
+        .unionByName(unreadable, allowMissingColumns=True)
         .unionByName(intact.selectExpr("archive", "'intact' AS finding", "n_records"), allowMissingColumns=True)
     )
 
@@ -124,6 +131,11 @@ def _hash_children(children: DataFrame, parent: Column, place: str, level: int)
     return rows.groupBy(_NODE).agg(digest.alias("hash"), F.sum("weight").alias("n_records"))
 
 
+def _breaks(trees: MerkleTrees, side: str) -> DataFrame:
+    places = trees.records.where("unreadable")
+    return places.selectExpr("archive", "'unreadable' AS finding", f"offset AS {side}_offset", f"sound AS {side}_sound")
+
+
 def _damaged_records(contents: DataFrame) -> DataFrame:
     """Pair, by record id, the contents that one side has more often than the other."""
     lost, gained = "FILTER (WHERE in_primary > in_replica)", "FILTER (WHERE in_primary < in_replica)"

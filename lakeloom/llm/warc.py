@@ -3,7 +3,8 @@
 The version line that opens every record serves as the line separator. So files are streamed and split
 like any text, no task holds more than a few records, and a damaged length cannot derail what follows it.
 A payload that itself holds version lines arrives in fragments. They are put together again if the length in
-the first one's header ends exactly where a later one does.
+the first one's header ends exactly where a later one does. A gzip archive is read by one task, which keeps its
+compressed bytes in a temporary file meanwhile.
 """
 
 from datetime import UTC, datetime
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.errors import MissingInputError
+from lakeloom.llm import gzip_members
 from lakeloom.llm.corpus import spread_join, store, whole_text
 from lakeloom.operators.joins import broadcast_if_small
 from lakeloom.operators.ranking import with_total_before
@@ -20,7 +22,7 @@ from lakeloom.sources import files
 _BLANK_LINE = "\r\n\r\n"
 _ZONE_BYTES = 2**16
 _ARCHIVE_BUCKETS = 2**16
-_INDEX_COLUMNS = ("archive", "offset", "length", "hash", "record_id", "target_uri", "sound")
+_INDEX_COLUMNS = ("archive", "offset", "length", "hash", "record_id", "target_uri", "sound", "unreadable")
 # The random part that Spark adds to the names of the files of one write.
 _WRITE_ID = r"(?<=part-\d{5,9})-\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 
@@ -65,54 +67,67 @@ def index_records(spark: SparkSession, folder: str, version: str = "1.1") -> Dat
     - ``hash``: the SHA-256 of the whole record
     - ``record_id`` and ``target_uri``: null where the header has none
     - ``sound``: whether the block has the length that its header states, and the digest, if that is in hex
+    - ``unreadable``: whether the row is no record, but marks a place at which a gzip file could not be read
 
-    Bytes before a file's first record count as an unsound record. Empty files have no rows, and a compressed
-    file that breaks off has the records before the break.
+    Bytes before a file's first record count as an unsound record, and empty files have no rows. A damaged gzip
+    member gives what precedes the error, and reading resumes at the next member; offsets count only the bytes
+    that were read. An error in reading any other kind of file fails the job.
     """
     if not files.exists(spark, folder):
         raise MissingInputError(f"There is no folder of archives at {folder}.")
     opening = f"WARC/{version}\r\n"
     fragments = _placed(store(_describe(_fragments(spark, folder, opening), opening)), opening)
-    extents = store(_longer_records(fragments))
+    readable = fragments.where("NOT unreadable")
+    extents = store(_longer_records(readable))
     if extents.isEmpty():
         return fragments.select(*_INDEX_COLUMNS)
 
-    parts = store(_parts_of(extents, fragments))
+    parts = store(_parts_of(extents, readable))
     # Only the archives concerned are read again. Naming them by bucket keeps the list short however many they are.
     bucket = F.pmod(F.xxhash64("archive"), _ARCHIVE_BUCKETS)
     buckets = [number for (number,) in parts.select(bucket).distinct().collect()]
     rejoined = _describe(_rejoined(parts, _fragments(spark, folder, opening, bucket.isin(buckets)), opening), opening)
-    whole = fragments.join(broadcast_if_small(parts), ["archive", "offset"], "left_anti")
-    return whole.select(*_INDEX_COLUMNS).union(rejoined.select(*_INDEX_COLUMNS))
+    whole = readable.join(broadcast_if_small(parts), ["archive", "offset"], "left_anti")
+    unjoined = whole.unionByName(fragments.where("unreadable")).select(*_INDEX_COLUMNS)
+    return unjoined.union(rejoined.withColumn("unreadable", F.lit(False)).select(*_INDEX_COLUMNS))
 
 
 def _fragments(spark: SparkSession, folder: str, opening: str, only: Column | None = None) -> DataFrame:
     """The ``body`` between every two version lines, of all archives or ``only`` of some."""
-    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
     depth = len([part for part in files.qualified(spark, folder).split("/") if part])
-    relative = F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "")
-    lines = reader.text(folder, lineSep=opening).select(
-        F.regexp_replace(relative, _WRITE_ID, "").alias("archive"),
+    archive = F.regexp_replace(F.regexp_replace("path", f"^([^/]+/+){{{depth}}}", ""), _WRITE_ID, "")
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        return rows if only is None else rows.withColumn("archive", archive).where(only).drop("archive")
+
+    gzipped = gzip_members.inflated_lines(chosen(gzip_members.stored_pieces(spark, folder)), opening.encode())
+    texts = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False).text(folder, lineSep=opening)
+    others = texts.where(~F.col("_metadata.file_name").endswith(gzip_members.ENDING)).select(
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").cast("binary").alias("body"),
+        F.lit(False).alias("unreadable"),
     )
-    return (lines if only is None else lines.where(only)).withColumn("line_no", F.monotonically_increasing_id())
+    lines = chosen(others).unionByName(gzipped.withColumn("split", F.lit(0)))
+    return lines.withColumns({"archive": archive, "line_no": F.monotonically_increasing_id()}).drop("path")
 
 
 def _placed(described: DataFrame, opening: str) -> DataFrame:
-    # A file's first line is what precedes its first version line, so it alone has none in front of it.
-    size = F.col("length")
+    # A file's first line is what precedes its first version line, so it has none in front of it.
+    # Nor has the line that begins at an unreadable place.
+    size = F.col("length") - F.when(F.col("unreadable"), len(opening)).otherwise(0)
     placed = with_total_before(described, "before", size, group="archive", shard="split", order=["line_no"])
     is_first = F.col("before") == 0
+    is_bare = is_first | F.col("unreadable")
     return placed.withColumns(
         {
             "offset": F.when(is_first, 0).otherwise(F.col("before") - len(opening)),
             "length": F.when(is_first, size - len(opening)).otherwise(size),
-            "stated_length": F.when(~is_first, F.col("stated_length")),
-            "hash": F.when(is_first, F.col("body_hash")).otherwise(F.col("hash")),
-            "sound": F.col("sound") & ~is_first,
+            "stated_length": F.when(~is_bare, F.col("stated_length")),
+            "hash": F.when(is_bare, F.col("body_hash")).otherwise(F.col("hash")),
+            "sound": F.col("sound") & ~is_bare,
         }
-    ).where("length > 0")
+    ).where("length > 0 OR unreadable")
 
 
 def _longer_records(fragments: DataFrame) -> DataFrame:

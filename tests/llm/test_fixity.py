@@ -1,6 +1,7 @@
 """The fixity audit on archives that are made up, and deliberately corrupted, for the test."""
 
 import gzip
+import random
 from datetime import UTC, datetime
 from hashlib import sha256
 from itertools import accumulate
@@ -11,6 +12,7 @@ import pytest
 from lakeloom.errors import MissingInputError
 from lakeloom.llm.fixity import MerkleTrees, TreeShape, audit_replicas, mismatching_ranges
 from lakeloom.llm.warc import index_records, resource_records, write_archives
+from lakeloom.sources import files
 from tests.llm.corpora import with_clashes
 from tests.support import frame, rows_of
 
@@ -128,6 +130,41 @@ def test_a_compressed_archive_that_breaks_off_keeps_its_first_records(spark, tmp
     assert 0 < index_records(spark, str(tmp_path)).where("sound").count() <= 20
 
 
+def test_records_behind_a_damaged_gzip_member_are_read_wherever_the_damage_is(spark, tmp_path):
+    later = [record(1, RECORDS[0]), record(2, random.Random(0).randbytes(40_000))]
+    first, second, *rest = map(gzip.compress, [*RECORDS[:2], *later])
+    # Bytes 4 to 9 of a member hold its time and origin, which nothing checks.
+    flips = [second[:at] + bytes([second[at] ^ 255]) + second[at + 1 :] for at in (0, 3, *range(10, len(second)))]
+    damaged = [*flips, *[second[:at] for at in range(1, len(second), 7)]]
+    for at, member in enumerate(damaged):
+        (tmp_path / f"{at}.warc.gz").write_bytes(b"".join([first, member, *rest]))
+    index = rows_of(index_records(spark, str(tmp_path)), "archive", "hash", "sound", "unreadable")
+    for name in (f"{at}.warc.gz" for at in range(len(damaged))):
+        assert {(name, sha256(data).digest(), True, False) for data in (RECORDS[0], *later)} <= set(index)
+        assert sum(unreadable for archive, _, _, unreadable in index if archive == name) == 1
+
+
+def test_a_partly_read_archive_is_never_intact(spark, tmp_path):
+    members = list(map(gzip.compress, RECORDS))
+    whole, broken = b"".join(members), b"".join([*members[:7], bytes(50), *members[8:]])
+    sides = []
+    for side, one in (("primary", whole), ("replica", broken)):
+        for name, data in {"both.gz": broken, "end.gz": whole[:-3], "one.gz": one}.items():
+            # The damage comes after Hadoop has noted its own checksums beside the file.
+            files.write_bytes(spark, str(tmp_path / side / name), whole)
+            (tmp_path / side / name).write_bytes(data)
+        sides.append(MerkleTrees.build(index_records(spark, str(tmp_path / side)), SHAPE))
+    assert rows_of(audit_replicas(*sides).drop("target_uri")) == [
+        ("both.gz", "unreadable", None, None, 7 * SIZE, False, None, None),
+        ("both.gz", "unreadable", None, None, None, None, 7 * SIZE, False),
+        ("end.gz", "unreadable", None, None, 40 * SIZE, False, None, None),
+        ("end.gz", "unreadable", None, None, None, None, 40 * SIZE, False),
+        ("one.gz", "displaced", 32, None, 8 * SIZE, None, 7 * SIZE, None),
+        ("one.gz", "missing", 1, "<17>", 7 * SIZE, True, None, None),
+        ("one.gz", "unreadable", None, None, None, None, 7 * SIZE, False),
+    ]
+
+
 def test_empty_and_missing_replicas(spark, tmp_path):
     empty = trees(spark, tmp_path / "empty", {})
     assert audit_replicas(empty, empty).count() == 0
