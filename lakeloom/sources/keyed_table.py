@@ -15,6 +15,7 @@ a reader joins only those that have changes, and compaction rewrites only those
 import re
 from collections import Counter
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache
 
@@ -25,8 +26,10 @@ from pyspark.sql.types import StructType
 from lakeloom.errors import MissingInputError
 from lakeloom.operators.combine import union_all
 from lakeloom.operators.dedup import first_per_key
-from lakeloom.operators.joins import broadcast_if_fits, null_safe_join, shuffle_partitions
+from lakeloom.operators.joins import broadcast_if_fits, fits_broadcast, shuffle_partitions
+from lakeloom.operators.sieve import candidates, without_keys, worth_sifting
 from lakeloom.sources import files
+from lakeloom.sources.writing import table_writer, unsorted_partitions
 
 DELETED = "_deleted"
 _WRITE_NO = "_write_no"
@@ -87,7 +90,8 @@ class KeyedTable:
 
     Columns that start with an underscore are the writer's bookkeeping and hidden from readers. A row
     with ``_deleted`` set is a tombstone: it hides its key, but keeps the bookkeeping. ``partition`` is a SQL
-    expression over the key that gives a small whole number, never null. The first write fixes it.
+    expression over the key that gives a small whole number, never null. The first write fixes it. With
+    ``few_partitions``, such as months, each task writes its share of a large copy without a shuffle.
     """
 
     spark: SparkSession
@@ -95,6 +99,7 @@ class KeyedTable:
     key: Sequence[str]
     compaction: CompactionRule = CompactionRule()
     partition: str | None = None
+    few_partitions: bool = False
 
     @classmethod
     def found_at(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
@@ -148,7 +153,11 @@ class KeyedTable:
     def history_of(self, ids: DataFrame) -> DataFrame:
         """The :meth:`history` of some ids of a table with a one-column key, read from their partitions only."""
         (key,) = self.key
-        return self.history(ids).join(broadcast_if_fits(ids.select(key).distinct()), key, "left_semi")
+        rows, wanted = self.history(ids), ids.select(key).distinct()
+        if worth_sifting(rows, self.key, wanted):
+            # Spark would move a semi join ahead of the filter. The ids are distinct, so an inner join is the same.
+            return candidates(rows, wanted, self.key).join(wanted, key)
+        return rows.join(broadcast_if_fits(wanted), key, "left_semi")
 
     def compact_if_due(self) -> None:
         """Keep reads cheap. A partition, or a table without any, is rewritten once a fixed share of it has changed."""
@@ -205,7 +214,7 @@ class KeyedTable:
                 bypassing.append(keep(self._scan(copies, untouched)))
             wanted = changed
         replaced = self._scan(changes, wanted).select(*self.key)
-        unchanged = null_safe_join(keep(self._scan(copies, wanted)), replaced, self.key, "left_anti")
+        unchanged = without_keys(keep(self._scan(copies, wanted)), replaced, self.key)
         return union_all([unchanged, *bypassing, keep(self._newest_rows(changes, wanted))])
 
     def _scan(self, folders: Sequence[_Folder], partitions: set[int] | None = None) -> DataFrame:
@@ -253,12 +262,16 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str) -> None:
         number = 1 + max((folder.number for folder in self._all_folders()), default=0)
         folder = f"{self.path}/{_WRITES_FOLDER}/{number:010d}-{kind}"
+        unshuffled = self.few_partitions and kind == _FULL and not fits_broadcast(rows)
         rows, partition_by = _numbered(rows, number), None
         if self._partition:
-            # Rebalancing gives a small partition one file, and spreads a large one over many tasks and files.
-            rows, partition_by = rows.withColumn(_PART, F.expr(self._partition)).hint("rebalance", _PART), _PART
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder, partitionBy=partition_by)
+            rows, partition_by = rows.withColumn(_PART, F.expr(self._partition)), _PART
+            if not unshuffled:
+                # Rebalancing gives a small partition one file, and spreads a large one over many tasks and files.
+                rows = rows.hint("rebalance", _PART)
+        writer = table_writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        with unsorted_partitions(rows.sparkSession) if unshuffled else nullcontext():
+            writer.save(folder, partitionBy=partition_by)
 
     def _all_folders(self) -> list[_Folder]:
         """Every folder, finished or not, newest first."""

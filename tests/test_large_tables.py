@@ -2,7 +2,11 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from lakeloom.operators.joins import null_safe_join
+from lakeloom.operators.sieve import sift, without_keys, worth_sifting
+from lakeloom.sources.keyed_table import KeyedTable
 from lakeloom.sources.lakehouse import Lakehouse
 from tests import support
 
@@ -22,3 +26,42 @@ def test_a_table_is_written_by_year_without_sorting_its_rows(spark, tmp_path):
     assert during_write[0] > 2 and spark.conf.get(setting, None) is None
     assert support.rows_of(silver.read("customer_orders")) == support.rows_of(orders)
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in tmp_path.rglob("part-*")} == {"ZSTD"}
+
+
+@pytest.fixture
+def all_large(monkeypatch, cluster_sized) -> None:
+    """Treat tables of any size as large."""
+    monkeypatch.setattr("lakeloom.operators.sieve.MIN_SIFTED_BYTES", 0)
+
+
+def test_a_sieve_misses_no_key_and_passes_few_others(spark):
+    possible, others = sift(spark.range(100_000), spark.range(0, 100_000, 10), ["id"])
+    assert others.where("id % 10 = 0").isEmpty()
+    assert possible.count() == 100_000 - others.count() < 10_100
+
+
+@pytest.mark.parametrize("blocks", [1, 2**19])
+def test_a_crowded_sieve_changes_no_result(spark, all_large, monkeypatch, blocks):
+    monkeypatch.setattr("lakeloom.operators.sieve._BLOCKS", blocks)
+    rows = spark.range(900).selectExpr("nullif(id % 300, 0) AS a", "nullif(string(id % 2), '0') AS b", "id")
+    keys = rows.where("id % 3 = 0").drop("id")
+    expected = null_safe_join(rows, keys, ["a", "b"], "left_anti")
+    assert support.rows_of(without_keys(rows, keys, ["a", "b"])) == support.rows_of(expected)
+
+
+def test_live_sources_and_keys_that_hash_apart_are_not_sifted(spark, all_large):
+    rows = spark.range(9)
+    assert worth_sifting(rows, ["id"], rows)
+    assert not worth_sifting(rows, ["id"], rows.selectExpr("int(id) AS id"))
+    assert not worth_sifting(rows.select(F.collate(F.col("id").cast("string"), "UTF8_LCASE").alias("id")), ["id"])
+    assert not worth_sifting(spark.sparkContext.parallelize([(1,)]).toDF("id int"), ["id"])
+
+
+def test_unchanged_rows_of_a_keyed_table_meet_no_shuffle(spark, all_large, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(50).withColumn("value", F.lit(0)))
+    table.upsert(spark.range(5).withColumn("value", F.lit(1)))
+    plan = support.physical_plan(table.read())
+    assert plan.index("FileScan") < plan.index("Exchange")
+    assert support.rows_of(table.read()) == [(number, int(number < 5)) for number in range(50)]
+    assert support.rows_of(table.history_of(spark.range(4, 6)), "id", "value") == [(4, 0), (4, 1), (5, 0)]
