@@ -8,14 +8,14 @@ month, which shrinks even the largest account to a few hundred rows. Each purcha
 one active customer of one summary group.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.money import exact_sum
 from lakeloom.medallion.silver import with_product
-from lakeloom.operators.joins import broadcast_if_fits
+from lakeloom.operators.joins import broadcast_if_fits, broadcast_if_small, null_safe_join
 
 SALES_SUMMARY = "sales_summary"
 CUSTOMER_360 = "customer_360"
@@ -27,6 +27,9 @@ CUSTOMER_SLICES = ("geo", "sales_region", "country", "segment", "industry")
 ORDER_SLICES = ("category", "sales_year", "sales_month")
 SUMMARY_KEY = (*CUSTOMER_SLICES, *ORDER_SLICES)
 
+# The number that stands for the five texts of the customer slices while orders are shuffled.
+SLICE_NO = "slice_no"
+
 # The summary's figures that are sums over its customers.
 ADDITIVE_FIGURES = frozenset({"total_sales", "active_customers", "order_count"})
 
@@ -39,9 +42,9 @@ def with_sales_month(orders: DataFrame) -> DataFrame:
     return orders.selectExpr("*", "year(order_date) AS sales_year", "month(order_date) AS sales_month")
 
 
-def purchases_of_fact(customer_orders: DataFrame) -> DataFrame:
+def purchases_of_fact(customer_orders: DataFrame, slices: Sequence[str] = CUSTOMER_SLICES) -> DataFrame:
     """Purchases from the stored order fact, which already carries every attribute."""
-    return _monthly_totals(customer_orders, *CUSTOMER_SLICES)
+    return _monthly_totals(customer_orders, *slices)
 
 
 def purchases(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -64,9 +67,9 @@ def _monthly_totals(orders: DataFrame, *attributes: str) -> DataFrame:
     )
 
 
-def sales_summary(customer_purchases: DataFrame) -> DataFrame:
+def sales_summary(customer_purchases: DataFrame, slices: Sequence[str] = CUSTOMER_SLICES) -> DataFrame:
     """Sales, distinct customers, orders and mean discount per group. Null is a group value of its own."""
-    return customer_purchases.groupBy(*SUMMARY_KEY).agg(
+    return customer_purchases.groupBy(*slices, *ORDER_SLICES).agg(
         exact_sum("sales").alias("total_sales"),
         F.count("*").alias("active_customers"),
         F.sum("orders").alias("order_count"),
@@ -74,6 +77,26 @@ def sales_summary(customer_purchases: DataFrame) -> DataFrame:
     )
 
 
+def numbered_slices(rows: DataFrame) -> DataFrame:
+    """Each combination of the customer slices with a :data:`SLICE_NO`. The numbers are arbitrary, so store them."""
+    return rows.select(*CUSTOMER_SLICES).distinct().withColumn(SLICE_NO, F.monotonically_increasing_id())
+
+
+def with_slice_no(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Add the number that the stored :func:`numbered_slices` give to each row's customer slices."""
+    return null_safe_join(rows, broadcast_if_small(numbers), CUSTOMER_SLICES)
+
+
+def with_slices(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Put the customer slices in front, in place of their number."""
+    return rows.join(broadcast_if_small(numbers), SLICE_NO).select(*CUSTOMER_SLICES, *rows.drop(SLICE_NO).columns)
+
+
+def summary_of_numbered(orders: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The :func:`sales_summary` of fact rows that have a :data:`SLICE_NO`. Only its groups get their texts."""
+    return with_slices(sales_summary(purchases_of_fact(orders, [SLICE_NO]), [SLICE_NO]), numbers)
+
+
 def additive_sales(orders: DataFrame, customers: DataFrame, products: DataFrame, needed: Collection[str]) -> DataFrame:
     """A stand-in for the sales summary with only its ``needed`` key columns and :data:`ADDITIVE_FIGURES`.
 

@@ -5,6 +5,8 @@ share them whichever way they choose that row. Dates may be text or dates, and m
 doubles. A value that cannot be typed becomes null and never stops a job.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,7 +80,11 @@ def conform_orders(raw: DataFrame) -> DataFrame:
 
 
 def customer_orders(
-    orders: DataFrame, customers: DataFrame, products: DataFrame, raw_orders: DataFrame | None = None
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    raw_orders: DataFrame | None = None,
+    columns: Sequence[str] = CUSTOMER_ORDER_COLUMNS,
 ) -> DataFrame:
     """The order fact: orders of known customers, with customer and product attributes.
 
@@ -86,7 +92,7 @@ def customer_orders(
     cheaper place to look for the customers whose orders must be spread over many tasks.
     """
     known = dimension_join(orders, customers, "customer_id", "inner", row_id="order_id", probe=raw_orders)
-    return with_product(known, products).select(*CUSTOMER_ORDER_COLUMNS)
+    return with_product(known, products).select(*columns)
 
 
 def with_product(orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -80,4 +80,4 @@ class LiveAggregate(LiveTable):
 
     @abstractmethod
     def _aggregate(self, keys: DataFrame | None = None) -> DataFrame:
-        """The table's rows for some stored ``keys``, or all of them."""
+        """The table's rows for some stored ``keys``, or all of them. Rows of keys not asked for are ignored."""

@@ -69,8 +69,8 @@ class LiveCustomerOrders(LiveTable):
         snapshot = Medallion(self.source)
         concurrently(self.spark, [partial(self._store_dimension, snapshot, name) for name in self._dimensions])
         customers, products = (dimension.read() for dimension in self._dimensions.values())
-        fact = silver.customer_orders(snapshot.orders, customers, products, self.source.read("orders"))
-        load_snapshot(self.table, fact.select(*self.columns))
+        fact = silver.customer_orders(snapshot.orders, customers, products, self.source.read("orders"), self.columns)
+        load_snapshot(self.table, fact)
 
     def changes(self) -> DataFrame:
         return self.source.stream("order_increments")
@@ -94,4 +94,7 @@ class LiveCustomerOrders(LiveTable):
 
     def _store_dimension(self, snapshot: Medallion, name: str) -> None:
         if not self._dimensions[name].exists():
-            self._dimensions[name].replace(snapshot.read(name))
+            self._dimensions[name].replace(self._dimension_rows(snapshot, name))
+
+    def _dimension_rows(self, snapshot: Medallion, name: str) -> DataFrame:
+        return snapshot.read(name)

@@ -1,25 +1,41 @@
 """The Gold sales summary, kept current."""
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from lakeloom.medallion import gold
+from lakeloom.medallion.tables import Medallion
 from lakeloom.operators.joins import broadcast_if_fits, null_safe_join
+from lakeloom.operators.sieve import candidates, worth_sifting
 from lakeloom.sources.keyed_table import KeyedTable
+from lakeloom.sources.scratch import materialize
 from lakeloom.streaming.live_aggregate import LiveAggregate, MovableRows
 from lakeloom.streaming.orders import LiveCustomerOrders
 
 _SALES_MONTH = "coalesce(100 * year(order_date) + month(order_date), 0)"
+_NUMBERED_KEY = (gold.SLICE_NO, *gold.ORDER_SLICES)
 
 
 class _SummarizedOrders(LiveCustomerOrders):
-    """The order fact, cut down to what the summary reads."""
+    """The order fact, cut down to what the summary reads, with one number for the slices of each order's customer."""
 
     looks_up_ids = True
-    columns = (
-        "order_id", "order_date", "customer_id", *gold.CUSTOMER_SLICES, "category", "discount_pct", "sales_amount",
-    )
+    columns = ("order_id", "order_date", "customer_id", gold.SLICE_NO, "category", "discount_pct", "sales_amount")
+
+    @cached_property
+    def slices(self) -> KeyedTable:
+        """What the numbers stand for. Customers stay as of the snapshot, so it is written once."""
+        return self._keyed_table("slices", [gold.SLICE_NO])
+
+    def _dimension_rows(self, snapshot: Medallion, name: str) -> DataFrame:
+        rows = snapshot.read(name)
+        if name != "customers":
+            return rows
+        rows = materialize(rows.select("customer_id", *gold.CUSTOMER_SLICES))
+        self.slices.replace(gold.numbered_slices(rows))
+        return gold.with_slice_no(rows, self.slices.read()).select("customer_id", gold.SLICE_NO)
 
 
 class LiveSalesSummary(LiveAggregate):
@@ -37,7 +53,7 @@ class LiveSalesSummary(LiveAggregate):
     @cached_property
     def _rows(self) -> MovableRows:
         by_month = self._keyed_table("orders_by_month", ["order_date", "order_id"], _SALES_MONTH)
-        return MovableRows(self._orders.table, by_month)
+        return MovableRows(self._orders.table, replace(by_month, few_partitions=True))
 
     def _input_tables(self) -> list[KeyedTable]:
         return [self._rows.by_id, self._rows.by_group]
@@ -48,16 +64,20 @@ class LiveSalesSummary(LiveAggregate):
 
     def _merge_inputs(self, batch: DataFrame) -> DataFrame:
         self._orders.merge(batch)
-        return gold.with_sales_month(self._rows.regroup(batch))
+        return gold.with_slices(gold.with_sales_month(self._rows.regroup(batch)), self._orders.slices.read())
 
     def _aggregate(self, keys: DataFrame | None = None) -> DataFrame:
+        numbers = self._orders.slices.read()
+
         def of_keys(rows: DataFrame) -> DataFrame:
-            dated = gold.with_sales_month(rows)
-            return null_safe_join(dated, broadcast_if_fits(keys), self.key, "left_semi").select(rows.columns)
+            dated, wanted = gold.with_sales_month(rows), gold.with_slice_no(keys, numbers).select(*_NUMBERED_KEY)
+            if worth_sifting(dated, _NUMBERED_KEY, wanted):
+                return candidates(dated, wanted, _NUMBERED_KEY).select(rows.columns)
+            return null_safe_join(dated, broadcast_if_fits(wanted), _NUMBERED_KEY, "left_semi").select(rows.columns)
 
         if keys is None:
             orders = self._rows.by_group.read()
         else:
             months = keys.selectExpr("make_date(sales_year, sales_month, 1) AS order_date")
             orders = self._rows.by_group.read(of_keys, around=months)
-        return gold.sales_summary(gold.purchases_of_fact(orders))
+        return gold.summary_of_numbered(orders, numbers)

@@ -4,10 +4,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lakeloom.medallion import gold
 from lakeloom.operators.joins import null_safe_join
 from lakeloom.operators.sieve import sift, without_keys, worth_sifting
+from lakeloom.sources.extract import Extract
 from lakeloom.sources.keyed_table import KeyedTable
 from lakeloom.sources.lakehouse import Lakehouse
+from lakeloom.streaming.sales_summary import LiveSalesSummary
 from tests import support
 
 
@@ -65,3 +68,9 @@ def test_unchanged_rows_of_a_keyed_table_meet_no_shuffle(spark, all_large, tmp_p
     assert plan.index("FileScan") < plan.index("Exchange")
     assert support.rows_of(table.read()) == [(number, int(number < 5)) for number in range(50)]
     assert support.rows_of(table.history_of(spark.range(4, 6)), "id", "value") == [(4, 0), (4, 1), (5, 0)]
+
+
+def test_the_live_summary_stores_no_customer_texts_with_its_orders(spark, all_large, odd_extract, tmp_path):
+    job = LiveSalesSummary(Extract(spark, odd_extract), str(tmp_path))
+    support.assert_matches_sql(job.catch_up(), "stream_sales_summary", odd_extract)
+    assert all(set(table.read().columns).isdisjoint(gold.CUSTOMER_SLICES) for table in job._input_tables())
