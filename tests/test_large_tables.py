@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lakeloom.medallion import gold
 from lakeloom.operators.joins import null_safe_join
 from lakeloom.operators.sieve import sift, without_keys, worth_sifting
+from lakeloom.plans.build import run_build
 from lakeloom.sources.extract import Extract
 from lakeloom.sources.keyed_table import KeyedTable
 from lakeloom.sources.lakehouse import Lakehouse
@@ -74,3 +75,19 @@ def test_the_live_summary_stores_no_customer_texts_with_its_orders(spark, all_la
     job = LiveSalesSummary(Extract(spark, odd_extract), str(tmp_path))
     support.assert_matches_sql(job.catch_up(), "stream_sales_summary", odd_extract)
     assert all(set(table.read().columns).isdisjoint(gold.CUSTOMER_SLICES) for table in job._input_tables())
+
+
+@pytest.mark.parametrize("few_slices", [True, False])
+def test_a_build_totals_by_slice_number_if_slices_are_few(spark, monkeypatch, odd_extract, few_slices):
+    totalled, summarize, lakehouse = [], gold.sales_summary, Lakehouse.in_scratch(spark)
+
+    def recording(purchases, *slices):
+        totalled.extend(purchases.columns)
+        return summarize(purchases, *slices)
+
+    monkeypatch.setattr(gold, "sales_summary", recording)
+    if not few_slices:
+        monkeypatch.setattr(gold, "LOOKUP_BROADCAST_BYTES", 0)
+    run_build(lakehouse, snapshot=Extract(spark, odd_extract))
+    assert set(totalled).isdisjoint(gold.CUSTOMER_SLICES) == few_slices
+    support.assert_matches_sql(lakehouse.read("gold.sales_summary"), "gold_sales_summary", odd_extract)
