@@ -13,6 +13,7 @@ from lakeloom.medallion import gold, silver
 from lakeloom.medallion.tables import Medallion
 from lakeloom.operators.combine import stack, union_all
 from lakeloom.operators.joins import dimension_join
+from lakeloom.operators.sieve import candidates, worth_sifting
 from lakeloom.sources.keyed_table import DELETED, KeyedTable, all_rows
 from lakeloom.sources.schemas import BRONZE
 from lakeloom.streaming.live_aggregate import LiveAggregate, MovableRows
@@ -81,10 +82,14 @@ class LiveCustomer360(LiveAggregate):
         return self._activity[table].regroup(versions)
 
     def _aggregate(self, keys: DataFrame | None = None) -> DataFrame:
+        def of_keys(table: str, rows: DataFrame) -> DataFrame:
+            if worth_sifting(rows, self.key, keys):
+                return candidates(rows, keys, self.key)
+            return of_customers(rows, keys, BRONZE[table].key)
+
         def read(table: str) -> DataFrame:
             stored = self._activity[table].by_group if table in self._activity else self._inputs[table]
-            keep = all_rows if keys is None else partial(of_customers, customers=keys, row_id=BRONZE[table].key)
-            return stored.read(keep, around=keys)
+            return stored.read(all_rows if keys is None else partial(of_keys, table), around=keys)
 
         customers, orders, tickets = concurrently(self.spark, [partial(read, table) for table in self._inputs])
         return gold.customer_360(customers, gold.order_summary(orders), gold.ticket_summary(tickets))

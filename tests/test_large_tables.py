@@ -1,5 +1,7 @@
 """The ways that large tables take move fewer and narrower rows, and end at the same results."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from lakeloom.plans.build import run_build
 from lakeloom.sources.extract import Extract
 from lakeloom.sources.keyed_table import KeyedTable
 from lakeloom.sources.lakehouse import Lakehouse
+from lakeloom.streaming.customer_360 import LiveCustomer360
 from lakeloom.streaming.sales_summary import LiveSalesSummary
 from tests import support
 
@@ -91,3 +94,11 @@ def test_a_build_totals_by_slice_number_if_slices_are_few(spark, monkeypatch, od
     run_build(lakehouse, snapshot=Extract(spark, odd_extract))
     assert set(totalled).isdisjoint(gold.CUSTOMER_SLICES) == few_slices
     support.assert_matches_sql(lakehouse.read("gold.sales_summary"), "gold_sales_summary", odd_extract)
+
+
+def test_orders_of_many_touched_customers_are_totalled_before_any_shuffle(spark, all_large, odd_extract, tmp_path):
+    job = LiveCustomer360(Extract(spark, odd_extract), str(tmp_path))
+    job.load()
+    profiles = job._aggregate(job.table.read().select("customer_id"))
+    assert not re.search("SortMergeJoin.*LeftSemi", support.physical_plan(profiles))
+    support.assert_matches_sql(profiles, "gold_customer_360", odd_extract)
