@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.operators.ranking import RANK, top_per_group
+from lakeloom.operators.sieve import sift, worth_sifting
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -23,5 +24,12 @@ def least_per_key(rows: DataFrame, key: str) -> DataFrame:
 
     Landed rows carry nothing that tells which of two versions is newer. A total order at least makes
     the choice independent of file order, partitioning and task retries.
+
+    Of a large table, the keys alone are counted first. Only rows whose key may repeat are sorted and shuffled.
     """
-    return first_per_key(rows, [key], least_first([column for column in rows.columns if column != key]))
+    order = least_first([column for column in rows.columns if column != key])
+    if not worth_sifting(rows, [key]):
+        return first_per_key(rows, [key], order)
+    repeated = rows.groupBy(key).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
+    contested, single = sift(rows, repeated, [key])
+    return single.unionByName(first_per_key(contested, [key], order))

@@ -1,21 +1,29 @@
 """The ways that large tables take move fewer and narrower rows, and end at the same results."""
 
 import re
+from collections import Counter
+from concurrent.futures import wait
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lakeloom.medallion import gold
+from lakeloom.operators import dedup
 from lakeloom.operators.joins import null_safe_join
 from lakeloom.operators.sieve import sift, without_keys, worth_sifting
 from lakeloom.plans.build import run_build
+from lakeloom.registry import all_queries
 from lakeloom.sources.extract import Extract
 from lakeloom.sources.keyed_table import KeyedTable
 from lakeloom.sources.lakehouse import Lakehouse
+from lakeloom.statements import statement_files
 from lakeloom.streaming.customer_360 import LiveCustomer360
 from lakeloom.streaming.sales_summary import LiveSalesSummary
 from tests import support
+from tests.odd_rows import ODD_ROWS
+from tests.rows import order
 
 
 def test_a_table_is_written_by_year_without_sorting_its_rows(spark, tmp_path):
@@ -102,3 +110,47 @@ def test_orders_of_many_touched_customers_are_totalled_before_any_shuffle(spark,
     profiles = job._aggregate(job.table.read().select("customer_id"))
     assert not re.search("SortMergeJoin.*LeftSemi", support.physical_plan(profiles))
     support.assert_matches_sql(profiles, "gold_customer_360", odd_extract)
+
+
+DEDUPLICATING_QUERIES = [
+    "refresh_from_live_sources",
+]
+
+
+@pytest.fixture(scope="module")
+def large_runs(request, spark, tmp_path_factory):
+    """The outcome of each query with all tables treated as large, and the order ids that each deduplication sorted.
+
+    The queries run side by side, so each one's extract repeats an order that bears its name.
+    """
+    session, sorted_ids, first_per_key = spark.newSession(), [], dedup.first_per_key
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def recording(rows, key, least_first):
+        if key == ["order_id"]:
+            sorted_ids.append(Counter(row.order_id for row in rows.select(key).collect()))
+        return first_per_key(rows, key, least_first)
+
+    def run(name: str, folder) -> None:
+        extract = support.write_extract(folder, {**ODD_ROWS, "orders": ODD_ROWS["orders"] + [order(name)] * 2})
+        result = all_queries()[name](session, extract).toArrow()
+        if name in statement_files():
+            support.assert_same_table(result, support.sql_result(name, extract))
+
+    names = [case["name"] for case in support.selected_cases(request, test_only_orders_with_a_repeated_id_are_sorted)]
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr("lakeloom.operators.sieve.MIN_SIFTED_BYTES", 0)
+        patched.setattr(dedup, "first_per_key", recording)
+        with support.started({name: partial(run, name, tmp_path_factory.mktemp(name)) for name in names}) as outcomes:
+            wait(outcomes.values())
+    return outcomes, sorted_ids
+
+
+@pytest.mark.parametrize("name", DEDUPLICATING_QUERIES)
+def test_only_orders_with_a_repeated_id_are_sorted(large_runs, name):
+    outcomes, sorted_ids = large_runs
+    outcomes[name].result()
+    copies = Counter([name, name, *[row["order_id"] for row in ODD_ROWS["orders"]]])
+    repeated = {order_id: count for order_id, count in copies.items() if count > 1}
+    own = [ids for ids in sorted_ids if name in ids]
+    assert own and all(ids == repeated != copies for ids in own)
