@@ -22,7 +22,7 @@ from lakeloom.functions.text import partial_mask
 from lakeloom.medallion.gold import CUSTOMER_360, SALES_SUMMARY
 from lakeloom.metrics.measures import subtotal_columns, totals_of
 from lakeloom.operators.combine import union_all
-from lakeloom.operators.joins import dimension_join
+from lakeloom.operators.joins import dimension_join, null_safe_join
 from lakeloom.operators.ranking import RANK, rank_per_group, top_per_group
 from lakeloom.security.owners import USER
 from lakeloom.security.policy import MASKED_COLUMN
@@ -126,7 +126,7 @@ def _customer_entries(lists: DataFrame, profiles: DataFrame, shapes: Sequence[Ro
     """The customers that can be in each list.
 
     An asker's best customers are among the best of the asker's audiences. So customers are ranked once per
-    audience, and only as many as a list can show are repeated for it.
+    audience, and only as many as a list can show get their names and figures and are repeated for it.
     """
     figures = {name: ASKABLE[name].of_one_row().cast("double") for name in askable_of(CUSTOMER_360)}
     customers = profiles.withColumns(figures)
@@ -141,7 +141,7 @@ def _customer_entries(lists: DataFrame, profiles: DataFrame, shapes: Sequence[Ro
             )
             for shape in some_shapes
         ]
-        return customers.select(*VISIBILITY, MASKED_COLUMN, *figures, F.inline(F.array(placings)))
+        return customers.select(*VISIBILITY, F.inline(F.array(placings)))
 
     # Spark can cut short lists before the shuffle. Longer ones go into the ranking whole.
     limit = int(lists.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
@@ -152,12 +152,13 @@ def _customer_entries(lists: DataFrame, profiles: DataFrame, shapes: Sequence[Ro
 
     match = _match_key(_RANKING + AUDIENCE)
     wanting = materialize(lists.select(*_LIST, "names_masked", match))
-    offered = for_each_audience(union_all(parts))
-    offered = offered.select(match, "descending", "rank_value", "dimension_value", MASKED_COLUMN, *figures)
+    offered = for_each_audience(union_all(parts)).select(match, "descending", "rank_value", "dimension_value")
     demand = wanting.groupBy("match").agg(_longest_top())
     wanted = dimension_join(offered, demand, "match", "inner", row_id="dimension_value")
     best = rank_per_group(wanted, "match", _best_first()).where(_within_top()).drop("descending", "top", "rank_value")
-    listed = dimension_join(best, wanting, "match", "inner", row_id=RANK).where(_within_top())
+    details = customers.select(F.col(CUSTOMER).cast("string").alias("dimension_value"), MASKED_COLUMN, *figures)
+    described = null_safe_join(best, details, ["dimension_value"])
+    listed = dimension_join(described, wanting, "match", "inner", row_id=RANK, probe=best).where(_within_top())
     name = F.when(F.col("names_masked"), partial_mask(MASKED_COLUMN)).otherwise(F.col(MASKED_COLUMN))
     return _as_entries(listed, figures, name)
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lakeloom.assistant import answers
 from lakeloom.medallion import gold
 from lakeloom.operators import dedup
 from lakeloom.operators.joins import null_safe_join
@@ -112,6 +113,22 @@ def test_orders_of_many_touched_customers_are_totalled_before_any_shuffle(spark,
     support.assert_matches_sql(profiles, "gold_customer_360", odd_extract)
 
 
+def test_customers_are_ranked_without_their_names_and_figures(spark, monkeypatch, tmp_path):
+    # The question is made up for the test.
+    asking = {"question_id": 1, "question": "What were the top 5 customers by lifetime sales?"}
+    questions = [{**asking, "user_principal_name": row["user_principal_name"]} for row in ODD_ROWS["role_members"]]
+    extract = support.write_extract(tmp_path, {**ODD_ROWS, "user_questions": questions})
+    ranked, rank = {}, answers.rank_per_group
+
+    def recording(rows, group, best_first):
+        ranked[group] = rows.columns
+        return rank(rows, group, best_first)
+
+    monkeypatch.setattr(answers, "rank_per_group", recording)
+    assert not all_queries()["ask_free_text"](spark, extract).dropna(subset="customer_name").isEmpty()
+    assert ranked["match"] == ["match", "descending", "rank_value", "dimension_value"]
+
+
 DEDUPLICATING_QUERIES = [
     "refresh_from_live_sources",
 ]
