@@ -131,6 +131,7 @@ def test_customers_are_ranked_without_their_names_and_figures(spark, monkeypatch
 
 DEDUPLICATING_QUERIES = [
     "refresh_from_live_sources",
+    "audit_row_counts",
 ]
 
 
