@@ -133,6 +133,7 @@ DEDUPLICATING_QUERIES = [
     "refresh_from_live_sources",
     "audit_row_counts",
     "copy_incremental_orders",
+    "silver_orders",
 ]
 
 
