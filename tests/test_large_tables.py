@@ -134,6 +134,7 @@ DEDUPLICATING_QUERIES = [
     "audit_row_counts",
     "copy_incremental_orders",
     "silver_orders",
+    "stream_silver_orders",
 ]
 
 
