@@ -135,6 +135,7 @@ DEDUPLICATING_QUERIES = [
     "copy_incremental_orders",
     "silver_orders",
     "stream_silver_orders",
+    "derive_sales_amount",
 ]
 
 
