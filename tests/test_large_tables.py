@@ -137,6 +137,7 @@ DEDUPLICATING_QUERIES = [
     "stream_silver_orders",
     "derive_sales_amount",
     "run_bronze_to_gold",
+    "silver_to_gold",
 ]
 
 
