@@ -138,6 +138,7 @@ DEDUPLICATING_QUERIES = [
     "derive_sales_amount",
     "run_bronze_to_gold",
     "silver_to_gold",
+    "order_summary",
 ]
 
 
