@@ -139,6 +139,7 @@ DEDUPLICATING_QUERIES = [
     "run_bronze_to_gold",
     "silver_to_gold",
     "order_summary",
+    "entity_product_native",
 ]
 
 
