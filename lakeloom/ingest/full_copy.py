@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.concurrency import concurrently
 from lakeloom.errors import StorageError
-from lakeloom.operators.combine import stack
+from lakeloom.operators.combine import side_by_side, stack
 from lakeloom.sources import TableSource
 from lakeloom.sources.lakehouse import Layer
 
@@ -38,11 +38,13 @@ def load_report(bronze: Layer, source_rows: Mapping[str, int]) -> DataFrame:
     def figures(table: str) -> DataFrame:
         stored = bronze.read(table)
         control = F.col(CONTROL_COLUMNS[table]) if table in CONTROL_COLUMNS else F.lit(None)
-        return stored.agg(
+        totals = stored.agg(
             F.lit(source_rows[table]).cast("bigint").alias("source_rows"),
             F.count("*").alias("bronze_rows"),
-            F.count_distinct(stored.columns[0]).alias("distinct_ids"),
             F.sum(control).cast("decimal(28,2)").alias("control_total"),
         )
+        # In the same aggregate as the distinct count, every total would be held and shuffled once per id.
+        ids = stored.agg(F.count_distinct(stored.columns[0]).alias("distinct_ids"))
+        return side_by_side([totals, ids]).select("source_rows", "bronze_rows", "distinct_ids", "control_total")
 
     return stack("table_name", {table: figures(table) for table in source_rows})

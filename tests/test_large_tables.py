@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeloom.assistant import answers
+from lakeloom.ingest.full_copy import full_load, load_report
 from lakeloom.medallion import gold
 from lakeloom.operators import dedup
 from lakeloom.operators.joins import null_safe_join
@@ -180,3 +181,11 @@ def test_only_orders_with_a_repeated_id_are_sorted(large_runs, name):
     repeated = {order_id: count for order_id, count in copies.items() if count > 1}
     own = [ids for ids in sorted_ids if name in ids]
     assert own and all(ids == repeated != copies for ids in own)
+
+
+def test_a_load_report_holds_no_totals_per_id(spark, odd_extract):
+    bronze = Lakehouse.in_scratch(spark).bronze
+    report = load_report(bronze, full_load(Extract(spark, odd_extract), bronze))
+    per_id = re.findall(r"keys=\[(?:order|ticket)_id#\d+\], functions=\[(.*?)\]", support.physical_plan(report))
+    assert set(per_id) == {""}
+    support.assert_matches_sql(report, "copy_full_load", odd_extract)
