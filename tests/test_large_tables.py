@@ -141,6 +141,7 @@ DEDUPLICATING_QUERIES = [
     "silver_to_gold",
     "order_summary",
     "entity_product_native",
+    "approx_active_customers_drilldown",
 ]
 
 
