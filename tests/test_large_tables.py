@@ -142,6 +142,7 @@ DEDUPLICATING_QUERIES = [
     "order_summary",
     "entity_product_native",
     "approx_active_customers_drilldown",
+    "approx_lifetime_sales_percentiles",
 ]
 
 
