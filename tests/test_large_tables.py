@@ -127,7 +127,7 @@ def test_customers_are_ranked_without_their_names_and_figures(spark, monkeypatch
 
     monkeypatch.setattr(answers, "rank_per_group", recording)
     assert not all_queries()["ask_free_text"](spark, extract).dropna(subset="customer_name").isEmpty()
-    assert ranked["match"] == ["match", "descending", "rank_value", "dimension_value"]
+    assert ranked["match"] == ["match", "descending", "rank_value", "dimension_value", "top"]
 
 
 DEDUPLICATING_QUERIES = [
@@ -143,6 +143,7 @@ DEDUPLICATING_QUERIES = [
     "entity_product_native",
     "approx_active_customers_drilldown",
     "approx_lifetime_sales_percentiles",
+    "ask_top_customers",
 ]
 
 
