@@ -1,7 +1,7 @@
 """Gold: the monthly sales summary, customer 360 and the executive KPI row.
 
 Silver has one row per order, ticket and customer, so counting rows counts distinct ids. No aggregate
-here needs ``DISTINCT``, and each one combines its rows before the shuffle.
+here needs ``DISTINCT``, and the rows of a hot key are combined before they are shuffled.
 
 The sales summary is built in two steps. *Purchases* total the orders per customer, product category and
 month, which shrinks even the largest account to a few hundred rows. Each purchases row is then exactly
@@ -20,8 +20,11 @@ from lakeloom.operators.joins import (
     broadcast_if_fits,
     broadcast_if_small,
     input_bytes,
+    largest_share,
     null_safe_join,
+    tasks_for,
 )
+from lakeloom.operators.sieve import worth_sifting
 from lakeloom.sources.scratch import materialize
 
 SALES_SUMMARY = "sales_summary"
@@ -40,6 +43,9 @@ SLICE_NO = "slice_no"
 # The summary's figures that are sums over its customers.
 ADDITIVE_FIGURES = frozenset({"total_sales", "active_customers", "order_count"})
 
+# A summary group with more than this share of the orders is not left to one task.
+_MAX_GROUP_SHARE = 0.01
+
 CRITICAL_PRIORITY = "Critical"
 CUSTOMER_360_VIEW = "gold_customer_360"
 
@@ -109,7 +115,19 @@ def summary_of_fact(customer_orders: DataFrame) -> DataFrame:
     numbers = materialize(numbered_slices(customer_orders))
     if input_bytes(numbers) > LOOKUP_BROADCAST_BYTES:
         return sales_summary(purchases_of_fact(customer_orders))
-    return summary_of_numbered(with_slice_no(customer_orders, numbers), numbers)
+    return summary_of_numbered(_by_summary_group(with_slice_no(customer_orders, numbers)), numbers)
+
+
+def _by_summary_group(orders: DataFrame) -> DataFrame:
+    """Bring each group of a large fact into one task, so that purchases and summary share one shuffle.
+
+    Few orders share a customer, category and month, so totalling them before the shuffle spills and saves little.
+    It does pay for a hot group, and a fact that has one is left as it is.
+    """
+    group = [SLICE_NO, "category", F.year("order_date"), F.month("order_date")]
+    if not worth_sifting(orders, [SLICE_NO]) or largest_share(orders, group) > _MAX_GROUP_SHARE:
+        return orders
+    return orders.withColumn("order_date", F.trunc("order_date", "month")).repartition(tasks_for(orders), *group)
 
 
 def additive_sales(orders: DataFrame, customers: DataFrame, products: DataFrame, needed: Collection[str]) -> DataFrame:

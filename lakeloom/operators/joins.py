@@ -5,7 +5,7 @@ Nothing is broadcast on trust. A side's size is checked first, and there is a sh
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The largest lookup list that is broadcast, in bytes as stored.
@@ -77,6 +77,12 @@ def dimension_join(
     return salted_join(facts, dimension, key, how, row_id=row_id, hot=hot, tasks=tasks)
 
 
+def largest_share(rows: DataFrame, key: Sequence[str | Column]) -> float:
+    """The share of the rows that the most frequent ``key`` has, as a steer for spreading them. 1 for too few rows."""
+    counted = rows.sample(fraction=_PROBE_FRACTION, seed=0).groupBy(*key).count()
+    return counted.agg(F.max("count") / F.sum("count")).first()[0] or 1.0
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """Up to a hundred of the most frequent values of ``key``, estimated from a scan of that column.
 
