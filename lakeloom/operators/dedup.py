@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.operators.counting import repeated_keys
 from lakeloom.operators.ranking import RANK, top_per_group
 from lakeloom.operators.sieve import sift, worth_sifting
 
@@ -30,6 +31,5 @@ def least_per_key(rows: DataFrame, key: str) -> DataFrame:
     order = least_first([column for column in rows.columns if column != key])
     if not worth_sifting(rows, [key]):
         return first_per_key(rows, [key], order)
-    repeated = rows.groupBy(key).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
-    contested, single = sift(rows, repeated, [key])
+    contested, single = sift(rows, repeated_keys(rows, key), [key])
     return single.unionByName(first_per_key(contested, [key], order))

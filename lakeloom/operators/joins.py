@@ -90,8 +90,18 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     any list of keys. A key that is left out has under 1% of the rows, and adaptive execution splits it.
     """
     probe = rows.select(key).sample(fraction=_PROBE_FRACTION, seed=0).dropna()
-    frequent = probe.groupBy(key).count().where(F.col("count") >= _MIN_HOT_ROWS * _PROBE_FRACTION)
-    return [row[key] for row in frequent.orderBy(F.desc("count"), key).take(_MAX_HOT_KEYS)]
+    return [row[key] for row in _most_frequent(probe, [key]).collect()]
+
+
+def hot_key_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like :func:`hot_keys`, but as a frame that runs no job until it is used. Null is a value like any other."""
+    return _most_frequent(rows.select(*key).sample(fraction=_PROBE_FRACTION, seed=0), key)
+
+
+def _most_frequent(probe: DataFrame, key: Sequence[str]) -> DataFrame:
+    counted = probe.groupBy(*key).agg(F.count("*").alias("_copies"))
+    frequent = counted.where(F.col("_copies") >= _MIN_HOT_ROWS * _PROBE_FRACTION)
+    return frequent.orderBy(F.desc("_copies"), *key).limit(_MAX_HOT_KEYS).drop("_copies")
 
 
 def salted_join(
