@@ -9,6 +9,7 @@ from lakeloom.functions.money import exact_sum
 from lakeloom.medallion.gold import SALES_SUMMARY
 from lakeloom.medallion.tables import Medallion
 from lakeloom.metrics.measures import look_up
+from lakeloom.operators.counting import distinct_per_group
 
 
 def _model(spark: SparkSession, data_dir: str) -> EntityModel:
@@ -77,6 +78,8 @@ def entity_ticket_native(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_product_native(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single products, each with its orders, distinct buyers and sales."""
-    figures = [F.count_distinct("customer_id").alias("buyer_count"), exact_sum("sales_amount").alias("total_sales")]
-    products = _model(spark, data_dir).roll_up(declared.ORDER_OF_PRODUCT, figures)
-    return products.withColumnRenamed(MATCHES, "order_count").fillna(0, "buyer_count")
+    model, link = _model(spark, data_dir), declared.ORDER_OF_PRODUCT
+    totals = model.roll_up(link, [exact_sum("sales_amount").alias("total_sales")])
+    buyers = distinct_per_group(model.rows(link.source), "product_id", "customer_id", "buyer_count")
+    products = totals.join(buyers, "product_id", "left").fillna(0, "buyer_count")
+    return products.select(*link.target.columns, F.col(MATCHES).alias("order_count"), "buyer_count", "total_sales")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.operators.joins import hot_key_rows, null_safe_join, tasks_for
+from lakeloom.operators.sieve import worth_sifting
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -17,6 +18,15 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     return _key_counts(rows, [key]).where((F.col("_copies") > 1) | F.col("_salt").isNotNull()).select(key)
 
 
+def distinct_per_group(rows: DataFrame, group: str, column: str, name: str) -> DataFrame:
+    """Each group with the exact number of its distinct non-null values of ``column``, as ``name``."""
+    if not worth_sifting(rows, [group, column]):
+        return rows.groupBy(group).agg(F.count_distinct(column).alias(name))
+    hot_value = F.when(F.col("_salt").isNotNull(), F.col(column)).alias("_hot_value")
+    values = _key_counts(rows, [group, column]).groupBy(group, hot_value).agg(F.count(column).alias(name))
+    return values.groupBy(group).agg(F.sum(F.when(F.col("_hot_value").isNull(), F.col(name)).otherwise(1)).alias(name))
+
+
 def _key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``_copies`` of each key. A hot key is counted in parts, which have a ``_salt``, so that it fills no task."""
     hot = F.broadcast(hot_key_rows(rows, key).withColumn("_hot", F.lit(True)))
